@@ -2,17 +2,23 @@
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
+from itertools import pairwise
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidemark.functions.time import EPOCH, SECOND
 from tidemark.sources.tables import RECORD_SCHEMA, SCHEMAS
+from tidemark.sources.versioned import VersionedTable
 
 START = datetime(2025, 3, 3, tzinfo=timezone.utc)
 AT_EPOCH = (EPOCH - START).total_seconds()
@@ -58,6 +64,36 @@ def table(spark, rows, schema: str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
 
 
+def land(rows: DataFrame, inbox) -> None:
+    """Add one file to the folder that a stream reads."""
+    rows.coalesce(1).write.parquet(str(inbox), mode="append")
+
+
+def in_pieces(rows: DataFrame, order: list[str], pieces: int) -> Iterator[DataFrame]:
+    """The rows in arrival order, cut each time between two copies of a row, the worst place."""
+    ordered = rows.toArrow().sort_by([(name, "ascending") for name in order])
+    places = ordered.select(order).to_pylist()
+    between_copies = [n for n in range(1, len(places)) if places[n] == places[n - 1]]
+    cuts = [between_copies[len(between_copies) * n // pieces] for n in range(1, pieces)]
+    for start, end in pairwise([0, *cuts, len(places)]):
+        yield rows.sparkSession.createDataFrame(ordered.take(list(range(start, end))))
+
+
+@contextmanager
+def failing_write(folder_name: str) -> Iterator[None]:
+    """Expect the block to fail because the table in a folder of this name cannot be written."""
+    write = VersionedTable._write
+
+    def write_or_fail(self, *arguments):
+        if self.path.endswith(f"/{folder_name}"):
+            raise OSError("made-up outage")
+        write(self, *arguments)
+
+    with patch.object(VersionedTable, "_write", write_or_fail):
+        with pytest.raises(Exception, match="made-up outage"):
+            yield
+
+
 def column(rows: DataFrame, name: str) -> list:
     return sorted(rows.select(name).toArrow()[name].to_pylist())
 
@@ -75,17 +111,17 @@ def run_sql(sql: str, folder: str) -> pa.Table:
             path = Path(folder) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and the same rows in any order, allowing for rounding of sums."""
     actual, expected = (t if isinstance(t, pa.Table) else t.toArrow() for t in (actual, expected))
-    assert actual.column_names == expected.column_names
+    assert actual.column_names == expected.column_names, actual.column_names
     actual_rows, expected_rows = _plain_rows(actual), _plain_rows(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         assert _is_close(got, wanted), f"{got} != {wanted}"
-    assert len(actual_rows) == len(expected_rows)
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
 
 
 def _plain_rows(rows: pa.Table) -> list[tuple]:

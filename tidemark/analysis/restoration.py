@@ -47,13 +47,15 @@ def restore_times(rows: DataFrame, feed: Feed, measurements: Sequence[str]) -> D
     tagged = rows.where(feed.is_complete()).withColumn(
         "_variant", F.xxhash64(F.to_json(F.struct(*measurements)))
     )
-    readings = tagged.groupBy(*reading).agg(F.min(feed.arrival).alias("sent_at"))
-    events = readings.groupBy(*feed.identity).agg(
-        F.count("*").alias("variants"), F.min("sent_at").alias("first_sent_at")
+    readings = (
+        tagged.groupBy(*reading)
+        .agg(F.min(feed.arrival).alias("sent_at"))
+        .withColumn("window", _restart_window(feed, "sent_at"))
     )
-    evidence = lookup(readings, events, feed.identity).withColumn(
-        "window", window_start("sent_at", RESTART_WINDOW)
+    events = readings.groupBy(*feed.identity, "window").agg(
+        F.count("*").alias("variants"), F.min("sent_at").alias("first_sent_at")
     )
+    evidence = lookup(readings, events, [*feed.identity, "window"])
     evidence = lookup(evidence, _restarts(rows, feed), [*feed.keys, "window"], "left")
     evidence = lookup(evidence, clock_errors(rows, feed), feed.keys, "left")
     verdicts = evidence.select(*reading, F.inline(F.array(_verdict(feed))))
@@ -109,11 +111,17 @@ def _is_uptime(feed: Feed) -> Column:
     return feed.is_after_floor() & (F.col(feed.time) < instant(feed.floor + GREATEST_UPTIME))
 
 
+def _restart_window(feed: Feed, arrival: str) -> Column:
+    """Tells apart the same count after different restarts. It is constant for other clocks."""
+    window = window_start(arrival, RESTART_WINDOW)
+    return F.when(_is_uptime(feed), window).otherwise(instant(feed.floor))
+
+
 def _restarts(rows: DataFrame, feed: Feed) -> DataFrame:
     """Per key and arrival window, the ``shift`` that its freshest restarted-clock event needs."""
     return (
         rows.where(_is_uptime(feed))
-        .groupBy(*feed.keys, window_start(feed.arrival, RESTART_WINDOW).alias("window"))
+        .groupBy(*feed.keys, _restart_window(feed, feed.arrival).alias("window"))
         .agg(F.min(elapsed(feed.time, feed.arrival)).alias("shift"))
     )
 

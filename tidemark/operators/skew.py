@@ -56,7 +56,7 @@ def with_running(
         *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
     )
     if seeds is not None:
-        totals = totals.unionByName(seeds, allowMissingColumns=True)
+        totals = totals.unionByName(_typed_like(seeds, rows, keys), allowMissingColumns=True)
     whole_key = Window.partitionBy(*keys)
     earlier_slices = preceding(whole_key.orderBy(_SLICE))
     inherited = totals.select(
@@ -101,9 +101,9 @@ def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inn
     later step depends on the join's partitioning. A grouping by the same key on either side of
     the join defeats that. Joining on a hash of the key as well gives the join its own shuffles.
     """
-    route = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    route = F.xxhash64(*on)
     joined = rows.withColumn(_ROUTE, route).join(
-        facts.withColumn(_ROUTE, route), [_ROUTE, *on], how
+        _typed_like(facts, rows, on).withColumn(_ROUTE, route), [_ROUTE, *on], how
     )
     return joined.select(*rows.columns, *(c for c in joined.columns[1:] if c not in rows.columns))
 
@@ -128,3 +128,12 @@ def spread(scan: DataFrame, *by: str) -> DataFrame:
     """Shuffle a scan that has fewer partitions than there are cores, ahead of costly row work."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def _typed_like(facts: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give the keys of ``facts`` the types they have in ``rows``. Those that don't fit match none."""
+    for name in keys:
+        wanted = rows.schema[name].dataType
+        if facts.schema[name].dataType.simpleString() != wanted.simpleString():
+            facts = facts.withColumn(name, F.col(name).try_cast(wanted))
+    return facts

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tidemark.feeds import READING_COLUMNS
 from tidemark.operators import codec
 from tidemark.operators.codec import SENSOR_PAYLOAD
-from tidemark.operators.skew import least_per_group
 from tidemark.operators.synthetic import with_disorder, with_made_up_readings
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_events_as_readings, read_table
 from tidemark.sources.topics import FolderTopic
 from tidemark.sources.workspace import work_folder
 
@@ -23,16 +22,8 @@ def synth_readings(spark: SparkSession, data_dir: str, sensors: int = 10, seed:
     return readings
 
 
-def orderly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event table as a sensor feed: each event once, users as sensors, values as degrees."""
-    events = read_table(spark, data_dir, "events").where("user_id IS NOT NULL AND ts IS NOT NULL")
-    rank = ["ts", "user_id", F.col("value").isNull(), "value"]
-    return least_per_group(events, ["event_id"], rank).withColumnsRenamed(
-        {"user_id": "sensor_id", "value": "temperature"}
-    )
-
-
 def inject_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events restamped so that half are late, a quarter repeat a time and a quarter are fresh."""
-    disordered = with_disorder(orderly_readings(spark, data_dir), ["sensor_id"], "ts", "event_id")
+    orderly = read_events_as_readings(spark, data_dir)
+    disordered = with_disorder(orderly, ["sensor_id"], "ts", "event_id")
     return disordered.select("event_id", "sensor_id", "event_time", "temperature")

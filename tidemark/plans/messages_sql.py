@@ -14,14 +14,21 @@ from tidemark.plans.common_sql import (
 DECODED_COLUMNS = "msg_partition, msg_offset, sensor_id, temperature, humidity, event_time"
 ACCEPTED = batched(valid("sensor_messages"), MESSAGE_ORDER)
 
-# This spelling holds for measurements that are zero, NaN, or from 0.001 to ten million in size.
-_MESSAGE_COLUMNS = """
+
+def _json_number(name: str) -> str:
+    """Right for all but sizes below 0.001 or from ten million up, which get an exponent."""
+    return f"""CASE WHEN isnan({name}) THEN '"NaN"'
+                    WHEN isinf({name}) THEN if({name} < 0, '"-Infinity"', '"Infinity"')
+                    ELSE {name}::VARCHAR END"""
+
+
+_MESSAGE_COLUMNS = f"""
     sensor_id::VARCHAR AS msg_key,
     concat(
-        '{"sensor_id":', sensor_id,
-        ',"temperature":' || if(isnan(temperature), '"NaN"', temperature::VARCHAR),
-        ',"humidity":' || if(isnan(humidity), '"NaN"', humidity::VARCHAR),
-        ',"timestamp":"', strftime(event_time, '%Y-%m-%dT%H:%M:%S.%gZ'), '"}'
+        '{{"sensor_id":', sensor_id,
+        ',"temperature":' || {_json_number("temperature")},
+        ',"humidity":' || {_json_number("humidity")},
+        ',"timestamp":"', strftime(event_time, '%Y-%m-%dT%H:%M:%S.%gZ'), '"}}'
     ) AS msg_value
 """
 

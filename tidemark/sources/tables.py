@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import EPOCH, from_micros
-from tidemark.operators.skew import spread
+from tidemark.operators.skew import least_per_group, spread
 from tidemark.sources.files import Location, escape_glob
 
 RECORD_SCHEMA = (
@@ -51,6 +51,15 @@ def read_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name), "msg_partition", "msg_offset")
 
 
+def read_events_as_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event table as a sensor feed: each event once, users as sensors, values as degrees."""
+    events = read_table(spark, data_dir, "events").where("user_id IS NOT NULL AND ts IS NOT NULL")
+    rank = ["ts", "user_id", F.isnull("value"), "value"]
+    return least_per_group(events, ["event_id"], rank).withColumnsRenamed(
+        {"user_id": "sensor_id", "value": "temperature"}
+    )
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, name), SCHEMAS[name])
 

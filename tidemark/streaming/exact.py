@@ -28,7 +28,9 @@ def first_sightings(stream: DataFrame, identity: Sequence[str], order: Sequence[
     # In a stream, the current time is the micro-batch's own and stays the same on a retry.
     stamped = stream.withColumn("_seen_at", F.current_timestamp())
     earliest = least_per_group(stamped, identity, ["_seen_at", *order])
-    return earliest.where(F.col("_seen_at") == F.current_timestamp()).drop("_seen_at")
+    new = earliest.where(F.col("_seen_at") == F.current_timestamp())
+    # The generator hides the aggregation's sort order, with which Spark 4.1 fails to cache a batch.
+    return new.select(F.inline(F.array(F.struct(*stream.columns))))
 
 
 def start_exact_dedup(

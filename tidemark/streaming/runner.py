@@ -8,8 +8,7 @@ batch, the finished writes are skipped, and the others see the same state as bef
 """
 
 import json
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -22,7 +21,7 @@ from tidemark.sources.files import Location
 from tidemark.sources.tables import time_span
 from tidemark.sources.topics import Source, StartingOffsets
 from tidemark.sources.versioned import VersionedTable
-from tidemark.sources.workspace import cached
+from tidemark.sources.workspace import cached, session_settings
 
 DEFAULT_TRIGGER = "2 minutes"
 AVAILABLE_NOW = "available-now"
@@ -87,7 +86,7 @@ def start_stream(
 
     def run(rows: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for streams with state, but the steps need it for skew.
-        adaptive = _setting(rows.sparkSession, "spark.sql.adaptive.enabled", "true")
+        adaptive = session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"})
         with adaptive, cached(prepare(rows)) as prepared:
             first, last = time_span(prepared, feed.arrival)
             fitting = max((last - first) / _SLICES_PER_BATCH, MILLISECOND)
@@ -96,7 +95,8 @@ def start_stream(
 
     spark = stream.sparkSession
     writer = checkpointed_writer(stream, checkpoint, trigger).outputMode("update")
-    with _setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ON_DISK_STATE_STORE)):
+    state_store = spark.conf.get(_STATE_STORE, _ON_DISK_STATE_STORE)
+    with session_settings(spark, {_STATE_STORE: state_store}):
         return writer.foreachBatch(run).start()
 
 
@@ -108,16 +108,3 @@ def checkpointed_writer(
     if trigger == AVAILABLE_NOW:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
-
-
-@contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
