@@ -1,4 +1,4 @@
-"""Small made-up tables that sit on every boundary: ties, copies, window edges and extreme values."""
+"""Small made-up tables full of boundary cases: ties, copies, window edges and extreme values."""
 
 import json
 import math

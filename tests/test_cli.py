@@ -9,7 +9,7 @@ from tidemark import cli
 from tidemark.sources.topics import FolderTopic
 from tidemark.sources.versioned import VersionedTable
 
-METER = ["--schema", "meter string, kwh double, read timestamp", "--keys", "meter", "--time", "read"]
+METER = ["--schema=meter string, kwh double, read timestamp", "--keys=meter", "--time=read"]
 
 
 def meter_reading(second, extra=""):
@@ -31,7 +31,7 @@ def test_a_topic_of_another_schema_from_deduplication_to_upkeep(spark, tmp_path,
     assert tuples(VersionedTable(spark, marks).read()) == [("m1", at(10))]
 
     land(messages(spark, (3, 3, meter_reading(11, ',"volts":230'))), raw)
-    dedup("second", "--marks", marks, "--starting-offsets", '{"0": 1}', "--extra-fields", "volts int")
+    dedup("second", "--marks", marks, "--starting-offsets", '{"0": 1}', "--extra-fields=volts int")
     cli.main(["upkeep", "--topic", clean])
     assert len(capsys.readouterr().out.splitlines()) == 2
     assert column(FolderTopic(spark, clean).read(), "msg_value") == [

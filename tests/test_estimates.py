@@ -58,7 +58,8 @@ def test_delay_percentiles(spark, folder, rows):
     assert len(found) == 5 * rows.day.nunique()
     for row in found:
         delays = rows.delay[rows.day == row.arrival_date]
-        lowest, highest = (delays < row.delay_seconds).sum() + 1, (delays <= row.delay_seconds).sum()
+        lowest = (delays < row.delay_seconds).sum() + 1
+        highest = (delays <= row.delay_seconds).sum()
         slack = 0.001 * len(delays) + 1
         assert row.row_count == len(delays) and lowest <= highest
         assert lowest - slack <= len(delays) * row.pct / 100 <= highest + slack
@@ -85,7 +86,7 @@ def test_hot_keys_among_far_more_keys_than_counters(spark):
 
 def test_no_published_reading_passes_the_filter(spark, folder):
     def identities(found):
-        return list(zip(found["sensor_id"].to_pylist(), found["event_time"].cast("int64").to_pylist()))
+        return list(zip(*(values.cast("int64").to_pylist() for values in found.columns)))
 
     passed = identities(approx_unpublished_filter(spark, folder).toArrow())
     new = set(identities(run_sql(UNPUBLISHED_READINGS, folder)))

@@ -21,7 +21,7 @@ from tidemark.feeds import READINGS
 from tidemark.jobs.backfill import backfill, backfill_then_stream
 from tidemark.jobs.history import insert_missing
 from tidemark.jobs.incremental import catch_up, run_day
-from tidemark.jobs.retention import expire_and_compact
+from tidemark.jobs.retention import MaintainedTopic, expire_and_compact
 from tidemark.jobs.validation import redrive, validate
 from tidemark.operators import codec
 from tidemark.operators.marks import high_water_marks
@@ -150,3 +150,12 @@ def test_upkeep_reports_the_files_of_earlier_runs_instead_of_deleting_them(spark
     later_run = FolderTopic(spark, cluttered.path)
     assert expire_and_compact(later_run) == [f"{cluttered.path}/{folder}" for folder in written]
     assert later_run.read().where(F.col("msg_offset") < 3).isEmpty()
+
+
+def test_a_maintained_topic_cleans_up_after_itself_and_still_skips_retries(spark, tmp_path):
+    topic = MaintainedTopic(spark, tmp_path, writes_per_upkeep=3)
+    for offset, day in enumerate([0, 8, 8, 9]):
+        for _ in range(2):
+            topic.store(messages(spark, (offset, day * DAY, "a")), f"batch-{offset}")
+    assert column(topic.read(), "msg_offset") == [1, 2, 3]
+    assert len(list(tmp_path.rglob("part-*"))) == 2

@@ -111,7 +111,8 @@ def fleet(spark):
                 rows.append((len(rows), *sent, true + rng.uniform(0.1, 0.5), true))
                 if rng.random() < 0.2:
                     rows.append((len(rows), *sent, true + rng.choice([5, 9000, 20_000]), true))
-    return spark.createDataFrame(restore_times(readings(spark, *rows), READINGS, MEASUREMENTS).toArrow())
+    restored = restore_times(readings(spark, *rows), READINGS, MEASUREMENTS)
+    return spark.createDataFrame(restored.toArrow())
 
 
 def test_restored_times_are_within_a_second_of_the_hidden_truth(fleet):

@@ -143,7 +143,7 @@ def test_exact_in_any_order(rig):
 
 
 def test_routing(spark, rig):
-    dropped = VersionedTable(spark, f"{rig.folder}/dropped")
+    dropped = quarantine_table(spark, f"{rig.folder}/dropped", READINGS)
     rig.replay(start_routing, READINGS, rig.output, dropped, fail_at="dropped")
     rig.expect(rig.output.read().union(dropped.read()), sql.STREAM_ROUTE_DROPPED)
     assert set(column(rig.output.read(), "verdict")) == {"accepted"}

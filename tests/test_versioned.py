@@ -82,6 +82,16 @@ def test_a_keyed_table_stays_right_and_small_over_many_upserts(spark, tmp_path):
     assert len(sums.versions.folders()) == 2
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
+    sums = KeyedTable(spark, tmp_path, totals)
+    rows = spark.range(50_000).select("id", F.xxhash64("id").alias("key"), F.lit(1).alias("amount"))
+    sums.upsert(rows, "large")
+    for _ in range(9):
+        sums.upsert(rows.where("id = 0"))
+    assert sums.versions.folders()[0].endswith(".large") and len(sums.versions.folders()) == 3
+    assert tuples(sums.read().groupBy("amount").count()) == [(1, 49_999), (10, 1)]
+
+
 def test_an_existing_folder_cannot_be_claimed(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnFolder(spark, tmp_path)

@@ -93,16 +93,16 @@ def reconciliation(
     """Per sender, how many of its events are in both topics, only the source or only the sink."""
     feed = payload.feed
 
-    def events(messages: DataFrame, is_sink: bool) -> DataFrame:
-        decoded = codec.decode_as_published(messages, payload)
-        return decoded.select(*feed.identity, F.lit(is_sink).alias("is_sink"))
+    def events(messages: DataFrame, side: str) -> DataFrame:
+        flags = (F.lit(name == side).alias(name) for name in ("received", "published"))
+        return codec.decode_as_published(messages, payload).select(*feed.identity, *flags)
 
     received, published = F.col("received"), F.col("published")
     return (
-        events(source, False)
-        .union(events(sink, True))
+        events(source, "received")
+        .union(events(sink, "published"))
         .groupBy(*feed.identity)
-        .agg(F.bool_or(~F.col("is_sink")).alias("received"), F.bool_or("is_sink").alias("published"))
+        .agg(F.bool_or(received).alias("received"), F.bool_or(published).alias("published"))
         .groupBy(*feed.keys)
         .agg(
             F.count_if(received & published).alias("in_both"),

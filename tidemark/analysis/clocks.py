@@ -7,7 +7,7 @@ from tidemark.feeds import Feed
 from tidemark.functions.numbers import finite
 from tidemark.functions.time import DAY, HOUR, SECOND, elapsed, instant, micros, window_start
 from tidemark.operators.dedup import distinct_arrivals
-from tidemark.operators.skew import Fold, least_per_group, lookup, with_running
+from tidemark.operators.skew import Fold, fenced, least_per_group, lookup, with_running
 from tidemark.sources.tables import time_span
 
 
@@ -76,7 +76,7 @@ def stuck_runs(rows: DataFrame, feed: Feed, measurement: str, min_length: int =
     previous = Fold(F.max, F.struct(*feed.order, feed.time))
     is_start = ~F.col("previous")[feed.time].eqNullSafe(F.col(feed.time))
     own_start = F.when(is_start, F.struct(*feed.order))
-    with_previous = with_running(arrivals, *along, {"previous": previous})
+    with_previous = fenced(with_running(fenced(arrivals), *along, {"previous": previous}))
     with_start = with_running(with_previous, *along, {"start": Fold(F.max, own_start)})
     start = F.coalesce(own_start, "start")
     return (

@@ -111,13 +111,13 @@ def clone_groups(rows: DataFrame, feed: Feed, measurements: Sequence[str]) -> Da
 
 
 def _repeated(rows: DataFrame, feed: Feed) -> DataFrame:
-    """The arrivals of events that came more than once, with the arrival order of their ``first``."""
+    """The arrivals of events that came more than once, with the place of their ``first``."""
     order = F.struct(*feed.order)
-    complete = rows.where(feed.is_complete())
     repeated = (
-        complete.groupBy(*feed.identity)
+        rows.where(feed.is_complete())
+        .groupBy(*feed.identity)
         .agg(F.min(order).alias("first"), F.max(order).alias("last"))
         .where(F.col("first") < F.col("last"))
         .drop("last")
     )
-    return distinct_arrivals(lookup(complete, repeated, feed.identity), feed)
+    return lookup(distinct_arrivals(rows, feed), repeated, feed.identity)

@@ -48,7 +48,7 @@ def timing_features(readings: DataFrame) -> DataFrame:
 
 
 def with_labels(sensors: DataFrame, inspections: DataFrame) -> DataFrame:
-    """Add the latest verdict as ``label``, and ``split``. Every fifth id is held out for testing."""
+    """Add the latest verdict as ``label``, and ``split``. Every fifth id is held out."""
     verdicts = (
         inspections.where(F.col("clock_faulty").isNotNull())
         .groupBy("sensor_id")

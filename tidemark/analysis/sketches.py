@@ -1,4 +1,4 @@
-"""Daily figures from summaries of bounded size. They read the feed once and shuffle next to nothing."""
+"""Daily figures from summaries of bounded size: one scan, and next to nothing shuffled."""
 
 from collections.abc import Sequence
 

@@ -67,6 +67,7 @@ def committed_offsets(commits: DataFrame, consumer_group: str) -> dict[int, int]
 def lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     """Every consumer group's backlog in every partition, and whether retention has overtaken it."""
     reader = ["consumer_group", "msg_partition"]
+    # The result has a row per group and partition, so the few group names go to every partition.
     group_names = commits.select(F.collect_set("consumer_group")).scalar()
     positions = (
         records.groupBy("msg_partition")

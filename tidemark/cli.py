@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.jobs.backfill import backfill
 from tidemark.jobs.history import recovered_marks
-from tidemark.jobs.retention import DEFAULT_RETENTION, expire_and_compact
+from tidemark.jobs.retention import DEFAULT_RETENTION, MaintainedTopic, expire_and_compact
 from tidemark.operators.codec import SENSOR_PAYLOAD, Payload
 from tidemark.operators.dedup import Rule
 from tidemark.plans.catalog import named_queries
@@ -33,13 +33,15 @@ _TOPIC_HELP = f"{_KAFKA_SCHEME}HOST:PORT[,HOST:PORT]/TOPIC, or a folder"
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    args.run(SparkSession.builder.getOrCreate(), args)
+    # Recording a call site for every column expression would slow each micro-batch down.
+    session = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    args.run(session.getOrCreate(), args)
 
 
 def _dedup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Deduplicate one topic into another."""
     payload = _payload(args)
-    sink = _topic(spark, args, args.sink, FolderTopic)
+    sink = _sink(spark, args)
     marks = None
     if args.marks_from_sink:
         marks = recovered_marks(sink.read(), payload)
@@ -73,7 +75,7 @@ def _test_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish made-up, disordered sensor readings."""
     start_test_load(
         spark,
-        _topic(spark, args, args.sink, FolderTopic),
+        _sink(spark, args),
         args.checkpoint,
         rows_per_second=args.rows_per_second,
         sensors=args.sensors,
@@ -90,7 +92,8 @@ def _export_marks(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _upkeep(spark: SparkSession, args: argparse.Namespace) -> None:
     """Expire and compact a folder topic, and print the folders that may now be deleted."""
-    for folder in expire_and_compact(FolderTopic(spark, args.topic), timedelta(days=args.days)):
+    retention = timedelta(days=args.retention_days)
+    for folder in expire_and_compact(FolderTopic(spark, args.topic), retention):
         print(folder)
 
 
@@ -105,18 +108,22 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> KafkaTopic | StoredTopic:
     options = dict(option.split("=", 1) for option in args.source_option)
-    return _topic(spark, args, args.source, StoredTopic, **options)
-
-
-def _topic(
-    spark: SparkSession,
-    args: argparse.Namespace,
-    address: str,
-    folder_type: type[StoredTopic],
-    **options: str,
-) -> KafkaTopic | StoredTopic:
-    if not address.startswith(_KAFKA_SCHEME):
-        return folder_type(spark, address, **options)
+    if args.source.startswith(_KAFKA_SCHEME):
+        return _kafka_topic(spark, args, args.source, partitions=args.partitions, **options)
+    return StoredTopic(spark, args.source, **options)
+
+
+def _sink(spark: SparkSession, args: argparse.Namespace) -> KafkaTopic | FolderTopic:
+    if args.sink.startswith(_KAFKA_SCHEME):
+        return _kafka_topic(spark, args, args.sink)
+    if args.retention_days is None:
+        return FolderTopic(spark, args.sink)
+    return MaintainedTopic(spark, args.sink, timedelta(days=args.retention_days))
+
+
+def _kafka_topic(
+    spark: SparkSession, args: argparse.Namespace, address: str, **settings
+) -> KafkaTopic:
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"expected {_TOPIC_HELP}: {address}")
@@ -124,7 +131,7 @@ def _topic(
     if USERNAME_VARIABLE in os.environ:
         login = os.environ[USERNAME_VARIABLE], os.environ[PASSWORD_VARIABLE]
         client = sasl_settings(*login, args.sasl_mechanism, args.security_protocol)
-    return KafkaTopic(spark, servers, name, client, **options)
+    return KafkaTopic(spark, servers, name, client, **settings)
 
 
 def _payload(args: argparse.Namespace) -> Payload:
@@ -149,7 +156,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--security-protocol", choices=SASL_PROTOCOLS, default="SASL_SSL")
     source.add_argument("--source", required=True, help=_TOPIC_HELP)
     source.add_argument("--source-option", action="append", default=[], metavar="NAME=VALUE")
+    source.add_argument("--partitions", type=int, default=0, help="if offsets leave some out")
     sink.add_argument("--sink", required=True, help=_TOPIC_HELP)
+    sink.add_argument("--retention-days", type=float, help="expire and compact a folder sink")
     fields.add_argument("--schema", help="payload fields as DDL, if not sensor readings")
     fields.add_argument("--keys", nargs="+", default=SENSOR_PAYLOAD.keys)
     fields.add_argument("--time", default=SENSOR_PAYLOAD.time)
@@ -194,7 +203,7 @@ def _parser() -> argparse.ArgumentParser:
 
     upkeep = command("upkeep", _upkeep)
     upkeep.add_argument("--topic", required=True)
-    upkeep.add_argument("--days", type=float, default=DEFAULT_RETENTION.days)
+    upkeep.add_argument("--retention-days", type=float, default=DEFAULT_RETENTION.days)
 
     query = command("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")

@@ -36,9 +36,9 @@ def epoch_instant(seconds: Column) -> Column:
     return F.timestamp_seconds(clamped)
 
 
-def is_on_calendar(moment: Column) -> Column:
-    """Whether an instant lies in the years 1 to 9999."""
-    return F.unix_seconds(moment).between(_FIRST_SECOND, _LAST_SECOND)
+def on_calendar(moment: Column) -> Column:
+    """The instant if it lies in the years 1 to 9999."""
+    return F.when(F.unix_seconds(moment).between(_FIRST_SECOND, _LAST_SECOND), moment)
 
 
 def cast_if_matches(text: Column, pattern: str, data_type) -> Column:

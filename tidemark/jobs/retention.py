@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import DAY, instant
@@ -43,3 +44,29 @@ def expire_and_compact(topic: FolderTopic, retention: timedelta = DEFAULT_RETENT
         table.replace(retained, folders=stale)
         table.sweep()
     return [f"{table.path}/{folder}" for folder in table.superseded()]
+
+
+class MaintainedTopic(FolderTopic):
+    """A folder sink that does its own upkeep, and so can remove the old files of its run."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        retention: timedelta = DEFAULT_RETENTION,
+        writes_per_upkeep: int = 180,
+    ) -> None:
+        super().__init__(spark, path)
+        self._retention = retention
+        self._writes_per_upkeep = writes_per_upkeep
+        self._writes = 0
+
+    def store(self, records: DataFrame, label: str | None = None) -> None:
+        if label is not None and self.table.has(label):
+            return
+        # Upkeep merges labelled folders away, so it waits until the last one cannot be retried.
+        if self._writes == self._writes_per_upkeep:
+            expire_and_compact(self, self._retention)
+            self._writes = 0
+        super().store(records, label)
+        self._writes += 1

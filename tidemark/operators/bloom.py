@@ -30,7 +30,7 @@ def build_filter(
 
 
 def surely_absent(rows: DataFrame, columns: Sequence[str], bloom_filter: DataFrame) -> DataFrame:
-    """The rows whose value is not in the filter. ``columns`` must have the types it was built on."""
+    """The rows whose value is not in the filter. Column types must be those it was built on."""
     any_block = bloom_filter.select("blocks").first()
     if any_block is None:
         return rows

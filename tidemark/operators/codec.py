@@ -25,8 +25,8 @@ from tidemark.functions.numbers import shortest_scientific
 from tidemark.functions.text import (
     cast_if_matches,
     epoch_instant,
-    is_on_calendar,
     iso_instant,
+    on_calendar,
     utf8_text,
 )
 from tidemark.functions.time import MICROSECOND, MILLISECOND, window_start
@@ -131,32 +131,39 @@ def parse(messages: DataFrame, payload: Payload) -> DataFrame:
     The reason is the first that applies of 'empty', 'not_object', 'bad_<field>' for each required
     field, and 'bad_measurement' for any other field of the wrong type.
     """
-    text = utf8_text("msg_value")
+    text, json = utf8_text("msg_value"), F.col("_json")
     fields = [
         StructField(f.name, StringType()) if f.name == payload.time else f for f in payload.schema
     ]
-    json = F.col("_json")
-    rows = _computed_once(messages, "_json", _read_object(F.when(_is_braced(), text), fields))
-    rows = _computed_once(rows, "_time", _event_time(text, json[payload.time], payload.time))
-    decoded = {f.name: _widened(json[f.name], f.dataType) for f in payload.schema}
-    decoded[payload.time] = F.when(is_on_calendar(F.col("_time")), F.col("_time"))
 
     # One flag stands for both broken syntax and wrong types. Only flagged rows are read again.
-    flagged = mistyped = json[_UNREADABLE].isNotNull()
-    if payload.lenient:
-        checked = [f for f in fields if f.name not in payload.lenient]
-        mistyped = flagged & _read_object(text, checked)[_UNREADABLE].isNotNull()
-    any_value = [StructField(payload.time, StringType())]
-    malformed = flagged & _read_object(text, any_value)[_UNREADABLE].isNotNull()
+    flagged = json[_UNREADABLE].isNotNull()
+
+    def fails_on(some_fields: list[StructField]) -> Column:
+        return flagged & _read_object(text, some_fields)[_UNREADABLE].isNotNull()
+
+    checked = [field for field in fields if field.name not in payload.lenient]
+    findings = {
+        "_time": _event_time(text, json[payload.time], payload.time),
+        "_malformed": fails_on([StructField(payload.time, StringType())]),
+        "_mistyped": fails_on(checked) if payload.lenient else flagged,
+    }
+    decoded = {f.name: _widened(json[f.name], f.dataType) for f in payload.schema}
+    decoded[payload.time] = on_calendar(F.col("_time"))
+
     unparsed = F.when(_trimmed_value() != "", "not_object").otherwise("empty")
-    reason = F.when(json.isNull(), unparsed).when(malformed, "not_object")
+    reason = F.when(json.isNull(), unparsed).when(F.col("_malformed"), "not_object")
     for name in payload.required:
         reason = reason.when(decoded[name].isNull(), f"bad_{name}")
-
-    return rows.select(
-        *messages.columns,
+    outcome = F.struct(
         *(value.alias(payload.column(name)) for name, value in decoded.items()),
-        reason.when(mistyped, "bad_measurement").alias("reason"),
+        reason.when(F.col("_mistyped"), "bad_measurement").alias("reason"),
+    )
+    # The generator keeps later filters from being pushed down, each with its own copy of the parse.
+    return (
+        messages.withColumn("_json", _read_object(F.when(_is_braced(), text), fields))
+        .withColumns(findings)
+        .select(*messages.columns, F.inline(F.array(outcome)))
     )
 
 
@@ -220,7 +227,7 @@ def repair(rejects: DataFrame, payload: Payload) -> DataFrame:
         F.when(F.col("reason").startswith("bad_"), utf8_text("msg_value")),
         [StructField(name, StringType()) for name in payload.schema.names],
     )
-    rows = _computed_once(parse(rejects.drop("reason"), payload), "_spelled", spelled)
+    rows = parse(rejects.drop("reason"), payload).withColumn("_spelled", spelled)
 
     def mended(field: StructField) -> Column:
         spelling = F.col("_spelled")[field.name]
@@ -256,7 +263,7 @@ def pack(records: DataFrame, key: str) -> DataFrame:
 
 def unpack(messages: DataFrame, schema: StructType | str) -> DataFrame:
     """The key as text and the record of each message. Fails on a message that doesn't fit."""
-    options = {**_time_options(MICROSECOND), "mode": "FAILFAST"}
+    options = {"timeZone": "UTC", "mode": "FAILFAST"}
     record = F.from_json(F.col("msg_value").cast("string"), schema, options)
     return messages.select(utf8_text("msg_key").alias("msg_key"), F.inline(F.array(record)))
 
@@ -269,11 +276,6 @@ def _time_options(precision: timedelta) -> dict[str, str]:
     }
 
 
-def _computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column through a generator, so that later filters don't each get a copy of it."""
-    return rows.select("*", F.explode(F.array(costly)).alias(name))
-
-
 def _read_object(text: Column, fields: Iterable[StructField]) -> Column:
     schema = StructType([*fields, StructField(_UNREADABLE, StringType())])
     return F.from_json(text, schema, _READ_OPTIONS)

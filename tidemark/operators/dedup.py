@@ -10,17 +10,17 @@ A row that is dropped never has a time above the mark. The mark is therefore a p
 earlier rows, accepted or not, and no rule has to go through a sender's rows one by one.
 """
 
-from enum import Enum
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.feeds import Feed
 from tidemark.functions.time import elapsed, instant
-from tidemark.operators.skew import Fold, least_per_group, lookup, preceding, with_running
+from tidemark.operators.skew import Fold, fenced, least_per_group, lookup, preceding, with_running
 
 
-class Rule(str, Enum):
+class Rule(StrEnum):
     """When a sender's mark moves."""
 
     BATCHED = "batched"
@@ -46,7 +46,8 @@ def first_arrivals(rows: DataFrame, feed: Feed) -> DataFrame:
 def counted_first_arrivals(rows: DataFrame, feed: Feed) -> DataFrame:
     """``first_arrivals`` with ``arrivals``: how often each event came, copies counted once."""
     arrivals = F.count("*").alias("arrivals")
-    return least_per_group(distinct_arrivals(rows, feed), feed.identity, feed.order, arrivals)
+    events = least_per_group(distinct_arrivals(rows, feed), feed.identity, feed.order, arrivals)
+    return fenced(events)
 
 
 def batch_marks(rows: DataFrame, feed: Feed, marks: DataFrame | None = None) -> DataFrame:
@@ -69,7 +70,7 @@ def batch_marks(rows: DataFrame, feed: Feed, marks: DataFrame | None = None) ->
 def firsts_with_batch_mark(
     rows: DataFrame, feed: Feed, marks: DataFrame | None = None, batch: Column | None = None
 ) -> DataFrame:
-    """``first_arrivals`` with their ``batch`` and the ``mark`` in force in it, which may be null."""
+    """``first_arrivals`` with their ``batch`` and the ``mark`` in force in it, if any."""
     batch = feed.batch_start() if batch is None else batch
     in_force = batch_marks(rows.where(feed.is_complete()).withColumn("batch", batch), feed, marks)
     firsts = first_arrivals(rows, feed).withColumn("batch", batch)

@@ -124,6 +124,14 @@ def with_quantile_slice(
     return slicer.transform(rows.withColumn("_number", number)).drop("_number")
 
 
+def fenced(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a generator that later filters and column pruning cannot pass.
+
+    Spark runs a shuffle once for several uses only if it has planned the same for each of them.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def spread(scan: DataFrame, *by: str) -> DataFrame:
     """Shuffle a scan that has fewer partitions than there are cores, ahead of costly row work."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -131,7 +139,7 @@ def spread(scan: DataFrame, *by: str) -> DataFrame:
 
 
 def _typed_like(facts: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give the keys of ``facts`` the types they have in ``rows``. Those that don't fit match none."""
+    """Give the keys of ``facts`` their types in ``rows``. A key that doesn't fit becomes null."""
     for name in keys:
         wanted = rows.schema[name].dataType
         if facts.schema[name].dataType.simpleString() != wanted.simpleString():

@@ -12,7 +12,9 @@ from tidemark.sources.topics import FolderTopic
 from tidemark.sources.workspace import work_folder
 
 
-def synth_readings(spark: SparkSession, data_dir: str, sensors: int = 10, seed: int = 0) -> DataFrame:
+def synth_readings(
+    spark: SparkSession, data_dir: str, sensors: int = 10, seed: int = 0
+) -> DataFrame:
     """Publish one made-up reading for each real one, at the same pace, and return them."""
     real = read_table(spark, data_dir, "sensor_readings")
     ticks = real.select("reading_id", F.col("arrived_at").alias("event_time")).distinct()
@@ -23,7 +25,7 @@ def synth_readings(spark: SparkSession, data_dir: str, sensors: int = 10, seed:
 
 
 def inject_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events restamped so that half are late, a quarter repeat a time and a quarter are fresh."""
+    """The events restamped: half are late, a quarter repeat a time and a quarter are fresh."""
     orderly = read_events_as_readings(spark, data_dir)
     disordered = with_disorder(orderly, ["sensor_id"], "ts", "event_id")
     return disordered.select("event_id", "sensor_id", "event_time", "temperature")

@@ -96,7 +96,7 @@ def dedup_live_broker_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_stream_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job's output if it is stopped halfway and resumed; ``run_no`` tells the runs apart."""
+    """The main job's output if it is stopped halfway and resumed, with each ``run_no``."""
     messages = read_table(spark, data_dir, "sensor_messages")
     runs, earlier = [], set()
     with scratch_folder(spark, "inbox") as inbox:

@@ -85,7 +85,7 @@ def approx_unpublished_filter(spark: SparkSession, data_dir: str) -> DataFrame:
         for topic in ("published_messages", "sensor_messages")
     )
     capacity = read_table(spark, data_dir, "published_messages").count()
-    stored = materialize(bloom.build_filter(published, _FEED.identity, capacity), "published-filter")
+    stored = materialize(bloom.build_filter(published, _FEED.identity, capacity), "bloom-filter")
     candidates = raw.select("sensor_id", "event_time").distinct()
     return bloom.surely_absent(candidates, _FEED.identity, stored)
 

@@ -34,7 +34,7 @@ def cluster_sensor_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_faulty_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every sensor for inspection, and save the model with its quality on held-out sensors."""
+    """Score every sensor for inspection, and save the model with its held-out quality."""
     features = fault_model.timing_features(read_table(spark, data_dir, "sensor_readings"))
     inspections = read_table(spark, data_dir, "sensor_inspections")
     sensors = materialize(fault_model.with_labels(features, inspections), "clock-features")

@@ -37,8 +37,8 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "sensor_readings")
 
 
-def _new_table(spark: SparkSession, purpose: str = "accepted") -> VersionedTable:
-    return VersionedTable(spark, work_folder(spark, purpose))
+def _new_table(spark: SparkSession) -> VersionedTable:
+    return VersionedTable(spark, work_folder(spark, "accepted"))
 
 
 def stream_dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,8 @@ def stream_dedup_future_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_route_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its verdict, from the main output and the side output together."""
-    accepted, dropped = _new_table(spark), _new_table(spark, "dropped")
+    accepted = _new_table(spark)
+    dropped = quarantine_table(spark, work_folder(spark, "dropped"), READINGS)
     _run(start_routing, _readings(spark, data_dir), READINGS, accepted, dropped)
     both = accepted.read().unionByName(dropped.read())
     return both.select("reading_id", "sensor_id", "event_time", "mark", "verdict")

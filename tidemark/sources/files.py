@@ -12,8 +12,8 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._fs_package = spark._jvm.org.apache.hadoop.fs
-        self._path = self._fs_package.Path(self.path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._hadoop_path(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, child: str) -> "Location":
@@ -31,12 +31,13 @@ class Location:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths below this one that match ``pattern``, relative to it."""
-        found = self._fs.globStatus(self._fs_package.Path(f"{escape_glob(self.path)}/{pattern}"))
+        found = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
         if not found:
             return []
         # Joined in the JVM, because fetching thousands of paths one by one takes seconds.
-        paths = self._fs_package.FileUtil.stat2Paths(found)
-        joined = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         depth = pattern.count("/") + 1
         return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\n"))
 
@@ -69,7 +70,7 @@ class OwnFolder(Location):
         self._fs.mkdirs(self._path)
 
     def remove(self, child: str = ".") -> None:
-        self._fs.delete(self._fs_package.Path(self._path, child), True)
+        self._fs.delete(self._hadoop_path(self._path, child), True)
 
 
 def escape_glob(path: str) -> str:

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from datetime import datetime, timezone
 from typing import Literal, Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,8 +56,10 @@ class StoredTopic:
         return self.spark.read.schema(RECORD_SCHEMA).parquet(self.path)
 
     def pin(self, starting_offsets: StartingOffsets) -> StartingOffsets:
-        if starting_offsets != "latest":
+        if starting_offsets == "earliest" or isinstance(starting_offsets, Mapping):
             return starting_offsets
+        if starting_offsets != "latest":
+            raise ValueError(f"unknown starting offsets: {starting_offsets!r}")
         return dict(self.read().groupBy("msg_partition").agg(F.max("msg_offset") + 1).collect())
 
     def stream(self, starting_offsets: StartingOffsets = "earliest") -> DataFrame:
@@ -65,10 +68,8 @@ class StoredTopic:
         offsets = self.pin(starting_offsets)
         if offsets == "earliest" or not offsets:
             return records
-        if not isinstance(offsets, Mapping):
-            raise ValueError(f"unknown starting offsets: {starting_offsets!r}")
         starts = self.spark.createDataFrame(
-            list(offsets.items()), "msg_partition bigint, first_offset bigint"
+            pa.table({"msg_partition": list(offsets), "first_offset": list(offsets.values())})
         )
         if len(offsets) <= _MOST_PARTITIONS_TO_BROADCAST:
             starts = F.broadcast(starts)
@@ -79,7 +80,11 @@ class StoredTopic:
 
 
 class FolderTopic(StoredTopic):
-    """A topic kept in a folder and split by date. A retried write appears in it once."""
+    """A topic kept in a folder and split by date.
+
+    ``read`` shows a retried write once. ``stream`` follows the files, so like a broker it may
+    deliver a message again: after a write that failed halfway, or after files were merged.
+    """
 
     def __init__(self, spark: SparkSession, path: str, **options: str) -> None:
         super().__init__(spark, path, **options)

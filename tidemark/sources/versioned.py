@@ -13,15 +13,15 @@ from tidemark.sources.files import Location, OwnFolder, escape_glob
 
 _PREFIX = "table_version="
 _NOTE = "_version.json"
-_FOLDERS_BEFORE_MERGING = 8
+_MOST_MERGED_FOLDERS = 8
 
 
 class VersionedTable:
     """A Parquet table in which every write goes to a new numbered folder.
 
     A folder counts once Spark has put ``_SUCCESS`` in it, so a failed write changes nothing.
-    A write may carry a label, such as a batch id, and is skipped if that label has succeeded
-    before. Replacing rows only lists the older folders as superseded. Those that this object
+    A write may carry a label, such as a batch id, and is skipped if a finished folder has that
+    label. Replacing rows only lists the older folders as superseded. Those that this object
     wrote are removed by ``sweep``; those of earlier runs are left to the table's owner.
 
     One writer at a time may replace rows; appending meanwhile is safe.
@@ -104,18 +104,23 @@ class VersionedTable:
     def merge(
         self, changes: DataFrame, label: str | None, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Append ``combine(changes)``, and now and then combine the whole table into one write.
+        """Append ``combine(changes)``, taking in the smallest folders once there are too many.
 
-        The table is rewritten only when the writes since the last time amount to a quarter of
-        it, so the cost of writing follows the size of the changes and not that of the table.
+        A large folder is rewritten only when the smaller ones have grown to half its size, so the
+        cost of writing follows the size of the changes and not that of the table.
         """
         folders = self.folders()
-        if folders and len(folders) % _FOLDERS_BEFORE_MERGING == 0:
-            base, *later = ((self._root / folder).size() for folder in folders)
-            if 4 * sum(later) >= base:
-                self.replace(combine(self.read(folders).unionByName(changes)), label, folders)
-                return
-        self.append(combine(changes), label)
+        if len(folders) < _MOST_MERGED_FOLDERS:
+            self.append(combine(changes), label)
+            return
+        smallest, total = [], 0
+        for size, folder in sorted(((self._root / f).size(), f) for f in folders):
+            if len(smallest) > 1 and size > 2 * total:
+                break
+            smallest.append(folder)
+            total += size
+        merged = self.read(smallest).unionByName(changes, allowMissingColumns=True)
+        self.replace(combine(merged), label, smallest)
 
     def sweep(self) -> None:
         """Remove the superseded folders that this object wrote."""

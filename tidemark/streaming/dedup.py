@@ -88,7 +88,7 @@ def start_decoding(
     checkpoint: Checkpoint,
     trigger: str,
 ) -> StreamingQuery:
-    """Parse each micro-batch once, quarantine its invalid messages and pass the rest to ``step``."""
+    """Parse each micro-batch once, quarantine invalid messages and pass the rest to ``step``."""
 
     def parse(records: DataFrame) -> DataFrame:
         return codec.without_valid_bytes(codec.parse(spread(records, *POSITION), payload))

@@ -11,7 +11,7 @@ from tidemark.functions.time import instant
 from tidemark.operators import codec
 from tidemark.operators.codec import POSITION, SENSOR_PAYLOAD, Payload
 from tidemark.operators.dedup import Rule, batch_marks, beats_mark
-from tidemark.operators.skew import least_per_group, lookup
+from tidemark.operators.skew import fenced, least_per_group, lookup
 from tidemark.sources.topics import Source
 from tidemark.sources.versioned import KeyedTable, VersionedTable
 from tidemark.sources.workspace import cached
@@ -19,18 +19,24 @@ from tidemark.streaming.marks import StreamMarks
 from tidemark.streaming.runner import DEFAULT_TRIGGER, Checkpoint, MicroBatch, start_stream
 
 
-def first_sightings(stream: DataFrame, identity: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Emit each identity once, in the micro-batch that first holds it. Needs update mode.
+def sightings(stream: DataFrame, identity: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each identity in a micro-batch, its first row ever and whether that ``is_new``.
 
-    This is ``dropDuplicates`` written as an aggregation. That way the first row by ``order`` wins,
-    and a flood of repeats shrinks before the shuffle instead of queueing at one task.
+    This is ``dropDuplicates`` written as an aggregation, for update mode. That way the first row
+    by ``order`` wins, and a flood of repeats shrinks before the shuffle instead of queueing at
+    one task.
     """
     # In a stream, the current time is the micro-batch's own and stays the same on a retry.
     stamped = stream.withColumn("_seen_at", F.current_timestamp())
     earliest = least_per_group(stamped, identity, ["_seen_at", *order])
-    new = earliest.where(F.col("_seen_at") == F.current_timestamp())
-    # The generator hides the aggregation's sort order, with which Spark 4.1 fails to cache a batch.
-    return new.select(F.inline(F.array(F.struct(*stream.columns))))
+    is_new = F.col("_seen_at") == F.current_timestamp()
+    # The fence hides the aggregation's sort order, with which Spark 4.1 fails to cache a batch.
+    return fenced(earliest.select(*stream.columns, is_new.alias("is_new")))
+
+
+def first_sightings(stream: DataFrame, identity: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Emit each identity once, in the micro-batch that first holds it."""
+    return sightings(stream, identity, order).where("is_new").drop("is_new")
 
 
 def start_exact_dedup(
@@ -86,7 +92,7 @@ def start_routing(
     stream: DataFrame,
     feed: Feed,
     accepted: VersionedTable,
-    dropped: VersionedTable,
+    dropped: KeyedTable,
     checkpoint: str,
     *,
     trigger: str = DEFAULT_TRIGGER,
@@ -94,40 +100,43 @@ def start_routing(
     """Apply the batched rule and send every row to exactly one of two tables, copies once.
 
     Rows get the ``mark`` they were held against and a ``verdict``: the first that applies of
-    'invalid', 'duplicate', 'unset_clock', 'late' and 'accepted'.
+    'invalid', 'duplicate', 'unset_clock', 'late' and 'accepted'. ``dropped`` is a
+    ``quarantine_table``.
     """
     folder = Checkpoint(stream.sparkSession, checkpoint)
     marks = StreamMarks(folder, feed, Rule.BATCHED)
 
-    # Each row is looked up twice: as itself, to drop copies, and as an event, to spot repeats.
-    both = stream.withColumn("_row", F.explode(F.array(F.struct(*feed.order), F.lit(None))))
-    sightings = first_sightings(both, [*feed.identity, "_row"], feed.order)
+    # The state store's answers travel to the step beside the rows they are about.
+    events = stream.where(feed.is_complete()).select(feed.timing)
+    answers = sightings(events, feed.identity, feed.order)
+    both = stream.unionByName(answers, allowMissingColumns=True)
 
     def route(batch: MicroBatch) -> None:
         with cached(_judged(batch.rows, feed, marks.saved())) as judged:
             accepted.append(judged.where(F.col("verdict") == "accepted"), batch.label)
-            dropped.append(judged.where(F.col("verdict") != "accepted"), batch.label)
+            dropped.upsert(judged.where(F.col("verdict") != "accepted"), batch.label)
         marks.advance(batch)
 
-    return start_stream(sightings, feed, route, folder, trigger)
+    return start_stream(both, feed, route, folder, trigger)
 
 
-def _judged(sightings: DataFrame, feed: Feed, marks: DataFrame | None) -> DataFrame:
-    """One row per newly seen row, with its mark and verdict."""
-    is_repeat = F.col("_row").isNotNull()
-    batched = sightings.withColumn("batch", feed.batch_start())
-    rows = least_per_group(batched, feed.order, [is_repeat])
-    in_force = batch_marks(batched.where(feed.is_complete()), feed, marks)
+def _judged(both: DataFrame, feed: Feed, marks: DataFrame | None) -> DataFrame:
+    """Each row once, with its mark and verdict."""
+    is_answer = F.col("is_new").isNotNull()
+    batched = both.withColumn("batch", feed.batch_start())
+    in_force = batch_marks(batched.where(feed.is_complete() & ~is_answer), feed, marks)
+    # Only an event's first arrival has an answer. If that says it isn't new, this is a late copy.
+    rows = least_per_group(batched, feed.order, [is_answer], F.max("is_new").alias("is_first"))
     verdict = (
         F.when(~feed.is_complete(), "invalid")
-        .when(is_repeat, "duplicate")
+        .when(F.col("is_first").isNull(), "duplicate")
         .when(~feed.is_after_floor(), "unset_clock")
         .when(~beats_mark(feed), "late")
         .otherwise("accepted")
     )
     mark = F.when(feed.is_complete(), F.greatest("mark", instant(feed.floor)))
     return (
-        lookup(rows, in_force, [*feed.keys, "batch"], "left")
+        lookup(rows.where("is_first IS NOT FALSE"), in_force, [*feed.keys, "batch"], "left")
         .withColumns({"mark": mark, "verdict": verdict})
-        .drop("_row", "batch")
+        .drop("is_new", "is_first", "batch")
     )

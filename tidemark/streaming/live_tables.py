@@ -111,7 +111,7 @@ class HourlyFigures:
 def start_hourly_figures(
     stream: DataFrame, figures: HourlyFigures, checkpoint: str, *, trigger: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:
-    """Add the rows that the strict rule accepts to the hourly figures, so repeats don't bias them."""
+    """Add what the strict rule accepts to the hourly figures, so that repeats don't bias them."""
     folder = Checkpoint(stream.sparkSession, checkpoint)
     marks = StreamMarks(folder, figures.feed, Rule.STRICT)
 

@@ -11,7 +11,7 @@ from tidemark.functions.time import SECOND, elapsed, micros, window_start
 from tidemark.operators.dedup import first_arrivals, lateness, with_running_mark
 from tidemark.operators.marks import high_water_marks
 from tidemark.operators.ordering import oldest_first
-from tidemark.operators.skew import Fold, with_running
+from tidemark.operators.skew import Fold, fenced, with_running
 from tidemark.sources.versioned import VersionedTable
 from tidemark.sources.workspace import cached
 from tidemark.streaming.runner import DEFAULT_TRIGGER, Checkpoint, MicroBatch, start_stream
@@ -45,7 +45,7 @@ def start_reordering_dedup(
 
 
 def _waiting(rows: DataFrame, feed: Feed, hold: timedelta, held: DataFrame | None) -> DataFrame:
-    """The held events and those admitted now. A key's latest event is always held: it is the mark."""
+    """The held events and those admitted now. A key's latest, its mark, is always held."""
     firsts, marks = first_arrivals(rows, feed), None
     if held is not None:
         firsts, marks = firsts.join(held, feed.identity, "left_anti"), high_water_marks(held, feed)
@@ -60,7 +60,7 @@ def _waiting(rows: DataFrame, feed: Feed, hold: timedelta, held: DataFrame | Non
 def _numbered(waiting: DataFrame, feed: Feed) -> DataFrame:
     """Number each key's events in time order, going on from the lowest number not yet released."""
     counted = with_running(
-        waiting,
+        fenced(waiting),
         feed.keys,
         [feed.time],
         window_start(feed.time, feed.slice_length),

@@ -28,8 +28,14 @@ AVAILABLE_NOW = "available-now"
 """The trigger that works through the input there is and then stops."""
 
 _SLICES_PER_BATCH = 1024
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Unless the session says otherwise, Spark's own state lies on disk and skips a read per write.
+_STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class Checkpoint:
@@ -95,8 +101,8 @@ def start_stream(
 
     spark = stream.sparkSession
     writer = checkpointed_writer(stream, checkpoint, trigger).outputMode("update")
-    state_store = spark.conf.get(_STATE_STORE, _ON_DISK_STATE_STORE)
-    with session_settings(spark, {_STATE_STORE: state_store}):
+    state_store = {key: spark.conf.get(key, value) for key, value in _STATE_STORE_DEFAULTS.items()}
+    with session_settings(spark, state_store):
         return writer.foreachBatch(run).start()
 
 
