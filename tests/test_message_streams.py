@@ -21,6 +21,7 @@ from tests.support import (
 )
 from tidemark import SENSOR_PAYLOAD
 from tidemark.analysis.audits import order_violations
+from tidemark.functions.time import MINUTE
 from tidemark.jobs.history import recovered_marks
 from tidemark.operators import codec
 from tidemark.plans import message_streams_sql as sql
@@ -98,6 +99,12 @@ def test_a_restart_after_an_export_reads_only_the_new_input(spark, rig):
     assert rig.published().count() == 2
 
 
+def test_a_longer_batch_keeps_more_late_readings(rig):
+    rig.send((1, 0, payload(1, 10)), (2, 599, payload(1, 9)), (3, 600, payload(1, 8)))
+    rig.run(batch_length=10 * MINUTE)
+    assert column(rig.published(), "event_time") == [at(9), at(10)]
+
+
 def test_a_checkpoint_overrides_the_starting_offsets(rig):
     rig.send((1, 0, payload(1, 90)), (5, 1, payload(1, 10)), (1, 1, payload(2, 10), None, 1))
     rig.run(starting_offsets={0: 5, 2: 8})

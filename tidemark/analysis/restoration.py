@@ -63,47 +63,52 @@ def restore_times(rows: DataFrame, feed: Feed, measurements: Sequence[str]) -> D
 
 
 def clock_errors(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Keys with a steadily wrong clock: ``error`` seconds at epoch second ``at``, and ``drift``.
+    """Keys with a steadily wrong clock: ``error`` seconds at epoch second ``at``, and ``drift``."""
+    hours, best, worst = F.count("*"), F.max("lead"), F.min("lead")
+    moves = best - worst > NOISE_SECONDS
+    is_zone = F.abs(best - F.round(best / ZONE_STEP_SECONDS) * ZONE_STEP_SECONDS) <= NOISE_SECONDS
 
-    An hour in which only late events arrived lies far below the true line and would spoil a plain
-    fit. So a rough line is drawn first, with the median slope between neighbouring hours and
-    through the upper quartile, and only the hours close to it are fitted.
+    # A clock that is ahead is wrong for sure. One that seems behind may only have been delayed,
+    # unless that is by a time zone or happens again and again.
+    is_wrong = (
+        (best > NOISE_SECONDS)
+        | ((best < -NOISE_SECONDS) & (is_zone | (hours > 1)))
+        | ((worst < -2 * NOISE_SECONDS) & (hours > 2))
+    )
+    # No delay can put an hour above the true line, so such hours speak against it.
+    is_upheld = hours > 2 * F.max("hours_above")
+    return (
+        _hours_on_a_line(hourly_leads(rows, feed), feed)
+        .groupBy(*feed.keys)
+        .agg(
+            F.avg("x").alias("at"),
+            F.when(moves, F.avg("lead")).otherwise(best).alias("error"),
+            F.when(moves, F.regr_slope("lead", "x")).otherwise(0.0).alias("drift"),
+            (is_wrong & is_upheld).alias("is_credible"),
+        )
+        .where("is_credible")
+        .drop("is_credible")
+    )
+
+
+def _hours_on_a_line(leads: DataFrame, feed: Feed) -> DataFrame:
+    """Each key's hours that lie near a rough line, with the number of its ``hours_above`` it.
+
+    An hour in which only late events arrived lies far too low and would spoil a plain fit. The
+    rough line has the median slope between neighbouring hours and runs through the upper quartile.
     """
     key = Window.partitionBy(*feed.keys)
     rise, run = (F.col(name) - F.lag(name).over(key.orderBy("x")) for name in ("lead", "x"))
     slope = F.when(F.abs(rise) <= GREATEST_DRIFT * run, rise / run)
     rough_slope = F.coalesce(F.percentile("slope", 0.5, F.col("span")).over(key), F.lit(0.0))
     rough_level = F.expr("percentile_disc(0.75) WITHIN GROUP (ORDER BY level)").over(key)
-    moves = F.max("lead") - F.min("lead") > NOISE_SECONDS
-    fits = (
-        hourly_leads(rows, feed)
-        .withColumn("x", F.unix_seconds("seen_at"))
+    return (
+        leads.withColumn("x", F.unix_seconds("seen_at"))
         .withColumns({"slope": slope, "span": run})
         .withColumn("level", F.col("lead") - rough_slope * F.col("x"))
-        .withColumn("is_close", F.abs(F.col("level") - rough_level) <= NOISE_SECONDS)
-        .withColumn("hours", F.count("*").over(key))
-        .withColumn("best_lead", F.max("lead").over(key))
-        .where("is_close")
-        .groupBy(*feed.keys, "hours", "best_lead")
-        .agg(
-            F.count("*").alias("support"),
-            F.max(F.abs("lead")).alias("greatest_error"),
-            F.max("lead").alias("best_close_lead"),
-            F.avg("x").alias("at"),
-            F.when(moves, F.avg("lead")).otherwise(F.max("lead")).alias("error"),
-            F.when(moves, F.regr_slope("lead", "x")).otherwise(0.0).alias("drift"),
-        )
-    )
-    # A clock that is ahead is wrong for sure. One that seems behind may only have been delayed,
-    # unless it is so by a time zone, or again and again without ever having done better.
-    error = F.col("error")
-    zone = F.round(error / ZONE_STEP_SECONDS) * ZONE_STEP_SECONDS
-    is_best = F.col("best_close_lead") >= F.col("best_lead") - NOISE_SECONDS
-    is_majority = 2 * F.col("support") > F.col("hours")
-    is_systematic = (F.col("support") > 1) | (F.abs(error - zone) <= NOISE_SECONDS)
-    is_credible = is_systematic & (is_best | is_majority) | (error > 0) & is_best
-    return fits.where((F.col("greatest_error") > NOISE_SECONDS) & is_credible).select(
-        *feed.keys, "at", "error", "drift"
+        .withColumn("excess", F.col("level") - rough_level)
+        .withColumn("hours_above", F.count_if(F.col("excess") > NOISE_SECONDS).over(key))
+        .where(F.abs("excess") <= NOISE_SECONDS)
     )
 
 

@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from tidemark.feeds import DEFAULT_BATCH_LENGTH
 from tidemark.jobs.backfill import backfill
 from tidemark.jobs.history import recovered_marks
 from tidemark.jobs.retention import DEFAULT_RETENTION, MaintainedTopic, expire_and_compact
@@ -55,6 +56,7 @@ def _dedup(spark: SparkSession, args: argparse.Namespace) -> None:
         starting_offsets=args.starting_offsets,
         trigger=args.trigger,
         rule=args.rule,
+        batch_length=timedelta(seconds=args.batch_seconds),
         payload=payload,
         initial_marks=marks,
     ).awaitTermination()
@@ -62,7 +64,14 @@ def _dedup(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Deduplicate a stored topic in one go."""
-    backfill(spark, args.input, args.output, rule=args.rule, payload=_payload(args))
+    backfill(
+        spark,
+        args.input,
+        args.output,
+        rule=args.rule,
+        batch_length=timedelta(seconds=args.batch_seconds),
+        payload=_payload(args),
+    )
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -165,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     fields.add_argument("--extra-fields", help="DDL of fields that never make a message invalid")
     fields.add_argument("--exact-times", action="store_true", help="publish microseconds")
     rule.add_argument("--rule", choices=[r.value for r in Rule], default=Rule.BATCHED.value)
+    rule.add_argument("--batch-seconds", type=float, default=DEFAULT_BATCH_LENGTH.total_seconds())
 
     parser = argparse.ArgumentParser(prog="tidemark", description="Deduplicate keyed event feeds.")
     commands = parser.add_subparsers(required=True)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import EPOCH, HOUR, MINUTE, elapsed, instant, micros, window_start
 
+DEFAULT_BATCH_LENGTH = 2 * MINUTE
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -33,7 +35,7 @@ class Feed:
     time: str
     arrival: str
     tiebreak: tuple[str, ...]
-    batch_length: timedelta = 2 * MINUTE
+    batch_length: timedelta = DEFAULT_BATCH_LENGTH
     floor: datetime = EPOCH
     future_tolerance: timedelta = HOUR
     slice_length: timedelta = 2 * MINUTE

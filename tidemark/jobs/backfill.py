@@ -1,10 +1,13 @@
 """Deduplicate stored history in one go, and hand over from history to a stream."""
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.feeds import Feed
+from tidemark.feeds import DEFAULT_BATCH_LENGTH, Feed
 from tidemark.functions.time import utc_date
 from tidemark.operators import codec
 from tidemark.operators.codec import POSITION, SENSOR_PAYLOAD, Payload
@@ -34,6 +37,7 @@ def backfill(
     output_folder: str,
     *,
     rule: Rule | str = Rule.BATCHED,
+    batch_length: timedelta = DEFAULT_BATCH_LENGTH,
     payload: Payload = SENSOR_PAYLOAD,
 ) -> BackfillOutput:
     """Write the events that the streaming job would accept, as a dated table and as messages.
@@ -41,12 +45,13 @@ def backfill(
     A rerun replaces each table in one step, so readers see either the old rows or the new ones.
     """
     output = BackfillOutput(spark, output_folder)
+    feed = replace(payload.feed, batch_length=batch_length)
     messages = spread(StoredTopic(spark, stored_topic).read(), *POSITION)
     with cached(codec.without_valid_bytes(codec.parse(messages, payload))) as parsed:
         output.quarantine.replace(codec.rejected(parsed).distinct())
-        accepted = dedup(codec.valid(parsed, payload), payload.feed, rule)
+        accepted = dedup(codec.valid(parsed, payload), feed, rule)
         output.readings.replace(accepted.withColumn("arrival_date", utc_date("msg_timestamp")))
-    in_order = oldest_first(output.readings.read().select(*payload.columns), payload.feed)
+    in_order = oldest_first(output.readings.read().select(*payload.columns), feed)
     output.messages.replace(codec.encode(in_order, payload))
     return output
 

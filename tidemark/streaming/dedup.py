@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.feeds import Feed
+from tidemark.feeds import DEFAULT_BATCH_LENGTH, Feed
 from tidemark.operators import codec
 from tidemark.operators.codec import POSITION, SENSOR_PAYLOAD, Payload
 from tidemark.operators.dedup import Rule
@@ -27,6 +28,7 @@ def start_dedup_job(
     starting_offsets: StartingOffsets = "earliest",
     trigger: str = DEFAULT_TRIGGER,
     rule: Rule | str = Rule.BATCHED,
+    batch_length: timedelta = DEFAULT_BATCH_LENGTH,
     payload: Payload = SENSOR_PAYLOAD,
     initial_marks: DataFrame | None = None,
 ) -> StreamingQuery:
@@ -36,12 +38,15 @@ def start_dedup_job(
         quarantine: Takes the invalid messages, which never stop the job.
         checkpoint: Folder for the input position and the marks. If it has been used before, the
             job resumes from it, and ``starting_offsets`` and ``initial_marks`` are ignored.
+        trigger: How often to read new messages. Under the batched rule it only sets the delay.
+        batch_length: The arrival window within which the batched rule still accepts late events.
         payload: The messages' fields. Optional ones may be added between runs.
     """
     folder = Checkpoint(source.spark, checkpoint)
     marks = StreamMarks(folder, payload.feed, rule, initial_marks)
 
     def publish(batch: MicroBatch) -> None:
+        batch = replace(batch, feed=replace(batch.feed, batch_length=batch_length))
         accepted = marks.accepted(batch).select(*payload.columns)
         sink.publish(codec.encode(sink.arrange(accepted, batch.feed), payload), batch.label)
         marks.advance(batch)
