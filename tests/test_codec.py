@@ -48,6 +48,7 @@ def test_every_message_gets_the_first_reason_that_applies(spark):
         '{"sensor_id":1,"timestamp":"5"}': "bad_timestamp",
         '{"sensor_id":1,"timestamp":"2025"}': "bad_timestamp",
         '{"sensor_id":1,"timestamp":"T12:30:00"}': "bad_timestamp",
+        '{"sensor_id":1,"timestamp":"2025-03-03T12:30:5.25"}': "bad_timestamp",
         '{"sensor_id":1,"timestamp":"2025-03-03T24:00:00"}': "bad_timestamp",
         '{"sensor_id":1,"timestamp":"2025-03-03T23:59:60"}': "bad_timestamp",
         '{"sensor_id":1,"timestamp":"0000-12-31T00:00:00"}': "bad_timestamp",

@@ -80,7 +80,7 @@ def scored(sensors: DataFrame, model: LogisticRegressionModel | None) -> DataFra
     timed = F.col("features").isNotNull()
     known = model.transform(
         sensors.where(timed).withColumn("features", array_to_vector("features"))
-    ).withColumn("score", vector_to_array("probability")[1])
+    ).withColumn("score", F.round(vector_to_array("probability")[1], 6))
     rest = unknown.where(~timed).drop("features")
     return known.select(*rest.columns).union(rest)
 

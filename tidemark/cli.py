@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import timedelta
@@ -34,6 +35,8 @@ _TOPIC_HELP = f"{_KAFKA_SCHEME}HOST:PORT[,HOST:PORT]/TOPIC, or a folder"
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tidemark").setLevel(logging.INFO)
     # Recording a call site for every column expression would slow each micro-batch down.
     session = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
     args.run(session.getOrCreate(), args)

@@ -19,8 +19,8 @@ class Feed:
 
     Attributes:
         keys: Columns that together name a sender, such as a sensor.
-        time: The event time, by the sender's own clock.
-        arrival: When the row was received.
+        time: The event time by the sender's own clock, as a TIMESTAMP (an instant).
+        arrival: When the row was received, as a TIMESTAMP that is never null.
         tiebreak: Columns that order rows received at the same moment. Rows that are equal in
             ``arrival`` and ``tiebreak`` are copies of one another.
         batch_length: Length of the epoch-aligned arrival windows that count as batches.

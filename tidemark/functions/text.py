@@ -9,7 +9,7 @@ from tidemark.functions.time import EPOCH, SECOND
 
 _FIRST_SECOND = (datetime.min.replace(tzinfo=timezone.utc) - EPOCH) // SECOND
 _LAST_SECOND = (datetime.max.replace(tzinfo=timezone.utc) - EPOCH) // SECOND
-_DATE_AND_TIME_LENGTH = len("YYYY-MM-DDThh:mm:ss")
+_ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?\z"
 
 
 def utf8_text(name: str) -> Column:
@@ -19,19 +19,13 @@ def utf8_text(name: str) -> Column:
 
 def iso_instant(text: Column) -> Column:
     """``YYYY-MM-DDThh:mm:ss`` with an optional fraction and zone. No zone means UTC."""
-    # The cast checks digits and ranges, but it would also take a bare year, date or time.
-    has_date_and_time = (
-        (F.substring(text, 11, 1) == "T")
-        & (F.substring(text, 17, 1) == ":")
-        & (F.octet_length(text) >= _DATE_AND_TIME_LENGTH)
-    )
     has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
     zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(has_date_and_time, zoned.try_cast("timestamp"))
+    return F.when(text.rlike(_ISO_TIME), zoned.try_cast("timestamp"))
 
 
 def epoch_instant(seconds: Column) -> Column:
-    """Epoch seconds as an instant. Values beyond the calendar land just outside it."""
+    """Epoch seconds as an instant. Null and values beyond the calendar land just outside it."""
     clamped = F.least(F.greatest(seconds, F.lit(_FIRST_SECOND - 1)), F.lit(_LAST_SECOND + 1))
     return F.timestamp_seconds(clamped)
 

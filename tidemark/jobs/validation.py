@@ -42,5 +42,6 @@ def redrive(quarantine: KeyedTable, sink: Sink, payload: Payload = SENSOR_PAYLOA
 def with_is_new(repaired: DataFrame, known: DataFrame, payload: Payload) -> DataFrame:
     """Add ``is_new``: whether no row of ``known`` has the same sender and event time."""
     identity = payload.feed.identity
-    events = known.select(*identity).distinct().withColumn("is_new", F.lit(False))
-    return lookup(repaired, events, identity, "left").fillna(True, "is_new")
+    matches = lookup(known, repaired.select(identity).distinct(), identity, "left_semi")
+    old = matches.select(identity).distinct().withColumn("is_new", F.lit(False))
+    return lookup(repaired, old, identity, "left").fillna(True, "is_new")

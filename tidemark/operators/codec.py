@@ -72,6 +72,8 @@ class Payload:
         unknown = {*self.keys, self.time, *self.lenient} - set(self.schema.names)
         if unknown:
             raise ValueError(f"the payload schema has no fields {sorted(unknown)}")
+        if self.precision not in TIME_FORMATS:
+            raise ValueError("precision must be a millisecond or a microsecond")
 
     @property
     def feed(self) -> Feed:
@@ -131,6 +133,9 @@ def parse(messages: DataFrame, payload: Payload) -> DataFrame:
     The reason is the first that applies of 'empty', 'not_object', 'bad_<field>' for each required
     field, and 'bad_measurement' for any other field of the wrong type.
     """
+    taken = {"reason", *messages.columns} & {name.lower() for name in payload.columns}
+    if taken:
+        raise ValueError(f"the payload fields {sorted(taken)} clash with the message's columns")
     text, json = utf8_text("msg_value"), F.col("_json")
     fields = [
         StructField(f.name, StringType()) if f.name == payload.time else f for f in payload.schema

@@ -147,7 +147,7 @@ def newer_than(rows: DataFrame, feed: Feed, marks: DataFrame) -> DataFrame:
 def silenced_events(rows: DataFrame, feed: Feed) -> DataFrame:
     """The events that the batched rule drops only because a future time raised their key's mark."""
     affected_keys = rows.where(feed.is_future()).select(*feed.keys).distinct()
-    affected = lookup(rows, affected_keys, feed.keys, "left_semi")
+    affected = fenced(lookup(rows, affected_keys, feed.keys, "left_semi"))
     published = dedup_batched(affected.select(feed.timing), feed)
     deserved = dedup_batched(affected.where(~feed.is_future()), feed)
     return deserved.join(published, feed.identity, "left_anti").select(*rows.columns)

@@ -48,7 +48,7 @@ def start_exact_dedup(
     trigger: str = DEFAULT_TRIGGER,
 ) -> StreamingQuery:
     """Append each key and event time when it is first seen, whatever the order of the stream."""
-    firsts = first_sightings(stream.where(feed.is_complete()), feed.identity, feed.order)
+    firsts = first_sightings(stream.where(feed.is_complete()), _state_key(feed), feed.order)
 
     def append(batch: MicroBatch) -> None:
         output.append(batch.rows, batch.label)
@@ -108,7 +108,7 @@ def start_routing(
 
     # The state store's answers travel to the step beside the rows they are about.
     events = stream.where(feed.is_complete()).select(feed.timing)
-    answers = sightings(events, feed.identity, feed.order)
+    answers = sightings(events, _state_key(feed), feed.order)
     both = stream.unionByName(answers, allowMissingColumns=True)
 
     def route(batch: MicroBatch) -> None:
@@ -120,6 +120,11 @@ def start_routing(
     return start_stream(both, feed, route, folder, trigger)
 
 
+def _state_key(feed: Feed) -> list[str]:
+    """An event's identity with the key first, which keeps a key's events together on disk."""
+    return [*feed.keys, feed.time]
+
+
 def _judged(both: DataFrame, feed: Feed, marks: DataFrame | None) -> DataFrame:
     """Each row once, with its mark and verdict."""
     is_answer = F.col("is_new").isNotNull()

@@ -8,6 +8,7 @@ batch, the finished writes are skipped, and the others see the same state as bef
 """
 
 import json
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -27,6 +28,8 @@ DEFAULT_TRIGGER = "2 minutes"
 AVAILABLE_NOW = "available-now"
 """The trigger that works through the input there is and then stops."""
 
+_log = logging.getLogger(__name__)
+
 _SLICES_PER_BATCH = 1024
 
 # Unless the session says otherwise, Spark's own state lies on disk and skips a read per write.
@@ -98,6 +101,7 @@ def start_stream(
             fitting = max((last - first) / _SLICES_PER_BATCH, MILLISECOND)
             sliced = replace(feed, slice_length=min(feed.slice_length, fitting))
             step(MicroBatch(prepared, sliced, checkpoint.label(batch_id), last))
+        _log.info("finished micro-batch %d, with arrivals from %s to %s", batch_id, first, last)
 
     spark = stream.sparkSession
     writer = checkpointed_writer(stream, checkpoint, trigger).outputMode("update")
