@@ -28,10 +28,10 @@ def learn_allowances(
     ``min_training`` events to learn from gets the fallback. Unset and future times are left out.
     The percentile is exact: it is read off a running count over each key's histogram.
     """
-    events = first_arrivals(rows.select(feed.timing).where(feed.is_believable()), feed)
+    believable = rows.select(feed.timing).where(feed.is_believable())
     is_test = F.col(feed.arrival) >= instant(test_from)
     histogram = (
-        with_running_mark(events, feed)
+        with_running_mark(first_arrivals(believable, feed), feed, raw=believable)
         .groupBy(*feed.keys, lateness(feed).alias("lateness"))
         .agg(F.count_if(~is_test).alias("train"), F.count_if(is_test).alias("test"))
     )

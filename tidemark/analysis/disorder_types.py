@@ -19,10 +19,11 @@ Centre = tuple[float, float]
 
 def disorder_shares(rows: DataFrame, feed: Feed, min_rows: int = 20) -> DataFrame:
     """Per key with enough rows, the shares that repeat a time and that are new but late."""
-    events = with_running_mark(counted_first_arrivals(rows.select(feed.timing), feed), feed)
+    events = counted_first_arrivals(rows.select(feed.timing), feed)
     total = F.sum("arrivals")
     return (
-        events.groupBy(*feed.keys)
+        with_running_mark(events, feed, raw=rows)
+        .groupBy(*feed.keys)
         .agg(
             total.alias("rows"),
             ((total - F.count("*")) / total).alias("repeat_share"),

@@ -66,7 +66,7 @@ class Feed:
 
     def is_complete(self) -> Column:
         """Whether a row has a key and an event time."""
-        return reduce(and_, (F.col(name).isNotNull() for name in self.identity))
+        return reduce(and_, map(F.isnotnull, self.identity))
 
     def is_after_floor(self) -> Column:
         return F.col(self.time) > instant(self.floor)

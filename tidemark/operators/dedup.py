@@ -77,14 +77,24 @@ def firsts_with_batch_mark(
     return lookup(firsts, in_force, [*feed.keys, "batch"])
 
 
-def with_running_mark(rows: DataFrame, feed: Feed, marks: DataFrame | None = None) -> DataFrame:
-    """Add ``mark``: the greatest time among the key's earlier arrivals and saved ``marks``.
+def with_running_mark(
+    rows: DataFrame, feed: Feed, marks: DataFrame | None = None, raw: DataFrame | None = None
+) -> DataFrame:
+    """Add ``mark``: the greatest time among the key's earlier arrivals and saved ``marks``, if any.
 
-    ``rows`` must be free of copies. The mark is null where nothing came before.
+    ``rows`` must be free of copies. Repeats don't move a mark, so passing the ``raw`` rows that
+    they were removed from saves removing them a second time.
     """
     seeds = None if marks is None else marks.select(*feed.keys, F.col("latest_time").alias("mark"))
-    latest = {"mark": Fold(F.max, F.col(feed.time))}
-    return with_running(rows, feed.keys, feed.order, feed.slice_start(), latest, seeds=seeds)
+    return with_running(
+        rows,
+        feed.keys,
+        feed.order,
+        feed.slice_start(),
+        earlier={"mark": Fold(F.max, F.col(feed.time))},
+        seeds=seeds,
+        totals_from=None if raw is None else raw.where(feed.is_complete()),
+    )
 
 
 def beats_mark(feed: Feed, mark: Column | str = "mark") -> Column:
@@ -115,14 +125,18 @@ def dedup_batched(
 def dedup_strict(rows: DataFrame, feed: Feed, marks: DataFrame | None = None) -> DataFrame:
     """Keep the rows that are newer than every earlier arrival of their key."""
     _reserve(rows, "mark")
-    firsts = first_arrivals(rows.where(feed.is_after_floor()), feed)
-    return with_running_mark(firsts, feed, marks).where(beats_mark(feed)).drop("mark")
+    raw = rows.where(feed.is_after_floor())
+    marked = with_running_mark(first_arrivals(raw, feed), feed, marks, raw)
+    return marked.where(beats_mark(feed)).drop("mark")
 
 
 def dedup(
     rows: DataFrame, feed: Feed, rule: Rule | str = Rule.BATCHED, marks: DataFrame | None = None
 ) -> DataFrame:
-    """Drop repeats and late events under the given rule. Kept rows are unchanged."""
+    """Drop repeats and late events under the given rule. Kept rows are unchanged.
+
+    The key and time columns are read twice, so cache or store rows that are costly to compute.
+    """
     rule = Rule(rule)
     if rule is Rule.STRICT:
         return dedup_strict(rows, feed, marks)

@@ -33,6 +33,7 @@ def with_running(
     earlier: Mapping[str, Fold],
     overall: Mapping[str, Fold] | None = None,
     seeds: DataFrame | None = None,
+    totals_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add per-key running aggregates without bringing a key's rows into one task.
 
@@ -46,14 +47,16 @@ def with_running(
         earlier: Columns to add, each folded over the key's earlier rows (null if there are none).
         overall: Columns to add, each folded over all the key's rows.
         seeds: Rows of ``keys`` and fold names whose values count as coming before all ``rows``.
+        totals_from: Rows that give the same totals as ``rows`` and are cheaper to compute.
     """
     overall = overall or {}
     folds = {**earlier, **overall}
     cell = [*keys, _SLICE]
-    sliced = rows.withColumn(_SLICE, slice_by)
 
-    totals = sliced.groupBy(*cell).agg(
-        *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
+    totals = (
+        (rows if totals_from is None else totals_from)
+        .groupBy(*keys, slice_by.alias(_SLICE))
+        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
     )
     if seeds is not None:
         totals = totals.unionByName(_typed_like(seeds, rows, keys), allowMissingColumns=True)
@@ -64,16 +67,18 @@ def with_running(
         F.lit(False).alias(_IS_ROW),
         *(fold.aggregate(name).over(earlier_slices).alias(name) for name, fold in earlier.items()),
         *(fold.aggregate(name).over(whole_key).alias(name) for name, fold in overall.items()),
-    ).where(F.col(_SLICE).isNotNull())
+    )
+    # In a stage of its own, this window isn't left with the few tasks of a union's smaller side.
+    inherited = inherited.where(F.isnotnull(_SLICE)).hint("rebalance", *cell)
 
-    own = {_IS_ROW: F.lit(True), **{name: fold.value for name, fold in earlier.items()}}
+    values = {name: fold.value for name, fold in earlier.items()}
+    sliced = rows.withColumns({_SLICE: slice_by, _IS_ROW: F.lit(True), **values})
     in_slice = preceding(Window.partitionBy(*cell).orderBy(_IS_ROW, *order))
     return (
-        sliced.withColumns(own)
-        .unionByName(inherited, allowMissingColumns=True)
+        inherited.unionByName(sliced, allowMissingColumns=True)
         .withColumns({name: fold.aggregate(name).over(in_slice) for name, fold in folds.items()})
         .where(_IS_ROW)
-        .drop(_SLICE, _IS_ROW)
+        .select(*rows.columns, *folds)
     )
 
 
@@ -88,10 +93,8 @@ def least_per_group(
     winners = rows.groupBy(*group).agg(
         F.min_by(F.struct(*others), F.struct(*rank)).alias("_least"), *extra
     )
-    return winners.select(
-        *(name if name in group else F.col("_least")[name].alias(name) for name in rows.columns),
-        *winners.columns[len(group) + 1 :],
-    )
+    added = winners.columns[len(group) + 1 :]
+    return winners.select("*", "_least.*").select(*rows.columns, *added)
 
 
 def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -76,7 +76,7 @@ def _waits(rows: DataFrame, feed: Feed, ongoing: DataFrame | None) -> DataFrame:
         )
 
     accepted = F.array(note("mark", ended=feed.arrival), note(feed.time, began=feed.arrival))
-    notes = with_running_mark(arrivals, feed, ongoing).select(
+    notes = with_running_mark(arrivals, feed, ongoing, raw=rows).select(
         *feed.keys,
         "last_row",
         F.inline(F.when(beats_mark(feed), accepted).otherwise(F.array(note("mark")))),

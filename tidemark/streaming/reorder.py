@@ -11,7 +11,7 @@ from tidemark.functions.time import SECOND, elapsed, micros, window_start
 from tidemark.operators.dedup import first_arrivals, lateness, with_running_mark
 from tidemark.operators.marks import high_water_marks
 from tidemark.operators.ordering import oldest_first
-from tidemark.operators.skew import Fold, fenced, with_running
+from tidemark.operators.skew import Fold, with_running
 from tidemark.sources.versioned import VersionedTable
 from tidemark.sources.workspace import cached
 from tidemark.streaming.runner import DEFAULT_TRIGGER, Checkpoint, MicroBatch, start_stream
@@ -36,7 +36,7 @@ def start_reordering_dedup(
     def release(batch: MicroBatch) -> None:
         waiting = _waiting(batch.rows, batch.feed, hold, folder.state.read_if_exists())
         is_due = elapsed(feed.time, "_newest") > micros(hold)
-        with cached(_numbered(waiting, batch.feed)) as numbered:
+        with cached(waiting), cached(_numbered(waiting, batch.feed)) as numbered:
             output.append(oldest_first(numbered.where(is_due).drop("_newest"), feed), batch.label)
             folder.state.replace(numbered.where(~is_due).drop("_newest"), batch.label)
 
@@ -50,7 +50,7 @@ def _waiting(rows: DataFrame, feed: Feed, hold: timedelta, held: DataFrame | Non
     if held is not None:
         firsts, marks = firsts.join(held, feed.identity, "left_anti"), high_water_marks(held, feed)
     admitted = (
-        with_running_mark(firsts, feed, marks)
+        with_running_mark(firsts, feed, marks, raw=rows)
         .where(lateness(feed) <= micros(hold))
         .select(*rows.columns, F.lit(None).cast("bigint").alias("seq_no"))
     )
@@ -60,7 +60,7 @@ def _waiting(rows: DataFrame, feed: Feed, hold: timedelta, held: DataFrame | Non
 def _numbered(waiting: DataFrame, feed: Feed) -> DataFrame:
     """Number each key's events in time order, going on from the lowest number not yet released."""
     counted = with_running(
-        fenced(waiting),
+        waiting,
         feed.keys,
         [feed.time],
         window_start(feed.time, feed.slice_length),
