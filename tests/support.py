@@ -69,6 +69,14 @@ def land(rows: DataFrame, inbox) -> None:
     rows.coalesce(1).write.parquet(str(inbox), mode="append")
 
 
+def drained(stream: DataFrame, folder) -> DataFrame:
+    """All that a stream emits for the input there is."""
+    stream.writeStream.trigger(availableNow=True).start(
+        f"{folder}/out", "parquet", checkpointLocation=f"{folder}/checkpoint"
+    ).awaitTermination()
+    return stream.sparkSession.read.parquet(f"{folder}/out")
+
+
 def in_pieces(rows: DataFrame, order: list[str], pieces: int) -> Iterator[DataFrame]:
     """The rows in arrival order, cut each time between two copies of a row, the worst place."""
     ordered = rows.toArrow().sort_by([(name, "ascending") for name in order])

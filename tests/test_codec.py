@@ -8,7 +8,17 @@ from decimal import Decimal
 import pytest
 from pyspark.sql.types import IntegerType, StructType
 
-from tests.support import START, assert_same, at, column, messages, payload, readings, tuples
+from tests.support import (
+    START,
+    assert_same,
+    at,
+    column,
+    drained,
+    messages,
+    payload,
+    readings,
+    tuples,
+)
 from tidemark import SENSOR_PAYLOAD, Payload
 from tidemark.operators import codec
 from tidemark.sources.tables import read_table, stream_table
@@ -165,8 +175,5 @@ def test_unpack_fails_rather_than_lose_a_record(spark):
 
 def test_a_stream_decodes_to_the_same_rows_as_a_table(spark, awkward_dir, tmp_path):
     stream = codec.decode(stream_table(spark, awkward_dir, "sensor_messages"), SENSOR_PAYLOAD)
-    stream.writeStream.trigger(availableNow=True).start(
-        f"{tmp_path}/out", "parquet", checkpointLocation=f"{tmp_path}/checkpoint"
-    ).awaitTermination()
     at_rest = codec.decode(read_table(spark, awkward_dir, "sensor_messages"), SENSOR_PAYLOAD)
-    assert_same(spark.read.parquet(f"{tmp_path}/out"), at_rest)
+    assert_same(drained(stream, tmp_path), at_rest)

@@ -8,13 +8,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import AT_EPOCH, assert_same, at, column, readings, table, tuples
+from tests.support import AT_EPOCH, assert_same, at, column, drained, readings, table, tuples
 from tidemark import Feed, Rule, dedup, first_arrivals
 from tidemark.feeds import READINGS
 from tidemark.functions.time import DAY, MILLISECOND, SECOND
 from tidemark.operators.dedup import newer_than
 from tidemark.operators.marks import high_water_marks, marks_from_published
 from tidemark.operators.ordering import read_time_ordered, write_time_ordered
+from tidemark.sources.tables import read_table, stream_table
 from tidemark.sources.workspace import session_settings
 
 # (id, sensor, event second, arrival second). Batches begin at arrival seconds 0, 120, 240 and 360.
@@ -83,6 +84,13 @@ def test_newer_than_only_filters(spark):
     assert tuples(newer_than(rows, READINGS, marks), "reading_id", "mark") == 2 * [(1, at(5))]
 
 
+def test_newer_than_filters_a_stream_alike(spark, awkward_dir, tmp_path):
+    marks = read_table(spark, awkward_dir, "sensor_marks")
+    stream = newer_than(stream_table(spark, awkward_dir, "sensor_readings"), READINGS, marks)
+    at_rest = newer_than(read_table(spark, awkward_dir, "sensor_readings"), READINGS, marks)
+    assert_same(drained(stream, tmp_path), at_rest)
+
+
 def test_the_floor_is_a_setting(trace):
     assert column(dedup(trace, replace(READINGS, floor=at(10))), "reading_id") == [7, 8, 10]
 

@@ -66,30 +66,39 @@ def silenced_keys(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def stuck_runs(rows: DataFrame, feed: Feed, measurement: str, min_length: int = 5) -> DataFrame:
-    """Unbroken stretches of a key's arrivals that all carry the same event time.
+    """Unbroken stretches of two or more arrivals of a key that carry the same event time.
 
     ``distinct_values`` counts the finite values of ``measurement``: many point to a frozen
     clock, a single one to a retry loop.
     """
-    arrivals = distinct_arrivals(rows.select(*feed.timing, measurement), feed)
     along = (feed.keys, feed.order, feed.slice_start())
-    previous = Fold(F.max, F.struct(*feed.order, feed.time))
-    is_start = ~F.col("previous")[feed.time].eqNullSafe(F.col(feed.time))
-    own_start = F.when(is_start, F.struct(*feed.order))
-    with_previous = fenced(with_running(fenced(arrivals), *along, {"previous": previous}))
-    with_start = with_running(with_previous, *along, {"start": Fold(F.max, own_start)})
-    start = F.coalesce(own_start, "start")
+    count, previous = Fold(F.sum, F.lit(1)), Fold(F.max, F.struct(*feed.order, feed.time, "value"))
+    value = finite(measurement).alias("value")
+    arrivals = distinct_arrivals(rows.select(*feed.timing, value), feed)
+    numbered = with_running(fenced(arrivals), *along, {"previous": previous, "rows_before": count})
+    repeats = numbered.where(F.col("previous")[feed.time] == F.col(feed.time))
+
+    # Along a run both counts rise together, so their difference names it. Each repeat stands for
+    # itself and the row before it, which brings in the run's first row.
+    run = F.col("rows_before") - F.coalesce("repeats_before", F.lit(0))
     return (
-        with_start.groupBy(
-            *(start[name].alias(f"first_{name}") for name in feed.tiebreak),
-            *feed.keys,
-            feed.time,
-            start[feed.arrival].alias("started_at"),
-        )
+        with_running(fenced(repeats), *along, {"repeats_before": count})
+        .withColumn("value", F.explode(F.array("value", "previous.value")))
+        .groupBy(*feed.identity, run)
         .agg(
+            F.min("previous").alias("first"),
             F.max(feed.arrival).alias("ended_at"),
-            F.count("*").alias("readings"),
-            F.count_distinct(finite(measurement)).alias("distinct_values"),
+            (F.max("rows_before") - F.min("rows_before") + 2).alias("readings"),
+            F.count_distinct("value").alias("distinct_values"),
         )
         .where(F.col("readings") >= min_length)
+        .select(
+            *(F.col("first")[name].alias(f"first_{name}") for name in feed.tiebreak),
+            *feed.keys,
+            feed.time,
+            F.col("first")[feed.arrival].alias("started_at"),
+            "ended_at",
+            "readings",
+            "distinct_values",
+        )
     )

@@ -85,9 +85,10 @@ def approx_unpublished_filter(spark: SparkSession, data_dir: str) -> DataFrame:
         for topic in ("published_messages", "sensor_messages")
     )
     capacity = read_table(spark, data_dir, "published_messages").count()
-    stored = materialize(bloom.build_filter(published, _FEED.identity, capacity), "bloom-filter")
+    stored = VersionedTable(spark, work_folder(spark, "published-filter"))
+    stored.replace(bloom.build_filter(published, _FEED.identity, capacity))
     candidates = raw.select("sensor_id", "event_time").distinct()
-    return bloom.surely_absent(candidates, _FEED.identity, stored)
+    return bloom.surely_absent(candidates, _FEED.identity, stored.read())
 
 
 def expire_and_compact_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from tidemark.analysis.restoration import restore_times
 from tidemark.feeds import MEASUREMENTS, READINGS
 from tidemark.sources.files import Location
 from tidemark.sources.tables import read_table, time_span
+from tidemark.sources.versioned import VersionedTable
 from tidemark.sources.workspace import materialize, work_folder
 
 _log = logging.getLogger(__name__)
@@ -20,8 +21,9 @@ def learn_lateness_allowances(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of allowances learned on the first half of the arrivals and tried on the second."""
     readings = read_table(spark, data_dir, "sensor_readings")
     first, last = time_span(readings, READINGS.arrival)
-    allowances = learn_allowances(readings, READINGS, test_from=last - (last - first) // 2)
-    return materialize(allowances, "allowances")
+    table = VersionedTable(spark, work_folder(spark, "allowances"))
+    table.replace(learn_allowances(readings, READINGS, test_from=last - (last - first) // 2))
+    return table.read()
 
 
 def cluster_sensor_disorder(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Places for intermediate results that outlive the loss of an executor."""
 
+import logging
 import re
 import tempfile
 from collections.abc import Iterator, Mapping
@@ -12,6 +13,8 @@ from tidemark.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
+
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path not used before, in the shared folder that ``spark.checkpoint.dir`` names."""
@@ -21,7 +24,9 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
         shared = spark.sparkContext.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid4().hex}"
+    folder = f"{shared.rstrip('/')}/{purpose}-{uuid4().hex}"
+    _log.info("writing to %s", folder)
+    return folder
 
 
 @contextmanager

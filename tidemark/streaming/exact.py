@@ -112,7 +112,7 @@ def start_routing(
     both = stream.unionByName(answers, allowMissingColumns=True)
 
     def route(batch: MicroBatch) -> None:
-        with cached(_judged(batch.rows, feed, marks.saved())) as judged:
+        with cached(_judged(batch.rows, feed, marks.saved(batch))) as judged:
             accepted.append(judged.where(F.col("verdict") == "accepted"), batch.label)
             dropped.upsert(judged.where(F.col("verdict") != "accepted"), batch.label)
         marks.advance(batch)

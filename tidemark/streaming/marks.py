@@ -30,16 +30,18 @@ class StreamMarks:
             no_batch = F.lit(None).cast("timestamp")
             self._state.append(merge_marks(initial, feed).withColumn("batch", no_batch))
 
-    def saved(self) -> DataFrame | None:
-        return self._state.read_if_exists()
+    def saved(self, batch: MicroBatch) -> DataFrame | None:
+        """The state of the keys in the micro-batch, which are usually few of all there are."""
+        state = self._state.read_if_exists()
+        return None if state is None else batch.touching(state)
 
     def accepted(self, batch: MicroBatch) -> DataFrame:
         """The rows of the micro-batch that go downstream."""
-        feed, saved = batch.feed, self.saved()
+        feed, saved = batch.feed, self.saved(batch)
         kept = dedup(batch.rows, feed, self._rule, saved)
         if saved is None or self._rule is not Rule.BATCHED:
             return kept
-        seen = saved.where(F.col("batch").isNotNull()).withColumnRenamed("latest_time", feed.time)
+        seen = saved.where(F.isnotnull("batch")).withColumnRenamed("latest_time", feed.time)
         return kept.join(seen, feed.identity, "left_anti").select(*kept.columns)
 
     def advance(self, batch: MicroBatch) -> None:

@@ -34,11 +34,16 @@ def start_reordering_dedup(
     folder = Checkpoint(stream.sparkSession, checkpoint)
 
     def release(batch: MicroBatch) -> None:
-        waiting = _waiting(batch.rows, batch.feed, hold, folder.state.read_if_exists())
+        state = folder.state.read_if_exists()
+        held = None if state is None else batch.touching(state)
+        waiting = _waiting(batch.rows, batch.feed, hold, held)
         is_due = elapsed(feed.time, "_newest") > micros(hold)
         with cached(waiting), cached(_numbered(waiting, batch.feed)) as numbered:
             output.append(oldest_first(numbered.where(is_due).drop("_newest"), feed), batch.label)
-            folder.state.replace(numbered.where(~is_due).drop("_newest"), batch.label)
+            still_held = numbered.where(~is_due).drop("_newest")
+            if state is not None:
+                still_held = still_held.unionByName(batch.not_touching(state))
+            folder.state.replace(still_held, batch.label)
 
     candidates = stream.where(feed.is_complete() & feed.is_after_floor())
     return start_stream(candidates, feed, release, folder, trigger)

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidemark.feeds import Feed
 from tidemark.functions.time import MILLISECOND
+from tidemark.operators.skew import lookup
 from tidemark.sources.files import Location
 from tidemark.sources.tables import time_span
 from tidemark.sources.topics import Source, StartingOffsets
@@ -82,6 +83,16 @@ class MicroBatch:
     label: str
     now: datetime
 
+    def touching(self, state: DataFrame) -> DataFrame:
+        """The rows of a state table whose key occurs in this batch."""
+        return lookup(state, self._keys(), self.feed.keys, "left_semi")
+
+    def not_touching(self, state: DataFrame) -> DataFrame:
+        return lookup(state, self._keys(), self.feed.keys, "left_anti")
+
+    def _keys(self) -> DataFrame:
+        return self.rows.select(*self.feed.keys).distinct()
+
 
 def start_stream(
     stream: DataFrame,
