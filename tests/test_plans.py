@@ -1,6 +1,7 @@
 """Each ready-made query with an exact result must equal its plain SQL statement."""
 
 from importlib import import_module
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +16,11 @@ STATEMENTS = {
 }
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []
+
+
 def test_only_estimates_and_draws_lack_a_statement():
     assert set(QUERIES) - set(STATEMENTS) == {
         "approx_delay_quantiles",

@@ -167,13 +167,19 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--sasl-mechanism", choices=LOGIN_MODULES, default="PLAIN")
     stream.add_argument("--security-protocol", choices=SASL_PROTOCOLS, default="SASL_SSL")
     source.add_argument("--source", required=True, help=_TOPIC_HELP)
-    source.add_argument("--source-option", action="append", default=[], metavar="NAME=VALUE")
-    source.add_argument("--partitions", type=int, default=0, help="if offsets leave some out")
+    source.add_argument(
+        "--source-option",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="option of Spark's source, such as maxOffsetsPerTrigger",
+    )
+    source.add_argument("--partitions", type=int, default=0, help="how many the Kafka topic has")
     sink.add_argument("--sink", required=True, help=_TOPIC_HELP)
     sink.add_argument("--retention-days", type=float, help="expire and compact a folder sink")
     fields.add_argument("--schema", help="payload fields as DDL, if not sensor readings")
-    fields.add_argument("--keys", nargs="+", default=SENSOR_PAYLOAD.keys)
-    fields.add_argument("--time", default=SENSOR_PAYLOAD.time)
+    fields.add_argument("--keys", nargs="+", default=SENSOR_PAYLOAD.keys, help="sender fields")
+    fields.add_argument("--time", default=SENSOR_PAYLOAD.time, help="event time field")
     fields.add_argument("--extra-fields", help="DDL of fields that never make a message invalid")
     fields.add_argument("--exact-times", action="store_true", help="publish microseconds")
     rule.add_argument("--rule", choices=[r.value for r in Rule], default=Rule.BATCHED.value)

@@ -49,8 +49,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that a block uses more than once. Lost parts are computed again."""
+    # Without this setting, small partitions stay unmerged in the cache and become small files.
+    merge_partitions = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_settings(rows.sparkSession, merge_partitions):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -66,20 +66,22 @@ def _waits(rows: DataFrame, feed: Feed, ongoing: DataFrame | None) -> DataFrame:
         # A trigger may have fallen between two copies of a row.
         arrivals = arrivals.join(ongoing, "last_row", "left_anti")
 
-    def note(mark: str, began: str | None = None, ended: str | None = None) -> Column:
-        return F.struct(
-            F.col(mark).alias("latest_time"),
-            (F.col(began) if began else F.lit(None)).cast("timestamp").alias("silent_from"),
-            (F.col(ended) if ended else F.lit(None)).cast("timestamp").alias("resumed_at"),
-            F.lit(0 if began or ended else 1).alias("dropped"),
+    # Every row falls in the wait under its mark. An accepted row ends that and begins the next.
+    is_accepted, arrival = beats_mark(feed), F.col(feed.arrival)
+    its_waits = F.when(is_accepted, F.array("mark", feed.time)).otherwise(F.array("mark"))
+    begins = F.col("latest_time") == F.col(feed.time)
+    notes = (
+        with_running_mark(arrivals, feed, ongoing, raw=rows)
+        .withColumn("latest_time", F.explode(its_waits))
+        .select(
+            *feed.keys,
+            "latest_time",
+            "last_row",
+            F.when(is_accepted & begins, arrival).alias("silent_from"),
+            F.when(is_accepted & ~begins, arrival).alias("resumed_at"),
+            (~is_accepted).cast("bigint").alias("dropped"),
             F.lit(None).cast("bigint").alias("reported"),
         )
-
-    accepted = F.array(note("mark", ended=feed.arrival), note(feed.time, began=feed.arrival))
-    notes = with_running_mark(arrivals, feed, ongoing, raw=rows).select(
-        *feed.keys,
-        "last_row",
-        F.inline(F.when(beats_mark(feed), accepted).otherwise(F.array(note("mark")))),
     )
     return (
         (notes if ongoing is None else notes.unionByName(ongoing))

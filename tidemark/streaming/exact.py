@@ -28,8 +28,9 @@ def sightings(stream: DataFrame, identity: Sequence[str], order: Sequence[str])
     """
     # In a stream, the current time is the micro-batch's own and stays the same on a retry.
     stamped = stream.withColumn("_seen_at", F.current_timestamp())
-    earliest = least_per_group(stamped, identity, ["_seen_at", *order])
-    is_new = F.col("_seen_at") == F.current_timestamp()
+    last_seen_at = F.max("_seen_at").alias("_last_seen_at")
+    earliest = least_per_group(stamped, identity, ["_seen_at", *order], last_seen_at)
+    is_new = F.col("_seen_at") == F.col("_last_seen_at")
     # The fence hides the aggregation's sort order, with which Spark 4.1 fails to cache a batch.
     return fenced(earliest.select(*stream.columns, is_new.alias("is_new")))
 

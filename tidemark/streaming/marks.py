@@ -37,11 +37,13 @@ class StreamMarks:
 
     def accepted(self, batch: MicroBatch) -> DataFrame:
         """The rows of the micro-batch that go downstream."""
-        feed, saved = batch.feed, self.saved(batch)
-        kept = dedup(batch.rows, feed, self._rule, saved)
-        if saved is None or self._rule is not Rule.BATCHED:
+        feed, state = batch.feed, self._state.read_if_exists()
+        if state is None:
+            return dedup(batch.rows, feed, self._rule)
+        kept = dedup(batch.rows, feed, self._rule, batch.touching(state))
+        if self._rule is not Rule.BATCHED:
             return kept
-        seen = saved.where(F.isnotnull("batch")).withColumnRenamed("latest_time", feed.time)
+        seen = state.where(F.isnotnull("batch")).withColumnRenamed("latest_time", feed.time)
         return kept.join(seen, feed.identity, "left_anti").select(*kept.columns)
 
     def advance(self, batch: MicroBatch) -> None:
