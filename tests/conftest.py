@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_tables
+from tidemark.operators.running import MIN_SLICE_ROWS_SETTING
 
 # Many tiny jobs never repay the JVM's optimizing compiler.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
@@ -9,7 +10,10 @@ QUICK_START = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheS
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a time zone with an odd offset and summer time, on which nothing may depend."""
+    """A session in a time zone with an odd offset and summer time, on which nothing may depend.
+
+    It cuts hot keys into slices however few rows they have, so small tables take the large path.
+    """
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
@@ -17,6 +21,7 @@ def spark():
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
+        .config(MIN_SLICE_ROWS_SETTING, "1")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -27,6 +32,15 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def usual_slices(spark):
+    """Cut keys only from the usual size on, which the test tables don't reach."""
+    smallest = spark.conf.get(MIN_SLICE_ROWS_SETTING)
+    spark.conf.unset(MIN_SLICE_ROWS_SETTING)
+    yield
+    spark.conf.set(MIN_SLICE_ROWS_SETTING, smallest)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"))

@@ -63,6 +63,18 @@ def test_a_broker_job_gets_its_login_from_the_environment(spark, monkeypatch, tm
     assert start.call_args.kwargs["starting_offsets"] == "earliest"
 
 
+def test_client_settings_and_offsets_in_sparks_notation_reach_the_job(spark, tmp_path):
+    options = ["--quarantine", f"{tmp_path}/bad", "--checkpoint", f"{tmp_path}/job"]
+    options += ["--sink", "kafka://a:9093/clean", "--kafka-option", "security.protocol=SSL"]
+    options += ["--starting-offsets", '{"raw": {"0": 23, "1": -2}}']
+    with patch.object(cli, "start_dedup_job") as start, patch.object(cli, "KafkaTopic") as topic:
+        cli.main(["dedup", "--source", "kafka://a:9093/raw", *options])
+    assert [call.args[3] for call in topic.call_args_list] == 2 * [{"security.protocol": "SSL"}]
+    assert start.call_args.kwargs["starting_offsets"] == {0: 23, 1: -2}
+    with pytest.raises(ValueError, match="only Kafka"):
+        cli.main(["dedup", "--source", f"{tmp_path}/raw", *options])
+
+
 def test_a_query_by_name(spark, tmp_path):
     output = f"{tmp_path}/health"
     cli.main(["query", "partition_health", "--data", data_dir("sf0.001"), "--output", output])

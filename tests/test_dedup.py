@@ -1,6 +1,7 @@
 """The rules on tables, against a hand-written trace and a row-by-row model."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import AT_EPOCH, assert_same, at, column, drained, readings, table, tuples
 from tidemark import Feed, Rule, dedup, first_arrivals
 from tidemark.feeds import READINGS
-from tidemark.functions.time import DAY, MILLISECOND, SECOND
+from tidemark.functions.time import MILLISECOND
 from tidemark.operators.dedup import newer_than
 from tidemark.operators.marks import high_water_marks, marks_from_published
 from tidemark.operators.ordering import read_time_ordered, write_time_ordered
@@ -107,6 +108,14 @@ def test_payloads_that_cannot_be_sorted_pass_through(trace, rule):
     assert column(kept, "id") == KEPT[rule]
 
 
+@pytest.mark.parametrize("rule", Rule)
+def test_rows_without_hot_keys_are_shuffled_once(usual_slices, trace, rule, capsys):
+    kept = dedup(trace, READINGS, rule)
+    kept.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert column(kept, "reading_id") == KEPT[rule]
+
+
 def test_a_payload_column_is_never_overwritten(trace):
     with pytest.raises(ValueError, match="mark"):
         dedup(trace.withColumn("mark", F.lit("A")), READINGS)
@@ -138,18 +147,30 @@ def model(rows, batch_of):
         min_size=30,
         max_size=80,
     ),
-    slice_length=st.sampled_from([SECOND, 47 * SECOND, DAY]),
+    per_slice=st.sampled_from([1, 8, 1000]),
 )
-def test_rules_equal_the_row_by_row_model_however_they_are_sliced(spark, sent, slice_length):
+def test_rules_equal_the_row_by_row_model_however_they_are_sliced(spark, sent, per_slice):
     rows = [(n, *row) for n, row in enumerate(sent)]
-    feed, stored = replace(READINGS, slice_length=slice_length), readings(spark, *rows)
-    strict = column(dedup(stored, feed, Rule.STRICT), "reading_id")
-    batched = column(dedup(stored, feed, Rule.BATCHED), "reading_id")
+    stored = readings(spark, *rows)
+    with patch("tidemark.operators.running._SAMPLES_PER_SLICE", per_slice):
+        strict = column(dedup(stored, READINGS, Rule.STRICT), "reading_id")
+    batched = column(dedup(stored, READINGS, Rule.BATCHED), "reading_id")
     assert strict == model(rows, lambda row: row[0])
     assert batched == model(rows, lambda row: row[3] // 120)
     assert set(strict) <= set(batched)
 
 
+@pytest.mark.parametrize(
+    "rule, batch_of", [(Rule.STRICT, lambda row: row[0]), (Rule.BATCHED, lambda row: row[3] // 120)]
+)
+def test_a_hot_sensor_with_bursts_floods_and_a_saved_mark_equals_the_model(spark, rule, batch_of):
+    rows = [(n, 1 if n % 9 else 2, n // 3 - n % 11, 100 * (n // 70)) for n in range(300)]
+    stored = readings(spark, *rows, *40 * [rows[110], rows[141], rows[299]])
+    marks = table(spark, [(1, at(30))], MARKS_SCHEMA)
+    _, *expected = model([(-1, 1, 30, -1), *rows], batch_of)
+    assert column(dedup(stored, READINGS, rule, marks), "reading_id") == expected
+
+
 def test_a_sensor_spread_over_many_files_is_written_and_numbered_in_order(spark, tmp_path):
     rows = [(n, 1 if n % 5 else 2, (7 * n) % 20, n) for n in range(100)]
     with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "7"}):

@@ -35,7 +35,7 @@ def test_only_estimates_and_draws_lack_a_statement():
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_typical_tables(spark, name):
+def test_on_typical_tables(spark, usual_slices, name):
     folder = data_dir("sf0.01")
     assert_same(QUERIES[name](spark, folder), run_sql(STATEMENTS[name], folder))
 

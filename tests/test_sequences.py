@@ -5,11 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AT_EPOCH, readings, table, tuples
+from tests.support import AT_EPOCH, column, readings, table, tuples
 from tidemark.feeds import READINGS
 from tidemark.functions.time import MILLISECOND
 from tidemark.operators.components import connected_components
-from tidemark.operators.skew import Fold, with_quantile_slice, with_running
+from tidemark.operators.running import SLICE, Fold, SlicedOrder, with_running
 from tidemark.operators.thinning import thin
 from tidemark.sources.workspace import session_settings
 
@@ -18,17 +18,18 @@ def test_running_aggregates_equal_a_loop(spark):
     rng = random.Random(0)
     places = rng.sample(range(-(2**62), 2**62, 2**40), 300)
     rows = [(rng.choice("aab"), place, rng.choice([None, 1, 5])) for place in places]
+    rows += [("quiet", place, 2) for place in places[:5]]
     stored = table(spark, rows, "key string, place bigint, n bigint")
     total = Fold(F.sum, F.col("n"))
+    along = SlicedOrder(stored, ["key"], ["place"])
     found = with_running(
-        with_quantile_slice(stored, "part", F.col("place")),
-        ["key"],
-        ["place"],
-        F.col("part"),
+        along.with_slice(stored).withColumnRenamed(SLICE, "part"),
+        along,
         earlier={"before": total},
         overall={"total": total},
     )
     assert found.select("part").distinct().count() > 20
+    assert set(column(found.where("part IS NULL"), "key")) == {"quiet"}
     assert tuples(found, "key", "place", "before", "total") == [
         (
             key,
@@ -40,6 +41,21 @@ def test_running_aggregates_equal_a_loop(spark):
     ]
 
 
+def test_seeds_come_first_for_sliced_and_whole_keys_with_text_in_their_order(spark):
+    rows = [("busy", f"é{n:03}") for n in range(100)] + [("quiet", "a"), ("quiet", "b")]
+    stored = table(spark, rows, "key string, place string")
+    seeds = [("busy", 1000), ("busy", 2000), ("quiet", 5), ("quiet", 10), ("absent", 1)]
+    along = SlicedOrder(stored, ["key"], ["place"])
+    found = with_running(
+        stored,
+        along,
+        earlier={"before": Fold(F.sum, F.lit(1))},
+        seeds=table(spark, seeds, "key string, before bigint"),
+    )
+    assert along.with_slice(stored).select(SLICE).distinct().count() > 5
+    assert [before for *_, before in tuples(found)] == [*range(3000, 3100), 15, 16]
+
+
 def thin_by_loop(rows, gap):
     kept = []
     for reading_id, sensor, time, _ in sorted(set(rows), key=lambda row: (*row[1:], row[0])):

@@ -29,16 +29,24 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
 
+
+def burst(rows):
+    """The same rows, all arriving in one instant."""
+    return rows.withColumn("arrived_at", F.lit(START))
+
+
 OPERATORS = {
     "batched": lambda rows: oldest_first(dedup(rows, READINGS, Rule.BATCHED), READINGS),
-    "one window": lambda rows: dedup(rows.withColumn("arrived_at", F.lit(START)), READINGS),
+    "one window": lambda rows: dedup(burst(rows), READINGS),
     "strict": lambda rows: dedup(rows, READINGS, Rule.STRICT),
+    "strict in one instant": lambda rows: dedup(burst(rows), READINGS, Rule.STRICT),
     "newer than": lambda rows: newer_than(rows, READINGS, high_water_marks(rows, READINGS)),
     "silenced events": lambda rows: silenced_events(rows, READINGS),
     "thinning": lambda rows: thin(rows, READINGS, SECOND),
     "rule comparison": lambda rows: tuning.rule_comparison(rows, READINGS),
     "conflicts": lambda rows: duplicates.conflicts(rows, READINGS, MEASUREMENTS),
     "stuck runs": lambda rows: clocks.stuck_runs(rows, READINGS, "temperature"),
+    "stuck runs in one instant": lambda rows: clocks.stuck_runs(burst(rows), READINGS, "humidity"),
     "allowances": lambda rows: learn_allowances(rows, READINGS, at(THIRD)),
 }
 

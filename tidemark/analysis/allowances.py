@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from tidemark.feeds import Feed
 from tidemark.functions.time import SECOND, instant, micros
 from tidemark.operators.dedup import first_arrivals, lateness, with_running_mark
-from tidemark.operators.skew import Fold, with_running
-
-# Lateness is sliced in steps of a thousandth of its size, which gives a key under 45,000 slices.
-_SLICES_PER_LOG = 1000
+from tidemark.operators.running import Fold, SlicedOrder, with_running
+from tidemark.sources.workspace import materialize
 
 
 def learn_allowances(
@@ -30,17 +28,16 @@ def learn_allowances(
     """
     believable = rows.select(feed.timing).where(feed.is_believable())
     is_test = F.col(feed.arrival) >= instant(test_from)
-    histogram = (
+    histogram = materialize(
         with_running_mark(first_arrivals(believable, feed), feed, raw=believable)
         .groupBy(*feed.keys, lateness(feed).alias("lateness"))
-        .agg(F.count_if(~is_test).alias("train"), F.count_if(is_test).alias("test"))
+        .agg(F.count_if(~is_test).alias("train"), F.count_if(is_test).alias("test")),
+        "lateness",
     )
     train, test = Fold(F.sum, F.col("train")), Fold(F.sum, F.col("test"))
     counted = with_running(
         histogram,
-        feed.keys,
-        ["lateness"],
-        F.floor(F.log1p("lateness") * _SLICES_PER_LOG),
+        SlicedOrder(histogram, feed.keys, ["lateness"]),
         earlier={"train_below": train, "test_below": test},
         overall={"train_total": train},
     ).fillna(0, ["train_below", "test_below"])

@@ -7,7 +7,8 @@ from tidemark.feeds import Feed
 from tidemark.functions.numbers import finite
 from tidemark.functions.time import DAY, HOUR, SECOND, elapsed, instant, micros, window_start
 from tidemark.operators.dedup import distinct_arrivals
-from tidemark.operators.skew import Fold, fenced, least_per_group, lookup, with_running
+from tidemark.operators.running import Fold, SlicedOrder, with_running
+from tidemark.operators.skew import fenced, least_per_group, lookup
 from tidemark.sources.tables import time_span
 
 
@@ -71,18 +72,18 @@ def stuck_runs(rows: DataFrame, feed: Feed, measurement: str, min_length: int =
     ``distinct_values`` counts the finite values of ``measurement``: many point to a frozen
     clock, a single one to a retry loop.
     """
-    along = (feed.keys, feed.order, feed.slice_start())
+    along = SlicedOrder(rows, feed.keys, feed.order)
     count, previous = Fold(F.sum, F.lit(1)), Fold(F.max, F.struct(*feed.order, feed.time, "value"))
     value = finite(measurement).alias("value")
     arrivals = distinct_arrivals(rows.select(*feed.timing, value), feed)
-    numbered = with_running(fenced(arrivals), *along, {"previous": previous, "rows_before": count})
+    numbered = with_running(fenced(arrivals), along, {"previous": previous, "rows_before": count})
     repeats = numbered.where(F.col("previous")[feed.time] == F.col(feed.time))
 
     # Along a run both counts rise together, so their difference names it. Each repeat stands for
     # itself and the row before it, which brings in the run's first row.
     run = F.col("rows_before") - F.coalesce("repeats_before", F.lit(0))
     return (
-        with_running(fenced(repeats), *along, {"repeats_before": count})
+        with_running(fenced(repeats), along, {"repeats_before": count})
         .withColumn("value", F.explode(F.array("value", "previous.value")))
         .groupBy(*feed.identity, run)
         .agg(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.feeds import Feed
-from tidemark.operators.dedup import counted_first_arrivals, lateness, with_running_mark
+from tidemark.operators.dedup import with_disorder_flags
 from tidemark.sources.files import Location
 from tidemark.sources.workspace import cached
 
@@ -19,15 +19,14 @@ Centre = tuple[float, float]
 
 def disorder_shares(rows: DataFrame, feed: Feed, min_rows: int = 20) -> DataFrame:
     """Per key with enough rows, the shares that repeat a time and that are new but late."""
-    events = counted_first_arrivals(rows.select(feed.timing), feed)
-    total = F.sum("arrivals")
+    total, is_repeat = F.count("*"), F.col("is_repeat")
     return (
-        with_running_mark(events, feed, raw=rows)
+        with_disorder_flags(rows.select(feed.timing), feed)
         .groupBy(*feed.keys)
         .agg(
             total.alias("rows"),
-            ((total - F.count("*")) / total).alias("repeat_share"),
-            (F.count_if(lateness(feed) > 0) / total).alias("late_share"),
+            (F.count_if(is_repeat) / total).alias("repeat_share"),
+            (F.count_if(~is_repeat & F.isnotnull("overtaken_at")) / total).alias("late_share"),
         )
         .where(F.col("rows") >= min_rows)
         .drop("rows")

@@ -1,20 +1,16 @@
 """What each rule and setting would keep and cost, measured on stored history."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.feeds import Feed
 from tidemark.functions.time import HOUR, SECOND, micros, window_start
-from tidemark.operators.dedup import (
-    beats_mark,
-    counted_first_arrivals,
-    distinct_arrivals,
-    firsts_with_batch_mark,
-    lateness,
-)
-from tidemark.operators.skew import Fold, lookup, preceding, with_quantile_slice, with_running
+from tidemark.operators.dedup import firsts_with_batch_mark, lateness, with_disorder_flags
+from tidemark.operators.running import preceding
+from tidemark.operators.skew import lookup
 
 TRIGGER_SECONDS = (1, 10, 30, 120, 600, 3600)
 ALLOWANCE_SECONDS = (0, 10, 60, 600, 3600, 86400)
@@ -26,50 +22,41 @@ def funnel(rows: DataFrame, feed: Feed) -> DataFrame:
     A row is invalid if it lacks its key or its time.
     """
     timing = rows.select(feed.timing)
-    received = (
-        timing.distinct()
-        .groupBy(feed.batch_start().alias("batch"))
-        .agg(F.count("*").alias("received"), F.count_if(~feed.is_complete()).alias("invalid"))
+    verdict = (
+        F.when(~feed.is_complete(), "invalid")
+        .when(F.col("is_repeat"), "duplicates")
+        .when(_is_kept(feed, feed.batch_length), "accepted")
+        .otherwise("late")
     )
-    judged = (
-        firsts_with_batch_mark(timing, feed)
-        .groupBy("batch", *feed.keys)
-        .agg(F.count("*").alias("events"), F.count_if(beats_mark(feed)).alias("kept"))
-        .groupBy("batch")
+    verdicts = ("invalid", "duplicates", "late", "accepted")
+    return (
+        with_disorder_flags(timing, feed)
+        .unionByName(timing.where(~feed.is_complete()).distinct(), allowMissingColumns=True)
+        .withColumn("verdict", verdict)
+        .groupBy(feed.batch_start().alias("batch_start"), *feed.keys)
         .agg(
-            F.sum("events").alias("events"),
-            F.sum("kept").alias("accepted"),
-            F.count_if(F.col("kept") > 0).alias("sensors_advanced"),
+            F.count("*").alias("received"),
+            *(F.count_if(F.col("verdict") == name).alias(name) for name in verdicts),
         )
-    )
-    return (
-        received.join(judged, "batch", "left")
-        .fillna(0)
-        .select(
-            F.col("batch").alias("batch_start"),
-            "received",
-            "invalid",
-            (F.col("received") - F.col("invalid") - F.col("events")).alias("duplicates"),
-            (F.col("events") - F.col("accepted")).alias("late"),
-            "accepted",
-            "sensors_advanced",
+        .groupBy("batch_start")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("received", *verdicts)),
+            F.count_if(F.col("accepted") > 0).alias("sensors_advanced"),
         )
     )
 
 
 def rule_comparison(rows: DataFrame, feed: Feed) -> DataFrame:
     """Per key: its rows, and how many of them each of the three rules keeps."""
-    events = _with_overtaker(
-        counted_first_arrivals(rows.select(feed.timing), feed), feed, F.struct(*feed.order), rows
-    )
-    overtaker = F.least("overtaker", F.struct(*feed.order))
-    in_same_batch = window_start(overtaker[feed.arrival], feed.batch_length) == feed.batch_start()
-    never_overtaken = overtaker == F.struct(*feed.order)
-    return events.groupBy(*feed.keys).agg(
-        F.sum("arrivals").alias("readings"),
-        F.count("*").alias("kept_distinct"),
-        F.count_if(feed.is_after_floor() & in_same_batch).alias("kept_batched"),
-        F.count_if(feed.is_after_floor() & never_overtaken).alias("kept_strict"),
+    return (
+        with_disorder_flags(rows.select(feed.timing), feed)
+        .groupBy(*feed.keys)
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if(~F.col("is_repeat")).alias("kept_distinct"),
+            F.count_if(_is_kept(feed, feed.batch_length)).alias("kept_batched"),
+            F.count_if(feed.is_after_floor() & F.isnull("overtaken_at")).alias("kept_strict"),
+        )
     )
 
 
@@ -77,37 +64,29 @@ def trigger_sweep(
     rows: DataFrame, feed: Feed, intervals: Sequence[int] = TRIGGER_SECONDS
 ) -> DataFrame:
     """Per batch length in seconds: the events accepted and lost, and the batches that result."""
-    timing = rows.select(feed.timing).where(feed.is_complete())
-    events = (
-        timing.where(feed.is_after_floor())
-        .groupBy(*feed.identity)
-        .agg(F.min(feed.arrival).alias(feed.arrival))
-    )
+    events = F.count_if(feed.is_after_floor() & ~F.col("is_repeat"))
 
     def outcome(seconds: int) -> Column:
-        lost = F.count_if(F.col("overtaker") < window_start(feed.arrival, seconds * SECOND))
+        accepted = F.count_if(_is_kept(feed, seconds * SECOND))
         return F.struct(
             F.lit(seconds).alias("interval_seconds"),
-            (F.count("*") - lost).alias("accepted"),
-            lost.alias("lost"),
+            accepted.alias("accepted"),
+            (events - accepted).alias("lost"),
         )
 
-    outcomes = (
-        _with_overtaker(events, feed, F.col(feed.arrival), timing)
-        .agg(F.array(*map(outcome, intervals)).alias("outcomes"))
-        .select(F.inline("outcomes"))
-    )
-    sizes = (
-        distinct_arrivals(timing, feed)
+    totals = [F.sum(name).alias(name) for name in ("accepted", "lost")]
+    found = (
+        with_disorder_flags(rows.select(feed.timing), feed)
         .groupBy(F.unix_seconds(feed.arrival).alias("second"))
-        .count()
-        .withColumn("interval_seconds", F.explode(F.lit(list(intervals))))
+        .agg(F.count("*").alias("size"), F.array(*map(outcome, intervals)).alias("outcomes"))
+        .select("second", "size", F.inline("outcomes"))
         .groupBy("interval_seconds", F.floor(F.col("second") / F.col("interval_seconds")))
-        .agg(F.sum("count").alias("size"))
+        .agg(*totals, F.sum("size").alias("size"))
         .groupBy("interval_seconds")
-        .agg(F.count("*").alias("batches"), F.max("size").alias("largest_batch"))
+        .agg(*totals, F.count("*").alias("batches"), F.max("size").alias("largest_batch"))
     )
-    return outcomes.join(sizes, "interval_seconds", "left").fillna(0)
+    asked = rows.sparkSession.tvf.explode(F.lit(list(intervals))).toDF("interval_seconds")
+    return asked.join(found, "interval_seconds", "left").fillna(0)
 
 
 def allowance_sweep(
@@ -170,13 +149,8 @@ def state_sizes(rows: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _with_overtaker(events: DataFrame, feed: Feed, arrival: Column, like: DataFrame) -> DataFrame:
-    """Add ``overtaker``: the least ``arrival`` among the key's events with a greater time.
-
-    An event is late exactly if its overtaker came in an earlier batch, so this one column answers
-    the question for every batch length at once.
-    """
-    age = -F.unix_micros(feed.time)
-    sliced = with_quantile_slice(events, "_age_range", age, like).withColumn("_age", age)
-    overtaker = {"overtaker": Fold(F.min, arrival)}
-    return with_running(sliced, feed.keys, ["_age"], F.col("_age_range"), overtaker)
+def _is_kept(feed: Feed, batch_length: timedelta) -> Column:
+    """Whether the batched rule keeps a row of ``with_disorder_flags``."""
+    not_overtaken_before = F.coalesce("overtaken_at", feed.arrival)
+    is_in_time = not_overtaken_before >= window_start(feed.arrival, batch_length)
+    return feed.is_after_floor() & ~F.col("is_repeat") & is_in_time

@@ -44,6 +44,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _dedup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Deduplicate one topic into another."""
+    offsets = args.starting_offsets
+    has_special_offsets = isinstance(offsets, dict) and min(offsets.values(), default=0) < 0
+    if has_special_offsets and not args.source.startswith(_KAFKA_SCHEME):
+        raise ValueError("only Kafka takes -2 and -1 for the two ends of a partition")
     payload = _payload(args)
     sink = _sink(spark, args)
     marks = None
@@ -56,7 +60,7 @@ def _dedup(spark: SparkSession, args: argparse.Namespace) -> None:
         sink,
         quarantine_table(spark, args.quarantine, payload.feed),
         args.checkpoint,
-        starting_offsets=args.starting_offsets,
+        starting_offsets=offsets,
         trigger=args.trigger,
         rule=args.rule,
         batch_length=timedelta(seconds=args.batch_seconds),
@@ -119,7 +123,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> KafkaTopic | StoredTopic:
-    options = dict(option.split("=", 1) for option in args.source_option)
+    options = dict(args.source_option)
     if args.source.startswith(_KAFKA_SCHEME):
         return _kafka_topic(spark, args, args.source, partitions=args.partitions, **options)
     return StoredTopic(spark, args.source, **options)
@@ -139,11 +143,11 @@ def _kafka_topic(
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"expected {_TOPIC_HELP}: {address}")
-    client = None
+    client = {}
     if USERNAME_VARIABLE in os.environ:
         login = os.environ[USERNAME_VARIABLE], os.environ[PASSWORD_VARIABLE]
         client = sasl_settings(*login, args.sasl_mechanism, args.security_protocol)
-    return KafkaTopic(spark, servers, name, client, **settings)
+    return KafkaTopic(spark, servers, name, client | dict(args.kafka_option), **settings)
 
 
 def _payload(args: argparse.Namespace) -> Payload:
@@ -155,9 +159,18 @@ def _payload(args: argparse.Namespace) -> Payload:
 
 
 def _starting_offsets(text: str) -> StartingOffsets:
+    """Offsets per partition may stand alone or, as Spark writes them, under the topic's name."""
     if text in ("earliest", "latest"):
         return text
-    return {int(partition): int(offset) for partition, offset in dict(json.loads(text)).items()}
+    offsets = dict(json.loads(text))
+    if any(isinstance(value, dict) for value in offsets.values()):
+        (offsets,) = offsets.values()
+    return {int(partition): int(offset) for partition, offset in offsets.items()}
+
+
+def _name_and_value(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -166,14 +179,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--trigger", default=DEFAULT_TRIGGER, help=f"interval, or {AVAILABLE_NOW}")
     stream.add_argument("--sasl-mechanism", choices=LOGIN_MODULES, default="PLAIN")
     stream.add_argument("--security-protocol", choices=SASL_PROTOCOLS, default="SASL_SSL")
+    pairs = {"action": "append", "type": _name_and_value, "default": [], "metavar": "NAME=VALUE"}
+    stream.add_argument("--kafka-option", help="client setting, such as for TLS", **pairs)
     source.add_argument("--source", required=True, help=_TOPIC_HELP)
-    source.add_argument(
-        "--source-option",
-        action="append",
-        default=[],
-        metavar="NAME=VALUE",
-        help="option of Spark's source, such as maxOffsetsPerTrigger",
-    )
+    source.add_argument("--source-option", help="such as Spark's maxOffsetsPerTrigger", **pairs)
     source.add_argument("--partitions", type=int, default=0, help="how many the Kafka topic has")
     sink.add_argument("--sink", required=True, help=_TOPIC_HELP)
     sink.add_argument("--retention-days", type=float, help="expire and compact a folder sink")

@@ -8,6 +8,7 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemark.functions.reuse import built_once
 from tidemark.functions.time import EPOCH, HOUR, MINUTE, elapsed, instant, micros, window_start
 
 DEFAULT_BATCH_LENGTH = 2 * MINUTE
@@ -26,9 +27,6 @@ class Feed:
         batch_length: Length of the epoch-aligned arrival windows that count as batches.
         floor: The mark of a sender without one. Times up to it come from an unset clock.
         future_tolerance: How far an event time may lie after its arrival and still be believed.
-        slice_length: Ordered work on one sender is split into arrival windows of this length,
-            which run in parallel. It never changes a result. Shorten it if one sender delivers
-            more in that time than a task should sort.
     """
 
     keys: tuple[str, ...]
@@ -38,15 +36,14 @@ class Feed:
     batch_length: timedelta = DEFAULT_BATCH_LENGTH
     floor: datetime = EPOCH
     future_tolerance: timedelta = HOUR
-    slice_length: timedelta = 2 * MINUTE
 
     def __post_init__(self) -> None:
         for name in ("keys", "tiebreak"):
             columns = getattr(self, name)
-            if isinstance(columns, str) or not columns:
+            if not isinstance(columns, tuple) or not columns:
                 raise ValueError(f"{name} must be a non-empty tuple of column names")
-        if min(self.batch_length, self.slice_length) <= timedelta(0):
-            raise ValueError("batch_length and slice_length must be positive")
+        if self.batch_length <= timedelta(0):
+            raise ValueError("batch_length must be positive")
 
     @property
     def identity(self) -> list[str]:
@@ -64,10 +61,12 @@ class Feed:
         """All columns but the payload."""
         return [*self.identity, *self.order]
 
+    @built_once
     def is_complete(self) -> Column:
         """Whether a row has a key and an event time."""
         return reduce(and_, map(F.isnotnull, self.identity))
 
+    @built_once
     def is_after_floor(self) -> Column:
         return F.col(self.time) > instant(self.floor)
 
@@ -79,12 +78,10 @@ class Feed:
         """Whether a row has a key and a time that is neither unset nor in the future."""
         return self.is_complete() & self.is_after_floor() & ~self.is_future()
 
+    @built_once
     def batch_start(self) -> Column:
         return window_start(self.arrival, self.batch_length)
 
-    def slice_start(self) -> Column:
-        return window_start(self.arrival, self.slice_length)
-
 
 READINGS = Feed(("sensor_id",), "event_time", "arrived_at", ("reading_id",))
 FRAMES = Feed(("site", "device"), "taken_at", "arrived_at", ("frame_id",))

@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 
 from tidemark.feeds import Feed
 from tidemark.functions.numbers import shortest_scientific
+from tidemark.functions.reuse import built_once
 from tidemark.functions.text import (
     cast_if_matches,
     epoch_instant,
@@ -39,6 +40,9 @@ TIME_FORMATS = {
     MICROSECOND: "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# The white space that JSON allows between tokens.
+_BLANKS = r" \t\r\n"
+
 _UNREADABLE = "_unreadable"
 _READ_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -69,6 +73,8 @@ class Payload:
     precision: timedelta = MILLISECOND
 
     def __post_init__(self) -> None:
+        if not isinstance(self.keys, tuple) or not isinstance(self.lenient, tuple):
+            raise ValueError("keys and lenient must be tuples of field names")
         unknown = {*self.keys, self.time, *self.lenient} - set(self.schema.names)
         if unknown:
             raise ValueError(f"the payload schema has no fields {sorted(unknown)}")
@@ -136,37 +142,10 @@ def parse(messages: DataFrame, payload: Payload) -> DataFrame:
     taken = {"reason", *messages.columns} & {name.lower() for name in payload.columns}
     if taken:
         raise ValueError(f"the payload fields {sorted(taken)} clash with the message's columns")
-    text, json = utf8_text("msg_value"), F.col("_json")
-    fields = [
-        StructField(f.name, StringType()) if f.name == payload.time else f for f in payload.schema
-    ]
-
-    # One flag stands for both broken syntax and wrong types. Only flagged rows are read again.
-    flagged = json[_UNREADABLE].isNotNull()
-
-    def fails_on(some_fields: list[StructField]) -> Column:
-        return flagged & _read_object(text, some_fields)[_UNREADABLE].isNotNull()
-
-    checked = [field for field in fields if field.name not in payload.lenient]
-    findings = {
-        "_time": _event_time(text, json[payload.time], payload.time),
-        "_malformed": fails_on([StructField(payload.time, StringType())]),
-        "_mistyped": fails_on(checked) if payload.lenient else flagged,
-    }
-    decoded = {f.name: _widened(json[f.name], f.dataType) for f in payload.schema}
-    decoded[payload.time] = on_calendar(F.col("_time"))
-
-    unparsed = F.when(_trimmed_value() != "", "not_object").otherwise("empty")
-    reason = F.when(json.isNull(), unparsed).when(F.col("_malformed"), "not_object")
-    for name in payload.required:
-        reason = reason.when(decoded[name].isNull(), f"bad_{name}")
-    outcome = F.struct(
-        *(value.alias(payload.column(name)) for name, value in decoded.items()),
-        reason.when(F.col("_mistyped"), "bad_measurement").alias("reason"),
-    )
+    json, findings, outcome = _parse_steps(payload)
     # The generator keeps later filters from being pushed down, each with its own copy of the parse.
     return (
-        messages.withColumn("_json", _read_object(F.when(_is_braced(), text), fields))
+        messages.withColumn("_json", json)
         .withColumns(findings)
         .select(*messages.columns, F.inline(F.array(outcome)))
     )
@@ -252,12 +231,8 @@ def repair(rejects: DataFrame, payload: Payload) -> DataFrame:
 
 def encode(rows: DataFrame, payload: Payload, keep: Sequence[str] = ()) -> DataFrame:
     """Typed rows as a text ``msg_key`` naming the sender and a JSON ``msg_value`` without nulls."""
-    fields = F.struct(*(F.col(payload.column(name)).alias(name) for name in payload.schema.names))
-    value = F.to_json(fields, _time_options(payload.precision))
-    for name in payload.columns:
-        if rows.schema[name].dataType == DoubleType():
-            value = _with_fewest_digits(value, name)
-    return rows.select(*keep, message_key(payload).alias("msg_key"), value.alias("msg_value"))
+    doubles = tuple(name for name in payload.columns if rows.schema[name].dataType == DoubleType())
+    return rows.select(*keep, *_key_and_value(payload, doubles))
 
 
 def pack(records: DataFrame, key: str) -> DataFrame:
@@ -273,6 +248,49 @@ def unpack(messages: DataFrame, schema: StructType | str) -> DataFrame:
     return messages.select(utf8_text("msg_key").alias("msg_key"), F.inline(F.array(record)))
 
 
+@built_once
+def _parse_steps(payload: Payload) -> tuple[Column, dict[str, Column], Column]:
+    """The three projections of ``parse``: ``_json``, the findings about it, and the outcome."""
+    text, json = utf8_text("msg_value"), F.col("_json")
+    fields = [
+        StructField(f.name, StringType()) if f.name == payload.time else f for f in payload.schema
+    ]
+
+    # One flag stands for both broken syntax and wrong types. Only flagged rows are read again.
+    flagged = json[_UNREADABLE].isNotNull()
+
+    def fails_on(some_fields: list[StructField]) -> Column:
+        return flagged & _read_object(text, some_fields)[_UNREADABLE].isNotNull()
+
+    checked = [field for field in fields if field.name not in payload.lenient]
+    findings = {
+        "_time": _event_time(text, json[payload.time], payload.time),
+        "_malformed": fails_on([StructField(payload.time, StringType())]),
+        "_mistyped": fails_on(checked) if payload.lenient else flagged,
+    }
+    decoded = {f.name: _widened(json[f.name], f.dataType) for f in payload.schema}
+    decoded[payload.time] = on_calendar(F.col("_time"))
+
+    unparsed = F.when(_raw_text().rlike(f"[^{_BLANKS}]"), "not_object").otherwise("empty")
+    reason = F.when(json.isNull(), unparsed).when(F.col("_malformed"), "not_object")
+    for name in payload.required:
+        reason = reason.when(decoded[name].isNull(), f"bad_{name}")
+    outcome = F.struct(
+        *(value.alias(payload.column(name)) for name, value in decoded.items()),
+        reason.when(F.col("_mistyped"), "bad_measurement").alias("reason"),
+    )
+    return _read_object(F.when(_is_braced(), text), fields), findings, outcome
+
+
+@built_once
+def _key_and_value(payload: Payload, doubles: tuple[str, ...]) -> tuple[Column, Column]:
+    fields = F.struct(*(F.col(payload.column(name)).alias(name) for name in payload.schema.names))
+    value = F.to_json(fields, _time_options(payload.precision))
+    for name in doubles:
+        value = _with_fewest_digits(value, name)
+    return message_key(payload).alias("msg_key"), value.alias("msg_value")
+
+
 def _time_options(precision: timedelta) -> dict[str, str]:
     return {
         "timeZone": "UTC",
@@ -286,16 +304,15 @@ def _read_object(text: Column, fields: Iterable[StructField]) -> Column:
     return F.from_json(text, schema, _READ_OPTIONS)
 
 
-def _trimmed_value() -> Column:
-    return F.btrim(F.col("msg_value").cast("string"), F.lit(" \t\r\n"))
+def _raw_text() -> Column:
+    return F.col("msg_value").cast("string")
 
 
 def _is_braced() -> Column:
     """A cheap test that keeps most junk from the JSON parser, for which failing is slow."""
-    raw, trimmed = F.col("msg_value").cast("string"), _trimmed_value()
-    return (raw.startswith("{") & raw.endswith("}")) | (
-        trimmed.startswith("{") & trimmed.endswith("}")
-    )
+    raw = _raw_text()
+    is_padded_object = raw.rlike(rf"(?s)\A[{_BLANKS}]*+\{{.*\}}[{_BLANKS}]*+\z")
+    return (raw.startswith("{") & raw.endswith("}")) | is_padded_object
 
 
 def _event_time(text: Column, spelling: Column, field: str) -> Column:

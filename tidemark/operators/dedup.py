@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from tidemark.feeds import Feed
 from tidemark.functions.time import elapsed, instant
-from tidemark.operators.skew import Fold, fenced, least_per_group, lookup, preceding, with_running
+from tidemark.operators.running import Fold, SlicedOrder, preceding, with_running
+from tidemark.operators.skew import fenced, least_per_group, lookup, with_key_types
+from tidemark.sources.workspace import materialize
 
 
 class Rule(StrEnum):
@@ -67,12 +69,10 @@ def batch_marks(rows: DataFrame, feed: Feed, marks: DataFrame | None = None) ->
     )
 
 
-def firsts_with_batch_mark(
-    rows: DataFrame, feed: Feed, marks: DataFrame | None = None, batch: Column | None = None
-) -> DataFrame:
+def firsts_with_batch_mark(rows: DataFrame, feed: Feed) -> DataFrame:
     """``first_arrivals`` with their ``batch`` and the ``mark`` in force in it, if any."""
-    batch = feed.batch_start() if batch is None else batch
-    in_force = batch_marks(rows.where(feed.is_complete()).withColumn("batch", batch), feed, marks)
+    batch = feed.batch_start()
+    in_force = batch_marks(rows.where(feed.is_complete()).withColumn("batch", batch), feed)
     firsts = first_arrivals(rows, feed).withColumn("batch", batch)
     return lookup(firsts, in_force, [*feed.keys, "batch"])
 
@@ -85,15 +85,31 @@ def with_running_mark(
     ``rows`` must be free of copies. Repeats don't move a mark, so passing the ``raw`` rows that
     they were removed from saves removing them a second time.
     """
-    seeds = None if marks is None else marks.select(*feed.keys, F.col("latest_time").alias("mark"))
-    return with_running(
-        rows,
-        feed.keys,
-        feed.order,
-        feed.slice_start(),
-        earlier={"mark": Fold(F.max, F.col(feed.time))},
-        seeds=seeds,
-        totals_from=None if raw is None else raw.where(feed.is_complete()),
+    raw = rows if raw is None else raw.where(feed.is_complete())
+    return _with_mark(rows, feed, SlicedOrder(raw, feed.keys, feed.order), marks, raw)
+
+
+def with_disorder_flags(rows: DataFrame, feed: Feed) -> DataFrame:
+    """``distinct_arrivals`` with what decides their fate under every rule and batch length.
+
+    ``is_repeat`` tells that a row's event came before. ``overtaken_at`` is when its key first sent
+    a time at least as great, or null if no earlier arrival had one. The batched rule drops the
+    rows that were overtaken in an earlier batch, and the strict rule all that were overtaken.
+    """
+    raw = rows.where(feed.is_complete()).withColumn("_age", _age(feed))
+    newest_first = SlicedOrder(raw, feed.keys, ["_age", *feed.order])
+    arrivals = _without_floods(raw, feed, newest_first)
+    place, arrival = F.struct(*newest_first.order), F.struct(*feed.order)
+    before = {"_previous": Fold(F.max, place), "_earliest": Fold(F.min, arrival)}
+    earliest = F.col("_earliest")
+    return (
+        with_running(arrivals, newest_first, before, totals_from=raw)
+        .where(~F.equal_null("_previous", place))
+        .select(
+            *rows.columns,
+            F.equal_null("_previous._age", "_age").alias("is_repeat"),
+            F.when(earliest < arrival, earliest[feed.arrival]).alias("overtaken_at"),
+        )
     )
 
 
@@ -112,21 +128,40 @@ def dedup_batched(
 ) -> DataFrame:
     """Keep each event's first arrival if it is newer than all its key sent in earlier batches.
 
+    A key's rows are gone through newest first, so that all that can block a row lies before it:
+    an earlier arrival of its event, a newer event of an earlier batch, or a saved mark.
+
     Args:
-        marks: Saved marks to start from, as keys and ``latest_time``. A key may have several.
+        marks: Saved marks to start from, as keys and ``latest_time``. A key may have several. One
+            that names a ``batch`` counts as an event that has already come in that batch.
         batch: Each row's batch, if not the feed's arrival windows. It must be non-null and never
             fall along the arrival order.
     """
     _reserve(rows, "batch", "mark")
-    marked = firsts_with_batch_mark(rows.where(feed.is_after_floor()), feed, marks, batch)
-    return marked.where(beats_mark(feed)).select(*rows.columns)
+    time = F.col(feed.time)
+    raw = _candidates(rows, feed).withColumns(
+        {"batch": feed.batch_start() if batch is None else batch, "_age": _age(feed)}
+    )
+    newest_first = SlicedOrder(raw, feed.keys, ["_age", *feed.order])
+    contenders = _without_floods(raw, feed, newest_first)
+    blockers = {"_time_before": Fold(F.min, time), "_first_batch": Fold(F.min, F.col("batch"))}
+    is_kept = ~F.equal_null(time, "_time_before") & F.expr("(_first_batch < batch) IS NOT TRUE")
+    if marks is not None:
+        saved = _as_events(marks, rows, feed).withColumn("_age", _age(feed))
+        raw = raw.unionByName(saved, allowMissingColumns=True)
+        contenders = contenders.unionByName(saved, allowMissingColumns=True)
+        blockers["mark"] = Fold(F.max, F.when(F.isnull("batch"), time))
+        is_kept &= F.isnull("mark") & F.isnotnull(feed.arrival)
+    judged = with_running(contenders, newest_first, blockers, totals_from=raw)
+    return judged.where(is_kept).select(*rows.columns)
 
 
 def dedup_strict(rows: DataFrame, feed: Feed, marks: DataFrame | None = None) -> DataFrame:
     """Keep the rows that are newer than every earlier arrival of their key."""
     _reserve(rows, "mark")
-    raw = rows.where(feed.is_after_floor())
-    marked = with_running_mark(first_arrivals(raw, feed), feed, marks, raw)
+    raw = _candidates(rows, feed)
+    by_arrival = SlicedOrder(raw, feed.keys, feed.order)
+    marked = _with_mark(_without_floods(raw, feed, by_arrival), feed, by_arrival, marks, raw)
     return marked.where(beats_mark(feed)).drop("mark")
 
 
@@ -135,7 +170,8 @@ def dedup(
 ) -> DataFrame:
     """Drop repeats and late events under the given rule. Kept rows are unchanged.
 
-    The key and time columns are read twice, so cache or store rows that are costly to compute.
+    The key and time columns are read more than once, so cache or store rows that are costly to
+    compute. The batched and the strict rule sample them right away, to find the hot keys.
     """
     rule = Rule(rule)
     if rule is Rule.STRICT:
@@ -150,9 +186,8 @@ def newer_than(rows: DataFrame, feed: Feed, marks: DataFrame) -> DataFrame:
     """The rows after their key's saved mark, with that ``mark``. Repeats stay; streams work too."""
     _reserve(rows, "mark")
     greatest = marks.groupBy(*feed.keys).agg(F.max("latest_time").alias("mark"))
-    candidates = rows.where(feed.is_complete() & feed.is_after_floor())
     return (
-        lookup(candidates, greatest, feed.keys, "left")
+        lookup(_candidates(rows, feed), greatest, feed.keys, "left")
         .withColumn("mark", F.greatest("mark", instant(feed.floor)))
         .where(F.col(feed.time) > F.col("mark"))
     )
@@ -161,12 +196,44 @@ def newer_than(rows: DataFrame, feed: Feed, marks: DataFrame) -> DataFrame:
 def silenced_events(rows: DataFrame, feed: Feed) -> DataFrame:
     """The events that the batched rule drops only because a future time raised their key's mark."""
     affected_keys = rows.where(feed.is_future()).select(*feed.keys).distinct()
-    affected = fenced(lookup(rows, affected_keys, feed.keys, "left_semi"))
+    affected = materialize(lookup(rows, affected_keys, feed.keys, "left_semi"), "silenced")
     published = dedup_batched(affected.select(feed.timing), feed)
     deserved = dedup_batched(affected.where(~feed.is_future()), feed)
     return deserved.join(published, feed.identity, "left_anti").select(*rows.columns)
 
 
+def _candidates(rows: DataFrame, feed: Feed) -> DataFrame:
+    return rows.where(feed.is_complete() & feed.is_after_floor())
+
+
+def _without_floods(rows: DataFrame, feed: Feed, along: SlicedOrder) -> DataFrame:
+    """Count the copies of flooded keys once, before they would all meet in one slice."""
+    if along.is_flooded is None:
+        return rows
+    reduced = least_per_group(rows.where(along.is_flooded), feed.order, feed.identity)
+    return rows.where(~along.is_flooded).unionByName(reduced)
+
+
+def _age(feed: Feed) -> Column:
+    """Sorts the newest event first."""
+    return -F.unix_micros(feed.time)
+
+
+def _with_mark(
+    rows: DataFrame, feed: Feed, by_arrival: SlicedOrder, marks: DataFrame | None, raw: DataFrame
+) -> DataFrame:
+    seeds = None if marks is None else marks.select(*feed.keys, F.col("latest_time").alias("mark"))
+    mark = {"mark": Fold(F.max, F.col(feed.time))}
+    return with_running(rows, by_arrival, mark, seeds=seeds, totals_from=raw)
+
+
+def _as_events(marks: DataFrame, rows: DataFrame, feed: Feed) -> DataFrame:
+    """Saved marks as events without an arrival, which sort ahead of ``rows`` with the same time."""
+    batch = ["batch"] if "batch" in marks.columns else []
+    typed = with_key_types(marks, rows, feed.keys)
+    return fenced(typed.select(*feed.keys, F.col("latest_time").alias(feed.time), *batch))
+
+
 def _reserve(rows: DataFrame, *names: str) -> None:
     taken = [name for name in rows.columns if name.lower() in names]
     if taken:

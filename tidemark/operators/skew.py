@@ -1,94 +1,25 @@
-"""Windows and joins that stay parallel when one key holds a large share of the rows."""
+"""Selections and joins that stay parallel when one key holds a large share of the rows."""
 
-import math
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SLICE = "_slice"
-_IS_ROW = "_is_row"
 _ROUTE = "_route"
 
 
-class Fold(NamedTuple):
-    """An aggregate that can be applied again to its own partial results: max, min or sum."""
-
-    aggregate: Callable[[Column | str], Column]
-    value: Column
-
-
-def preceding(window: WindowSpec) -> WindowSpec:
-    """The frame of all rows before the current one."""
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    slice_by: Column,
-    earlier: Mapping[str, Fold],
-    overall: Mapping[str, Fold] | None = None,
-    seeds: DataFrame | None = None,
-    totals_from: DataFrame | None = None,
-) -> DataFrame:
-    """Add per-key running aggregates without bringing a key's rows into one task.
-
-    Each key's rows are cut into slices. One total per slice is enough to work out what every
-    slice inherits from those before it; that amount is put in front of the slice as an extra
-    row, and the slices are then scanned independently.
-
-    Args:
-        order: Columns that order a key's rows without ties.
-        slice_by: A non-null expression that never falls along ``order``.
-        earlier: Columns to add, each folded over the key's earlier rows (null if there are none).
-        overall: Columns to add, each folded over all the key's rows.
-        seeds: Rows of ``keys`` and fold names whose values count as coming before all ``rows``.
-        totals_from: Rows that give the same totals as ``rows`` and are cheaper to compute.
-    """
-    overall = overall or {}
-    folds = {**earlier, **overall}
-    cell = [*keys, _SLICE]
-
-    totals = (
-        (rows if totals_from is None else totals_from)
-        .groupBy(*keys, slice_by.alias(_SLICE))
-        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
-    )
-    if seeds is not None:
-        totals = totals.unionByName(_typed_like(seeds, rows, keys), allowMissingColumns=True)
-    whole_key = Window.partitionBy(*keys)
-    earlier_slices = preceding(whole_key.orderBy(_SLICE))
-    inherited = totals.select(
-        *cell,
-        F.lit(False).alias(_IS_ROW),
-        *(fold.aggregate(name).over(earlier_slices).alias(name) for name, fold in earlier.items()),
-        *(fold.aggregate(name).over(whole_key).alias(name) for name, fold in overall.items()),
-    )
-    # In a stage of its own, this window isn't left with the few tasks of a union's smaller side.
-    inherited = inherited.where(F.isnotnull(_SLICE)).hint("rebalance", *cell)
-
-    values = {name: fold.value for name, fold in earlier.items()}
-    sliced = rows.withColumns({_SLICE: slice_by, _IS_ROW: F.lit(True), **values})
-    in_slice = preceding(Window.partitionBy(*cell).orderBy(_IS_ROW, *order))
-    return (
-        inherited.unionByName(sliced, allowMissingColumns=True)
-        .withColumns({name: fold.aggregate(name).over(in_slice) for name, fold in folds.items()})
-        .where(_IS_ROW)
-        .select(*rows.columns, *folds)
-    )
-
-
 def least_per_group(
     rows: DataFrame, group: Sequence[str], rank: Sequence[Column | str], *extra: Column
 ) -> DataFrame:
     """The row of each group that sorts first by ``rank``, plus any ``extra`` aggregates.
 
-    As an aggregate, it reduces a huge group in every input partition before the shuffle.
+    Every input partition is reduced to one row per group before the shuffle, however large a
+    group is. Spark does that for a top-1 window (``WindowGroupLimit``) as for an aggregate. The
+    window shuffles fewer bytes, but cannot add aggregates or run on a stream.
     """
+    if not extra and not rows.isStreaming:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*rank))
+        return rows.withColumn("_place", place).where("_place = 1").drop("_place")
     others = [name for name in rows.columns if name not in group]
     winners = rows.groupBy(*group).agg(
         F.min_by(F.struct(*others), F.struct(*rank)).alias("_least"), *extra
@@ -106,27 +37,11 @@ def lookup(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inn
     """
     route = F.xxhash64(*on)
     joined = rows.withColumn(_ROUTE, route).join(
-        _typed_like(facts, rows, on).withColumn(_ROUTE, route), [_ROUTE, *on], how
+        with_key_types(facts, rows, on).withColumn(_ROUTE, route), [_ROUTE, *on], how
     )
     return joined.select(*rows.columns, *(c for c in joined.columns[1:] if c not in rows.columns))
 
 
-def with_quantile_slice(
-    rows: DataFrame, name: str, number: Column, like: DataFrame | None = None
-) -> DataFrame:
-    """Add a slice for ``with_running`` along a number that has no natural scale, such as an id.
-
-    The bounds are estimated right away, so that slices hold about equally many rows. ``like`` is
-    a cheaper DataFrame with a similar spread of values to estimate them from.
-    """
-    slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    numbers = (rows if like is None else like).select(number.alias(name))
-    bounds = numbers.approxQuantile(name, [n / slices for n in range(1, slices)], 0.25 / slices)
-    splits = sorted({-math.inf, 0.0, *bounds, math.inf})
-    slicer = Bucketizer(splits=splits, inputCol="_number", outputCol=name)
-    return slicer.transform(rows.withColumn("_number", number)).drop("_number")
-
-
 def fenced(rows: DataFrame) -> DataFrame:
     """The same rows, behind a generator that later filters and column pruning cannot pass.
 
@@ -141,7 +56,7 @@ def spread(scan: DataFrame, *by: str) -> DataFrame:
     return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def _typed_like(facts: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_key_types(facts: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give the keys of ``facts`` their types in ``rows``. A key that doesn't fit becomes null."""
     for name in keys:
         wanted = rows.schema[name].dataType

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import uniform_integer
 from tidemark.functions.time import SECOND, micros
-from tidemark.operators.skew import Fold, with_quantile_slice, with_running
+from tidemark.operators.running import Fold, SlicedOrder, with_running
+from tidemark.operators.skew import fenced, least_per_group
 
 # Ranges of made-up measurements, in degrees Celsius and percent, and the longest made-up delay.
 TEMPERATURE_RANGE = (20, 30)
@@ -39,12 +40,15 @@ def with_made_up_readings(
     )
 
 
-def with_disorder(rows: DataFrame, keys: Sequence[str], time: str, id_column: str) -> DataFrame:
+def with_disorder(
+    rows: DataFrame, keys: Sequence[str], time: str, id_column: str, like: DataFrame | None = None
+) -> DataFrame:
     """Add an ``event_time`` by which half the rows are late, a quarter repeats and a quarter fresh.
 
     Each key has a clock, which its first row and its fresh rows move forward to their ``time``.
     Late rows are stamped 1 to 10 seconds before the clock and all others with the clock itself.
     ``id_column`` is a unique integer that orders the rows and decides what happens to each.
+    ``like`` has much the same keys and ids as ``rows`` and is cheaper to sample.
     """
     # The multiplier is taken as its negative twin modulo 2^32, so that the product fits 64 bits.
     low_bits = F.pmod(F.col(id_column), F.lit(_HASH_RANGE))
@@ -53,14 +57,22 @@ def with_disorder(rows: DataFrame, keys: Sequence[str], time: str, id_column: st
     fresh_time = F.when(quarter == 3, F.col(time))
 
     clocked = with_running(
-        with_quantile_slice(rows, "_id_range", F.col(id_column)),
-        keys,
-        [id_column],
-        F.col("_id_range"),
+        fenced(rows),
+        SlicedOrder(rows if like is None else like, keys, [id_column]),
         {"_first": Fold(F.min, F.struct(id_column, time)), "_fresh": Fold(F.max, fresh_time)},
     )
     clock = F.greatest(F.coalesce(F.col("_first")[time], time), "_fresh", fresh_time)
     is_late = (quarter < 2) & F.col("_first").isNotNull()
     seconds_late = F.when(is_late, F.shiftright(draw, 8) % MOST_SECONDS_LATE + 1).otherwise(0)
     event_time = F.timestamp_micros(F.unix_micros(clock) - seconds_late * micros(SECOND))
-    return clocked.withColumn("event_time", event_time).drop("_id_range", "_first", "_fresh")
+    return clocked.withColumn("event_time", event_time).drop("_first", "_fresh")
+
+
+def events_as_disordered_readings(events: DataFrame) -> DataFrame:
+    """An event log as a sensor feed with disorder: each event once, users as sensors."""
+    usable = events.dropna(subset=["user_id", "ts"]).withColumnsRenamed(
+        {"user_id": "sensor_id", "value": "temperature"}
+    )
+    rank = ["ts", "sensor_id", F.isnull("temperature"), "temperature"]
+    orderly = least_per_group(usable, ["event_id"], rank)
+    return with_disorder(orderly, ["sensor_id"], "ts", "event_id", like=usable)

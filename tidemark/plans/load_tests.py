@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tidemark.feeds import READING_COLUMNS
 from tidemark.operators import codec
 from tidemark.operators.codec import SENSOR_PAYLOAD
-from tidemark.operators.synthetic import with_disorder, with_made_up_readings
-from tidemark.sources.tables import read_events_as_readings, read_table
+from tidemark.operators.synthetic import events_as_disordered_readings, with_made_up_readings
+from tidemark.sources.tables import read_table
 from tidemark.sources.topics import FolderTopic
 from tidemark.sources.workspace import work_folder
 
@@ -26,6 +26,5 @@ def synth_readings(
 
 def inject_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events restamped: half are late, a quarter repeat a time and a quarter are fresh."""
-    orderly = read_events_as_readings(spark, data_dir)
-    disordered = with_disorder(orderly, ["sensor_id"], "ts", "event_id")
+    disordered = events_as_disordered_readings(read_table(spark, data_dir, "events"))
     return disordered.select("event_id", "sensor_id", "event_time", "temperature")

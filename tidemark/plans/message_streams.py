@@ -57,6 +57,16 @@ def _deploy(spark: SparkSession, data_dir: str) -> _Deployment:
     return _Deployment(spark, table_path(data_dir, "sensor_messages"))
 
 
+def _in_steps(spark: SparkSession, data_dir: str, steps: int, rule: Rule) -> _Deployment:
+    """Run the job once for each of several equally long stretches of the topic."""
+    messages = read_table(spark, data_dir, "sensor_messages")
+    with scratch_folder(spark, "inbox") as inbox:
+        job = _Deployment(spark, inbox)
+        for _ in deliveries(messages, _FEED, even_cuts(messages, _FEED, steps), inbox):
+            job.run(rule=rule)
+    return job
+
+
 def dedup_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's output: the readings that were newer than their sensor's mark."""
     return _deploy(spark, data_dir).run().published()
@@ -127,12 +137,15 @@ def replay_topic_in_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The steps are equally long and cut through batches, which doesn't change what is published.
     """
-    messages = read_table(spark, data_dir, "sensor_messages")
-    with scratch_folder(spark, "inbox") as inbox:
-        job = _Deployment(spark, inbox)
-        for _ in deliveries(messages, _FEED, even_cuts(messages, _FEED, pieces=4), inbox):
-            job.run()
-    return job.published()
+    return _in_steps(spark, data_dir, 4, Rule.BATCHED).published()
+
+
+def dedup_stream_job_per_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job's output if three triggers read the topic and each one's input is a batch.
+
+    This is how a job on a schedule keeps the most late readings without a time ever falling.
+    """
+    return _in_steps(spark, data_dir, 3, Rule.PER_RUN).published()
 
 
 def export_stream_state(spark: SparkSession, data_dir: str) -> DataFrame:

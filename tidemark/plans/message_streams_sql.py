@@ -26,6 +26,21 @@ REPLAY_TOPIC_IN_STEPS = DEDUP_STREAM_JOB
 
 DEDUP_STREAM_JOB_STRICT = f"SELECT {_PUBLISHED_COLUMNS} FROM {strict(_VALID, MESSAGE_ORDER)}"
 
+_IN_THIRDS = f"""(
+    SELECT *, (
+        SELECT count(*) FROM (
+            SELECT min(epoch_us(msg_timestamp)) AS opening, max(epoch_us(msg_timestamp)) AS closing
+            FROM sensor_messages
+        ), range(1, 3) AS cuts(n)
+        WHERE epoch_us(msg_timestamp) >= opening + (closing - opening) * n // 3
+    ) AS third
+    FROM {_VALID}
+)"""
+
+DEDUP_STREAM_JOB_PER_TRIGGER = f"""
+SELECT {_PUBLISHED_COLUMNS} FROM {batched(_IN_THIRDS, MESSAGE_ORDER, batch="third")}
+"""
+
 _UNREAD = f"""(
     SELECT * FROM {_VALID} LEFT JOIN (
         SELECT DISTINCT ON (msg_partition) msg_partition, next_offset FROM offset_commits

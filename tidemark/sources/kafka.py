@@ -87,7 +87,7 @@ class KafkaTopic:
             offsets = {**dict.fromkeys(range(self._partitions), _EARLIEST), **starting_offsets}
             starting_offsets = json.dumps({self.name: offsets})
         options = {"subscribe": self.name, "startingOffsets": starting_offsets, **self._options}
-        records = reader.format("kafka").load(**self._connection, **options)
+        records = reader.format("kafka").load(**(self._connection | options))
         return records.select(
             F.col("key").alias("msg_key"),
             F.col("value").alias("msg_value"),

@@ -15,6 +15,7 @@ from tidemark.operators.ordering import oldest_first
 from tidemark.operators.skew import spread
 from tidemark.sources.topics import Sink, Source, StartingOffsets
 from tidemark.sources.versioned import KeyedTable, VersionedTable
+from tidemark.sources.workspace import meanwhile
 from tidemark.streaming.marks import StreamMarks
 from tidemark.streaming.runner import DEFAULT_TRIGGER, Checkpoint, MicroBatch, start_stream
 
@@ -99,8 +100,12 @@ def start_decoding(
         return codec.without_valid_bytes(codec.parse(spread(records, *POSITION), payload))
 
     def split(batch: MicroBatch) -> None:
-        quarantine.upsert(codec.rejected(batch.rows), batch.label)
-        step(replace(batch, rows=codec.valid(batch.rows, payload)))
+        def set_aside() -> None:
+            quarantine.upsert(codec.rejected(batch.rows), batch.label)
+
+        # What is invalid depends on no state, so this write may finish before or after the step.
+        with meanwhile(batch.rows.sparkSession, set_aside):
+            step(replace(batch, rows=codec.valid(batch.rows, payload)))
 
     records = messages.select(*payload.feed.order, "msg_key", "msg_value")
     return start_stream(records, payload.feed, split, checkpoint, trigger, parse)

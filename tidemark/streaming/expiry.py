@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.feeds import Feed
 from tidemark.functions.time import DAY, HOUR, elapsed, instant, micros, window_start
 from tidemark.operators.dedup import beats_mark
-from tidemark.operators.skew import least_per_group, preceding
+from tidemark.operators.running import SLICE, SlicedOrder, preceding
+from tidemark.operators.skew import least_per_group
 from tidemark.sources.versioned import VersionedTable
 from tidemark.sources.workspace import cached
 from tidemark.streaming.runner import DEFAULT_TRIGGER, Checkpoint, MicroBatch, start_stream
@@ -64,8 +65,8 @@ def start_expiring_dedup(
 
     def append(batch: MicroBatch) -> None:
         # No slice is longer than a pause, so a spell can only begin where a slice does.
-        slice_start = window_start(feed.arrival, min(batch.feed.slice_length, idle))
-        sliced = batch.rows.withColumn("_slice", slice_start)
+        cut = SlicedOrder(batch.rows, feed.keys, feed.order).with_slice(batch.rows)
+        sliced = cut.withColumn("_slice", F.struct(window_start(feed.arrival, idle), SLICE))
         firsts = least_per_group(sliced, [feed.time, *cell], feed.order)
         in_slice = preceding(Window.partitionBy(*cell).orderBy(*feed.order))
         mark = F.greatest("mark", F.max(feed.time).over(in_slice))

@@ -37,14 +37,7 @@ class StreamMarks:
 
     def accepted(self, batch: MicroBatch) -> DataFrame:
         """The rows of the micro-batch that go downstream."""
-        feed, state = batch.feed, self._state.read_if_exists()
-        if state is None:
-            return dedup(batch.rows, feed, self._rule)
-        kept = dedup(batch.rows, feed, self._rule, batch.touching(state))
-        if self._rule is not Rule.BATCHED:
-            return kept
-        seen = state.where(F.isnotnull("batch")).withColumnRenamed("latest_time", feed.time)
-        return kept.join(seen, feed.identity, "left_anti").select(*kept.columns)
+        return dedup(batch.rows, batch.feed, self._rule, self.saved(batch))
 
     def advance(self, batch: MicroBatch) -> None:
         """Save the micro-batch's marks. Call this once all its output is written."""

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.feeds import Feed
-from tidemark.functions.time import SECOND, elapsed, micros, window_start
+from tidemark.functions.time import SECOND, elapsed, micros
 from tidemark.operators.dedup import first_arrivals, lateness, with_running_mark
 from tidemark.operators.marks import high_water_marks
 from tidemark.operators.ordering import oldest_first
-from tidemark.operators.skew import Fold, with_running
+from tidemark.operators.running import Fold, SlicedOrder, with_running
 from tidemark.sources.versioned import VersionedTable
 from tidemark.sources.workspace import cached
 from tidemark.streaming.runner import DEFAULT_TRIGGER, Checkpoint, MicroBatch, start_stream
@@ -66,9 +66,7 @@ def _numbered(waiting: DataFrame, feed: Feed) -> DataFrame:
     """Number each key's events in time order, going on from the lowest number not yet released."""
     counted = with_running(
         waiting,
-        feed.keys,
-        [feed.time],
-        window_start(feed.time, feed.slice_length),
+        SlicedOrder(waiting, feed.keys, [feed.time]),
         earlier={"_older": Fold(F.sum, F.lit(1))},
         overall={"_newest": Fold(F.max, F.col(feed.time)), "_next": Fold(F.min, F.col("seq_no"))},
     )

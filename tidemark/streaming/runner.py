@@ -10,14 +10,13 @@ batch, the finished writes are skipped, and the others see the same state as bef
 import json
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidemark.feeds import Feed
-from tidemark.functions.time import MILLISECOND
 from tidemark.operators.skew import lookup
 from tidemark.sources.files import Location
 from tidemark.sources.tables import time_span
@@ -31,8 +30,6 @@ AVAILABLE_NOW = "available-now"
 
 _log = logging.getLogger(__name__)
 
-_SLICES_PER_BATCH = 1024
-
 # Unless the session says otherwise, Spark's own state lies on disk and skips a read per write.
 _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -73,7 +70,7 @@ class MicroBatch:
 
     Attributes:
         rows: Its rows, cached while the step runs.
-        feed: The stream's feed, with slices short enough to split this batch.
+        feed: The roles of its columns.
         label: The name for its writes.
         now: Its latest arrival. Jobs use this for a clock, so a replay gives the same result.
     """
@@ -109,9 +106,7 @@ def start_stream(
         adaptive = session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"})
         with adaptive, cached(prepare(rows)) as prepared:
             first, last = time_span(prepared, feed.arrival)
-            fitting = max((last - first) / _SLICES_PER_BATCH, MILLISECOND)
-            sliced = replace(feed, slice_length=min(feed.slice_length, fitting))
-            step(MicroBatch(prepared, sliced, checkpoint.label(batch_id), last))
+            step(MicroBatch(prepared, feed, checkpoint.label(batch_id), last))
         _log.info("finished micro-batch %d, with arrivals from %s to %s", batch_id, first, last)
 
     spark = stream.sparkSession
