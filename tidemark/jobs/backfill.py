@@ -72,8 +72,8 @@ def backfill_then_stream(
     Both write to ``output``, with ``phase`` 'backfill' or 'stream'. The result is that of one long
     run if the history ends where a batch does. On a restart the finished backfill is skipped.
     """
-    accepted = dedup(history, feed, rule).withColumn("phase", F.lit("backfill"))
-    output.append(accepted, "backfill")
+    if not output.has("backfill"):
+        output.append(dedup(history, feed, rule).withColumn("phase", F.lit("backfill")), "backfill")
     marks.upsert(high_water_marks(output.read_labelled("backfill"), feed), "backfill")
     return start_table_dedup(
         stream.withColumn("phase", F.lit("stream")),
