@@ -102,6 +102,21 @@ def failing_write(folder_name: str) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def losing_cached_data() -> Iterator[None]:
+    """Drop all cached blocks before every write in the block, as the loss of executors would."""
+    write, lost = VersionedTable._write, []
+
+    def lose_then_write(self, *arguments):
+        for blocks in list(self.spark.sparkContext._jsc.getPersistentRDDs().values()):
+            lost.append(blocks.unpersist(True))
+        write(self, *arguments)
+
+    with patch.object(VersionedTable, "_write", lose_then_write):
+        yield
+    assert lost
+
+
 def column(rows: DataFrame, name: str) -> list:
     return sorted(rows.select(name).toArrow()[name].to_pylist())
 

@@ -14,6 +14,7 @@ from tests.support import (
     failing_write,
     in_pieces,
     land,
+    losing_cached_data,
     messages,
     payload,
     run_sql,
@@ -90,6 +91,15 @@ def test_the_main_job_loses_and_repeats_nothing_wherever_it_fails(spark, rig):
     rig.expect(checkpointed_marks(spark, rig.checkpoint, FEED), sql.EXPORT_STREAM_STATE)
 
 
+def test_the_main_job_survives_the_loss_of_its_cached_batch(spark, rig):
+    rig.source = StoredTopic(spark, table_path(rig.tables, "sensor_messages"))
+    with losing_cached_data():
+        rig.run()
+    rig.expect(rig.published(), sql.DEDUP_STREAM_JOB)
+    rig.expect(rig.quarantine.read(), QUARANTINE_INVALID_MESSAGES)
+    rig.expect(checkpointed_marks(spark, rig.checkpoint, FEED), sql.EXPORT_STREAM_STATE)
+
+
 def test_a_restart_after_an_export_reads_only_the_new_input(spark, rig):
     rig.send((1, 0, payload(1, 10)), (2, 1, payload(2, 10)))
     rig.run()

@@ -10,6 +10,7 @@ from tests.support import (
     failing_write,
     in_pieces,
     land,
+    losing_cached_data,
     readings,
     run_sql,
     tuples,
@@ -150,6 +151,17 @@ def test_routing(spark, rig):
     assert "accepted" not in column(dropped.read(), "verdict")
 
 
+def test_routing_judges_alike_when_its_batch_has_to_be_computed_again(spark, rig):
+    dropped = quarantine_table(spark, f"{rig.folder}/dropped", READINGS)
+    rig.send((1, 1, 50, 0), (2, 1, 50, 1))
+    rig.send((3, 1, 50, 200), (4, 1, 40, 200), (5, 1, 60, 200))
+    with losing_cached_data():
+        rig.run(start_routing, READINGS, rig.output, dropped)
+    assert column(rig.output.read(), "reading_id") == [1, 5]
+    verdicts = tuples(dropped.read(), "reading_id", "verdict")
+    assert verdicts == [(2, "duplicate"), (3, "duplicate"), (4, "late")]
+
+
 def test_horizon(rig):
     rig.replay(start_horizon_dedup, READINGS, rig.output)
     rig.expect(rig.output.read(), sql.STREAM_DEDUP_WITHIN_HORIZON)

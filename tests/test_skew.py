@@ -44,6 +44,8 @@ OPERATORS = {
     "silenced events": lambda rows: silenced_events(rows, READINGS),
     "thinning": lambda rows: thin(rows, READINGS, SECOND),
     "rule comparison": lambda rows: tuning.rule_comparison(rows, READINGS),
+    "funnel in one instant": lambda rows: tuning.funnel(burst(rows), READINGS),
+    "trigger sweep": lambda rows: tuning.trigger_sweep(rows, READINGS),
     "conflicts": lambda rows: duplicates.conflicts(rows, READINGS, MEASUREMENTS),
     "stuck runs": lambda rows: clocks.stuck_runs(rows, READINGS, "temperature"),
     "stuck runs in one instant": lambda rows: clocks.stuck_runs(burst(rows), READINGS, "humidity"),
