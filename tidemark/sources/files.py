@@ -41,6 +41,11 @@ class Location:
         depth = pattern.count("/") + 1
         return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\n"))
 
+    def rename(self, name: str) -> None:
+        """Give this file or folder another name in the same folder."""
+        if not self._fs.rename(self._path, self._hadoop_path(self._path.getParent(), name)):
+            raise OSError(f"could not rename {self.path} to {name}")
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -49,11 +54,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create the file, which appears whole or not at all."""
         draft = self._path.suffix(f".{uuid4().hex}.tmp")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._fs.rename(draft, self._path):
