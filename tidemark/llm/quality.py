@@ -27,6 +27,8 @@ _WORD_SHAPES = (r"^\pL+[.,;:!?]?$", r"^\pL{1,3}$", r"\pL[.!?]$", r",$", r"\pN",
 _FEATURES = pa.list_(pa.float64())
 
 _KNOT_QUANTILES = (0.05, 0.5, 0.95)
+# Keeps a feature that hardly varies from being blown up by standardising.
+_LEAST_SPREAD = 0.01
 _RIDGE = 1.0
 _NEWTON_STEPS = 25
 # Bounds on the number of documents that a prior is worth.
@@ -158,7 +160,7 @@ class _Classifier:
         knots = np.quantile(features, [0, *_KNOT_QUANTILES, 1], axis=0).T
         stretches = np.clip(features[:, :, None], knots[:, :-1], knots[:, 1:])
         centres = stretches.mean(axis=0)
-        spreads = features.std(axis=0)[:, None] + 1e-9
+        spreads = np.maximum(features.std(axis=0), _LEAST_SPREAD)[:, None]
         standardised = ((stretches - centres) / spreads).reshape(len(labels), -1)
         weights = _ridge_logistic(np.column_stack([np.ones(len(labels)), standardised]), labels)
         slopes = weights[1:].reshape(centres.shape) / spreads
