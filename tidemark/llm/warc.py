@@ -137,7 +137,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 def _record_id() -> Column:
     """A name-based UUID, so that a revisit can name its response without a join on the ids."""
     name = F.md5(F.to_json(F.struct("page_id", "url", "date", "payload_digest")))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    fields = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, fields, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _gzip_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,19 +12,23 @@ from urllib.parse import quote
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Stands for a missing URL, because every record must name a target.
 _NO_URL = "about:blank"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def format_record(record: Mapping) -> bytes:
     """A record with new headers. A revisit keeps the HTTP head and leaves the payload out."""
-    block = record["http_head"] or _HTTP_HEAD.format(record["payload_bytes"]).encode()
+    block, digest = record["http_head"], record["payload_digest"]
+    if block is None:
+        block = _HTTP_HEAD % record["payload_bytes"]
     headers = {
         "WARC-Type": record["record_type"],
         "WARC-Record-ID": record["record_id"],
         "WARC-Date": record["date"],
         "WARC-Target-URI": _target(record["url"]),
         "WARC-Page-ID": record["page_id"],
-        "WARC-Payload-Digest": _labelled(bytes.fromhex(record["payload_digest"])),
+        "WARC-Payload-Digest": digest and _labelled(bytes.fromhex(digest)),
     }
     if record["record_type"] == "revisit":
         headers["WARC-Profile"] = _REVISIT_PROFILE
