@@ -1,13 +1,13 @@
 """Retry-safe tables and work folders."""
 
 from pathlib import Path
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import column, table, tuples
-from tidemark.sources.files import OwnFolder
+from tidemark.sources.files import Location, OwnFolder
 from tidemark.sources.versioned import KeyedTable, VersionedTable
 from tidemark.sources.workspace import scratch_folder, work_folder
 
@@ -51,7 +51,7 @@ def test_only_folders_of_this_run_are_ever_removed(spark, tmp_path):
     for n in range(1, 4):
         rows.replace(spark.range(n, n + 1), f"try-{n}")
     rows.sweep()
-    assert sorted(path.suffix for path in tmp_path.iterdir()) == [".earlier-run", ".try-3"]
+    assert sorted(path.suffix for path in tmp_path.glob("*/")) == [".earlier-run", ".try-3"]
     assert rows.superseded() == ["table_version=0000000000.append.earlier-run"]
     assert column(rows.read(), "id") == [3]
 
@@ -82,6 +82,28 @@ def test_a_keyed_table_stays_right_and_small_over_many_upserts(spark, tmp_path):
     assert len(sums.versions.folders()) == 2
 
 
+def test_an_old_label_is_refused_after_its_folder_has_gone(spark, tmp_path):
+    sums = KeyedTable(spark, tmp_path, totals)
+    changes = table(spark, [("a", 1)], "key string, amount bigint")
+    for n in range(20):
+        sums.upsert(changes, f"batch-{n}")
+    assert not list(tmp_path.glob("*.batch-0"))
+    KeyedTable(spark, tmp_path, totals).upsert(changes, "batch-0")
+    # The head file is cut off on purpose.
+    Location(spark, tmp_path / "_head.json").update_text('{"next_')
+    KeyedTable(spark, tmp_path, totals).upsert(changes, "batch-1")
+    assert tuples(sums.read()) == [("a", 20)]
+    assert not any(map(sums.versions.has, ["batch-20", "batch-01", "batch-", "other-1"]))
+
+
+def test_an_append_lists_no_folders(spark, tmp_path):
+    VersionedTable(spark, tmp_path).append(spark.range(1), "batch-0")
+    with patch.object(Location, "glob", side_effect=AssertionError("listed")):
+        for label in ("batch-0", "batch-1", None):
+            VersionedTable(spark, tmp_path).append(spark.range(1), label)
+    assert VersionedTable(spark, tmp_path).read().count() == 3
+
+
 def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
     sums = KeyedTable(spark, tmp_path, totals)
     rows = spark.range(50_000).select("id", F.xxhash64("id").alias("key"), F.lit(1).alias("amount"))

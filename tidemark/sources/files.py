@@ -43,8 +43,12 @@ class Location:
 
     def rename(self, name: str) -> None:
         """Give this file or folder another name in the same folder."""
-        if not self._fs.rename(self._path, self._hadoop_path(self._path.getParent(), name)):
-            raise OSError(f"could not rename {self.path} to {name}")
+        self.move_to(Location(self.spark, f"{self.path.rpartition('/')[0]}/{name}"))
+
+    def move_to(self, target: "Location") -> None:
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self.path} to {target.path}")
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -53,19 +57,26 @@ class Location:
         finally:
             stream.close()
 
+    def update_text(self, text: str) -> None:
+        """Give the file new content in place. A stop midway may leave it cut off."""
+        self._write(self._path, text.encode())
+
     def write_text(self, text: str) -> None:
         self.write_bytes(text.encode())
 
     def write_bytes(self, content: bytes) -> None:
         """Create the file, which appears whole or not at all."""
         draft = self._path.suffix(f".{uuid4().hex}.tmp")
-        stream = self._fs.create(draft, False)
+        self._write(draft, content)
+        if not self._fs.rename(draft, self._path):
+            raise OSError(f"could not create {self.path}")
+
+    def _write(self, hadoop_path, content: bytes) -> None:
+        stream = self._fs.create(hadoop_path, True)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._path):
-            raise OSError(f"could not create {self.path}")
 
 
 class OwnFolder(Location):

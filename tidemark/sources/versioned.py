@@ -4,15 +4,20 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemark.sources.files import Location, OwnFolder, escape_glob
+from tidemark.sources.labels import Labels
 
 _PREFIX = "table_version="
 _NOTE = "_version.json"
+_HEAD = "_head.json"
+_UNLABELLED = "unlabelled_"
 _MOST_MERGED_FOLDERS = 8
 
 
@@ -20,10 +25,13 @@ class VersionedTable:
     """A Parquet table in which every write goes to a new numbered folder.
 
     A folder counts once Spark has put ``_SUCCESS`` in it, so a failed write changes nothing.
-    A write may carry a label, such as a batch id, and is skipped if a finished folder has that
-    label. Replacing rows only lists the older folders as superseded. Those that this object
+    A write may carry a label, such as a batch id, and is skipped if one with that label has ever
+    finished. Replacing rows only lists the older folders as superseded. Those that this object
     wrote are removed by ``sweep``; those of earlier runs are left to the table's owner.
 
+    A small head file names the latest writes, so an append doesn't list the folders. It is only a
+    shortcut: if it is missing or cut off, the same is worked out from the folders.
+
     One writer at a time may replace rows; appending meanwhile is safe.
     """
 
@@ -38,11 +46,10 @@ class VersionedTable:
         return bool(self._versions())
 
     def has(self, label: str) -> bool:
-        return bool(self._versions(f"*.{label}"))
+        return label in self._progress()[0]
 
     def next_number(self) -> int:
-        started = self._root.glob(f"{_PREFIX}*")
-        return int(started[-1].removeprefix(_PREFIX).split(".")[0]) + 1 if started else 0
+        return self._head()["next_number"]
 
     def folders(self) -> list[str]:
         """The data folders that make up the table now, oldest first, relative to its path."""
@@ -64,6 +71,21 @@ class VersionedTable:
         """The data folders that no longer count and may be deleted, relative to its path."""
         return self._listing()[1]
 
+    def without_obsolete(self, files: DataFrame) -> DataFrame:
+        """Drop the rows of superseded and abandoned folders from a scan of all the table's files.
+
+        The last append stays even if it is unfinished, since it may be under way.
+        """
+        started = self._root.glob(f"{_PREFIX}*")
+        last_append = [version for version in started if ".append." in version][-1:]
+        abandoned = set(started) - {*self._versions(), *last_append}
+        obsolete = ", ".join(f"'{folder}'" for folder in [*abandoned, *self.superseded()])
+        if not obsolete:
+            return files
+        folder = f"regexp_extract(_metadata.file_path, '.*/({_PREFIX}.*)/')"
+        version = f"substring_index({folder}, '/', 1)"
+        return files.where(f"{folder} NOT IN ({obsolete}) AND {version} NOT IN ({obsolete})")
+
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The table, or some of its folders, with the columns of the newest write."""
         versions = self._versions()
@@ -136,18 +158,45 @@ class VersionedTable:
                 self._written.pop(version).remove()
 
     def _write(self, rows: DataFrame, kind: str, label: str | None, superseded: list[str]) -> None:
-        label = label or uuid4().hex
+        label = label or f"{_UNLABELLED}{uuid4().hex}"
         if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
-        version = f"{_PREFIX}{self.next_number():010}.{kind}.{label}"
+        labels, pending, number = self._progress()
+        version = f"{_PREFIX}{number:010}.{kind}.{label}"
+        head = {"next_number": number + 1, "labels": labels.ranges, "pending": [*pending, version]}
+        (self._root / _HEAD).update_text(json.dumps(head))
         folder = self._written[version] = OwnFolder(self.spark, f"{self.path}/{version}")
-        note = {"schema": rows.schema.jsonValue(), "superseded": superseded}
+        note = dict(schema=rows.schema.jsonValue(), superseded=superseded, labels=labels.ranges)
         (folder / _NOTE).write_text(json.dumps(note))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(folder.path, mode="append", partitionBy=self.partition_by)
 
-    def _versions(self, pattern: str = "*") -> list[str]:
-        return [path.split("/")[0] for path in self._root.glob(f"{_PREFIX}{pattern}/_SUCCESS")]
+    def _head(self) -> dict:
+        """The next number, the labels known to be finished, and writes that may have finished."""
+        head = self._root / _HEAD
+        if head.exists():
+            with suppress(ValueError, Py4JJavaError):
+                return json.loads(head.read_text())
+        started, finished = self._root.glob(f"{_PREFIX}*"), self._versions()
+        labels = Labels(self._note(finished[-1]).get("labels", {}) if finished else {})
+        for label in filter(None, map(_label, finished)):
+            labels.add(label)
+        last_number = int(started[-1].removeprefix(_PREFIX).split(".")[0]) if started else -1
+        pending = sorted(set(started) - set(finished))
+        return {"next_number": last_number + 1, "labels": labels.ranges, "pending": pending}
+
+    def _progress(self) -> tuple[Labels, list[str], int]:
+        """The finished labels, the writes of labels yet to finish, and the next number."""
+        head = self._head()
+        labels = Labels(head["labels"])
+        pending = list(filter(_label, head["pending"]))
+        for version in pending:
+            if (self._root / f"{version}/_SUCCESS").exists():
+                labels.add(_label(version))
+        return labels, [v for v in pending if _label(v) not in labels], head["next_number"]
+
+    def _versions(self) -> list[str]:
+        return [path.split("/")[0] for path in self._root.glob(f"{_PREFIX}*/_SUCCESS")]
 
     def _note(self, version: str) -> dict:
         return json.loads((self._root / f"{version}/{_NOTE}").read_text())
@@ -164,6 +213,11 @@ class VersionedTable:
         return [f for f in folders if f not in gone], [f for f in folders if f in gone]
 
 
+def _label(version: str) -> str | None:
+    label = version.rpartition(".")[2]
+    return None if label.startswith(_UNLABELLED) else label
+
+
 class KeyedTable:
     """A table of one row per key that takes upserts without being rewritten for each.
 
