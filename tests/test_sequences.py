@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from tests.support import AT_EPOCH, column, readings, table, tuples
 from tidemark.feeds import READINGS
 from tidemark.functions.time import MILLISECOND
 from tidemark.operators.components import connected_components
+from tidemark.operators.ordering import read_time_ordered, write_time_ordered
 from tidemark.operators.running import SLICE, Fold, SlicedOrder, with_running
 from tidemark.operators.thinning import thin
 from tidemark.sources.workspace import session_settings
@@ -83,6 +85,34 @@ def test_thinning_equals_a_loop_on_sensors_that_never_pause(spark, gaps_per_slic
         assert tuples(kept, "reading_id", "absorbed") == thin_by_loop(rows, 0.5)
 
 
+def one_sensor(spark, count, micros):
+    """Readings whose event time is an expression of their id."""
+    return spark.range(count).select(
+        F.col("id").alias("reading_id"),
+        F.lit(1).alias("sensor_id"),
+        F.timestamp_micros(F.expr(micros)).alias("event_time"),
+        F.timestamp_micros("id").alias("arrived_at"),
+    )
+
+
+def test_thinning_streams_a_slice_with_a_million_times(spark):
+    ids = np.arange(1_000_000)
+    times = 30 * ids + ids * ids % 29
+    places = [0]
+    while places[-1] < len(times):
+        places.append(int(times.searchsorted(times[places[-1]] + 500_000)))
+    flood = one_sensor(spark, len(ids), "20000000 + 30 * id + id * id % 29")
+    kept = tuples(thin(flood, READINGS, 500 * MILLISECOND), "reading_id", "absorbed")
+    assert kept == [(place, after - place - 1) for place, after in zip(places, places[1:])]
+
+
+def test_rows_are_numbered_by_time_however_many_files_hold_them(spark, tmp_path):
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        write_time_ordered(one_sensor(spark, 1050, "-id"), READINGS, f"{tmp_path}/ordered")
+    numbered = read_time_ordered(spark, READINGS, f"{tmp_path}/ordered")
+    assert tuples(numbered, "reading_id", "seq_no") == [(n, 1050 - n) for n in range(1050)]
+
+
 def test_components_of_a_long_chain_a_star_and_a_tangle(spark):
     rng = random.Random(0)
     chain = rng.sample(range(200), 200)

@@ -2,6 +2,7 @@
 
 A cell holds one key's distinct times in one slice, sorted, as microseconds since the slice began.
 Its *opening* is the earliest time that may be kept, given what was kept in the slice before.
+Cells come as plain rows of ``since_start``, the first of which ``begins``, and may span batches.
 """
 
 import sys
@@ -14,25 +15,37 @@ from pyspark import cloudpickle
 # These functions travel with the tasks, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_CELL_ROW = ["since_start", "begins", "may_open"]
 
-def handovers(cells: pa.ListArray, gap: int, length: int) -> pa.StructArray:
-    """How each cell's opening decides that of the next slice, as a step function.
 
-    An opening up to ``up_to[i]``, and above the step before, leads to ``next_opening[i]``.
+def handovers(batches: Iterator[pa.RecordBatch], gap: int, length: int) -> Iterator[pa.RecordBatch]:
+    """How each cell's opening decides that of the next slice, where it can be above 0.
+
+    An opening up to ``up_to[i]``, and above the step before, leads to ``next_opening[i]``. A chain
+    starts at each time that ``may_open`` the cell. Only the chains' ends outlive a batch.
     """
-    cell, times, successor = _linked(cells, gap, length)
-    is_first = np.diff(cell, prepend=-1) != 0
-    entries = np.flatnonzero(is_first | (np.roll(times, 1) < gap))
-    last_kept = entries
-    for _ in range(length // gap):
-        last_kept = successor[last_kept]
-    next_opening = np.maximum(times[last_kept] + gap - length, 0)
-    ends_step = (np.diff(cell[entries], append=-1) != 0) | (np.diff(next_opening, append=-1) != 0)
-    steps = entries[ends_step]
-    return pa.StructArray.from_arrays(
-        [_lists(cell[steps], part, len(cells)) for part in (times[steps], next_opening[ends_step])],
-        ["up_to", "next_opening"],
-    )
+    up_to = reached = np.empty(0, np.int64)
+    names = None
+    for batch in filter(len, batches):
+        new_names = batch.filter(batch["begins"]).drop_columns(_CELL_ROW)
+        names = new_names if names is None else pa.concat_batches([names[-1:], new_names])
+        new_cells = np.cumsum(_values(batch, "begins")) - (len(reached) == 0)
+        cell = np.concatenate([np.zeros_like(reached), new_cells])
+        times = np.concatenate([reached, _values(batch, "since_start")])
+        entries = len(reached) + np.flatnonzero(_values(batch, "may_open"))
+
+        successor = _successors(cell, times, gap, length)
+        ends = np.concatenate([np.arange(len(reached)), entries])
+        while not np.array_equal(successor[ends], ends):
+            ends = successor[ends]
+        is_step = np.diff(ends, append=-1) != 0
+        ends, up_to = ends[is_step], np.concatenate([up_to, times[entries]])[is_step]
+
+        done = cell[ends] < cell[-1]
+        yield _steps(names[:-1], cell[ends[done]], up_to[done], times[ends[done]] + gap - length)
+        up_to, reached = up_to[~done], times[ends[~done]]
+    if names is not None:
+        yield _steps(names[-1:], np.zeros_like(reached), up_to, reached + gap - length)
 
 
 def resolve_openings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,32 +65,40 @@ def resolve_openings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield rest.append_column("opening", pa.array(openings, pa.int64()))
 
 
-def kept_places(cells: pa.ListArray, openings: pa.Array, gap: int, length: int) -> pa.ListArray:
-    """The places, counted from 0, of the times that each cell keeps."""
-    cell, times, successor = _linked(cells, gap, length)
-    allowed = np.flatnonzero(times >= openings.to_numpy()[cell])
-    reached = allowed[np.diff(cell[allowed], prepend=-1) != 0]
-    is_kept = np.zeros(len(times), dtype=bool)
-    while len(reached):
-        is_kept[reached] = True
-        reached = successor[reached[successor[reached] != reached]]
-    kept = np.flatnonzero(is_kept)
-    return _lists(cell[kept], kept - np.searchsorted(cell, cell[kept]), len(cells))
+def kept_rows(batches: Iterator[pa.RecordBatch], gap: int, length: int) -> Iterator[pa.RecordBatch]:
+    """The rows that each cell keeps, from its ``opening`` on."""
+    allowed_from = 0
+    for batch in filter(len, batches):
+        cell, times = np.cumsum(_values(batch, "begins")), _values(batch, "since_start")
+        openings = np.where(cell == 0, allowed_from, _values(batch, "opening"))
+        successor = _successors(cell, times, gap, length)
+        allowed = np.flatnonzero(times >= openings)
+        reached = allowed[np.diff(cell[allowed], prepend=-1) != 0]
+        is_kept = np.zeros(len(times), dtype=bool)
+        while len(reached):
+            is_kept[reached] = True
+            reached = successor[reached[successor[reached] != reached]]
+        allowed_from = (times[is_kept & (cell == cell[-1])] + gap).max(initial=openings[-1])
+        yield batch.filter(is_kept)
 
 
-def _linked(cells: pa.ListArray, gap: int, length: int) -> tuple[np.ndarray, ...]:
-    """All cells end to end: each time's cell, the time, and the index of the time kept after it.
+def _values(batch: pa.RecordBatch, name: str) -> np.ndarray:
+    return batch[name].to_numpy(zero_copy_only=False)
 
-    A time with nothing to keep after it in its cell is its own successor.
-    """
-    cell = np.repeat(np.arange(len(cells)), cells.value_lengths().to_numpy())
-    times = cells.flatten().to_numpy()
+
+def _successors(cell: np.ndarray, times: np.ndarray, gap: int, length: int) -> np.ndarray:
+    """The index of the time kept after each time, or its own if its cell has no such time."""
     line = cell * length + times
     after = np.searchsorted(line, line + gap)
     in_same_cell = np.append(cell, -1)[after] == cell
-    return cell, times, np.where(in_same_cell, after, np.arange(len(times)))
+    return np.where(in_same_cell, after, np.arange(len(times)))
 
 
-def _lists(cell: np.ndarray, values: np.ndarray, cells: int) -> pa.ListArray:
-    offsets = np.searchsorted(cell, np.arange(cells + 1))
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+def _steps(
+    names: pa.RecordBatch, cell: np.ndarray, up_to: np.ndarray, overhang: np.ndarray
+) -> pa.RecordBatch:
+    """The cells in which some chain reaches into the next slice, with their ``handover``."""
+    offsets = pa.array(np.searchsorted(cell, np.arange(len(names) + 1)), pa.int32())
+    parts = [pa.ListArray.from_arrays(offsets, part) for part in (up_to, np.maximum(overhang, 0))]
+    handover = pa.StructArray.from_arrays(parts, ["up_to", "next_opening"])
+    return names.append_column("handover", handover).take(np.unique(cell[overhang > 0]))

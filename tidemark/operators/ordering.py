@@ -14,24 +14,26 @@ def oldest_first(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def write_time_ordered(rows: DataFrame, feed: Feed, path: str) -> None:
-    """Write files that, taken in name order, hold each key's rows oldest first."""
+    """Write files that, in the order of the numbers in their names, hold keys oldest first."""
     oldest_first(distinct_arrivals(rows, feed), feed).write.parquet(path)
 
 
 def read_time_ordered(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     """The rows of ``write_time_ordered`` with ``seq_no``, which numbers each key's rows from 1.
 
-    The number follows from a row's place in its file, so nothing is sorted again.
+    The number follows from a row's place in its file. A key's files are ordered by their oldest
+    rows, so their names play no part.
     """
     stored = spark.read.parquet(path)
     placed = stored.select(
         "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
     part = [*feed.keys, "_file"]
-    rows_up_to_here = F.sum("rows").over(Window.partitionBy(*feed.keys).orderBy("_file"))
+    rows_up_to_here = F.sum("rows").over(Window.partitionBy(*feed.keys).orderBy("oldest"))
+    oldest = F.min(F.struct(feed.time, *feed.order)).alias("oldest")
     shifts = (
         placed.groupBy(*part)
-        .agg(F.count("*").alias("rows"), F.max("_row").alias("last_row"))
+        .agg(F.count("*").alias("rows"), F.max("_row").alias("last_row"), oldest)
         .select(*part, (rows_up_to_here - F.col("last_row")).alias("_shift"))
     )
     seq_no = F.col("_row") + F.col("_shift")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.feeds import Feed
-from tidemark.functions.chains import handovers, kept_places, resolve_openings
+from tidemark.functions.chains import handovers, kept_rows, resolve_openings
 from tidemark.functions.time import micros, window_start
 from tidemark.operators.dedup import counted_first_arrivals
 
@@ -19,72 +19,72 @@ def thin(rows: DataFrame, feed: Feed, gap: timedelta, gaps_per_slice: int = 64)
     What is kept depends on all that went before, and a busy key never pauses for a whole gap.
     To work in parallel all the same, event time is cut into slices. Each slice first works out
     how it would hand over to the next for any way in which it might begin. These small handovers
-    are chained per key, and then every slice can be thinned on its own. A slice holds at most one
-    entry per microsecond, however many rows the key has.
+    are chained per key, and then every slice can be thinned on its own. Both passes stream a slice
+    as sorted rows and remember at most one gap's worth of times, however many the slice has.
     """
     if gap <= timedelta(0) or gaps_per_slice < 1:
         raise ValueError("gap and gaps_per_slice must be positive")
     step, length = micros(gap), micros(gap) * gaps_per_slice
     events = counted_first_arrivals(rows, feed)
-    cells = _cells(events, feed, gap, gap * gaps_per_slice)
+    start = F.unix_micros(window_start(feed.time, gap * gaps_per_slice))
+    since_start = (F.unix_micros(feed.time) - start).alias("since_start")
+    times = events.select(*feed.keys, "arrivals", start.alias("start"), since_start)
 
-    keep = F.arrow_udf(lambda times, at: kept_places(times, at, step, length), "array<bigint>")
-    places = keep("times", F.coalesce("opening", F.lit(0)))
-    kept = (
-        cells.join(_openings(cells, feed, step, length), [*feed.keys, "start"], "left")
-        .select(*feed.keys, "start", "entries", places.alias("places"))
-        .select(*feed.keys, "start", F.inline(F.transform("places", lambda n: F.col("entries")[n])))
-        .select(
-            *feed.keys,
-            F.timestamp_micros(F.col("start") + F.col("since_start")).alias(feed.time),
-            "absorbed",
-        )
-    )
-    return events.join(kept, feed.identity).select(*rows.columns, "absorbed")
-
-
-def _cells(events: DataFrame, feed: Feed, gap: timedelta, length: timedelta) -> DataFrame:
-    """Per key and slice ``start``: the sorted times, and what each would absorb if it were kept."""
-    time = F.unix_micros(feed.time)
-    own = F.unix_micros(window_start(feed.time, length))
-    # An event early in its slice can be absorbed from the slice before, so it is counted there too.
-    starts = F.when(time - own < micros(gap), F.array(own, own - micros(length))).otherwise(
-        F.array(own)
-    )
     cell = ["start", *feed.keys]
+    openings = _openings(times, feed, step, length)
+    opened = _with_overlap(times, feed, step, length).join(openings, cell, "left")
     in_order = Window.partitionBy(*cell).orderBy("since_start")
     up_to_gap_end, before = (
         F.sum("arrivals").over(in_order.rangeBetween(Window.unboundedPreceding, end))
-        for end in (micros(gap) - 1, -1)
+        for end in (step - 1, -1)
+    )
+    candidates = (
+        opened.select(
+            *cell,
+            "since_start",
+            F.coalesce("opening", F.lit(0)).alias("opening"),
+            before.isNull().alias("begins"),
+            (up_to_gap_end - F.coalesce(before, F.lit(0)) - 1).alias("absorbed"),
+        )
+        .where(F.col("since_start") < length)
+        .sortWithinPartitions(*cell, "since_start")
     )
-    return (
-        events.select(*feed.keys, "arrivals", time.alias("time"), F.explode(starts).alias("start"))
-        .withColumn("since_start", F.col("time") - F.col("start"))
-        .withColumn("absorbed", up_to_gap_end - F.coalesce(before, F.lit(0)) - 1)
-        .where(F.col("since_start") < micros(length))
-        .groupBy(*cell)
-        .agg(F.sort_array(F.collect_list(F.struct("since_start", "absorbed"))).alias("entries"))
-        .withColumn("times", F.col("entries.since_start"))
+    kept = candidates.mapInArrow(lambda part: kept_rows(part, step, length), candidates.schema)
+    time = F.timestamp_micros(F.col("start") + F.col("since_start")).alias(feed.time)
+    kept = kept.select(*feed.keys, time, "absorbed")
+    return events.join(kept, feed.identity).select(*rows.columns, "absorbed")
+
+
+def _with_overlap(times: DataFrame, feed: Feed, step: int, length: int) -> DataFrame:
+    """An event early in its slice can be absorbed from the slice before, so it counts there too."""
+    shifts = F.when(F.col("since_start") < step, F.lit([0, length])).otherwise(F.lit([0]))
+    return times.withColumn("_shift", F.explode(shifts)).select(
+        *feed.keys,
+        "arrivals",
+        F.expr("start - _shift").alias("start"),
+        F.expr("since_start + _shift").alias("since_start"),
     )
 
 
-def _openings(cells: DataFrame, feed: Feed, step: int, length: int) -> DataFrame:
+def _openings(times: DataFrame, feed: Feed, step: int, length: int) -> DataFrame:
     """The ``opening`` of each slice into which a kept event of the slice before may reach."""
-    hand_over = F.arrow_udf(
-        lambda times: handovers(times, step, length),
-        "up_to array<bigint>, next_opening array<bigint>",
-    )
+    cell = ["start", *feed.keys]
+    time_before = F.lag("since_start").over(Window.partitionBy(*cell).orderBy("since_start"))
+    cells = times.select(
+        *cell,
+        "since_start",
+        time_before.isNull().alias("begins"),
+        (time_before.isNull() | (time_before < step)).alias("may_open"),
+    ).sortWithinPartitions(*cell, "since_start")
+    handover = F.lit(None).cast("struct<up_to: array<bigint>, next_opening: array<bigint>>")
+    handover_schema = times.select(*cell, handover.alias("handover")).schema
     slice_before = F.lag("start").over(Window.partitionBy(*feed.keys).orderBy("start"))
     ordered = (
-        cells.where(F.element_at("times", -1) > length - step)
-        .select(
-            *feed.keys,
-            (F.col("start") + length).alias("start"),
-            hand_over("times").alias("handover"),
-        )
+        cells.mapInArrow(lambda part: handovers(part, step, length), handover_schema)
+        .withColumn("start", F.col("start") + length)
         .repartition(*feed.keys)
         .withColumn("continues", slice_before == F.col("start") - length)
         .sortWithinPartitions(*feed.keys, "start")
     )
-    schema = ordered.select(*feed.keys, "start", F.col("start").alias("opening")).schema
+    schema = times.select(*cell, F.col("start").alias("opening")).schema
     return ordered.mapInArrow(resolve_openings, schema)
