@@ -40,6 +40,14 @@ def test_a_stream_subscribes_from_the_given_offsets_and_has_the_record_columns(s
     assert tuples(records) == [record]
 
 
+def test_a_trigger_is_bounded_by_default():
+    session = MagicMock()
+    with patch("tidemark.sources.kafka.F"):
+        KafkaTopic(session, "broker:9092", "raw").stream()
+    options = session.readStream.format.return_value.load.call_args.kwargs
+    assert int(options["maxOffsetsPerTrigger"]) > 0
+
+
 def test_publishing_sends_key_and_value_with_the_login(spark):
     topic = KafkaTopic(spark, "broker:9093", "clean", sasl_settings("demo", "not-a-secret"))
     with patch.object(DataFrameWriter, "save", autospec=True) as save:

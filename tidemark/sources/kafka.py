@@ -19,6 +19,8 @@ SASL_PROTOCOLS = ("SASL_SSL", "SASL_PLAINTEXT")
 
 # In Spark's offset JSON, this stands for the beginning of a partition.
 _EARLIEST = -2
+# Bounds what a micro-batch caches after an outage, and what one task publishes for a hot key.
+MAX_OFFSETS_PER_TRIGGER = 50_000_000
 
 
 def sasl_settings(
@@ -68,7 +70,8 @@ class KafkaTopic:
         return self._load(self.spark.read, "earliest")
 
     def stream(self, starting_offsets: StartingOffsets = "earliest") -> DataFrame:
-        return self._load(self.spark.readStream, starting_offsets)
+        limit = {"maxOffsetsPerTrigger": str(MAX_OFFSETS_PER_TRIGGER)}
+        return self._load(self.spark.readStream, starting_offsets, **limit)
 
     def pin(self, starting_offsets: StartingOffsets) -> StartingOffsets:
         """Spark's Kafka source records in the checkpoint where it began, so nothing changes."""
@@ -82,12 +85,12 @@ class KafkaTopic:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.format("kafka").mode("append").save(topic=self.name, **self._connection)
 
-    def _load(self, reader, starting_offsets: StartingOffsets) -> DataFrame:
+    def _load(self, reader, starting_offsets: StartingOffsets, **defaults: str) -> DataFrame:
         if isinstance(starting_offsets, Mapping):
             offsets = {**dict.fromkeys(range(self._partitions), _EARLIEST), **starting_offsets}
             starting_offsets = json.dumps({self.name: offsets})
         options = {"subscribe": self.name, "startingOffsets": starting_offsets, **self._options}
-        records = reader.format("kafka").load(**(self._connection | options))
+        records = reader.format("kafka").load(**(defaults | self._connection | options))
         return records.select(
             F.col("key").alias("msg_key"),
             F.col("value").alias("msg_value"),
