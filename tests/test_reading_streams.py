@@ -1,5 +1,7 @@
 """Streams of typed rows give the table's answer across micro-batches, restarts and failures."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ from tidemark.streaming.live_tables import (
     start_hourly_figures,
 )
 from tidemark.streaming.marks import checkpointed_marks
-from tidemark.streaming.reorder import start_reordering_dedup
+from tidemark.streaming.reorder import held_events, start_reordering_dedup
 from tidemark.streaming.runner import AVAILABLE_NOW, Checkpoint
 
 DAY = 86400
@@ -109,6 +111,47 @@ def test_a_lagging_source_never_gets_an_event_published_twice(rig):
     assert column(rig.output.read(), "reading_id") == [1, 2, 5]
 
 
+def test_another_sensor_that_runs_ahead_closes_no_window(rig):
+    rig.send((1, 1, 50, 10), (2, 2, 1, 130))
+    rig.send((3, 1, 40, 20))
+    rig.run(start_table_dedup, READINGS, rig.output)
+    assert column(rig.output.read(), "reading_id") == [1, 2, 3]
+
+
+@pytest.mark.parametrize(
+    "start, settings, statement",
+    [
+        (start_table_dedup, {}, readings_sql.DEDUP_BATCHED),
+        (start_horizon_dedup, {"lag": timedelta(30)}, sql.STREAM_DEDUP_WITHIN_HORIZON),
+        (start_expiring_dedup, {"lag": timedelta(30)}, sql.STREAM_DEDUP_EXPIRING_MARKS),
+    ],
+    ids=["batched", "horizon", "expiring"],
+)
+def test_a_partition_that_lags_behind_loses_nothing(spark, rig, start, settings, statement):
+    rows, is_ahead = read_table(spark, rig.tables, rig.name), F.col("sensor_id") % 2 == 0
+    behind = rows.limit(0)
+    for piece in in_pieces(rows, READINGS.order, 3):
+        land(piece.where(is_ahead).union(behind), rig.inbox)
+        behind = piece.where(~is_ahead)
+    land(behind, rig.inbox)
+    rig.run(start, READINGS, rig.output, **settings)
+    rig.expect(rig.output.read().withColumn("batch_start", READINGS.batch_start()), statement)
+
+
+@pytest.mark.parametrize(
+    "start",
+    [start_horizon_dedup, start_expiring_dedup, start_reordering_dedup, start_silence_alerts],
+)
+def test_a_batch_writes_only_the_state_of_its_own_keys(spark, rig, start):
+    alerts = alerts_table(spark, f"{rig.folder}/alerts", READINGS)
+    rig.send(*((n, n, 50, 0) for n in range(5)))
+    rig.send((9, 3, 60, 1))
+    rig.run(start, READINGS, alerts if start is start_silence_alerts else rig.output)
+    state = Checkpoint(spark, rig.checkpoint).state
+    assert set(column(state.read(state.folders()[-1:]), "sensor_id")) == {3}
+    assert set(column(state.read(), "sensor_id")) == set(range(5))
+
+
 def test_state_shrinks_to_one_mark_per_sensor_and_the_open_window(rig):
     for n in range(9):
         rig.send(*((10 * n + k, k % 2, 120 * n + k, 120 * n + k) for k in range(4)))
@@ -202,7 +245,7 @@ def test_held_readings_survive_a_restart(rig):
     rig.send((4, 1, 15, 3), (5, 1, 30, 4))
     rig.run(start_reordering_dedup, READINGS, rig.output)
     assert tuples(rig.output.read(), "seq_no", "reading_id") == [(1, 2), (2, 4)]
-    assert column(rig.state(), "reading_id") == [1, 5]
+    assert column(held_events(rig.spark, rig.checkpoint, READINGS), "reading_id") == [1, 5]
 
 
 def test_high_water_marks(spark, rig):

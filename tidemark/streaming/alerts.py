@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.feeds import Feed
 from tidemark.functions.time import DAY, elapsed, instant, micros
 from tidemark.operators.dedup import beats_mark, distinct_arrivals, with_running_mark
+from tidemark.operators.skew import least_per_group, lookup
 from tidemark.sources.versioned import KeyedTable
 from tidemark.sources.workspace import cached
 from tidemark.streaming.runner import DEFAULT_TRIGGER, Checkpoint, MicroBatch, start_stream
@@ -42,15 +43,28 @@ def start_silence_alerts(
     """
     folder = Checkpoint(stream.sparkSession, checkpoint)
 
+    def latest(waits: DataFrame) -> DataFrame:
+        newest_first = [F.desc(name) for name in ("latest_time", "dropped", "reported")]
+        return least_per_group(waits, feed.keys, newest_first)
+
+    def affected(batch: MicroBatch) -> DataFrame | None:
+        """The saved waits of the keys that have sent, or whose patience may have run out."""
+        state = folder.state.read_if_exists()
+        if state is None:
+            return None
+        is_overdue = F.isnull("reported") & (F.col("silent_from") < instant(batch.now - patience))
+        keys = batch.keys().union(state.where(is_overdue).select(*feed.keys))
+        return latest(lookup(state, keys, feed.keys, "left_semi"))
+
     def report(batch: MicroBatch) -> None:
         ongoing = F.col("resumed_at").isNull()
         length = elapsed("silent_from", F.coalesce("resumed_at", instant(batch.now)))
         is_alert = (length > micros(patience)) | F.col("reported").isNotNull()
         is_news = ~(ongoing & F.col("reported").eqNullSafe(F.col("dropped")))
-        with cached(_waits(batch.rows, batch.feed, folder.state.read_if_exists())) as waits:
+        with cached(_waits(batch.rows, batch.feed, affected(batch))) as waits:
             alerts.upsert(waits.where(is_alert & is_news), batch.label)
             state = waits.where(ongoing).withColumn("reported", F.when(is_alert, F.col("dropped")))
-            folder.state.replace(state, batch.label)
+            folder.state.merge(state, batch.label, latest)
 
     arrivals = stream.where(feed.is_complete()).select(feed.timing)
     return start_stream(arrivals, feed, report, folder, trigger)

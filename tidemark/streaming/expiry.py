@@ -1,6 +1,9 @@
 """Deduplication with bounded state: what has not been heard of for a while is forgotten.
 
 Idleness is measured in arrival time, so neither the wall clock nor a sender's own clock matters.
+A batch writes only its own keys; expired state goes whenever its folder is written or merged.
+Time passes with the latest arrival of any key. If one input partition can fall behind the others,
+give the jobs a ``lag`` of at least that much, so that its keys are not forgotten early.
 """
 
 from datetime import timedelta
@@ -26,22 +29,21 @@ def start_horizon_dedup(
     checkpoint: str,
     *,
     horizon: timedelta = HOUR,
+    lag: timedelta = timedelta(0),
     trigger: str = DEFAULT_TRIGGER,
 ) -> StreamingQuery:
     """Drop a row if its key and event time last arrived at most ``horizon`` earlier."""
     folder = Checkpoint(stream.sparkSession, checkpoint)
 
     def append(batch: MicroBatch) -> None:
-        remembered = folder.state.read_if_exists()
+        def recent(seen: DataFrame) -> DataFrame:
+            kept = seen.where(F.col("last_seen") >= instant(batch.now - lag - horizon))
+            return kept.groupBy(*feed.identity).agg(F.max("last_seen").alias("last_seen"))
+
+        remembered = batch.touching(folder.state.read_if_exists())
         output.append(_after_a_pause(batch.rows, feed, horizon, remembered), batch.label)
         seen = batch.rows.select(*feed.identity, F.col(feed.arrival).alias("last_seen"))
-        recent = (
-            _with_state(seen, remembered)
-            .where(F.col("last_seen") >= instant(batch.now - horizon))
-            .groupBy(*feed.identity)
-            .agg(F.max("last_seen").alias("last_seen"))
-        )
-        folder.state.replace(recent, batch.label)
+        folder.state.merge(seen, batch.label, recent)
 
     return start_stream(stream.where(feed.is_complete()), feed, append, folder, trigger)
 
@@ -53,6 +55,7 @@ def start_expiring_dedup(
     checkpoint: str,
     *,
     idle: timedelta = DAY,
+    lag: timedelta = timedelta(0),
     trigger: str = DEFAULT_TRIGGER,
 ) -> StreamingQuery:
     """Apply the strict rule, but forget a key that sends nothing for longer than ``idle``.
@@ -64,17 +67,28 @@ def start_expiring_dedup(
     cell = [*feed.keys, "_slice"]
 
     def append(batch: MicroBatch) -> None:
+        def active(spells: DataFrame) -> DataFrame:
+            is_active = F.col("last_seen") >= instant(batch.now - lag - idle)
+            return _last_spells(spells, feed).where(is_active)
+
+        saved = batch.touching(folder.state.read_if_exists())
+        saved = None if saved is None else _last_spells(saved, feed)
         # No slice is longer than a pause, so a spell can only begin where a slice does.
         cut = SlicedOrder(batch.rows, feed.keys, feed.order).with_slice(batch.rows)
         sliced = cut.withColumn("_slice", F.struct(window_start(feed.arrival, idle), SLICE))
         firsts = least_per_group(sliced, [feed.time, *cell], feed.order)
         in_slice = preceding(Window.partitionBy(*cell).orderBy(*feed.order))
         mark = F.greatest("mark", F.max(feed.time).over(in_slice))
-        with cached(_slices_in_spells(sliced, feed, idle, folder.state.read_if_exists())) as slices:
+        with cached(_slices_in_spells(sliced, feed, idle, saved)) as slices:
             accepted = firsts.join(slices, cell).withColumn("mark", mark).where(beats_mark(feed))
             output.append(accepted.select(*batch.rows.columns, "spell_start"), batch.label)
-            active = slices.where(F.col("last_seen") >= instant(batch.now - idle))
-            folder.state.replace(_current_spells(active, feed), batch.label)
+            spells = slices.select(
+                *feed.keys,
+                F.col("spell_start").alias("first_seen"),
+                F.greatest("mark", "latest_time").alias("latest_time"),
+                "last_seen",
+            )
+            folder.state.merge(spells, batch.label, active)
 
     return start_stream(stream.where(feed.is_complete()), feed, append, folder, trigger)
 
@@ -125,14 +139,11 @@ def _slices_in_spells(
     )
 
 
-def _current_spells(slices: DataFrame, feed: Feed) -> DataFrame:
+def _last_spells(spells: DataFrame, feed: Feed) -> DataFrame:
     """Each key's last spell so far, in the shape of one long slice."""
-    spell = F.struct(
-        F.col("spell_start").alias("first_seen"),
-        F.greatest("mark", "latest_time").alias("latest_time"),
-    )
+    spell = F.struct("first_seen", "latest_time")
     return (
-        slices.groupBy(*feed.keys)
+        spells.groupBy(*feed.keys)
         .agg(F.max(spell).alias("spell"), F.max("last_seen").alias("last_seen"))
         .select(*feed.keys, "spell.*", "last_seen")
     )

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.feeds import Feed
-from tidemark.functions.time import align, instant
 from tidemark.operators.dedup import Rule, dedup
 from tidemark.operators.marks import merge_marks
+from tidemark.operators.skew import lookup
 from tidemark.streaming.runner import Checkpoint, MicroBatch
 
 
@@ -14,8 +14,9 @@ class StreamMarks:
     """Applies a rule to one micro-batch after another, as if they were one table.
 
     The state has a row of keys and ``latest_time`` per key. Under the batched rule, the times of
-    the newest arrival window are listed one by one with their ``batch`` until that window has
-    passed. A window thus gives the same events whether or not a trigger cuts through it.
+    a key's own newest arrival window are listed one by one with their ``batch``, until the key
+    sends in a later one. A window thus gives the same events whether or not a trigger cuts through
+    it, and however far other keys have run ahead.
 
     Args:
         initial: Marks to start from. They are ignored if the checkpoint already has marks.
@@ -32,8 +33,7 @@ class StreamMarks:
 
     def saved(self, batch: MicroBatch) -> DataFrame | None:
         """The state of the keys in the micro-batch, which are usually few of all there are."""
-        state = self._state.read_if_exists()
-        return None if state is None else batch.touching(state)
+        return batch.touching(self._state.read_if_exists())
 
     def accepted(self, batch: MicroBatch) -> DataFrame:
         """The rows of the micro-batch that go downstream."""
@@ -42,10 +42,12 @@ class StreamMarks:
     def advance(self, batch: MicroBatch) -> None:
         """Save the micro-batch's marks. Call this once all its output is written."""
         feed = batch.feed
-        newest_window = instant(align(batch.now, feed.batch_length))
-        is_open = (F.col("batch") >= newest_window) & (self._rule is Rule.BATCHED)
+        is_open = F.col("batch") == F.col("_newest") if self._rule is Rule.BATCHED else F.lit(False)
 
         def condense(times: DataFrame) -> DataFrame:
+            if self._rule is Rule.BATCHED:
+                newest = times.groupBy(*feed.keys).agg(F.max("batch").alias("_newest"))
+                times = lookup(times, newest, feed.keys)
             return (
                 times.groupBy(
                     *feed.keys,

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,10 +12,13 @@ from tidemark.operators.dedup import first_arrivals, lateness, with_running_mark
 from tidemark.operators.marks import high_water_marks
 from tidemark.operators.ordering import oldest_first
 from tidemark.operators.running import Fold, SlicedOrder, with_running
+from tidemark.operators.skew import lookup
 from tidemark.sources.versioned import VersionedTable
 from tidemark.sources.workspace import cached
 from tidemark.streaming.runner import DEFAULT_TRIGGER, Checkpoint, MicroBatch, start_stream
 
+_WRITE_NO = "_write_no"
+
 
 def start_reordering_dedup(
     stream: DataFrame,
@@ -34,21 +37,31 @@ def start_reordering_dedup(
     folder = Checkpoint(stream.sparkSession, checkpoint)
 
     def release(batch: MicroBatch) -> None:
-        state = folder.state.read_if_exists()
-        held = None if state is None else batch.touching(state)
+        state = batch.touching(folder.state.read_if_exists())
+        held = None if state is None else _last_written(state, feed).drop(_WRITE_NO)
         waiting = _waiting(batch.rows, batch.feed, hold, held)
         is_due = elapsed(feed.time, "_newest") > micros(hold)
         with cached(waiting), cached(_numbered(waiting, batch.feed)) as numbered:
             output.append(oldest_first(numbered.where(is_due).drop("_newest"), feed), batch.label)
-            still_held = numbered.where(~is_due).drop("_newest")
-            if state is not None:
-                still_held = still_held.unionByName(batch.not_touching(state))
-            folder.state.replace(still_held, batch.label)
+            write_no = F.lit(folder.state.next_number()).cast("bigint")
+            still_held = numbered.where(~is_due).drop("_newest").withColumn(_WRITE_NO, write_no)
+            folder.state.merge(still_held, batch.label, lambda rows: _last_written(rows, feed))
 
     candidates = stream.where(feed.is_complete() & feed.is_after_floor())
     return start_stream(candidates, feed, release, folder, trigger)
 
 
+def held_events(spark: SparkSession, checkpoint: str, feed: Feed) -> DataFrame:
+    """The events that wait in a job's checkpoint, with the numbers that they would get now."""
+    return _last_written(Checkpoint(spark, checkpoint).state.read(), feed).drop(_WRITE_NO)
+
+
+def _last_written(state: DataFrame, feed: Feed) -> DataFrame:
+    """A batch writes all that its own keys still hold, so only each key's last write counts."""
+    numbers = state.groupBy(*feed.keys).agg(F.max(_WRITE_NO).alias(_WRITE_NO))
+    return lookup(state, numbers, [*feed.keys, _WRITE_NO], "left_semi")
+
+
 def _waiting(rows: DataFrame, feed: Feed, hold: timedelta, held: DataFrame | None) -> DataFrame:
     """The held events and those admitted now. A key's latest, its mark, is always held."""
     firsts, marks = first_arrivals(rows, feed), None

@@ -9,6 +9,7 @@ batch, the finished writes are skipped, and the others see the same state as bef
 
 import json
 import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
@@ -30,6 +31,9 @@ AVAILABLE_NOW = "available-now"
 
 _log = logging.getLogger(__name__)
 
+_POLL_SECONDS = 0.02
+_LONGEST_IDLE_SECONDS = 1.5
+
 # Unless the session says otherwise, Spark's own state lies on disk and skips a read per write.
 _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -80,14 +84,11 @@ class MicroBatch:
     label: str
     now: datetime
 
-    def touching(self, state: DataFrame) -> DataFrame:
-        """The rows of a state table whose key occurs in this batch."""
-        return lookup(state, self._keys(), self.feed.keys, "left_semi")
-
-    def not_touching(self, state: DataFrame) -> DataFrame:
-        return lookup(state, self._keys(), self.feed.keys, "left_anti")
+    def touching(self, state: DataFrame | None) -> DataFrame | None:
+        """The rows of a state table, if there is one, whose key occurs in this batch."""
+        return None if state is None else lookup(state, self.keys(), self.feed.keys, "left_semi")
 
-    def _keys(self) -> DataFrame:
+    def keys(self) -> DataFrame:
         return self.rows.select(*self.feed.keys).distinct()
 
 
@@ -124,3 +125,25 @@ def checkpointed_writer(
     if trigger == AVAILABLE_NOW:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
+
+
+def run_until_drained(start: Callable[[], StreamingQuery]) -> None:
+    """Run a job on its timed trigger until a trigger finds no new input.
+
+    A job fires as soon as it starts. Instead of sitting out a long interval, it is therefore
+    resumed from its checkpoint.
+    """
+    is_drained = False
+    while not is_drained:
+        query, busy_at = start(), time.monotonic()
+        try:
+            while not is_drained and time.monotonic() - busy_at < _LONGEST_IDLE_SECONDS:
+                if query.awaitTermination(_POLL_SECONDS):
+                    return
+                status = query.status
+                if status["message"].startswith("Waiting") and not status["isTriggerActive"]:
+                    is_drained = not status["isDataAvailable"]
+                else:
+                    busy_at = time.monotonic()
+        finally:
+            query.stop()
