@@ -9,6 +9,7 @@ from tests.support import (
     assert_same,
     at,
     column,
+    drained,
     failing_write,
     land,
     messages,
@@ -16,22 +17,25 @@ from tests.support import (
     readings,
     tuples,
 )
-from tidemark import SENSOR_PAYLOAD
+from tidemark import SENSOR_PAYLOAD, dedup
 from tidemark.feeds import READINGS
+from tidemark.functions.time import utc_date
 from tidemark.jobs.backfill import backfill, backfill_then_stream
 from tidemark.jobs.history import insert_missing
 from tidemark.jobs.incremental import catch_up, run_day
 from tidemark.jobs.retention import MaintainedTopic, expire_and_compact
+from tidemark.jobs.rollback import roll_back
 from tidemark.jobs.validation import redrive, validate
 from tidemark.operators import codec
 from tidemark.operators.marks import high_water_marks
 from tidemark.sources.outputs import marks_table, quarantine_table
 from tidemark.sources.tables import SCHEMAS, stream_files
-from tidemark.sources.topics import FolderTopic
+from tidemark.sources.topics import FolderTopic, StoredTopic
 from tidemark.sources.versioned import VersionedTable
 from tidemark.streaming.runner import AVAILABLE_NOW
 
 DAY = 86400
+SUNDAY, MONDAY, TUESDAY = (date(2025, 3, day) for day in (2, 3, 4))
 
 
 @pytest.fixture
@@ -81,11 +85,50 @@ def test_a_daily_run_can_stop_between_its_writes_and_be_repeated(spark, output,
         run_day(monday, date(2025, 3, 3), READINGS, output, marks)
     both_days = monday.union(readings(spark, (4, 1, 50, DAY), (5, 1, 51, DAY)))
     for _ in range(2):
-        catch_up(both_days, READINGS, output, marks)
+        catch_up(both_days, READINGS, output, marks, through=TUESDAY)
         assert column(output.read(), "reading_id") == [1, 2, 5]
         assert tuples(marks.read()) == [(1, at(51))]
 
 
+def test_a_day_that_is_still_open_waits_and_finished_days_are_not_read(spark, output, marks):
+    morning = readings(spark, (1, 1, 10, 100))
+    catch_up(morning, READINGS, output, marks, through=SUNDAY)
+    rest = readings(spark, (2, 1, 20, 50_000), (3, 1, 30, 60_000), (4, 1, 40, DAY))
+    catch_up(morning.union(rest), READINGS, output, marks, through=MONDAY)
+    unreadable = F.when(F.col("reading_id") < 4, F.raise_error("read again")).otherwise(40.0)
+    guarded = morning.union(rest).repartition(2).withColumn("humidity", unreadable)
+    catch_up(guarded, READINGS, output, marks, through=TUESDAY)
+    assert column(output.read(), "reading_id") == [1, 2, 3, 4]
+
+
+def test_rows_for_a_day_that_was_sealed_too_early_are_an_error(spark, output, marks):
+    morning = readings(spark, (1, 1, 10, 100))
+    catch_up(morning, READINGS, output, marks, through=MONDAY)
+    later = morning.union(readings(spark, (2, 1, 20, 50_000), (4, 1, 40, DAY)))
+    with pytest.raises(ValueError, match="2025-03-03 was sealed"):
+        catch_up(later, READINGS, output, marks, through=TUESDAY)
+    assert column(output.read(), "reading_id") == [1]
+
+
+@pytest.mark.parametrize("fails", ["marks", "dated"])
+def test_a_rollback_can_stop_be_repeated_and_be_processed_again(spark, tmp_path, marks, fails):
+    output = VersionedTable(spark, tmp_path / "dated", partition_by="arrival_date")
+    before = readings(spark, (1, 1, 10, 0), (2, 1, 20, DAY), (3, 3, 5, DAY))
+    after = readings(spark, (4, 1, 30, DAY + 120), (5, 2, 9, 2 * DAY), (6, 1, 15, 2 * DAY))
+    accepted = dedup(before.union(after), READINGS)
+    output.append(accepted.withColumn("arrival_date", utc_date("arrived_at")))
+    marks.upsert(high_water_marks(accepted, READINGS))
+    first_day = output.partitions()["2025-03-03"]
+    with failing_write(fails):
+        roll_back(output, marks, READINGS, at(DAY + 120))
+    for _ in range(2):
+        roll_back(output, marks, READINGS, at(DAY + 120))
+        assert column(output.read(), "reading_id") == [1, 2, 3]
+        assert tuples(marks.read()) == [(1, at(20)), (3, at(5))]
+    assert output.partitions()["2025-03-03"] == first_day
+    assert column(dedup(after, READINGS, marks=marks.read()), "reading_id") == [4, 5]
+
+
 def test_marks_never_fall_however_often_they_are_merged(spark, marks):
     for time in (50, 50, 40):
         marks.upsert(high_water_marks(readings(spark, (1, 1, time, 0)), READINGS))
@@ -114,6 +157,19 @@ def test_a_redrive_publishes_each_repair_once_and_keeps_the_rest(spark, tmp_path
         assert tuples(quarantine.read(), "msg_value", "reason") == [(b"junk", "not_object")]
 
 
+def test_a_redrive_that_failed_after_publishing_does_not_publish_again(spark, tmp_path, output):
+    quarantine = quarantine_table(spark, tmp_path / "quarantine", SENSOR_PAYLOAD.feed)
+    sink = FolderTopic(spark, tmp_path / "sink")
+    # The quoted ids are made up for the test.
+    validate(messages(spark, (1, 0, payload('"7"', 5))), output, quarantine)
+    with failing_write("quarantine"):
+        redrive(quarantine, sink)
+    validate(messages(spark, (2, 0, payload('"8"', 5))), output, quarantine)
+    for published in ([7], [7, 8]):
+        redrive(quarantine, sink)
+        assert column(codec.decode(sink.read(), SENSOR_PAYLOAD), "sensor_id") == published
+
+
 @pytest.fixture
 def cluttered(spark, tmp_path):
     topic = FolderTopic(spark, tmp_path / "topic")
@@ -154,8 +210,24 @@ def test_upkeep_reports_the_files_of_earlier_runs_instead_of_deleting_them(spark
 
 def test_a_maintained_topic_cleans_up_after_itself_and_still_skips_retries(spark, tmp_path):
     topic = MaintainedTopic(spark, tmp_path, writes_per_upkeep=3)
-    for offset, day in enumerate([0, 8, 8, 9]):
+    for offset, day in enumerate([0, 7.5, 7.5, 9]):
         for _ in range(2):
             topic.store(messages(spark, (offset, day * DAY, "a")), f"batch-{offset}")
     assert column(topic.read(), "msg_offset") == [1, 2, 3]
     assert len(list(tmp_path.rglob("part-*"))) == 2
+
+
+def test_every_reader_skips_what_the_upkeep_of_another_run_superseded(spark, tmp_path, cluttered):
+    # A write that was cut off before its success marker, made up for the test.
+    abandoned = f"{cluttered.path}/table_version=0000000001.append.cut/arrival_date=2025-03-11"
+    land(messages(spark, (99, 8 * DAY, "x")), abandoned)
+    expire_and_compact(FolderTopic(spark, cluttered.path))
+    stream = drained(FolderTopic(spark, cluttered.path).stream(), tmp_path / "consumer")
+    for records in (StoredTopic(spark, cluttered.path).read(), stream):
+        assert column(records, "msg_offset") == [3, 4, 5, 6]
+
+
+def test_retention_holds_across_runs_of_one_write_each(spark, tmp_path):
+    for day in range(0, 30, 3):
+        MaintainedTopic(spark, tmp_path).store(messages(spark, (day, day * DAY, "a")))
+    assert column(FolderTopic(spark, tmp_path).read(), "msg_offset") == [18, 21, 24, 27]

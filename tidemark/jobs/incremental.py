@@ -1,14 +1,15 @@
 """Deduplication in scheduled daily runs, which pass their marks on through a table."""
 
-from datetime import date
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.feeds import Feed
-from tidemark.functions.time import utc_date
+from tidemark.functions.time import DAY, from_micros, instant, utc_date
 from tidemark.operators.dedup import Rule, dedup
 from tidemark.operators.marks import high_water_marks
+from tidemark.sources.files import Location
 from tidemark.sources.versioned import KeyedTable, VersionedTable
 from tidemark.sources.workspace import scratch_folder
 
@@ -16,27 +17,52 @@ from tidemark.sources.workspace import scratch_folder
 def run_day(
     rows: DataFrame, day: date, feed: Feed, output: VersionedTable, marks: KeyedTable
 ) -> None:
-    """Append the new events among one day's rows to ``output``, then raise the marks.
+    """Append the new events among all of a day's rows to ``output``, then raise the marks.
 
     The marks are taken from what was written. Repeating the run, even after a stop between its
     two writes, therefore loses and repeats nothing.
     """
-    label = f"run-{day.isoformat()}"
+    label = _label(day)
     accepted = dedup(rows, feed, Rule.PER_RUN, marks.versions.read_if_exists())
     output.append(accepted.withColumn("run_date", F.lit(day)), label)
     marks.upsert(high_water_marks(output.read_labelled(label), feed), label)
 
 
-def catch_up(rows: DataFrame, feed: Feed, output: VersionedTable, marks: KeyedTable) -> None:
-    """Do the run of every UTC arrival date in ``rows``, oldest first.
+def catch_up(
+    rows: DataFrame, feed: Feed, output: VersionedTable, marks: KeyedTable, through: date
+) -> None:
+    """Do the outstanding runs of the UTC arrival dates up to ``through``, oldest first.
+
+    A run seals its day, so ``through`` must be a day whose rows have all landed. Only the rows
+    after the last finished run are read. They are split by date once, and each run reads its own.
 
-    The rows are split by date once beforehand, so that each run reads only its own day.
+    Raises:
+        ValueError: If rows have come for the last sealed day after all that its run saw.
     """
+    # Holds an empty file for every run begun, named by the last arrival that it saw.
+    notes = Location(rows.sparkSession, output.path) / "_runs"
+    arrivals = sorted(int(name.removesuffix(".seen")) for name in notes.glob("*.seen"))
+    seen = {from_micros(arrival).date(): arrival for arrival in arrivals}
+    finished = next((day for day in reversed(seen) if marks.versions.has(_label(day))), None)
+
+    arrival = F.col(feed.arrival)
+    rows = rows.where(arrival < instant(datetime.combine(through + DAY, time(), timezone.utc)))
+    if finished is not None:
+        rows = rows.where(arrival > instant(from_micros(seen[finished])))
     with scratch_folder(rows.sparkSession, "days") as folder:
         days = VersionedTable(rows.sparkSession, folder, partition_by="arrival_date")
         days.append(rows.withColumn("arrival_date", utc_date(feed.arrival)))
-        for day, folders in days.partitions().items():
-            days_rows = days.read(folders).drop("arrival_date")
-            run_day(days_rows, date.fromisoformat(day), feed, output, marks)
+        folders = days.partitions()
+        ends = days.read().groupBy("arrival_date").agg(F.unix_micros(F.max(arrival)))
+        for day, last in sorted(ends.collect()):
+            if output.has(_label(day)) and last > seen.get(day, last):
+                raise ValueError(f"{day} was sealed before its rows up to {from_micros(last)} came")
+            if last != seen.get(day):
+                (notes / f"{last}.seen").write_text("")
+            run_day(days.read(folders[str(day)]).drop("arrival_date"), day, feed, output, marks)
     if not output.exists():
         output.append(rows.limit(0).withColumn("run_date", utc_date(feed.arrival)))
+
+
+def _label(day: date) -> str:
+    return f"run-{day.isoformat()}"

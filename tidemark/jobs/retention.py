@@ -1,6 +1,6 @@
 """Upkeep of a folder topic: expire old records and merge the small files of frequent batches."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +47,11 @@ def expire_and_compact(topic: FolderTopic, retention: timedelta = DEFAULT_RETENT
 
 
 class MaintainedTopic(FolderTopic):
-    """A folder sink that does its own upkeep, and so can remove the old files of its run."""
+    """A folder sink that does its own upkeep, and so can remove the old files of its run.
+
+    Upkeep is due once a whole date has expired, or after ``writes_per_upkeep`` writes. Both are
+    read off the folders, so it makes no difference how many runs the writes were spread over.
+    """
 
     def __init__(
         self,
@@ -59,14 +63,19 @@ class MaintainedTopic(FolderTopic):
         super().__init__(spark, path)
         self._retention = retention
         self._writes_per_upkeep = writes_per_upkeep
-        self._writes = 0
 
     def store(self, records: DataFrame, label: str | None = None) -> None:
         if label is not None and self.table.has(label):
             return
-        # Upkeep merges labelled folders away, so it waits until the last one cannot be retried.
-        if self._writes == self._writes_per_upkeep:
+        if self._is_upkeep_due():
             expire_and_compact(self, self._retention)
-            self._writes = 0
         super().store(records, label)
-        self._writes += 1
+
+    def _is_upkeep_due(self) -> bool:
+        dates = self.table.partitions()
+        if not dates:
+            return False
+        folders = (folder for of_date in dates.values() for folder in of_date)
+        writes = {folder.split("/")[0] for folder in folders if not self.table.is_merged([folder])}
+        span = date.fromisoformat(max(dates)) - date.fromisoformat(min(dates))
+        return len(writes) >= self._writes_per_upkeep or span - DAY >= self._retention

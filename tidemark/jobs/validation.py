@@ -1,11 +1,14 @@
 """Sort stored messages into valid and rejected ones, and rescue rejects that can be repaired."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import codec
 from tidemark.operators.codec import SENSOR_PAYLOAD, Payload
 from tidemark.operators.skew import lookup
+from tidemark.sources.files import Location
 from tidemark.sources.topics import Sink
 from tidemark.sources.versioned import KeyedTable, VersionedTable
 from tidemark.sources.workspace import cached, materialize
@@ -27,18 +30,35 @@ def validate(
 def redrive(quarantine: KeyedTable, sink: Sink, payload: Payload = SENSOR_PAYLOAD) -> DataFrame:
     """Publish the quarantined messages that can be repaired, and leave only the rest.
 
-    Messages are published before they leave the quarantine, so a stop in between loses none.
+    Messages are published before they leave the quarantine, so a stop in between loses none. The
+    next call finishes that attempt under the same label, which a folder sink takes only once, and
+    leaves newer rejects to the call after it. This holds unless the quarantine was merged between.
     Returns the repaired messages as typed rows, with their original positions.
     """
-    folders = quarantine.versions.folders()
+    folders = _claimed_folders(quarantine.versions)
     rejects = quarantine.versions.read(folders).distinct()
     mended = materialize(codec.repair(rejects, payload), "repairs")
     repaired = codec.valid(mended, payload)
-    sink.publish(codec.encode(sink.arrange(repaired, payload.feed), payload.with_exact_times()))
+    messages = codec.encode(sink.arrange(repaired, payload.feed), payload.with_exact_times())
+    attempt = sha256("\n".join([quarantine.versions.path, *folders]).encode()).hexdigest()
+    sink.publish(messages, f"redrive-{attempt[:32]}")
     quarantine.versions.replace(codec.rejected(mended), folders=folders)
     return repaired
 
 
+def _claimed_folders(quarantine: VersionedTable) -> list[str]:
+    """The folders of an unfinished redrive, or else all. The first of them notes the claim."""
+    folders = quarantine.folders()
+    if not folders:
+        return []
+    claim = Location(quarantine.spark, quarantine.path) / f"{folders[0]}/_redrive"
+    claimed = claim.read_text().split() if claim.exists() else []
+    if claimed and set(claimed) <= set(folders):
+        return claimed
+    claim.update_text("\n".join(folders))
+    return folders
+
+
 def with_is_new(repaired: DataFrame, known: DataFrame, payload: Payload) -> DataFrame:
     """Add ``is_new``: whether no row of ``known`` has the same sender and event time."""
     identity = payload.feed.identity

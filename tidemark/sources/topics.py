@@ -44,15 +44,19 @@ class Sink(Protocol):
 class StoredTopic:
     """Records of a topic in a Parquet file or folder, such as an archive or a landing folder.
 
+    If it is the folder of a ``FolderTopic``, what is superseded or was never finished is left out.
     ``options`` go to Spark's file source, for example ``maxBytesPerTrigger``.
     """
 
     def __init__(self, spark: SparkSession, path: str, **options: str) -> None:
         self.spark = spark
         self.path = str(path)
+        self.table = VersionedTable(spark, path, partition_by="arrival_date")
         self._options = options
 
     def read(self) -> DataFrame:
+        if self.table.exists():
+            return self.table.read()
         return self.spark.read.schema(RECORD_SCHEMA).parquet(self.path)
 
     def pin(self, starting_offsets: StartingOffsets) -> StartingOffsets:
@@ -64,7 +68,8 @@ class StoredTopic:
 
     def stream(self, starting_offsets: StartingOffsets = "earliest") -> DataFrame:
         """The records as a stream. Partitions without a given offset start at their beginning."""
-        records = stream_files(self.spark, self.path, RECORD_SCHEMA, **self._options)
+        files = stream_files(self.spark, self.path, RECORD_SCHEMA, **self._options)
+        records = self.table.without_obsolete(files)
         offsets = self.pin(starting_offsets)
         if offsets == "earliest" or not offsets:
             return records
@@ -82,14 +87,10 @@ class StoredTopic:
 class FolderTopic(StoredTopic):
     """A topic kept in a folder and split by date.
 
-    ``read`` shows a retried write once. ``stream`` follows the files, so like a broker it may
-    deliver a message again: after a write that failed halfway, or after files were merged.
+    ``read`` and a new stream show every message once. A stream then follows the files, so like a
+    broker it may deliver a message again: after a write that failed halfway, or after upkeep.
     """
 
-    def __init__(self, spark: SparkSession, path: str, **options: str) -> None:
-        super().__init__(spark, path, **options)
-        self.table = VersionedTable(spark, path, partition_by="arrival_date")
-
     def read(self) -> DataFrame:
         return self.table.read()
 
