@@ -2,6 +2,7 @@
 
 import json
 import time
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,8 +26,10 @@ from tidemark.analysis.audits import order_violations
 from tidemark.functions.time import MINUTE
 from tidemark.jobs.history import recovered_marks
 from tidemark.operators import codec
+from tidemark.plans import message_streams
 from tidemark.plans import message_streams_sql as sql
 from tidemark.plans.messages_sql import QUARANTINE_INVALID_MESSAGES
+from tidemark.sources.files import Location
 from tidemark.sources.outputs import quarantine_table
 from tidemark.sources.tables import read_table, table_path
 from tidemark.sources.topics import FolderTopic, StoredTopic
@@ -36,6 +39,7 @@ from tidemark.streaming.dedup import start_dedup_job
 from tidemark.streaming.exact import start_loading_once
 from tidemark.streaming.live_tables import latest_values_table, start_latest_values
 from tidemark.streaming.marks import checkpointed_marks
+from tidemark.streaming.replay import STEP_BYTES_SETTING, Backlog
 from tidemark.streaming.runner import AVAILABLE_NOW
 from tidemark.streaming.transport import read_archive, start_archiving, start_test_load
 
@@ -154,6 +158,68 @@ def test_each_sensor_is_published_oldest_first_even_across_partitions(spark, rig
     assert order_violations(rig.sink.read(), exact).isEmpty()
 
 
+def in_four_steps(rig):
+    size = Location(rig.spark, table_path(rig.tables, "sensor_messages")).size()
+    return session_settings(rig.spark, {STEP_BYTES_SETTING: str(size // 4 + 1)})
+
+
+def test_a_stopped_replay_resumes_at_its_next_step(spark, rig):
+    publish, labels = FolderTopic.publish, []
+
+    def fail_in_step_three(topic, records, label):
+        labels.append(label.rpartition("-")[2])
+        if len(labels) == 3:
+            raise OSError("made-up outage")
+        publish(topic, records, label)
+
+    with in_four_steps(rig), patch.object(FolderTopic, "publish", fail_in_step_three):
+        with pytest.raises(Exception, match="made-up outage"):
+            message_streams.replay_topic_in_steps(spark, rig.tables, str(rig.folder))
+        published = message_streams.replay_topic_in_steps(spark, rig.tables, str(rig.folder))
+    assert labels == ["0", "1", "2", "2", "3"]
+    rig.expect(published, sql.REPLAY_TOPIC_IN_STEPS)
+
+
+def test_a_backlog_is_read_once_and_keeps_its_first_cuts(spark, rig):
+    records = messages(spark, *((n, n, "{}") for n in range(8)))
+    first = Backlog(records, FEED, rig.folder).deliveries(lambda: [at(2), at(4), at(6)])
+    assert [next(first), next(first)] == [1, 2]
+    resumed = Backlog(records.where(F.raise_error("read again").isNull()), FEED, rig.folder)
+    assert list(resumed.deliveries(lambda: [at(1)])) == [3, 4]
+    assert column(spark.read.parquet(f"{resumed.inbox}/*"), "msg_offset") == list(range(8))
+    assert column(spark.read.parquet(f"{resumed.inbox}/3"), "msg_offset") == [4, 5]
+
+
+@pytest.mark.parametrize("name", ["dedup_stream_job_from_offsets", "dedup_stream_job_restart"])
+def test_a_backlog_too_large_for_one_batch_gives_the_same_output(spark, rig, name):
+    with in_four_steps(rig):
+        published = getattr(message_streams, name)(spark, rig.tables)
+    assert len({path.split("table_version=")[1][:10] for path in published.inputFiles()}) >= 4
+    rig.expect(published, getattr(sql, name.upper()))
+
+
+def test_the_live_job_goes_through_timed_triggers_until_drained_and_resumes(spark, rig):
+    publish, streams = rig.sink.publish, []
+
+    def send_more_during_the_first_trigger(records, label):
+        streams.extend(query.runId for query in spark.streams.active)
+        if len(streams) == 1:
+            rig.send((2, 200, payload(1, 9)), (3, 201, payload(1, 20)))
+        publish(records, label)
+
+    def run():
+        topics = {"source": rig.source, "sink": rig.sink, "checkpoint": rig.checkpoint}
+        job = message_streams.dedup_live_broker_job
+        return column(job(spark, rig.tables, trigger="200 milliseconds", **topics), "event_time")
+
+    rig.sink.publish = send_more_during_the_first_trigger
+    rig.send((1, 0, payload(1, 10)))
+    assert run() == [at(10), at(20)]
+    rig.send((4, 400, payload(1, 15)), (5, 401, payload(1, 30)))
+    assert run() == [at(10), at(20), at(30)]
+    assert len(streams) == 3 and streams[0] == streams[1] != streams[2]
+
+
 def test_latest_values(spark, rig):
     latest = latest_values_table(spark, f"{rig.folder}/latest", FEED)
     rig.replay("sensor_messages", ["latest", "quarantine", "latest"], start_latest_values, latest)

@@ -1,6 +1,8 @@
 """Expressions for measurements and for repeatable random draws."""
 
+import json
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,3 +27,15 @@ def shortest_scientific(number: Column) -> Column:
     spellings = F.array(*(F.format_string(f"%.{digits}E", number) for digits in (14, 15, 16)))
     shortest = F.get(F.filter(spellings, lambda text: text.try_cast("double") == number), 0)
     return F.regexp_replace(shortest, r"(\.\d+?)0*E\+?(-?)0*", "$1E$2")
+
+
+def count_up_to(value: Column, cuts: Sequence[int]) -> Column:
+    """How many of the sorted ``cuts`` are at most ``value``, by a binary search."""
+    # As one JSON text, thousands of cuts reach the JVM in a single call.
+    known = F.from_json(F.lit(json.dumps(list(cuts))), "array<bigint>")
+    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length() + 1))])
+
+    def advance(found: Column, stride: Column) -> Column:
+        return F.when(F.get(known, found + stride - 1) <= value, found + stride).otherwise(found)
+
+    return F.aggregate(strides, F.lit(0), advance)

@@ -1,6 +1,7 @@
 """The main job and its relatives, run over the stored topics until they have read them all."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,27 +13,28 @@ from tidemark.jobs.history import recovered_marks
 from tidemark.operators import codec
 from tidemark.operators.codec import SENSOR_PAYLOAD, Payload
 from tidemark.operators.dedup import Rule
+from tidemark.sources.kafka import KafkaTopic
 from tidemark.sources.outputs import marks_table, quarantine_table
 from tidemark.sources.tables import read_messages, read_table, stream_table, table_path
-from tidemark.sources.topics import FolderTopic, StoredTopic
+from tidemark.sources.topics import FolderTopic, Source, StoredTopic
 from tidemark.sources.versioned import VersionedTable
 from tidemark.sources.workspace import scratch_folder, work_folder
-from tidemark.streaming.dedup import start_dedup_job
+from tidemark.streaming.dedup import replay_backlog, start_dedup_job
 from tidemark.streaming.exact import start_loading_once
 from tidemark.streaming.live_tables import latest_values_table, start_latest_values
 from tidemark.streaming.marks import checkpointed_marks
-from tidemark.streaming.replay import deliveries, even_cuts, middle_batch
-from tidemark.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER
+from tidemark.streaming.replay import Backlog, balanced_cuts, even_cuts, middle_batch, steps_needed
+from tidemark.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER, run_until_drained
 from tidemark.streaming.transport import read_archive, start_archiving, start_publishing
 
 _FEED = SENSOR_PAYLOAD.feed
 
 
 class _Deployment:
-    """The main job with a sink, a quarantine and a checkpoint in a new work folder."""
+    """The main job with a sink, a quarantine and a checkpoint in one folder, or in a new one."""
 
-    def __init__(self, spark: SparkSession, source_path: str) -> None:
-        folder = work_folder(spark, "dedup-job")
+    def __init__(self, spark: SparkSession, source_path: str, folder: str | None = None) -> None:
+        folder = folder or work_folder(spark, "dedup-job")
         self.source = StoredTopic(spark, source_path)
         self.sink = FolderTopic(spark, f"{folder}/published")
         self.quarantine = quarantine_table(spark, f"{folder}/quarantine", _FEED)
@@ -41,30 +43,53 @@ class _Deployment:
     def start(self, **settings) -> StreamingQuery:
         return start_dedup_job(self.source, self.sink, self.quarantine, self.checkpoint, **settings)
 
-    def run(self, **settings) -> "_Deployment":
+    def step(self, **settings) -> "_Deployment":
+        """Take all that is new in the source as one micro-batch."""
         self.start(trigger=AVAILABLE_NOW, **settings).awaitTermination()
         return self
 
+    def replay(self, steps: str, **settings) -> "_Deployment":
+        replay_backlog(self.source, self.sink, self.quarantine, self.checkpoint, steps, **settings)
+        return self
+
+    def run(self, **settings) -> "_Deployment":
+        """Work off the whole source, in several steps if it is too large for one."""
+        spark = self.source.spark
+        if steps_needed(spark, self.source.path) == 1:
+            return self.step(**settings)
+        with scratch_folder(spark, "steps") as steps:
+            return self.replay(steps, **settings)
+
     def published(
         self, payload: Payload = SENSOR_PAYLOAD, folders: Sequence[str] | None = None
     ) -> DataFrame:
         """The sink's messages as consumers read them."""
-        messages = codec.decode(self.sink.table.read(folders), payload, keep=["msg_key"])
+        records = self.sink.read() if folders is None else self.sink.table.read(folders)
+        messages = codec.decode(records, payload, keep=["msg_key"])
         return messages.select(F.col("msg_key").cast("string"), *payload.columns)
 
 
-def _deploy(spark: SparkSession, data_dir: str) -> _Deployment:
-    return _Deployment(spark, table_path(data_dir, "sensor_messages"))
+def _deploy(spark: SparkSession, data_dir: str, folder: str | None = None) -> _Deployment:
+    return _Deployment(spark, table_path(data_dir, "sensor_messages"), folder)
+
 
+def _pieces(messages: DataFrame, cuts: Sequence[datetime]) -> Iterator[tuple[int, _Deployment]]:
+    """One job, yielded with the number of each piece of the topic that lands in its source."""
+    with scratch_folder(messages.sparkSession, "steps") as folder:
+        backlog = Backlog(messages, _FEED, folder)
+        job = _Deployment(messages.sparkSession, backlog.inbox)
+        for number in backlog.deliveries(lambda: cuts):
+            yield number, job
 
-def _in_steps(spark: SparkSession, data_dir: str, steps: int, rule: Rule) -> _Deployment:
-    """Run the job once for each of several equally long stretches of the topic."""
+
+def _halves(spark: SparkSession, data_dir: str) -> Iterator[tuple[int, _Deployment]]:
+    """``_pieces`` of bounded size, each with 1 if it lies before the middle batch and else 2."""
     messages = read_table(spark, data_dir, "sensor_messages")
-    with scratch_folder(spark, "inbox") as inbox:
-        job = _Deployment(spark, inbox)
-        for _ in deliveries(messages, _FEED, even_cuts(messages, _FEED, steps), inbox):
-            job.run(rule=rule)
-    return job
+    steps = steps_needed(spark, table_path(data_dir, "sensor_messages"))
+    middle = middle_batch(messages, _FEED)
+    cuts = sorted({middle, *balanced_cuts(messages, _FEED, steps)})
+    for number, job in _pieces(messages, cuts):
+        yield 1 if number <= cuts.index(middle) + 1 else 2, job
 
 
 def dedup_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,55 +114,59 @@ def recover_lost_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     return _deploy(spark, data_dir).run(initial_marks=marks).published()
 
 
-def dedup_live_broker_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job as it is deployed, without end and on its 2-minute trigger.
+def dedup_live_broker_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: Source | None = None,
+    sink: KafkaTopic | FolderTopic | None = None,
+    checkpoint: str | None = None,
+    trigger: str = DEFAULT_TRIGGER,
+) -> DataFrame:
+    """The main job on a timed trigger between two topics, resuming from ``checkpoint``.
 
-    Folders take the place of the broker's topics here, and the job is stopped after its first
-    trigger, which reads the whole backlog. With two ``KafkaTopic`` it runs against a broker.
+    It returns what the sink holds once a trigger has found no new input; ``tidemark dedup`` runs
+    the same job without end. The topics default to the stored one and a new folder.
     """
     job = _deploy(spark, data_dir)
-    query = job.start(trigger=DEFAULT_TRIGGER)
-    try:
-        while query.lastProgress is None and not query.awaitTermination(0.1):
-            continue
-    finally:
-        query.stop()
+    job.source, job.sink = source or job.source, sink or job.sink
+    job.checkpoint = checkpoint or job.checkpoint
+    run_until_drained(lambda: job.start(trigger=trigger))
     return job.published()
 
 
 def dedup_stream_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's output if it is stopped halfway and resumed, with each ``run_no``."""
-    messages = read_table(spark, data_dir, "sensor_messages")
-    runs, earlier = [], set()
-    with scratch_folder(spark, "inbox") as inbox:
-        job = _Deployment(spark, inbox)
-        for run_no in deliveries(messages, _FEED, [middle_batch(messages, _FEED)], inbox):
-            written = set(job.run().sink.table.folders()) - earlier
-            runs.append(job.published(folders=sorted(written)).withColumn("run_no", F.lit(run_no)))
-            earlier |= written
-    before_stop, after_restart = runs
+    written = {}
+    for run_no, job in _halves(spark, data_dir):
+        written[run_no] = set(job.step().sink.table.folders())
+    before_stop, after_restart = (
+        job.published(folders=sorted(folders)).withColumn("run_no", F.lit(run_no))
+        for run_no, folders in ((1, written[1]), (2, written[2] - written[1]))
+    )
     return before_stop.union(after_restart)
 
 
 def restart_with_wider_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's output if it is restarted halfway to pass on the new field ``battery``."""
-    messages = read_table(spark, data_dir, "sensor_messages")
     narrow = SENSOR_PAYLOAD.with_exact_times()
     wide = narrow.with_field("battery", IntegerType())
-    with scratch_folder(spark, "inbox") as inbox:
-        job = _Deployment(spark, inbox)
-        for run_no in deliveries(messages, _FEED, [middle_batch(messages, _FEED)], inbox):
-            job.run(payload=narrow if run_no == 1 else wide)
+    for run_no, job in _halves(spark, data_dir):
+        job.step(payload=narrow if run_no == 1 else wide)
     columns = ["sensor_id", "event_time", "temperature", "humidity", "battery"]
     return job.published(wide).select(columns)
 
 
-def replay_topic_in_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job's output if a long backlog is worked off in four resumable steps.
+def replay_topic_in_steps(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """The main job's output if the topic is worked off in as many steps as its size calls for.
 
-    The steps are equally long and cut through batches, which doesn't change what is published.
+    Given the ``folder`` of a replay that was stopped, it resumes there. Steps cut through batches,
+    which doesn't change what is published.
     """
-    return _in_steps(spark, data_dir, 4, Rule.BATCHED).published()
+    folder = folder or work_folder(spark, "replay")
+    return _deploy(spark, data_dir, folder).replay(f"{folder}/steps").published()
 
 
 def dedup_stream_job_per_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +174,10 @@ def dedup_stream_job_per_trigger(spark: SparkSession, data_dir: str) -> DataFram
 
     This is how a job on a schedule keeps the most late readings without a time ever falling.
     """
-    return _in_steps(spark, data_dir, 3, Rule.PER_RUN).published()
+    messages = read_table(spark, data_dir, "sensor_messages")
+    for _, job in _pieces(messages, even_cuts(messages, _FEED, 3)):
+        job.step(rule=Rule.PER_RUN)
+    return job.published()
 
 
 def export_stream_state(spark: SparkSession, data_dir: str) -> DataFrame:

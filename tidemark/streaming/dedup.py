@@ -13,11 +13,18 @@ from tidemark.operators.codec import POSITION, SENSOR_PAYLOAD, Payload
 from tidemark.operators.dedup import Rule
 from tidemark.operators.ordering import oldest_first
 from tidemark.operators.skew import spread
-from tidemark.sources.topics import Sink, Source, StartingOffsets
+from tidemark.sources.topics import Sink, Source, StartingOffsets, StoredTopic
 from tidemark.sources.versioned import KeyedTable, VersionedTable
-from tidemark.sources.workspace import meanwhile
+from tidemark.sources.workspace import cached, meanwhile
 from tidemark.streaming.marks import StreamMarks
-from tidemark.streaming.runner import DEFAULT_TRIGGER, Checkpoint, MicroBatch, start_stream
+from tidemark.streaming.replay import Backlog, balanced_cuts, steps_needed
+from tidemark.streaming.runner import (
+    AVAILABLE_NOW,
+    DEFAULT_TRIGGER,
+    Checkpoint,
+    MicroBatch,
+    start_stream,
+)
 
 
 def start_dedup_job(
@@ -48,14 +55,44 @@ def start_dedup_job(
 
     def publish(batch: MicroBatch) -> None:
         batch = replace(batch, feed=replace(batch.feed, batch_length=batch_length))
-        accepted = marks.accepted(batch).select(*payload.columns)
-        sink.publish(codec.encode(sink.arrange(accepted, batch.feed), payload), batch.label)
+        # Arranging samples the rows first, which would otherwise apply the rule a second time.
+        with cached(marks.accepted(batch).select(*payload.columns)) as accepted:
+            sink.publish(codec.encode(sink.arrange(accepted, batch.feed), payload), batch.label)
         marks.advance(batch)
 
     messages = source.stream(folder.starting_offsets(source, starting_offsets))
     return start_decoding(messages, payload, quarantine, publish, folder, trigger)
 
 
+def replay_backlog(
+    source: StoredTopic,
+    sink: Sink,
+    quarantine: KeyedTable,
+    checkpoint: str,
+    folder: str,
+    **settings,
+) -> None:
+    """Work a stored topic off through the main job, in committed steps of bounded size.
+
+    The steps are ranges of arrival time, kept in ``folder``. Called again with the same folders,
+    the replay goes on where it stopped. ``settings`` are those of ``start_dedup_job``.
+    """
+    records, feed = source.read(), settings.get("payload", SENSOR_PAYLOAD).feed
+    backlog = Backlog(records, feed, folder)
+
+    def read_inbox() -> None:
+        inbox = StoredTopic(source.spark, backlog.inbox)
+        start_dedup_job(
+            inbox, sink, quarantine, checkpoint, trigger=AVAILABLE_NOW, **settings
+        ).awaitTermination()
+
+    if backlog.has_begun():
+        read_inbox()
+    steps = steps_needed(source.spark, source.path)
+    for _ in backlog.deliveries(lambda: balanced_cuts(records, feed, steps)):
+        read_inbox()
+
+
 def start_table_dedup(
     stream: DataFrame,
     feed: Feed,
@@ -80,7 +117,8 @@ def start_table_dedup(
         if future_quarantine is not None:
             future_quarantine.upsert(batch.rows.where(feed.is_future()), batch.label)
             batch = replace(batch, rows=batch.rows.where(~feed.is_future()))
-        output.append(oldest_first(marks.accepted(batch), feed), batch.label)
+        with cached(marks.accepted(batch)) as accepted:
+            output.append(oldest_first(accepted, feed), batch.label)
         marks.advance(batch)
 
     return start_stream(stream.where(feed.is_complete()), feed, append, folder, trigger)

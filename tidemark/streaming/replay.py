@@ -1,14 +1,23 @@
 """Play stored rows to a streaming job in arrival order, as they once came in."""
 
-from collections.abc import Iterator, Sequence
+import json
+import math
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.feeds import Feed
-from tidemark.functions.time import align, instant
+from tidemark.functions.numbers import count_up_to
+from tidemark.functions.time import EPOCH, align, from_micros, micros
+from tidemark.sources.files import Location
 from tidemark.sources.tables import time_span
+from tidemark.sources.versioned import VersionedTable
+
+STEP_BYTES_SETTING = "spark.tidemark.stepBytes"
+# Stored bytes per core that one micro-batch can parse and cache with ease.
+_STEP_BYTES_PER_CORE = 64 << 20
 
 
 def middle_batch(rows: DataFrame, feed: Feed) -> datetime:
@@ -23,15 +32,55 @@ def even_cuts(rows: DataFrame, feed: Feed, pieces: int) -> list[datetime]:
     return [first + (last - first) * n // pieces for n in range(1, pieces)]
 
 
-def deliveries(rows: DataFrame, feed: Feed, cuts: Sequence[datetime], inbox: str) -> Iterator[int]:
-    """Land the rows in ``inbox`` piece by piece, cut at the given arrival times.
+def steps_needed(spark: SparkSession, path: str) -> int:
+    """In how many micro-batches a stored backlog should be worked off."""
+    usual = _STEP_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    step_bytes = int(spark.conf.get(STEP_BYTES_SETTING, str(usual)))
+    return max(math.ceil(Location(spark, path).size() / step_bytes), 1)
+
+
+def balanced_cuts(rows: DataFrame, feed: Feed, pieces: int) -> list[datetime]:
+    """The arrival times that cut the rows into pieces of about the same number."""
+    shares = [n / pieces for n in range(1, pieces)]
+    arrivals = rows.select(F.unix_micros(feed.arrival).alias("arrival"))
+    cuts = arrivals.approxQuantile("arrival", shares, 0.05 / pieces) if shares else []
+    return [from_micros(int(cut)) for cut in sorted(set(cuts))]
+
+
+class Backlog:
+    """Stored rows that land in an ``inbox`` piece by piece, and a folder that tells how far."""
+
+    def __init__(self, rows: DataFrame, feed: Feed, folder: str) -> None:
+        self._rows, self._feed = rows, feed
+        self._root = Location(rows.sparkSession, folder)
+        self.inbox = (self._root / "inbox").path
+
+    def has_begun(self) -> bool:
+        return (self._root / "inbox").exists()
+
+    def deliveries(self, choose_cuts: Callable[[], Sequence[datetime]]) -> Iterator[int]:
+        """Land the pieces that have not landed yet, yielding each one's number from 1.
+
+        The cuts of the first call are saved, and the rows are read once to split them there. A job
+        that streams from the inbox and is run to its end at every yield gets each piece as one
+        micro-batch.
+        """
+        saved = self._root / "cuts.json"
+        if not saved.exists():
+            saved.write_text(json.dumps([micros(cut - EPOCH) for cut in choose_cuts()]))
+        cuts = json.loads(saved.read_text())
+        waiting = VersionedTable(self._root.spark, (self._root / "waiting").path, "piece")
+        waiting.append(self._rows.withColumn("piece", self._piece(cuts)), "split")
+        folders = waiting.partitions()
+        for number in range(1, len(cuts) + 2):
+            landed = self._root / f"inbox/{number}"
+            if landed.exists():
+                continue
+            if str(number) in folders:
+                (self._root / f"waiting/{folders[str(number)][0]}").move_to(landed)
+            else:
+                self._rows.limit(0).write.parquet(landed.path)
+            yield number
 
-    Yields each piece's number, from 1, once it has landed. A job that streams from the inbox and
-    is run to its end at every yield gets each piece as one micro-batch.
-    """
-    arrival = F.col(feed.arrival)
-    for number, (start, end) in enumerate(zip([None, *cuts], [*cuts, None]), start=1):
-        piece = rows if start is None else rows.where(arrival >= instant(start))
-        piece = piece if end is None else piece.where(arrival < instant(end))
-        piece.write.parquet(inbox, mode="append")
-        yield number
+    def _piece(self, cuts: list[int]) -> Column:
+        return count_up_to(F.unix_micros(self._feed.arrival), cuts) + 1
