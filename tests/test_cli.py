@@ -63,6 +63,23 @@ def test_a_broker_job_gets_its_login_from_the_environment(spark, monkeypatch, tm
     assert start.call_args.kwargs["starting_offsets"] == "earliest"
 
 
+@pytest.mark.parametrize("option", ["--security-protocol=SASL_SSL", "--sasl-mechanism=PLAIN"])
+def test_a_security_option_without_a_login_is_refused(spark, monkeypatch, tmp_path, option):
+    monkeypatch.delenv(cli.USERNAME_VARIABLE, raising=False)
+    folders = ["--output", f"{tmp_path}/archive", "--checkpoint", f"{tmp_path}/job"]
+    with pytest.raises(ValueError, match=cli.USERNAME_VARIABLE):
+        cli.main(["archive", "--source", "kafka://a:9093/raw", *folders, option])
+
+
+def test_a_replay_can_be_called_again(spark, tmp_path):
+    raw, clean = f"{tmp_path}/raw", f"{tmp_path}/clean"
+    land(messages(spark, (1, 0, meter_reading(10)), (2, 500, meter_reading(9))), raw)
+    folders = ["--quarantine", f"{tmp_path}/bad", "--checkpoint", f"{tmp_path}/job"]
+    for _ in range(2):
+        cli.main(["replay", "--input", raw, "--sink", clean, *folders, *METER])
+        assert FolderTopic(spark, clean).read().count() == 1
+
+
 def test_client_settings_and_offsets_in_sparks_notation_reach_the_job(spark, tmp_path):
     options = ["--quarantine", f"{tmp_path}/bad", "--checkpoint", f"{tmp_path}/job"]
     options += ["--sink", "kafka://a:9093/clean", "--kafka-option", "security.protocol=SSL"]

@@ -20,7 +20,7 @@ from tidemark.plans.catalog import named_queries
 from tidemark.sources.kafka import LOGIN_MODULES, SASL_PROTOCOLS, KafkaTopic, sasl_settings
 from tidemark.sources.outputs import marks_table, quarantine_table
 from tidemark.sources.topics import FolderTopic, StartingOffsets, StoredTopic
-from tidemark.streaming.dedup import start_dedup_job
+from tidemark.streaming.dedup import replay_backlog, start_dedup_job
 from tidemark.streaming.marks import checkpointed_marks
 from tidemark.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER
 from tidemark.streaming.transport import start_archiving, start_test_load
@@ -69,6 +69,21 @@ def _dedup(spark: SparkSession, args: argparse.Namespace) -> None:
     ).awaitTermination()
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Work a stored topic off in steps of bounded size, resuming where an earlier call stopped."""
+    payload = _payload(args)
+    replay_backlog(
+        StoredTopic(spark, args.input),
+        _sink(spark, args),
+        quarantine_table(spark, args.quarantine, payload.feed),
+        args.checkpoint,
+        f"{args.checkpoint}/steps",
+        rule=args.rule,
+        batch_length=timedelta(seconds=args.batch_seconds),
+        payload=payload,
+    )
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Deduplicate a stored topic in one go."""
     backfill(
@@ -143,10 +158,14 @@ def _kafka_topic(
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"expected {_TOPIC_HELP}: {address}")
+    chosen = {"mechanism": args.sasl_mechanism, "protocol": args.security_protocol}
+    security = {key: value for key, value in chosen.items() if value}
     client = {}
-    if USERNAME_VARIABLE in os.environ:
-        login = os.environ[USERNAME_VARIABLE], os.environ[PASSWORD_VARIABLE]
-        client = sasl_settings(*login, args.sasl_mechanism, args.security_protocol)
+    if security or USERNAME_VARIABLE in os.environ or PASSWORD_VARIABLE in os.environ:
+        login = os.environ.get(USERNAME_VARIABLE), os.environ.get(PASSWORD_VARIABLE)
+        if None in login:
+            raise ValueError(f"a login needs both {USERNAME_VARIABLE} and {PASSWORD_VARIABLE}")
+        client = sasl_settings(*login, **security)
     return KafkaTopic(spark, servers, name, client | dict(args.kafka_option), **settings)
 
 
@@ -174,13 +193,14 @@ def _name_and_value(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    stream, source, sink, fields, rule = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    stream.add_argument("--checkpoint", required=True, help="shared folder to resume from")
-    stream.add_argument("--trigger", default=DEFAULT_TRIGGER, help=f"interval, or {AVAILABLE_NOW}")
-    stream.add_argument("--sasl-mechanism", choices=LOGIN_MODULES, default="PLAIN")
-    stream.add_argument("--security-protocol", choices=SASL_PROTOCOLS, default="SASL_SSL")
+    job, source, sink, fields, rule = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    job.add_argument("--checkpoint", required=True, help="shared folder to resume from")
+    job.add_argument("--sasl-mechanism", choices=LOGIN_MODULES, help="default: PLAIN")
+    job.add_argument("--security-protocol", choices=SASL_PROTOCOLS, help="default: SASL_SSL")
     pairs = {"action": "append", "type": _name_and_value, "default": [], "metavar": "NAME=VALUE"}
-    stream.add_argument("--kafka-option", help="client setting, such as for TLS", **pairs)
+    job.add_argument("--kafka-option", help="client setting, such as for TLS", **pairs)
+    stream = argparse.ArgumentParser(add_help=False, parents=[job])
+    stream.add_argument("--trigger", default=DEFAULT_TRIGGER, help=f"interval, or {AVAILABLE_NOW}")
     source.add_argument("--source", required=True, help=_TOPIC_HELP)
     source.add_argument("--source-option", help="such as Spark's maxOffsetsPerTrigger", **pairs)
     source.add_argument("--partitions", type=int, default=0, help="how many the Kafka topic has")
@@ -214,6 +234,10 @@ def _parser() -> argparse.ArgumentParser:
     first_marks.add_argument("--marks", help="marks table that a new checkpoint starts from")
     first_marks.add_argument("--marks-from-sink", action="store_true", help="rebuild lost marks")
 
+    replay = command("replay", _replay, sink, job, fields, rule)
+    replay.add_argument("--input", required=True)
+    replay.add_argument("--quarantine", required=True, help="folder for invalid messages")
+
     stored = command("backfill", _backfill, fields, rule)
     stored.add_argument("--input", required=True)
     stored.add_argument("--output", required=True)
