@@ -13,13 +13,13 @@ from tidemark.sources.workspace import work_folder
 
 
 def synth_readings(
-    spark: SparkSession, data_dir: str, sensors: int = 10, seed: int = 0
+    spark: SparkSession, data_dir: str, sensors: int = 10, seed: int = 0, output: str | None = None
 ) -> DataFrame:
-    """Publish one made-up reading for each real one, at the same pace, and return them."""
+    """Publish at ``output`` a made-up reading for each real one, at its pace, and return them."""
     real = read_table(spark, data_dir, "sensor_readings")
     ticks = real.select("reading_id", F.col("arrived_at").alias("event_time")).distinct()
     readings = with_made_up_readings(ticks, "reading_id", sensors, seed).select(*READING_COLUMNS)
-    topic = FolderTopic(spark, work_folder(spark, "test-load"))
+    topic = FolderTopic(spark, output or work_folder(spark, "test-load"))
     topic.publish(codec.encode(readings, SENSOR_PAYLOAD.with_exact_times()))
     return readings
 

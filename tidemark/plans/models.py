@@ -26,24 +26,29 @@ def learn_lateness_allowances(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def cluster_sensor_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort sensors into four types by their repeated and late shares, and save the centres."""
+def cluster_sensor_disorder(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Sort sensors into four types by repeated and late shares; the centres go to ``output``."""
     readings = read_table(spark, data_dir, "sensor_readings")
     shares = materialize(disorder_types.disorder_shares(readings, READINGS), "disorder-shares")
     centres = disorder_types.fit_centres(shares)
-    disorder_types.save_centres(spark, centres, f"{work_folder(spark, 'disorder')}/centres.json")
+    folder = output or work_folder(spark, "disorder")
+    disorder_types.save_centres(spark, centres, f"{folder}/centres.json")
     return disorder_types.with_cluster(shares, centres)
 
 
-def predict_faulty_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every sensor for inspection, and save the model with its held-out quality."""
+def predict_faulty_clocks(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Score every sensor for inspection; the model and its held-out quality go to ``output``."""
     features = fault_model.timing_features(read_table(spark, data_dir, "sensor_readings"))
     inspections = read_table(spark, data_dir, "sensor_inspections")
     sensors = materialize(fault_model.with_labels(features, inspections), "clock-features")
     model = fault_model.train(sensors)
     scores = fault_model.scored(sensors, model)
 
-    folder = work_folder(spark, "clock-model")
+    folder = output or work_folder(spark, "clock-model")
     if model is not None:
         model.save(f"{folder}/model")
     quality = json.dumps(fault_model.held_out_quality(scores))

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.feeds import FRAMES, READING_COLUMNS, READINGS
-from tidemark.functions.time import MILLISECOND
+from tidemark.functions.time import MILLISECOND, utc_date
 from tidemark.jobs.incremental import catch_up
+from tidemark.jobs.rollback import roll_back
 from tidemark.operators import codec, dedup, marks, ordering
 from tidemark.operators.codec import SENSOR_PAYLOAD
 from tidemark.operators.skew import lookup
 from tidemark.operators.thinning import thin
 from tidemark.sources.outputs import marks_table
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, time_span
 from tidemark.sources.topics import FolderTopic
 from tidemark.sources.versioned import VersionedTable
 from tidemark.sources.workspace import materialize, work_folder
+from tidemark.streaming.replay import middle_batch
 
 
 def dedup_first_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,21 +76,23 @@ def advance_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     return marks.mark_changes(before, table.read(), READINGS)
 
 
-def repair_future_marks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a marks table without the marks that lie in the future, and tell what changed."""
+def repair_future_marks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a marks table at ``output`` without marks in the future, and tell what changed."""
     saved = read_table(spark, data_dir, "sensor_marks")
     readings = read_table(spark, data_dir, "sensor_readings")
     repairs = materialize(marks.mark_repairs(saved, readings, READINGS), "mark-repairs")
-    repaired = marks_table(spark, work_folder(spark, "marks"), READINGS)
-    repaired.upsert(repairs.withColumnRenamed("new_time", "latest_time"))
+    repaired = marks.merge_marks(repairs.withColumnRenamed("new_time", "latest_time"), READINGS)
+    VersionedTable(spark, output or work_folder(spark, "marks")).replace(repaired)
     return repairs
 
 
-def replay_silenced_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish to a replay topic the good readings that a future timestamp had blocked."""
+def replay_silenced_readings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish to the topic at ``output`` the good readings that a future timestamp had blocked."""
     readings = read_table(spark, data_dir, "sensor_readings")
     recovered = materialize(dedup.silenced_events(readings, READINGS), "recovered")
-    replay = FolderTopic(spark, work_folder(spark, "replay"))
+    replay = FolderTopic(spark, output or work_folder(spark, "replay"))
     replay.publish(codec.encode(replay.arrange(recovered, READINGS), SENSOR_PAYLOAD))
     return recovered.select(*READING_COLUMNS)
 
@@ -99,7 +103,30 @@ def dedup_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
     output = VersionedTable(spark, f"{folder}/readings")
     table = marks_table(spark, f"{folder}/marks", READINGS)
     table.upsert(read_table(spark, data_dir, "sensor_marks"))
-    catch_up(read_table(spark, data_dir, "sensor_readings"), READINGS, output, table)
+    readings = read_table(spark, data_dir, "sensor_readings")
+    _, last_arrival = time_span(readings, READINGS.arrival)
+    catch_up(readings, READINGS, output, table, through=last_arrival.date())
     return lookup(output.read(), table.read(), READINGS.keys).select(
         *READING_COLUMNS, "run_date", F.col("latest_time").alias("final_mark")
     )
+
+
+def roll_back_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the accepted readings and their marks, then undo all from the middle batch on."""
+    folder = work_folder(spark, "rollback")
+    output = VersionedTable(spark, f"{folder}/readings", partition_by="arrival_date")
+    table = marks_table(spark, f"{folder}/marks", READINGS)
+    readings = read_table(spark, data_dir, "sensor_readings")
+    accepted = dedup.dedup_batched(readings, READINGS)
+    output.append(accepted.withColumn("arrival_date", utc_date(READINGS.arrival)))
+    table.upsert(marks.high_water_marks(output.read(), READINGS))
+
+    def standing(count: str, mark: str) -> DataFrame:
+        counts = output.read().groupBy(*READINGS.keys).agg(F.count("*").alias(count))
+        return table.read().withColumnRenamed("latest_time", mark).join(counts, "sensor_id", "full")
+
+    before = materialize(standing("accepted", "old_mark"), "before-rollback")
+    roll_back(output, table, READINGS, middle_batch(readings, READINGS))
+    both = before.join(standing("kept", "new_mark"), "sensor_id", "left").fillna(0, "kept")
+    withdrawn = (F.col("accepted") - F.col("kept")).alias("withdrawn")
+    return both.select("sensor_id", "kept", withdrawn, "old_mark", "new_mark")

@@ -12,6 +12,7 @@ from tidemark.plans.common_sql import (
     batched,
     cut,
     firsts,
+    middle,
     strict,
 )
 
@@ -102,3 +103,12 @@ FROM {batched(READINGS, batch="epoch_us(arrived_at::DATE)")}
 LEFT JOIN {_GREATEST_SAVED} USING (sensor_id)
 WHERE event_time > coalesce(saved, {EPOCH})
 """
+
+ROLL_BACK_OUTPUT = f"""
+SELECT sensor_id, count(*) FILTER (is_kept) AS kept, count(*) FILTER (NOT is_kept) AS withdrawn,
+    max(event_time) AS old_mark, max(event_time) FILTER (is_kept) AS new_mark
+FROM (
+    SELECT *, arrived_at < {middle("sensor_readings", "arrived_at")} AS is_kept
+    FROM {batched(READINGS)}
+) GROUP BY sensor_id
+"""
