@@ -178,17 +178,21 @@ class _Classifier:
 
 
 def _ridge_logistic(design: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The weights of a penalised logistic regression, by Newton steps that are halved as needed."""
+    """The weights of a penalised logistic regression, by Newton steps that are halved as needed.
+
+    The first weight, the intercept, goes free, so that the mean score equals the share of labels.
+    """
+    ridge = np.append(0, np.full(design.shape[1] - 1, _RIDGE))
 
     def loss(weights: np.ndarray) -> float:
         logits = design @ weights
-        return (np.logaddexp(0, logits) - labels * logits).sum() + _RIDGE * weights @ weights / 2
+        return (np.logaddexp(0, logits) - labels * logits).sum() + ridge @ weights**2 / 2
 
     weights = np.zeros(design.shape[1])
     for _ in range(_NEWTON_STEPS):
         chances = (1 + np.tanh(design @ weights / 2)) / 2
-        gradient = design.T @ (chances - labels) + _RIDGE * weights
-        curvature = (design.T * (chances * (1 - chances))) @ design + _RIDGE * np.eye(len(weights))
+        gradient = design.T @ (chances - labels) + ridge * weights
+        curvature = (design.T * (chances * (1 - chances))) @ design + np.diag(ridge)
         step = np.linalg.solve(curvature, gradient)
         weights = min((weights - step / 2**halvings for halvings in range(4)), key=loss)
     return weights
