@@ -1,5 +1,8 @@
 """Token ids of many texts, asking the tokenizer only once about each distinct word."""
 
+from collections.abc import Sequence
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,8 +12,9 @@ from tidemark.llm.words import offsets_of, split_words
 
 # Together with their ids, this many words take about 50 MB.
 _REMEMBERED_WORDS = 2_000_000
-_TEXTS_AT_ONCE = 2048
-_PROBE = " It's  a\ttest:\n\n12 Wörter, (more) words. "
+_WORDS_PER_LINE = 64
+_SEPARATOR = "^"
+_PROBE = f" It's  a\ttest:\n\n12 Wörter, {_SEPARATOR} (more) words. "
 
 
 class Encoder:
@@ -27,9 +31,11 @@ class Encoder:
         self._tokenizer.no_padding()
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
         self.id_type = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
-        whole, *apart = self._encode_each([_PROBE, *_PROBE.split()]).to_pylist()
-        self._is_wordwise = whole == sum(apart, [])
-        self._known_words, self._known_ids = pa.array([], pa.string()), self._encode_each([])
+        self._separator_ids = self._ids(_SEPARATOR)
+        apart = [token for word in _PROBE.split() for token in self._ids(word)]
+        self._is_wordwise = self._ids(_PROBE) == apart and len(self._separator_ids) == 1
+        self._known_words = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.id_type)))
 
     def __reduce__(self) -> tuple:
         return Encoder, (self._definition,)
@@ -41,7 +47,8 @@ class Encoder:
             encoded = self._encode_words(words.vocabulary.cast(pa.string())).take(words.codes)
             offsets = encoded.offsets.to_numpy()[offsets_of(words.counts)]
         else:
-            encoded = self._encode_each(texts.fill_null("").to_pylist())
+            whole = [self._ids(text or "") for text in texts.to_pylist()]
+            encoded = pa.array(whole, self._known_ids.type)
             offsets = encoded.offsets.to_numpy()
         return encoded.flatten().to_numpy(), offsets
 
@@ -54,19 +61,25 @@ class Encoder:
         is_new = places < 0
         new_words = words.filter(is_new)
         places[is_new] = len(self._known_words) + np.arange(len(new_words))
-        new_ids = self._encode_each(new_words.to_numpy(zero_copy_only=False).tolist())
+        lines = batched(new_words.to_numpy(zero_copy_only=False), _WORDS_PER_LINE)
         known_words = pa.concat_arrays([self._known_words, new_words])
-        known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        known_ids = pa.concat_arrays([self._known_ids, *map(self._encode_line, lines)])
         kept = len(known_words) if len(known_words) <= _REMEMBERED_WORDS else _REMEMBERED_WORDS // 2
         self._known_words, self._known_ids = known_words[:kept], known_ids[:kept]
         return known_ids.take(places)
 
-    def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        ids = [
-            encoding.ids
-            for start in range(0, len(texts), _TEXTS_AT_ONCE)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[start : start + _TEXTS_AT_ONCE], add_special_tokens=False
-            )
-        ]
-        return pa.array(ids, pa.list_(pa.from_numpy_dtype(self.id_type)))
+    def _encode_line(self, words: Sequence[str]) -> pa.ListArray:
+        """The ids of each word from one call, which costs far less than a call for each.
+
+        A separator's id marks where the words end. If a word holds that id too, they go one by one.
+        """
+        ids = np.array(self._ids(f" {_SEPARATOR} ".join([*words, ""])), self.id_type)
+        is_end = ids == self._separator_ids[0]
+        ends = np.flatnonzero(is_end)
+        if len(ends) != len(words):
+            return pa.array([self._ids(word) for word in words], self._known_ids.type)
+        offsets = np.append(0, ends - np.arange(len(words))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, ids[~is_end])
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
