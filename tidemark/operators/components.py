@@ -1,10 +1,12 @@
 """Connected components by alternating large and small stars (Kiveris et al., SoCC 2014)."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.skew import lookup
-from tidemark.sources.workspace import materialize
+from tidemark.sources.workspace import materialize, scratch_folder, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,11 +18,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("lesser"))
-    links = materialize(links.where(F.col("node") != F.col("lesser")).distinct(), "links")
-    while not _forms_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
-    centres = links.select(F.col("lesser").alias("node"), "lesser").distinct()
-    return links.unionByName(centres).withColumnRenamed("lesser", "component")
+    with scratch_folder(edges.sparkSession, "links") as folder:
+        passes = (f"{folder}/{number}" for number in count())
+        links = stored(links.where(F.col("node") != F.col("lesser")).distinct(), next(passes))
+        while not _forms_stars(links):
+            links = stored(_small_star(_large_star(links)), next(passes))
+        centres = links.select(F.col("lesser").alias("node"), "lesser").distinct()
+        return materialize(links.unionByName(centres).toDF("node", "component"), "components")
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

@@ -43,7 +43,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to a work folder and read them back: computed once, safe from executor loss."""
-    path = work_folder(rows.sparkSession, purpose)
+    return stored(rows, work_folder(rows.sparkSession, purpose))
+
+
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new folder and read them back."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
