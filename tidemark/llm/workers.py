@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache
+from importlib.util import find_spec
 from itertools import pairwise
 from pathlib import Path
 
@@ -26,18 +27,16 @@ _PACKAGE = Path(__file__).parents[1]
 
 @cache
 def ship_library(context: SparkContext) -> None:
-    """Let Python workers import this package, even where it is not installed.
-
-    A package that is itself loaded from an archive came by ``--py-files`` and is there already.
-    """
-    if not _PACKAGE.is_dir():
+    """Send this package to the Python workers, unless they can import it already."""
+    spark, name = SparkSession.active(), _PACKAGE.name
+    probe = F.udf(lambda: find_spec(name) is not None, "boolean", useArrow=False)
+    if spark.range(1, numPartitions=1).select(probe()).first()[0]:
         return
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
-    spark = SparkSession.active()
-    target = Location(spark, f"{work_folder(spark, _PACKAGE.name)}.zip")
+    target = Location(spark, f"{work_folder(spark, name)}.zip")
     target.write_bytes(packed.getvalue())
     context.addPyFile(target.path)
 
