@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tidemark.llm.frames import ROW, carry, unpack
+from tidemark.llm.frames import ROW, attach, carry, unpack
 from tidemark.llm.identifiers import HINT, canonical, find_identifiers
 from tidemark.llm.spans import replace_spans
 from tidemark.llm.words import WORD, Words, distinct_pairs, hash_strings, split_words
@@ -111,7 +111,7 @@ def _revealing_terms(
     whole, left = F.ln(total / F.col("entity_docs")), F.ln(F.col("term_docs") / F.col("together"))
     discloses = (whole > 0) & (left <= (1 - max_disclosure) * whole)
     risky = risky.where(discloses).select("cohort", "term")
-    found = lookup(pairs.select("content", "cohort", "term"), risky, ["cohort", "term"])
+    found = attach(pairs.select("content", "cohort", "term"), risky, ["cohort", "term"])
     return found.groupBy("content").agg(F.collect_set("term").alias("revealing"))
 
 
