@@ -3,6 +3,7 @@
 Documents are dealt to index shards of bounded size by a min-hash of their terms, which tends to
 keep related ones together. Within a shard a seed document opens a window, and its best unused
 neighbours fill it. The one that overflows is cut, and its rest is the seed of the next window.
+Copies of a document that is already in the window come last, as they would teach only copying.
 Term weights come from the whole corpus; shards need no other contact, as each document is in one.
 """
 
@@ -46,8 +47,8 @@ def pack_related(
 
     Null and blank texts are just ``end_id``, and long ones span sequences. Every row is packed,
     also if it is repeated or its id is null; ``doc_no`` tells the pieces of such rows apart. Equal
-    scores go to the smaller id, and reruns agree. Other columns are ignored. No rows give no rows.
-    The tokenizer's JSON file need only exist where this function is called.
+    scores go to the smaller id, and reruns over the same partitions agree. Other columns are
+    ignored. No rows give no rows. The tokenizer's JSON file is not needed on the executors.
     """
     encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     if window < 1 or not 0 <= end_id < encoder.vocabulary_size:
@@ -91,7 +92,8 @@ def _tokenise(docs: DataFrame, encoder: Encoder, end_id: int) -> DataFrame:
         return pa.StructArray.from_arrays([documents, np.diff(offsets), topics], type=_TOKENISED)
 
     tokens = per_text(docs.sparkSession, tokenise, _TOKENISED)("text").alias("tokens")
-    return docs.select("doc_id", tokens).select("doc_id", "tokens.*")
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    return docs.select("doc_id", tokens).select("doc_id", "tokens.*", row_no)
 
 
 def _documents(ids: pa.Array | pa.ChunkedArray, id_type: np.dtype) -> list[np.ndarray]:
@@ -116,13 +118,13 @@ def _corpus_statistics(tokenised: DataFrame, id_type: np.dtype, terms: int) -> C
 def _with_shards(tokenised: DataFrame, shard_tokens: int) -> DataFrame:
     """Lay the topics end to end by their load and cut that line into shards.
 
-    A document takes a pseudorandom place in its topic's stretch, so a hot topic is split evenly.
+    Each row takes a pseudorandom place in its topic's stretch, so even equal rows spread evenly.
     There are no more topics than tokens in the vocabulary, which bounds the window and broadcast.
     """
     load = F.greatest("doc_tokens", F.lit(shard_tokens // _SHARD_DOCUMENTS))
     topics = tokenised.groupBy("topic").agg(F.sum(load).alias("load"))
     topics = topics.withColumn("end", F.sum("load").over(Window.orderBy("topic")))
-    place = F.col("end") - 1 - F.pmod(F.xxhash64("doc_id", "ids"), F.col("load"))
+    place = F.col("end") - 1 - F.pmod(F.xxhash64("row_no"), F.col("load"))
     placed = tokenised.join(F.broadcast(topics), "topic")
     return placed.select("doc_id", "ids", F.floor(place / shard_tokens).alias("shard"))
 
@@ -132,7 +134,8 @@ def _pack_shard(
 ) -> pa.Table:
     documents = _documents(shard["ids"], id_type)
     sizes = [len(ids) for ids in documents]
-    pieces = list(_fill_windows(Bm25Index(documents, corpus), sizes, window))
+    contents = shard["ids"].combine_chunks().dictionary_encode().indices.to_numpy()
+    pieces = list(_fill_windows(Bm25Index(documents, corpus), sizes, contents, window))
     ids = [documents[doc][start:end].astype("<u4").tobytes() for doc, start, end, _ in pieces]
     docs, starts, ends, positions = np.array(pieces, np.int64).T
     first_number = shard["shard"][0].as_py() * _NUMBERS_PER_SHARD
@@ -150,20 +153,20 @@ def _pack_shard(
     )
 
 
-def _fill_windows(index: Bm25Index, sizes: list[int], window: int) -> Iterator[tuple[int, ...]]:
+def _fill_windows(
+    index: Bm25Index, sizes: list[int], contents: np.ndarray, window: int
+) -> Iterator[tuple[int, int, int, int]]:
     """Each piece's document, start and end there, and position among the shard's tokens."""
-    used = np.zeros(len(sizes))
-    position, seed, scores = 0, None, None
+    used, scores, position = np.zeros(len(sizes)), np.zeros(len(sizes)), 0
     for _ in sizes:
-        if seed is not None and scores is None:
-            scores = index.scores(seed)
-        doc = 0 if seed is None else int((scores + used).argmax())
-        used[doc] = -np.inf
-        start = 0
+        doc, start, is_seed = int((scores + used).argmax()), 0, False
         while start < sizes[doc]:
-            if position % window == 0:
-                seed, scores = doc, None
+            is_seed |= position % window == 0
             end = min(sizes[doc], start + window - position % window)
             yield doc, start, end, position
             position += end - start
             start = end
+        if is_seed:
+            scores = index.scores(doc)
+        used[doc] = -np.inf
+        scores[contents == contents[doc]] = -1
