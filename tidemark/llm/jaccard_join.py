@@ -3,9 +3,11 @@
 The method is the size-aware join of Deng, Tao and Li (SIGMOD 2018), applied to prefixes.
 
 1. Documents with equal sets become one. A set is put aside if more of its shingles occur in no
-   other set than a link allows.
-2. The other sets are ordered rarest shingle first. Linked sets share two shingles of their
-   prefixes in this order.
+   other set than a link allows. Such shingles add to no intersection, so the remaining sets are
+   twins if they differ only in them and have one size. Twins, such as pages that differ in a serial
+   number, are joined as one set.
+2. The sets are ordered rarest shingle first. Linked sets share two shingles of their prefixes in
+   this order.
 3. Small sets meet on the two-element subsets of their prefixes; large sets scan the inverted lists
    of single shingles. The boundary is the size at which the two costs add up to the least.
 4. Lists hold bounded bundles of similar sets in place of single sets, and bundles that meet are
@@ -21,15 +23,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tidemark.llm.frames import attach, carry, stored, unpack
+from tidemark.llm.frames import attach, carry, unpack
 from tidemark.llm.words import shingle_sets, split_words
 from tidemark.llm.workers import per_text
 from tidemark.operators.components import connected_components
 from tidemark.operators.skew import lookup
-from tidemark.sources.workspace import materialize, scratch_folder
+from tidemark.sources.workspace import materialize, scratch_folder, stored
 
 _SHINGLES = pa.list_(pa.int64())
 _PROFILE = pa.struct({"size": pa.int64(), "digest": pa.binary(), "probes": _SHINGLES})
@@ -45,7 +47,7 @@ _SLAB_COLUMNS = 4096
 
 
 def jaccard_groups(
-    docs: DataFrame, width: int = 5, percent: int = 80, *, bundle_sets: int = 1024
+    docs: DataFrame, width: int = 5, percent: int = 80, *, bundle_sets: int = 512
 ) -> DataFrame:
     """Group ``docs`` (doc_id, text) by links between their sets of ``width``-word shingles.
 
@@ -69,7 +71,7 @@ def jaccard_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, width: int = 5, percent: int = 80, *, bundle_sets: int = 1024
+    docs: DataFrame, width: int = 5, percent: int = 80, *, bundle_sets: int = 512
 ) -> DataFrame:
     """One row of each group of ``jaccard_groups``, that with the least id, with all its columns."""
     keys = _group_rows(docs, width, percent, bundle_sets).where("n_links > 0")
@@ -105,15 +107,21 @@ def _group_rows(docs: DataFrame, width: int, percent: int, bundle_sets: int) ->
         open_sets = sets.where("may_link").select("key", "copies")
         texts = attach(rows, open_sets, ["key"]).dropDuplicates(["key"])
         shingled = texts.select("key", "copies", shingles("text").alias("shingles"))
-        shingled = stored(shingled, f"{folder}/sets")
-        prefixes = stored(_prefixes(shingled, percent, bundle_sets), f"{folder}/prefixes")
+        trimmed = _shared_parts(stored(shingled, f"{folder}/sets"), percent)
+        trimmed = stored(trimmed, f"{folder}/trimmed")
+        families = trimmed.groupBy("family", "size").agg(
+            F.min("key").alias("key"),
+            F.sum("copies").alias("copies"),
+            F.first("shingles").alias("shingles"),
+        )
+        families = stored(families, f"{folder}/families")
+        prefixes = stored(_prefixes(families, percent), f"{folder}/prefixes")
+        prefixes = _with_bundles(prefixes, bundle_sets)
         meetings = _meetings(prefixes, _size_boundary(prefixes), percent)
-        links = materialize(_verify(shingled, prefixes, meetings, percent), "links")
+        links = stored(_verify(families, prefixes, meetings, percent), f"{folder}/links")
+        linked = materialize(_linked_sets(trimmed, families, links, percent), "linked-sets")
 
-    leaders = connected_components(links.select("key", "root")).toDF("key", "leader")
-    outside = links.groupBy("key").agg(F.sum("links").alias("links"))
-    per_set = sets.join(outside, "key", "left").join(leaders, "key", "left")
-    per_set = per_set.select(
+    per_set = sets.join(linked, "key", "left").select(
         "digest",
         F.coalesce("leader", "key").alias("leader"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
@@ -143,31 +151,48 @@ def _profiles(width: int, probed_share: float, texts: pa.Array) -> pa.Array:
 def _distinct_sets(profiles: DataFrame, percent: int) -> DataFrame:
     """One row per set that is not empty: its least key, its copies and whether it may link."""
     owner = F.xxhash64("digest").alias("owner")
-    unshared = (
-        profiles.select(owner, F.explode("probes").alias("shingle"))
+    unshared = _unshared(profiles.select(owner, "probes"), "probes").count()
+    sets = profiles.where("size > 0").groupBy("digest", "size")
+    sets = sets.agg(F.min("key").alias("key"), F.count("*").alias("copies")).select("*", owner)
+    shared_at_most = F.col("size") - F.coalesce("count", F.lit(0))
+    may_link = (100 * shared_at_most >= percent * F.col("size")).alias("may_link")
+    return sets.join(unshared, "owner", "left").select("digest", "key", "copies", may_link)
+
+
+def _shared_parts(shingled: DataFrame, percent: int) -> DataFrame:
+    """The sets that may link, without the shingles that no other has. Twins share a ``family``."""
+    owned = shingled.withColumn("owner", F.xxhash64("key"))
+    unshared = _unshared(owned, "shingles").agg(F.collect_list("shingle").alias("unshared"))
+    shared = F.coalesce(F.array_except("shingles", "unshared"), "shingles").alias("shingles")
+    family = F.struct(*(F.xxhash64(F.lit(half), "size", "shingles") for half in range(2)))
+    return (
+        owned.join(unshared, "owner", "left")
+        .select("key", "copies", F.size("shingles").cast("long").alias("size"), shared)
+        .where(_may_lack(percent) >= 0)
+        .withColumn("family", family)
+    )
+
+
+def _unshared(sets: DataFrame, shingles: str) -> GroupedData:
+    """Each ``shingle`` that only one ``owner`` holds, by that owner."""
+    return (
+        sets.select("owner", F.explode(shingles).alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
         .where("owner = last_owner")
         .groupBy("owner")
-        .agg(F.count("*").alias("unshared"))
     )
-    sets = profiles.where("size > 0").groupBy("digest", "size")
-    sets = sets.agg(F.min("key").alias("key"), F.count("*").alias("copies")).select("*", owner)
-    shared_at_most = F.col("size") - F.coalesce("unshared", F.lit(0))
-    may_link = (100 * shared_at_most >= percent * F.col("size")).alias("may_link")
-    return sets.join(unshared, "owner", "left").select("digest", "key", "copies", may_link)
 
 
 def _may_lack(percent: int) -> Column:
-    """How many of a set's shingles a set linked with it can lack."""
-    return F.expr(f"size * {100 - percent} div 100").cast("int")
+    """How many of a set's shared shingles a set linked with it can lack."""
+    return F.expr(f"size(shingles) - (size * {percent} + 99) div 100").cast("int")
 
 
-def _prefixes(shingled: DataFrame, percent: int, bundle_sets: int) -> DataFrame:
-    """Each set's size, its rarest shingles as ``prefix``, and its ``bundle``.
+def _prefixes(shingled: DataFrame, percent: int) -> DataFrame:
+    """Each set's size, its rarest shingles as ``prefix``, and an ``anchor``.
 
-    Near copies agree on the least of their typically frequent shingles, which anchors the bundle.
-    The number of sets that hold the anchor bounds the group, and so says how far to split it.
+    The anchor is the least of the set's typically frequent shingles, on which near copies agree.
     """
     held = shingled.select("key", F.explode("shingles").alias("shingle"))
     counts = held.groupBy("shingle").agg(F.count("*").alias("holders"))
@@ -175,27 +200,34 @@ def _prefixes(shingled: DataFrame, percent: int, bundle_sets: int) -> DataFrame:
     common = (
         attach(held, counts.where(F.col("holders") > _RARE_HOLDERS), ["shingle"])
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct(tier, "shingle", "holders"))).alias("common"))
+        .agg(F.sort_array(F.collect_list(F.struct(tier, "shingle"))).alias("common"))
     )
     sets = shingled.join(common, "key", "left").select(
         "key",
-        F.size("shingles").cast("long").alias("size"),
+        "size",
+        _may_lack(percent).alias("may_lack"),
         F.coalesce(F.array_except("shingles", "common.shingle"), "shingles").alias("rare"),
         F.coalesce("common", F.array()).alias("common"),
     )
-    typical = F.get("common", (F.col("size") / 2).cast("int") - F.size("rare"))
+    typical = F.get("common", F.shiftright(F.size("common") - F.size("rare"), 1))
     anchor = F.get(F.filter("common", lambda entry: entry["tier"] == typical["tier"]), 0)
-    room = F.least(F.lit(bundle_sets), _BUNDLE_SHINGLES / F.pow(2, F.ceil(F.log2("size"))))
-    parts = F.ceil(F.coalesce("anchor.holders", F.lit(_RARE_HOLDERS)) / room)
-    anchor_shingle = F.coalesce("anchor.shingle", F.get("rare", 0))
-    return sets.withColumn("anchor", anchor).select(
+    return sets.select(
         "key",
         "size",
-        F.xxhash64(anchor_shingle, parts, F.pmod(F.xxhash64("key"), parts)).alias("bundle"),
-        F.slice(F.concat("rare", "common.shingle"), 1, _may_lack(percent) + 2).alias("prefix"),
+        F.coalesce(anchor["shingle"], F.get("rare", 0)).alias("anchor"),
+        F.slice(F.concat("rare", "common.shingle"), 1, F.col("may_lack") + 2).alias("prefix"),
     )
 
 
+def _with_bundles(prefixes: DataFrame, bundle_sets: int) -> DataFrame:
+    """The sets of one anchor are a ``bundle``, or several if they are too many or too large."""
+    load = F.greatest(F.lit(1 / bundle_sets), F.col("size") / _BUNDLE_SHINGLES)
+    parts = prefixes.groupBy("anchor").agg(F.ceil(F.sum(load)).alias("parts"))
+    bundle = F.xxhash64("anchor", F.pmod(F.xxhash64("key"), F.col("parts")))
+    split = attach(prefixes, parts.where("parts > 1"), ["anchor"], "left")
+    return split.select("key", "size", "prefix", bundle.alias("bundle"))
+
+
 def _single_shingles() -> Column:
     """The prefix without its last shingle, of which linked sets share at least one."""
     return F.slice("prefix", 1, F.size("prefix") - 1)
@@ -275,14 +307,33 @@ def _verify(
     def compare(sets: pa.Table) -> pa.Table:
         return _links(sets.sort_by("key"), percent)
 
-    seated = attach(shingled, seats, ["key"])
+    seated = attach(shingled.drop("family"), seats, ["key"])
     return seated.groupBy("one", "other").applyInArrow(compare, result.schema)
 
 
+def _linked_sets(
+    trimmed: DataFrame, families: DataFrame, links: DataFrame, percent: int
+) -> DataFrame:
+    """For each set that links with others: how many rows these have, and the group's leader."""
+    leaders = connected_components(links.select("key", "root")).toDF("key", "leader")
+    outside = links.groupBy("key").agg(F.sum("links").alias("outside"))
+    twins_link = (100 + percent) * F.size("shingles").cast("long") >= 2 * percent * F.col("size")
+    per_family = families.join(outside, "key", "left").join(leaders, "key", "left")
+    per_family = per_family.select(
+        "family",
+        F.coalesce("leader", "key").alias("leader"),
+        F.when(twins_link, F.col("copies")).alias("inside"),
+        "outside",
+    )
+    count = F.expr("coalesce(inside - copies, 0) + coalesce(outside, 0)").alias("links")
+    twins = lookup(trimmed.select("key", "copies", "family"), per_family, ["family"])
+    return twins.select("key", "leader", count).where("links > 0")
+
+
 def _links(sets: pa.Table, percent: int) -> pa.Table:
     shingles = sets["shingles"].combine_chunks()
-    sizes = shingles.value_lengths().to_numpy().astype(np.int64)
-    overlaps = _overlaps(shingles.flatten(), sizes)
+    sizes = sets["size"].to_numpy()
+    overlaps = _overlaps(shingles.flatten(), shingles.value_lengths().to_numpy())
     linked = (100 + percent) * overlaps >= percent * (sizes[:, None] + sizes)
     if sets["one"][0] != sets["other"][0]:
         bundles = sets["bundle"].to_numpy()
