@@ -5,11 +5,12 @@ last hash it holds every shingle, so it is a uniform sample that can be compared
 any other sketch of the same k. A text with fewer than k shingles is represented exactly.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.frames import evaluated_once
 from tidemark.llm.words import WORD
 
 SKETCH_SIZE = 128
@@ -36,7 +37,7 @@ def sketch(text: Column, k: int = SKETCH_SIZE, width: int = SHINGLE_WORDS) -> Co
 
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
     hashed_words = F.transform(words, lambda word: F.xxhash64(word))
-    return _least(F.array_distinct(_evaluated_once(hashed_words, shingles)), k)
+    return _least(F.array_distinct(evaluated_once(hashed_words, shingles)), k)
 
 
 def fingerprint(
@@ -105,8 +106,3 @@ def from_text(digits: Column) -> Column:
 
 def _least(hashes: Column, k: int) -> Column:
     return F.slice(F.sort_array(hashes), 1, k)
-
-
-def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, where lambdas in ``use`` would else compute the value for every element."""
-    return F.transform(F.array(value), use)[0]

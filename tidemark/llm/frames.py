@@ -1,6 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.running import preceding
 from tidemark.operators.skew import lookup
 from tidemark.sources.files import Location
-from tidemark.sources.workspace import work_folder
+from tidemark.sources.workspace import stored, work_folder
 
 ROW = "row"
 
@@ -31,12 +31,6 @@ def unpack(carried: DataFrame, *results: str) -> DataFrame:
     return carried.select(*(F.col(ROW)[name].alias(name) for name in kept), *results)
 
 
-def stored(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows to a new folder and read them back."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def attach(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join narrow ``facts`` to rows, which stay where they are if the facts prove to be few.
 
@@ -52,6 +46,11 @@ def attach(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inn
     return lookup(rows, facts, on, how)
 
 
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where lambdas in ``use`` would else compute the value for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
