@@ -18,7 +18,7 @@ from tests.llm.support import (
     words_of,
 )
 from tests.support import assert_same, data_dir, run_sql, table, tuples
-from tidemark.llm import jaccard_join
+from tidemark.llm import set_join
 from tidemark.llm.jaccard_join import drop_near_duplicates, jaccard_groups
 from tidemark.llm.queries import near_duplicate_groups
 from tidemark.llm.queries_sql import NEAR_DUPLICATE_GROUPS
@@ -81,7 +81,7 @@ def test_groups_and_link_counts_are_exact(spark, width, percent):
 @pytest.mark.parametrize("boundary", [0.0, 20.5, 1e9])
 def test_the_size_boundary_changes_no_result(spark, boundary):
     rows = tangled_corpus()
-    with patch.object(jaccard_join, "_size_boundary", return_value=boundary):
+    with patch.object(set_join, "_size_boundary", return_value=boundary):
         with without_broadcasts(spark):
             found = Counter(tuples(jaccard_groups(documents(spark, rows), 3, 80, bundle_sets=4)))
     assert found == groups_by_brute_force(rows, 3, 80)
@@ -91,7 +91,7 @@ def test_small_sets_with_long_lists_enumerate_subsets_and_large_sets_do_not(spar
     small = [(10, n, [1, 2, n + 3]) for n in range(100)]
     large = [(1000, n, list(range(1000 * n, 1000 * n + 102))) for n in range(100, 120)]
     prefixes = table(spark, small + large, "size long, bundle long, prefix array<long>")
-    assert 10 < jaccard_join._size_boundary(prefixes) < 1000
+    assert 10 < set_join._size_boundary(prefixes) < 1000
 
 
 def test_the_stored_documents_equal_their_sql(spark):

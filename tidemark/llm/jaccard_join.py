@@ -1,18 +1,12 @@
-"""An exact Jaccard self-join of shingle sets that treats small and large sets apart.
-
-The method is the size-aware join of Deng, Tao and Li (SIGMOD 2018), applied to prefixes.
-
-1. Documents with equal sets become one. A set is put aside if more of its shingles occur in no
-   other set than a link allows. Such shingles add to no intersection, so the remaining sets are
-   twins if they differ only in them and have one size. Twins, such as pages that differ in a serial
-   number, are joined as one set.
-2. The sets are ordered rarest shingle first. Linked sets share two shingles of their prefixes in
-   this order.
-3. Small sets meet on the two-element subsets of their prefixes; large sets scan the inverted lists
-   of single shingles. The boundary is the size at which the two costs add up to the least.
-4. Lists hold bounded bundles of similar sets in place of single sets, and bundles that meet are
-   compared in one matrix product. That yields link counts and a spanning forest, so the pairs
-   within a large group of near copies never become rows.
+"""Exact groups of near-duplicate documents, from a Jaccard join of their shingle sets.
+
+Three steps shrink the input of the size-aware join in ``set_join``:
+
+1. Documents with equal sets become one.
+2. A set is put aside if more of its shingles occur in no other set than a link allows. For most
+   sets, a part of the hash range is enough to show that.
+3. Such shingles add to no intersection, so sets of one size that differ only in them are twins.
+   Twins, such as pages that differ in a serial number, are joined as one set.
 
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit digests.
 """
@@ -27,6 +21,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidemark.llm.frames import attach, carry, unpack
+from tidemark.llm.set_join import join_sets, may_lack
 from tidemark.llm.words import shingle_sets, split_words
 from tidemark.llm.workers import per_text
 from tidemark.operators.components import connected_components
@@ -36,14 +31,8 @@ from tidemark.sources.workspace import materialize, scratch_folder, stored
 _SHINGLES = pa.list_(pa.int64())
 _PROFILE = pa.struct({"size": pa.int64(), "digest": pa.binary(), "probes": _SHINGLES})
 
-# The following figures steer how much work is done, and never the result.
 # The share of all shingles probed for uniqueness, beyond the share that a link may lack.
 _PROBE_MARGIN = 0.12
-# Shingles in at most this many sets count as equally rare.
-_RARE_HOLDERS = 8
-_BUNDLE_SHINGLES = 1 << 19
-_SIZE_CLASSES_PER_DOUBLING = 4
-_SLAB_COLUMNS = 4096
 
 
 def jaccard_groups(
@@ -115,10 +104,8 @@ def _group_rows(docs: DataFrame, width: int, percent: int, bundle_sets: int) ->
             F.first("shingles").alias("shingles"),
         )
         families = stored(families, f"{folder}/families")
-        prefixes = stored(_prefixes(families, percent), f"{folder}/prefixes")
-        prefixes = _with_bundles(prefixes, bundle_sets)
-        meetings = _meetings(prefixes, _size_boundary(prefixes), percent)
-        links = stored(_verify(families, prefixes, meetings, percent), f"{folder}/links")
+        links = join_sets(families.drop("family"), percent, bundle_sets, folder)
+        links = stored(links, f"{folder}/links")
         linked = materialize(_linked_sets(trimmed, families, links, percent), "linked-sets")
 
     per_set = sets.join(linked, "key", "left").select(
@@ -168,7 +155,7 @@ def _shared_parts(shingled: DataFrame, percent: int) -> DataFrame:
     return (
         owned.join(unshared, "owner", "left")
         .select("key", "copies", F.size("shingles").cast("long").alias("size"), shared)
-        .where(_may_lack(percent) >= 0)
+        .where(may_lack(percent) >= 0)
         .withColumn("family", family)
     )
 
@@ -184,133 +171,6 @@ def _unshared(sets: DataFrame, shingles: str) -> GroupedData:
     )
 
 
-def _may_lack(percent: int) -> Column:
-    """How many of a set's shared shingles a set linked with it can lack."""
-    return F.expr(f"size(shingles) - (size * {percent} + 99) div 100").cast("int")
-
-
-def _prefixes(shingled: DataFrame, percent: int) -> DataFrame:
-    """Each set's size, its rarest shingles as ``prefix``, and an ``anchor``.
-
-    The anchor is the least of the set's typically frequent shingles, on which near copies agree.
-    """
-    held = shingled.select("key", F.explode("shingles").alias("shingle"))
-    counts = held.groupBy("shingle").agg(F.count("*").alias("holders"))
-    tier = F.floor(F.log(4.0, "holders")).alias("tier")
-    common = (
-        attach(held, counts.where(F.col("holders") > _RARE_HOLDERS), ["shingle"])
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct(tier, "shingle"))).alias("common"))
-    )
-    sets = shingled.join(common, "key", "left").select(
-        "key",
-        "size",
-        _may_lack(percent).alias("may_lack"),
-        F.coalesce(F.array_except("shingles", "common.shingle"), "shingles").alias("rare"),
-        F.coalesce("common", F.array()).alias("common"),
-    )
-    typical = F.get("common", F.shiftright(F.size("common") - F.size("rare"), 1))
-    anchor = F.get(F.filter("common", lambda entry: entry["tier"] == typical["tier"]), 0)
-    return sets.select(
-        "key",
-        "size",
-        F.coalesce(anchor["shingle"], F.get("rare", 0)).alias("anchor"),
-        F.slice(F.concat("rare", "common.shingle"), 1, F.col("may_lack") + 2).alias("prefix"),
-    )
-
-
-def _with_bundles(prefixes: DataFrame, bundle_sets: int) -> DataFrame:
-    """The sets of one anchor are a ``bundle``, or several if they are too many or too large."""
-    load = F.greatest(F.lit(1 / bundle_sets), F.col("size") / _BUNDLE_SHINGLES)
-    parts = prefixes.groupBy("anchor").agg(F.ceil(F.sum(load)).alias("parts"))
-    bundle = F.xxhash64("anchor", F.pmod(F.xxhash64("key"), F.col("parts")))
-    split = attach(prefixes, parts.where("parts > 1"), ["anchor"], "left")
-    return split.select("key", "size", "prefix", bundle.alias("bundle"))
-
-
-def _single_shingles() -> Column:
-    """The prefix without its last shingle, of which linked sets share at least one."""
-    return F.slice("prefix", 1, F.size("prefix") - 1)
-
-
-def _shingle_pairs() -> Column:
-    """The hashes of the two-element subsets of the prefix."""
-
-    def pairs_ending_at(shingle: Column, place: Column) -> Column:
-        return F.transform(F.slice("prefix", 1, place), lambda first: F.xxhash64(first, shingle))
-
-    return F.flatten(F.transform("prefix", pairs_ending_at))
-
-
-def _size_boundary(prefixes: DataFrame) -> float:
-    """The size from which sets count as large, so that the join handles the fewest rows.
-
-    A small set costs its subsets. An inverted list costs its entries and their pairs, unless all
-    of its sets are small.
-    """
-    size_class = F.floor(_SIZE_CLASSES_PER_DOUBLING * F.log2("size")).alias("size_class")
-    length = F.size("prefix").cast("double")
-    subsets = prefixes.select(size_class, (length * (length - 1) / 2).alias("change"))
-    entries = F.count_distinct("bundle").cast("double")
-    lists = (
-        prefixes.select("bundle", "size", F.explode(_single_shingles()).alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.max("size").alias("size"), (-entries * (entries + 1) / 2).alias("change"))
-        .select(size_class, "change")
-    )
-    changes = subsets.unionByName(lists).groupBy("size_class").sum("change").collect()
-    boundary, least_cost, cost = 0.0, 0.0, 0.0
-    for small_class, change in sorted(changes):
-        cost += change
-        if cost <= least_cost:
-            boundary, least_cost = 2 ** ((small_class + 1) / _SIZE_CLASSES_PER_DOUBLING), cost
-    return boundary
-
-
-def _meetings(prefixes: DataFrame, boundary: float, percent: int) -> DataFrame:
-    """The pairs of bundles, ``one`` and ``other`` or one with itself, that may hold a link."""
-    size = F.col("size")
-
-    def signed(sets: Column, signatures: Column, least_size: float) -> DataFrame:
-        columns = F.explode(signatures).alias("signature"), F.lit(least_size).alias("from_size")
-        return prefixes.where(sets).select("bundle", "size", *columns)
-
-    # Small sets that could link with a large one are in the lists that the large ones scan.
-    light = signed(size < boundary, _shingle_pairs(), 0.0)
-    heavy = signed(100 * size >= percent * boundary, _single_shingles(), boundary)
-    entries = light.unionByName(heavy).groupBy("signature", "from_size", "bundle")
-    entries = entries.agg(
-        F.min(size).alias("least"), F.max(size).alias("most"), F.count("*").alias("sets")
-    )
-    entry = F.struct("bundle", "least", "most", "sets")
-    same_list = ["signature", "from_size"]
-    one, other = (entries.select(*same_list, entry.alias(side)) for side in ("one", "other"))
-    closest_sizes = F.least("one.most", "other.most"), F.greatest("one.least", "other.least")
-    return (
-        one.join(other, same_list)
-        .where("one.bundle < other.bundle OR one.bundle = other.bundle AND one.sets > 1")
-        .where(F.greatest("one.most", "other.most") >= F.col("from_size"))
-        .where(100 * closest_sizes[0] >= percent * closest_sizes[1])
-        .select(F.col("one.bundle").alias("one"), F.col("other.bundle").alias("other"))
-        .distinct()
-    )
-
-
-def _verify(
-    shingled: DataFrame, prefixes: DataFrame, meetings: DataFrame, percent: int
-) -> DataFrame:
-    """For each set and meeting in which it links: the rows linked, and the least key reached."""
-    bundles = F.explode(F.array_distinct(F.array("one", "other"))).alias("bundle")
-    seats = prefixes.select("key", "bundle").join(meetings.select("*", bundles), "bundle")
-    result = shingled.select("key", F.col("key").alias("root"), F.col("copies").alias("links"))
-
-    def compare(sets: pa.Table) -> pa.Table:
-        return _links(sets.sort_by("key"), percent)
-
-    seated = attach(shingled.drop("family"), seats, ["key"])
-    return seated.groupBy("one", "other").applyInArrow(compare, result.schema)
-
-
 def _linked_sets(
     trimmed: DataFrame, families: DataFrame, links: DataFrame, percent: int
 ) -> DataFrame:
@@ -328,47 +188,3 @@ def _linked_sets(
     count = F.expr("coalesce(inside - copies, 0) + coalesce(outside, 0)").alias("links")
     twins = lookup(trimmed.select("key", "copies", "family"), per_family, ["family"])
     return twins.select("key", "leader", count).where("links > 0")
-
-
-def _links(sets: pa.Table, percent: int) -> pa.Table:
-    shingles = sets["shingles"].combine_chunks()
-    sizes = sets["size"].to_numpy()
-    overlaps = _overlaps(shingles.flatten(), shingles.value_lengths().to_numpy())
-    linked = (100 + percent) * overlaps >= percent * (sizes[:, None] + sizes)
-    if sets["one"][0] != sets["other"][0]:
-        bundles = sets["bundle"].to_numpy()
-        linked &= bundles[:, None] != bundles
-    np.fill_diagonal(linked, False)
-    links = linked @ sets["copies"].to_numpy()
-    found = {"key": sets["key"], "root": sets["key"].take(_roots(linked)), "links": links}
-    return pa.table(found).filter(links > 0)
-
-
-def _overlaps(shingles: pa.Array, sizes: np.ndarray) -> np.ndarray:
-    """How many shingles any two different sets share, counted over slabs of inverted lists."""
-    codes = shingles.dictionary_encode().indices.to_numpy()
-    is_shared = np.bincount(codes) > 1
-    kept = is_shared[codes]
-    holders = np.repeat(np.arange(len(sizes)), sizes)[kept]
-    columns = (np.cumsum(is_shared) - 1)[codes[kept]]
-    shared = int(is_shared.sum())
-    overlaps = np.zeros((len(sizes), len(sizes)), np.int64)
-    for start in range(0, shared, _SLAB_COLUMNS):
-        inside = (columns >= start) & (columns < start + _SLAB_COLUMNS)
-        slab = np.zeros((len(sizes), min(_SLAB_COLUMNS, shared - start)), np.float32)
-        slab[holders[inside], columns[inside] - start] = 1
-        overlaps += (slab @ slab.T).astype(np.int64)
-    return overlaps
-
-
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """The first row that each row of a symmetric link matrix can reach."""
-    roots = np.arange(len(linked))
-    unseen = linked.any(axis=1)
-    while unseen.any():
-        root = unseen.argmax()
-        frontier = np.array([root])
-        while len(frontier):
-            roots[frontier], unseen[frontier] = root, False
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & unseen)
-    return roots
