@@ -7,6 +7,10 @@ import pytest
 
 from tests.support import assert_same, data_dir, run_sql
 from tidemark.plans.catalog import named_queries
+from tidemark.sources.files import Location
+from tidemark.sources.tables import table_path
+from tidemark.sources.workspace import session_settings
+from tidemark.streaming.replay import STEP_BYTES_SETTING
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -45,3 +49,18 @@ def test_on_awkward_tables(spark, awkward_dir, name):
     expected = run_sql(STATEMENTS[name], awkward_dir)
     assert expected.num_rows > 0
     assert_same(QUERIES[name](spark, awkward_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("stream_dedup_exact", "sensor_readings"),
+        ("stream_dedup_frames", "probe_frames"),
+        ("backfill_stream_handover", "sensor_readings"),
+        ("consume_published_once", "published_messages"),
+    ],
+)
+def test_on_a_table_that_takes_three_micro_batches(spark, awkward_dir, name, table):
+    third = Location(spark, table_path(awkward_dir, table)).size() // 3 + 1
+    with session_settings(spark, {STEP_BYTES_SETTING: str(third)}):
+        assert_same(QUERIES[name](spark, awkward_dir), run_sql(STATEMENTS[name], awkward_dir))

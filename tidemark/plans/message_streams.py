@@ -1,7 +1,6 @@
 """The main job and its relatives, run over the stored topics until they have read them all."""
 
-from collections.abc import Iterator, Sequence
-from datetime import datetime
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +16,20 @@ from tidemark.sources.kafka import KafkaTopic
 from tidemark.sources.outputs import marks_table, quarantine_table
 from tidemark.sources.tables import read_messages, read_table, stream_table, table_path
 from tidemark.sources.topics import FolderTopic, Source, StoredTopic
-from tidemark.sources.versioned import VersionedTable
-from tidemark.sources.workspace import scratch_folder, work_folder
+from tidemark.sources.versioned import KeyedTable, VersionedTable
+from tidemark.sources.workspace import work_folder
 from tidemark.streaming.dedup import replay_backlog, start_dedup_job
 from tidemark.streaming.exact import start_loading_once
 from tidemark.streaming.live_tables import latest_values_table, start_latest_values
 from tidemark.streaming.marks import checkpointed_marks
-from tidemark.streaming.replay import Backlog, balanced_cuts, even_cuts, middle_batch, steps_needed
+from tidemark.streaming.replay import (
+    balanced_cuts,
+    bounded_steps,
+    even_cuts,
+    landings,
+    middle_batch,
+    steps_needed,
+)
 from tidemark.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER, run_until_drained
 from tidemark.streaming.transport import read_archive, start_archiving, start_publishing
 
@@ -31,34 +37,36 @@ _FEED = SENSOR_PAYLOAD.feed
 
 
 class _Deployment:
-    """The main job with a sink, a quarantine and a checkpoint in one folder, or in a new one."""
+    """The main job on the stored topic, with its sink, quarantine and checkpoint in one folder."""
 
-    def __init__(self, spark: SparkSession, source_path: str, folder: str | None = None) -> None:
-        folder = folder or work_folder(spark, "dedup-job")
-        self.source = StoredTopic(spark, source_path)
-        self.sink = FolderTopic(spark, f"{folder}/published")
-        self.quarantine = quarantine_table(spark, f"{folder}/quarantine", _FEED)
-        self.checkpoint = f"{folder}/checkpoint"
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str | None = None) -> None:
+        self.spark, self.data_dir = spark, data_dir
+        self.folder = folder or work_folder(spark, "dedup-job")
+        self.topic = StoredTopic(spark, table_path(data_dir, "sensor_messages"))
+        self.sink = FolderTopic(spark, f"{self.folder}/published")
+        self.quarantine = quarantine_table(spark, f"{self.folder}/quarantine", _FEED)
+        self.checkpoint = f"{self.folder}/checkpoint"
 
-    def start(self, **settings) -> StreamingQuery:
-        return start_dedup_job(self.source, self.sink, self.quarantine, self.checkpoint, **settings)
+    def start(self, source: Source, **settings) -> StreamingQuery:
+        return start_dedup_job(source, self.sink, self.quarantine, self.checkpoint, **settings)
 
-    def step(self, **settings) -> "_Deployment":
-        """Take all that is new in the source as one micro-batch."""
-        self.start(trigger=AVAILABLE_NOW, **settings).awaitTermination()
-        return self
+    def step(self, path: str, **settings) -> None:
+        """Take all that is new at a path as one micro-batch."""
+        source = StoredTopic(self.spark, path)
+        self.start(source, trigger=AVAILABLE_NOW, **settings).awaitTermination()
 
-    def replay(self, steps: str, **settings) -> "_Deployment":
-        replay_backlog(self.source, self.sink, self.quarantine, self.checkpoint, steps, **settings)
+    def run(self, **settings) -> "_Deployment":
+        for path in bounded_steps(self.spark, self.data_dir, "sensor_messages", _FEED):
+            self.step(path, **settings)
         return self
 
-    def run(self, **settings) -> "_Deployment":
-        """Work off the whole source, in several steps if it is too large for one."""
-        spark = self.source.spark
-        if steps_needed(spark, self.source.path) == 1:
-            return self.step(**settings)
-        with scratch_folder(spark, "steps") as steps:
-            return self.replay(steps, **settings)
+    def halves(self) -> Iterator[tuple[int, str]]:
+        """The paths of bounded steps, each with 1 if it lies before the middle batch and else 2."""
+        messages = self.topic.read()
+        steps, middle = steps_needed(self.spark, self.topic.path), middle_batch(messages, _FEED)
+        cuts = sorted({middle, *balanced_cuts(messages, _FEED, steps)})
+        for number, path in enumerate(landings(messages, _FEED, cuts)):
+            yield 1 if number <= cuts.index(middle) else 2, path
 
     def published(
         self, payload: Payload = SENSOR_PAYLOAD, folders: Sequence[str] | None = None
@@ -69,49 +77,40 @@ class _Deployment:
         return messages.select(F.col("msg_key").cast("string"), *payload.columns)
 
 
-def _deploy(spark: SparkSession, data_dir: str, folder: str | None = None) -> _Deployment:
-    return _Deployment(spark, table_path(data_dir, "sensor_messages"), folder)
-
-
-def _pieces(messages: DataFrame, cuts: Sequence[datetime]) -> Iterator[tuple[int, _Deployment]]:
-    """One job, yielded with the number of each piece of the topic that lands in its source."""
-    with scratch_folder(messages.sparkSession, "steps") as folder:
-        backlog = Backlog(messages, _FEED, folder)
-        job = _Deployment(messages.sparkSession, backlog.inbox)
-        for number in backlog.deliveries(lambda: cuts):
-            yield number, job
-
-
-def _halves(spark: SparkSession, data_dir: str) -> Iterator[tuple[int, _Deployment]]:
-    """``_pieces`` of bounded size, each with 1 if it lies before the middle batch and else 2."""
-    messages = read_table(spark, data_dir, "sensor_messages")
-    steps = steps_needed(spark, table_path(data_dir, "sensor_messages"))
-    middle = middle_batch(messages, _FEED)
-    cuts = sorted({middle, *balanced_cuts(messages, _FEED, steps)})
-    for number, job in _pieces(messages, cuts):
-        yield 1 if number <= cuts.index(middle) + 1 else 2, job
+def _consume(
+    spark: SparkSession,
+    data_dir: str,
+    topic: str,
+    start: Callable[..., StreamingQuery],
+    output: KeyedTable | VersionedTable,
+    folder: str,
+) -> None:
+    """Run a job that decodes a stored topic into a table, until it has read all there is."""
+    folders = quarantine_table(spark, f"{folder}/quarantine", _FEED), f"{folder}/checkpoint"
+    for path in bounded_steps(spark, data_dir, topic, _FEED):
+        start(StoredTopic(spark, path), output, *folders, trigger=AVAILABLE_NOW).awaitTermination()
 
 
 def dedup_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's output: the readings that were newer than their sensor's mark."""
-    return _deploy(spark, data_dir).run().published()
+    return _Deployment(spark, data_dir).run().published()
 
 
 def dedup_stream_job_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's output if a reading must be newer than every earlier arrival."""
-    return _deploy(spark, data_dir).run(rule=Rule.STRICT).published()
+    return _Deployment(spark, data_dir).run(rule=Rule.STRICT).published()
 
 
 def dedup_stream_job_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's output if it takes over where the consumer group 'dedup' stopped."""
     offsets = committed_offsets(read_table(spark, data_dir, "offset_commits"), "dedup")
-    return _deploy(spark, data_dir).run(starting_offsets=offsets).published()
+    return _Deployment(spark, data_dir).run(starting_offsets=offsets).published()
 
 
 def recover_lost_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's output if it starts anew from marks rebuilt out of the output topic."""
     marks = recovered_marks(read_messages(spark, data_dir, "published_messages"))
-    return _deploy(spark, data_dir).run(initial_marks=marks).published()
+    return _Deployment(spark, data_dir).run(initial_marks=marks).published()
 
 
 def dedup_live_broker_job(
@@ -128,18 +127,18 @@ def dedup_live_broker_job(
     It returns what the sink holds once a trigger has found no new input; ``tidemark dedup`` runs
     the same job without end. The topics default to the stored one and a new folder.
     """
-    job = _deploy(spark, data_dir)
-    job.source, job.sink = source or job.source, sink or job.sink
-    job.checkpoint = checkpoint or job.checkpoint
-    run_until_drained(lambda: job.start(trigger=trigger))
+    job = _Deployment(spark, data_dir)
+    job.sink, job.checkpoint = sink or job.sink, checkpoint or job.checkpoint
+    run_until_drained(lambda: job.start(source or job.topic, trigger=trigger))
     return job.published()
 
 
 def dedup_stream_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's output if it is stopped halfway and resumed, with each ``run_no``."""
-    written = {}
-    for run_no, job in _halves(spark, data_dir):
-        written[run_no] = set(job.step().sink.table.folders())
+    job, written = _Deployment(spark, data_dir), {}
+    for run_no, path in job.halves():
+        job.step(path)
+        written[run_no] = set(job.sink.table.folders())
     before_stop, after_restart = (
         job.published(folders=sorted(folders)).withColumn("run_no", F.lit(run_no))
         for run_no, folders in ((1, written[1]), (2, written[2] - written[1]))
@@ -151,8 +150,9 @@ def restart_with_wider_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's output if it is restarted halfway to pass on the new field ``battery``."""
     narrow = SENSOR_PAYLOAD.with_exact_times()
     wide = narrow.with_field("battery", IntegerType())
-    for run_no, job in _halves(spark, data_dir):
-        job.step(payload=narrow if run_no == 1 else wide)
+    job = _Deployment(spark, data_dir)
+    for run_no, path in job.halves():
+        job.step(path, payload=narrow if run_no == 1 else wide)
     columns = ["sensor_id", "event_time", "temperature", "humidity", "battery"]
     return job.published(wide).select(columns)
 
@@ -165,8 +165,9 @@ def replay_topic_in_steps(
     Given the ``folder`` of a replay that was stopped, it resumes there. Steps cut through batches,
     which doesn't change what is published.
     """
-    folder = folder or work_folder(spark, "replay")
-    return _deploy(spark, data_dir, folder).replay(f"{folder}/steps").published()
+    job = _Deployment(spark, data_dir, folder)
+    replay_backlog(job.topic, job.sink, job.quarantine, job.checkpoint, f"{job.folder}/steps")
+    return job.published()
 
 
 def dedup_stream_job_per_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,15 +175,16 @@ def dedup_stream_job_per_trigger(spark: SparkSession, data_dir: str) -> DataFram
 
     This is how a job on a schedule keeps the most late readings without a time ever falling.
     """
-    messages = read_table(spark, data_dir, "sensor_messages")
-    for _, job in _pieces(messages, even_cuts(messages, _FEED, 3)):
-        job.step(rule=Rule.PER_RUN)
+    job = _Deployment(spark, data_dir)
+    messages = job.topic.read()
+    for path in landings(messages, _FEED, even_cuts(messages, _FEED, 3)):
+        job.step(path, rule=Rule.PER_RUN)
     return job.published()
 
 
 def export_stream_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job, then export the marks in its checkpoint as a marks table."""
-    job = _deploy(spark, data_dir).run()
+    job = _Deployment(spark, data_dir).run()
     exported = marks_table(spark, work_folder(spark, "marks"), _FEED)
     exported.upsert(checkpointed_marks(spark, job.checkpoint, _FEED))
     return exported.read()
@@ -192,13 +194,7 @@ def upsert_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A current-value table with each sensor's newest reading, kept from the raw stream."""
     folder = work_folder(spark, "latest-readings")
     latest = latest_values_table(spark, f"{folder}/latest", _FEED)
-    start_latest_values(
-        StoredTopic(spark, table_path(data_dir, "sensor_messages")),
-        latest,
-        quarantine_table(spark, f"{folder}/quarantine", _FEED),
-        f"{folder}/checkpoint",
-        trigger=AVAILABLE_NOW,
-    ).awaitTermination()
+    _consume(spark, data_dir, "sensor_messages", start_latest_values, latest, folder)
     return latest.read().drop("msg_timestamp")
 
 
@@ -206,13 +202,7 @@ def consume_published_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The output topic loaded into a table, with a batch that was written twice stored once."""
     folder = work_folder(spark, "deliveries")
     table = VersionedTable(spark, f"{folder}/readings")
-    start_loading_once(
-        StoredTopic(spark, table_path(data_dir, "published_messages")),
-        table,
-        quarantine_table(spark, f"{folder}/quarantine", _FEED),
-        f"{folder}/checkpoint",
-        trigger=AVAILABLE_NOW,
-    ).awaitTermination()
+    _consume(spark, data_dir, "published_messages", start_loading_once, table, folder)
     return table.read().drop("msg_timestamp")
 
 

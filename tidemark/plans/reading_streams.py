@@ -1,18 +1,18 @@
 """Streaming jobs on typed rows, run over the stored tables until they have read them all."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.feeds import FRAMES, MEASUREMENTS, READING_COLUMNS, READINGS
+from tidemark.feeds import FRAMES, MEASUREMENTS, READING_COLUMNS, READINGS, Feed
 from tidemark.functions.time import instant
 from tidemark.jobs.backfill import backfill_then_stream
 from tidemark.sources.outputs import marks_table, quarantine_table
-from tidemark.sources.tables import SCHEMAS, read_table, stream_files, stream_table
+from tidemark.sources.tables import SCHEMAS, read_table, stream_files, table_path
 from tidemark.sources.versioned import VersionedTable
-from tidemark.sources.workspace import scratch_folder, work_folder
+from tidemark.sources.workspace import work_folder
 from tidemark.streaming.alerts import alerts_table, start_silence_alerts
 from tidemark.streaming.dedup import start_table_dedup
 from tidemark.streaming.exact import start_exact_dedup, start_routing
@@ -23,18 +23,33 @@ from tidemark.streaming.live_tables import (
     start_hourly_figures,
 )
 from tidemark.streaming.reorder import start_reordering_dedup
-from tidemark.streaming.replay import middle_batch
+from tidemark.streaming.replay import (
+    balanced_cuts,
+    bounded_steps,
+    landings,
+    middle_batch,
+    steps_needed,
+)
 from tidemark.streaming.runner import AVAILABLE_NOW
 
 
-def _run(start: Callable[..., StreamingQuery], stream: DataFrame, *arguments, **settings) -> None:
-    """Start a job on a new checkpoint and wait until it has read all there is."""
-    checkpoint = work_folder(stream.sparkSession, "checkpoint")
-    start(stream, *arguments, checkpoint, trigger=AVAILABLE_NOW, **settings).awaitTermination()
+def _run(
+    start: Callable[..., StreamingQuery], steps: Iterable[DataFrame], *arguments, **settings
+) -> None:
+    """Run a job from a new checkpoint until it has read all there is, one step after another."""
+    checkpoint = None
+    for stream in steps:
+        checkpoint = checkpoint or work_folder(stream.sparkSession, "checkpoint")
+        start(stream, *arguments, checkpoint, trigger=AVAILABLE_NOW, **settings).awaitTermination()
+
+
+def _steps(spark: SparkSession, data_dir: str, name: str, feed: Feed) -> Iterator[DataFrame]:
+    for path in bounded_steps(spark, data_dir, name, feed):
+        yield stream_files(spark, path, SCHEMAS[name])
 
 
-def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "sensor_readings")
+def _readings(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    return _steps(spark, data_dir, "sensor_readings", READINGS)
 
 
 def _new_table(spark: SparkSession) -> VersionedTable:
@@ -72,7 +87,7 @@ def stream_dedup_reordered(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's rule on probe frames, which have a two-column key and a nested payload."""
     output = _new_table(spark)
-    _run(start_table_dedup, stream_table(spark, data_dir, "probe_frames"), FRAMES, output)
+    _run(start_table_dedup, _steps(spark, data_dir, "probe_frames", FRAMES), FRAMES, output)
     return output.read()
 
 
@@ -123,16 +138,13 @@ def backfill_stream_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings accepted if the first half is cleaned at rest and a stream carries on."""
     readings = read_table(spark, data_dir, "sensor_readings")
     is_history = F.col(READINGS.arrival) < instant(middle_batch(readings, READINGS))
-    output = _new_table(spark)
-    with scratch_folder(spark, "inbox") as inbox:
-        readings.where(~is_history).write.parquet(inbox, mode="append")
+    history, live = readings.where(is_history), readings.where(~is_history)
+    steps = steps_needed(spark, table_path(data_dir, "sensor_readings"))
+    output, checkpoint = _new_table(spark), work_folder(spark, "checkpoint")
+    marks = marks_table(spark, work_folder(spark, "marks"), READINGS)
+    for inbox in landings(live, READINGS, balanced_cuts(live, READINGS, steps)):
+        stream = stream_files(spark, inbox, SCHEMAS["sensor_readings"])
         backfill_then_stream(
-            readings.where(is_history),
-            stream_files(spark, inbox, SCHEMAS["sensor_readings"]),
-            READINGS,
-            output,
-            marks_table(spark, work_folder(spark, "marks"), READINGS),
-            work_folder(spark, "checkpoint"),
-            trigger=AVAILABLE_NOW,
+            history, stream, READINGS, output, marks, checkpoint, trigger=AVAILABLE_NOW
         ).awaitTermination()
     return output.read().select(*READING_COLUMNS, "phase")

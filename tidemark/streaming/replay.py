@@ -12,8 +12,9 @@ from tidemark.feeds import Feed
 from tidemark.functions.numbers import count_up_to
 from tidemark.functions.time import EPOCH, align, from_micros, micros
 from tidemark.sources.files import Location
-from tidemark.sources.tables import time_span
+from tidemark.sources.tables import read_table, table_path, time_span
 from tidemark.sources.versioned import VersionedTable
+from tidemark.sources.workspace import scratch_folder
 
 STEP_BYTES_SETTING = "spark.tidemark.stepBytes"
 # Stored bytes per core that one micro-batch can parse and cache with ease.
@@ -84,3 +85,22 @@ class Backlog:
 
     def _piece(self, cuts: list[int]) -> Column:
         return count_up_to(F.unix_micros(self._feed.arrival), cuts) + 1
+
+
+def landings(rows: DataFrame, feed: Feed, cuts: Sequence[datetime]) -> Iterator[str]:
+    """The path of a scratch inbox, each time that another piece of the rows has landed in it."""
+    with scratch_folder(rows.sparkSession, "steps") as folder:
+        backlog = Backlog(rows, feed, folder)
+        for _ in backlog.deliveries(lambda: cuts):
+            yield backlog.inbox
+
+
+def bounded_steps(spark: SparkSession, data_dir: str, name: str, feed: Feed) -> Iterator[str]:
+    """The path to stream a stored table from, once for each micro-batch that its size calls for."""
+    path = table_path(data_dir, name)
+    steps = steps_needed(spark, path)
+    if steps == 1:
+        yield path
+    else:
+        rows = read_table(spark, data_dir, name)
+        yield from landings(rows, feed, balanced_cuts(rows, feed, steps))
