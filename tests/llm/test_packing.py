@@ -28,7 +28,7 @@ from tidemark.llm.packing import pack_related, sequences
 
 TOKENIZER = Tokenizer.from_file(tokenizer_file())
 ENCODER = tokens.Encoder(TOKENIZER.to_str())
-AWKWARD_PARTS = [*" \n\x0b\x1c\x85 ́'sΣİ.,7Aa^", "'ll", "<|endoftext|>", "word", "Été"]
+AWKWARD_PARTS = [*" \n\x0b\x1c\x85 ́'sΣİ.,7Aaß^", "'ll", "<|endoftext|>", "word", "Été"]
 
 
 def plain_ids(text, tokenizer=TOKENIZER):
@@ -98,21 +98,28 @@ def test_windows_are_filled_with_documents_on_the_seeds_topic(spark):
     assert sum(len(row["ids"]) < 4 * 256 for row in packed) <= 1
 
 
+def test_another_partitioning_packs_alike(spark):
+    docs = documents(spark, 2 * [(n, prose(20 + n, n)) for n in range(60)])
+    pieces, again = (
+        tuples(pack_related(dealt, tokenizer_file(), 1, 128, shard_tokens=2048))
+        for dealt in (docs, docs.repartition(5))
+    )
+    assert pieces == again
+
+
 def test_repeats_of_a_document_go_to_different_windows(spark):
     rows = 3 * [(n, prose(20, n)) for n in range(60)]
     packed = rows_of(sequences(pack_related(documents(spark, rows), tokenizer_file(), 1, 256)))
     assert sum(len(set(row["doc_ids"])) < len(row["doc_ids"]) for row in packed) <= 3 < len(packed)
 
 
-def test_shards_split_a_flood_of_equal_rows_and_reruns_agree(spark):
+def test_shards_split_a_flood_of_equal_rows(spark):
     rows = [(n, prose(10 + n % 90, n)) if n % 3 else (0, prose(50, 0)) for n in range(600)]
-    docs = documents(spark, rows)
-    pieces, again = (pack_related(docs, tokenizer_file(), 1, 128, shard_tokens=8192) for _ in "12")
+    pieces = pack_related(documents(spark, rows), tokenizer_file(), 1, 128, shard_tokens=8192)
     lengths = assert_round_trip(rows_of(pieces), rows, 128)
     assert sum(lengths) > 0.98 * 128 * len(lengths)
     shards = Counter(doc_no >> 32 for doc_no, in tuples(pieces.select("doc_no").distinct()))
     assert len(shards) > 8 and max(shards.values()) < 120
-    assert tuples(pieces) == tuples(again)
 
 
 def test_odd_rows(spark):

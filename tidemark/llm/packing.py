@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.bm25 import Bm25Index, CorpusStatistics, term_frequencies
+from tidemark.llm.frames import attach
 from tidemark.llm.tokens import Encoder
 from tidemark.llm.workers import per_chunk, per_text
 from tidemark.sources.workspace import materialize
@@ -47,7 +48,7 @@ def pack_related(
 
     Null and blank texts are just ``end_id``, and long ones span sequences. Every row is packed,
     also if it is repeated or its id is null; ``doc_no`` tells the pieces of such rows apart. Equal
-    scores go to the smaller id, and reruns over the same partitions agree. Other columns are
+    scores go to the smaller id, and reruns agree unless equal rows fill a shard. Other columns are
     ignored. No rows give no rows. The tokenizer's JSON file is not needed on the executors.
     """
     encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
@@ -92,8 +93,10 @@ def _tokenise(docs: DataFrame, encoder: Encoder, end_id: int) -> DataFrame:
         return pa.StructArray.from_arrays([documents, np.diff(offsets), topics], type=_TOKENISED)
 
     tokens = per_text(docs.sparkSession, tokenise, _TOKENISED)("text").alias("tokens")
-    row_no = F.monotonically_increasing_id().alias("row_no")
-    return docs.select("doc_id", tokens).select("doc_id", "tokens.*", row_no)
+    rows = docs.select("doc_id", tokens).select("doc_id", "tokens.*")
+    return rows.withColumns(
+        {"lot": F.xxhash64("doc_id", "ids"), "row_no": F.monotonically_increasing_id()}
+    )
 
 
 def _documents(ids: pa.Array | pa.ChunkedArray, id_type: np.dtype) -> list[np.ndarray]:
@@ -118,14 +121,18 @@ def _corpus_statistics(tokenised: DataFrame, id_type: np.dtype, terms: int) -> C
 def _with_shards(tokenised: DataFrame, shard_tokens: int) -> DataFrame:
     """Lay the topics end to end by their load and cut that line into shards.
 
-    Each row takes a pseudorandom place in its topic's stretch, so even equal rows spread evenly.
-    There are no more topics than tokens in the vocabulary, which bounds the window and broadcast.
+    A row's lot gives its place in its topic's stretch, so a hot topic is split evenly. Equal rows
+    share a lot; where they would fill a shard by themselves, their row numbers spread them. There
+    are no more topics than tokens in the vocabulary, which bounds the window and the broadcast.
     """
     load = F.greatest("doc_tokens", F.lit(shard_tokens // _SHARD_DOCUMENTS))
     topics = tokenised.groupBy("topic").agg(F.sum(load).alias("load"))
     topics = topics.withColumn("end", F.sum("load").over(Window.orderBy("topic")))
-    place = F.col("end") - 1 - F.pmod(F.xxhash64("row_no"), F.col("load"))
-    placed = tokenised.join(F.broadcast(topics), "topic")
+    lots = tokenised.groupBy("lot").agg((F.sum(load) - F.max(load)).alias("flood"))
+    flagged = attach(tokenised, lots.where(F.col("flood") > shard_tokens), ["lot"], "left")
+    lot = F.when(F.isnull("flood"), F.col("lot")).otherwise(F.xxhash64("row_no"))
+    place = F.col("end") - 1 - F.pmod(lot, F.col("load"))
+    placed = flagged.join(F.broadcast(topics), "topic")
     return placed.select("doc_id", "ids", F.floor(place / shard_tokens).alias("shard"))
 
 
