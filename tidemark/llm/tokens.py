@@ -8,20 +8,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tidemark.llm.words import offsets_of, split_words
+from tidemark.llm.words import Words, offsets_of, split_words
 
 # Together with their ids, this many words take about 50 MB.
 _REMEMBERED_WORDS = 2_000_000
 _WORDS_PER_LINE = 64
 _SEPARATOR = "^"
-_PROBE = f" It's  a\ttest:\n\n12 Wörter, {_SEPARATOR} (more) words. "
+_PROBE = f" It's  a\ttest:\n\n12 Äpfel, {_SEPARATOR} (more) words. "
+# A word of Latin-1 letters, and the full stop or comma after it.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 
 
 class Encoder:
     """A tokenizer, given as the content of its JSON file, that remembers the words it has seen.
 
-    Words are encoded apart only if the tokenizer drops white space and never joins what it
-    separates. Any other tokenizer gets whole texts.
+    Words are encoded apart only if the tokenizer drops case and white space, and joins no word
+    with the next or with the mark after it. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -32,7 +34,8 @@ class Encoder:
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
         self.id_type = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
         self._separator_ids = self._ids(_SEPARATOR)
-        apart = [token for word in _PROBE.split() for token in self._ids(word)]
+        parts = " ".join(_plainest(pa.array(_PROBE.split())).to_pylist()).split()
+        apart = [token for part in parts for token in self._ids(part)]
         self._is_wordwise = self._ids(_PROBE) == apart and len(self._separator_ids) == 1
         self._known_words = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.id_type)))
@@ -44,13 +47,12 @@ class Encoder:
         """The ids of all texts end to end, and the offsets of the texts. Null has no ids."""
         if self._is_wordwise:
             words = split_words(texts)
-            encoded = self._encode_words(words.vocabulary.cast(pa.string())).take(words.codes)
-            offsets = encoded.offsets.to_numpy()[offsets_of(words.counts)]
+            parts = split_words(_plainest(words.vocabulary.cast(pa.string())))
+            encoded = _joined(words, _joined(parts, self._encode_words(parts.vocabulary)))
         else:
             whole = [self._ids(text or "") for text in texts.to_pylist()]
             encoded = pa.array(whole, self._known_ids.type)
-            offsets = encoded.offsets.to_numpy()
-        return encoded.flatten().to_numpy(), offsets
+        return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. Once the memory is full, its newer half makes room."""
@@ -83,3 +85,18 @@ class Encoder:
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _plainest(words: pa.Array) -> pa.Array:
+    """Lower-case plain words and detach their marks, so that their variants are encoded once."""
+    detached = pc.utf8_lower(words)
+    for mark in ".,":
+        detached = pc.replace_substring(detached, mark, f" {mark}")
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), detached, words)
+
+
+def _joined(words: Words, ids: pa.ListArray) -> pa.ListArray:
+    """The ids of each text, given those of each word of the vocabulary."""
+    of_words = ids.take(words.codes)
+    offsets = of_words.offsets.take(offsets_of(words.counts))
+    return pa.ListArray.from_arrays(offsets, of_words.values)
