@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.frames import ROW, attach, carry, hash_range, unpack, with_offsets
+from tidemark.llm.frames import ROW, attach, carry, evaluated_once, hash_range, unpack, with_offsets
 from tidemark.llm.words import WORD
 from tidemark.operators.running import preceding
 from tidemark.sources.workspace import materialize
@@ -64,13 +64,14 @@ class Mix:
         rows = carry(self._docs, doc=_identity()).dropDuplicates(["doc"])
         joined = rows.join(takes.agg(ranges, is_whole), "doc")
 
+        def excerpt(words: Column) -> Column:
+            kept = F.transform("ranges", lambda r: F.slice(words, r["start"] + 1, r["length"]))
+            return F.array_join(F.flatten(kept), "")
+
         text = F.col(ROW)["text"]
-        spaced = F.when(~F.col("is_whole"), F.regexp_extract_all(text, F.lit(rf"{WORD}\s*"), 0))
-        # A generator, so that a text is split once and not again for each of its ranges.
-        split = joined.select("*", F.explode(F.array(spaced)).alias("words"))
-        kept = F.transform("ranges", lambda r: F.slice("words", r["start"] + 1, r["length"]))
-        taken = F.when(F.col("is_whole"), text).otherwise(F.array_join(F.flatten(kept), ""))
-        return unpack(split.withColumn(ROW, F.col(ROW).withField("text", taken)), "epoch")
+        spaced_words = F.regexp_extract_all(text, F.lit(rf"{WORD}\s*"), 0)
+        taken = F.when(F.col("is_whole"), text).otherwise(evaluated_once(spaced_words, excerpt))
+        return unpack(joined.withColumn(ROW, F.col(ROW).withField("text", taken)), "epoch")
 
 
 def mix_sources(
@@ -122,13 +123,17 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     up and swaps a pair or not by a coin that both of its members toss alike.
     """
 
-    def shuffle_once(place: Column, step: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(key, step), size) - place, size)
-        is_swapped = F.xxhash64(key, step, F.greatest(place, partner)) < 0
-        return F.when(is_swapped, partner).otherwise(place)
+    def shuffle(fixed: Column) -> Column:
+        def shuffle_once(place: Column, step: Column) -> Column:
+            pivot = F.pmod(F.xxhash64(fixed["key"], step), fixed["size"])
+            partner = F.pmod(pivot - place, fixed["size"])
+            is_swapped = F.xxhash64(fixed["key"], step, F.greatest(place, partner)) < 0
+            return F.when(is_swapped, partner).otherwise(place)
+
+        steps = F.sequence(F.lit(1), F.lit(_PERMUTATION_ROUNDS))
+        return F.aggregate(steps, index.cast("long"), shuffle_once)
 
-    steps = F.sequence(F.lit(1), F.lit(_PERMUTATION_ROUNDS))
-    return F.aggregate(steps, index.cast("long"), shuffle_once)
+    return evaluated_once(F.struct(key.alias("key"), size.alias("size")), shuffle)
 
 
 def _identity() -> Column:
