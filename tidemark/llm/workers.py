@@ -29,8 +29,8 @@ _PACKAGE = Path(__file__).parents[1]
 def ship_library(context: SparkContext) -> None:
     """Send this package to the Python workers, unless they can import it already."""
     spark, name = SparkSession.active(), _PACKAGE.name
-    probe = F.udf(lambda: find_spec(name) is not None, "boolean", useArrow=False)
-    if spark.range(1, numPartitions=1).select(probe()).first()[0]:
+    probe = F.arrow_udf(lambda _: pa.array([find_spec(name) is not None]), "boolean")
+    if spark.range(1, numPartitions=1).select(probe("id")).first()[0]:
         return
     packed = io.BytesIO()
     with zipfile.ZipFile(packed, "w") as archive:
