@@ -94,6 +94,22 @@ def test_small_sets_with_long_lists_enumerate_subsets_and_large_sets_do_not(spar
     assert 10 < set_join._size_boundary(prefixes) < 1000
 
 
+def test_a_crowd_of_close_copies_needs_no_comparisons(spark):
+    rng, words = random.Random(0), made_up_words(300, 0)
+    gaps = [rng.sample(range(300), 2) for _ in range(150)]
+    rows = list(enumerate(" ".join(w for n, w in enumerate(words) if n not in gap) for gap in gaps))
+    verify, meetings = set_join._verify, []
+
+    def count_and_verify(*arguments):
+        meetings.append(arguments[2].count())
+        return verify(*arguments)
+
+    with patch.object(set_join, "_verify", count_and_verify):
+        found = jaccard_groups(documents(spark, rows), bundle_sets=2)
+    assert Counter(tuples(found)) == groups_by_brute_force(rows, 5, 80)
+    assert meetings == [0]
+
+
 def test_the_stored_documents_equal_their_sql(spark):
     folder = data_dir("sf0.01")
     assert_same(near_duplicate_groups(spark, folder), run_sql(NEAR_DUPLICATE_GROUPS, folder))

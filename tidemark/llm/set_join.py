@@ -9,6 +9,8 @@ The method is the size-aware join of Deng, Tao and Li (SIGMOD 2018), applied to
 3. Lists hold bounded bundles of similar sets in place of single sets, and bundles that meet are
    compared in one matrix product. That yields link counts and a spanning forest, so the pairs
    within a large group of near copies never become rows.
+4. Where a group fills several bundles, the sets close enough to its core are a clique by the
+   triangle inequality. They are compared with all others, but not with one another.
 """
 
 import numpy as np
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.frames import attach
 from tidemark.llm.workers import ship_library
+from tidemark.operators.skew import lookup
 from tidemark.sources.workspace import stored
 
 # These figures steer how much work is done, and never the result.
@@ -37,9 +40,13 @@ def join_sets(sets: DataFrame, percent: int, bundle_sets: int, folder: str) -> D
     depends on tables that are written to ``folder``.
     """
     ship_library(sets.sparkSession.sparkContext)
-    prefixes = _with_bundles(stored(_prefixes(sets, percent), f"{folder}/prefixes"), bundle_sets)
+    prefixes = stored(_prefixes(sets, percent), f"{folder}/prefixes")
+    cores = stored(_cores(sets, prefixes, bundle_sets), f"{folder}/cores")
+    cliques = stored(_cliques(sets, prefixes, cores, percent), f"{folder}/cliques")
+    prefixes = _with_bundles(prefixes.join(cliques, "key", "left"), bundle_sets)
+    prefixes = stored(prefixes, f"{folder}/bundles")
     meetings = _meetings(prefixes, _size_boundary(prefixes), percent)
-    return _verify(sets, prefixes, meetings, percent)
+    return _verify(sets, prefixes, meetings, percent).unionByName(_clique_links(cliques))
 
 
 def may_lack(percent: int) -> Column:
@@ -77,13 +84,62 @@ def _prefixes(shingled: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _with_bundles(prefixes: DataFrame, bundle_sets: int) -> DataFrame:
-    """The sets of one anchor are a ``bundle``, or several if they are too many or too large."""
+def _bundles_needed(bundle_sets: int) -> Column:
     load = F.greatest(F.lit(1 / bundle_sets), F.col("size") / _BUNDLE_SHINGLES)
-    parts = prefixes.groupBy("anchor").agg(F.ceil(F.sum(load)).alias("parts"))
-    bundle = F.xxhash64("anchor", F.pmod(F.xxhash64("key"), F.col("parts")))
-    split = attach(prefixes, parts.where("parts > 1"), ["anchor"], "left")
-    return split.select("key", "size", "prefix", bundle.alias("bundle"))
+    return F.ceil(F.sum(load)).alias("parts")
+
+
+def _cores(sets: DataFrame, prefixes: DataFrame, bundle_sets: int) -> DataFrame:
+    """For each anchor that fills several bundles, the ``core`` that most of its sets hold."""
+    crowds = prefixes.groupBy("anchor").agg(
+        _bundles_needed(bundle_sets), F.count("*").alias("sets")
+    )
+    anchors = lookup(prefixes.select("key", "anchor"), crowds.where("parts > 1"), ["anchor"])
+    return (
+        attach(sets, anchors, ["key"])
+        .select(F.col("anchor").alias("clique"), "sets", F.explode("shingles").alias("shingle"))
+        .groupBy("clique", "sets", "shingle")
+        .count()
+        .where("2 * count > sets")
+        .groupBy("clique", "sets")
+        .agg(F.collect_list("shingle").alias("core"))
+    )
+
+
+def _cliques(sets: DataFrame, prefixes: DataFrame, cores: DataFrame, percent: int) -> DataFrame:
+    """The sets that surely link with all others of their ``clique``.
+
+    Two sets share at least as many shingles as they have in a core together, less the core's size.
+    Each member meets its half of that bound. A set tries the most crowded core with its anchor.
+    """
+    homes = cores.withColumn("anchor", F.explode("core")).groupBy("anchor")
+    homes = homes.agg(F.max(F.struct("sets", "clique"))["clique"].alias("clique"))
+    candidates = attach(sets, lookup(prefixes.select("key", "anchor"), homes, ["anchor"]), ["key"])
+    surplus = 2 * F.size(F.array_intersect("shingles", "core")).cast("long") - F.size("core")
+    is_member = (100 + percent) * surplus >= 2 * percent * F.col("size")
+    return lookup(candidates, cores, ["clique"]).where(is_member).select("key", "copies", "clique")
+
+
+def _clique_links(cliques: DataFrame) -> DataFrame:
+    totals = cliques.groupBy("clique").agg(
+        F.min("key").alias("root"), F.sum("copies").alias("rows")
+    )
+    links = (F.col("rows") - F.col("copies")).alias("links")
+    return lookup(cliques, totals, ["clique"]).select("key", "root", links)
+
+
+def _with_bundles(prefixes: DataFrame, bundle_sets: int) -> DataFrame:
+    """A clique, or the other sets of one anchor, are a ``bundle`` or as many as they fill.
+
+    The bundles of a clique are one ``unit``; every other bundle is its own.
+    """
+    group = F.xxhash64(F.coalesce("clique", "anchor"), F.isnull("clique"))
+    grouped = prefixes.withColumn("group", group)
+    parts = grouped.groupBy("group").agg(_bundles_needed(bundle_sets))
+    bundle = F.xxhash64("group", F.pmod(F.xxhash64("key"), F.col("parts")))
+    return attach(grouped, parts.where("parts > 1"), ["group"], "left").select(
+        "key", "size", "prefix", bundle.alias("bundle"), F.coalesce("clique", bundle).alias("unit")
+    )
 
 
 def _single_shingles() -> Column:
@@ -131,22 +187,24 @@ def _meetings(prefixes: DataFrame, boundary: float, percent: int) -> DataFrame:
 
     def signed(sets: Column, signatures: Column, least_size: float) -> DataFrame:
         columns = F.explode(signatures).alias("signature"), F.lit(least_size).alias("from_size")
-        return prefixes.where(sets).select("bundle", "size", *columns)
+        return prefixes.where(sets).select("bundle", "unit", "size", *columns)
 
     # Small sets that could link with a large one are in the lists that the large ones scan.
     light = signed(size < boundary, _shingle_pairs(), 0.0)
     heavy = signed(100 * size >= percent * boundary, _single_shingles(), boundary)
-    entries = light.unionByName(heavy).groupBy("signature", "from_size", "bundle")
+    same_list = ["signature", "from_size"]
+    entries = light.unionByName(heavy).groupBy(*same_list, "unit", "bundle")
     entries = entries.agg(
         F.min(size).alias("least"), F.max(size).alias("most"), F.count("*").alias("sets")
     )
-    entry = F.struct("bundle", "least", "most", "sets")
-    same_list = ["signature", "from_size"]
-    one, other = (entries.select(*same_list, entry.alias(side)) for side in ("one", "other"))
+    entry = F.struct("unit", "bundle", "least", "most", "sets")
     closest_sizes = F.least("one.most", "other.most"), F.greatest("one.least", "other.least")
+    # An entry meets whole units first, so that a clique's bundles are never paired up.
     return (
-        one.join(other, same_list)
-        .where("one.bundle < other.bundle OR one.bundle = other.bundle AND one.sets > 1")
+        entries.select(*same_list, entry.alias("one"))
+        .join(entries.select(*same_list, "unit").distinct(), same_list)
+        .where("one.unit < unit OR one.bundle = unit AND one.sets > 1")
+        .join(entries.select(*same_list, "unit", entry.alias("other")), [*same_list, "unit"])
         .where(F.greatest("one.most", "other.most") >= F.col("from_size"))
         .where(100 * closest_sizes[0] >= percent * closest_sizes[1])
         .select(F.col("one.bundle").alias("one"), F.col("other.bundle").alias("other"))
