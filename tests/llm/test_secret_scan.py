@@ -16,8 +16,9 @@ from tests.llm.support import (
     rows_of,
     with_clashing_columns,
 )
+from tests.support import data_dir
 from tidemark.llm.guess_cost import CHARACTER_COST, Guesser
-from tidemark.llm.queries import secrets_report
+from tidemark.llm.queries import corpus_table, secrets_report
 from tidemark.llm.secret_scan import PATTERN_KINDS, find_secrets, frequent_words, scan_secrets
 
 GUESSER = Guesser(["correct", "horse", "important"])
@@ -58,7 +59,7 @@ def test_no_segmentation_is_cheaper(parts):
 
     segments = GUESSER.segments(value)
     assert "".join(value[segment.start : segment.end] for segment in segments) == value
-    assert GUESSER.cost(value) == pytest.approx(min(all_costs(0)))
+    assert GUESSER.rate(value).cost == pytest.approx(min(all_costs(0)))
 
 
 @settings(max_examples=500, deadline=None)
@@ -108,3 +109,13 @@ def test_odd_rows_and_a_very_long_value(spark, tmp_path):
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert scan_secrets(docs, frequent_words(docs)).count() == 0
+
+
+def test_counts_on_the_stored_documents_equal_those_of_the_plain_patterns(spark):
+    folder = data_dir("sf0.01")
+    report = by_id(secrets_report(spark, folder))
+    for doc in rows_of(corpus_table(spark, folder, "documents")):
+        assigned = sum(len(match[2]) >= 6 for match in re.finditer(ASSIGN, doc["text"]))
+        assert report[doc["doc_id"]]["n_assign"] == assigned
+        assert report[doc["doc_id"]]["n_hex"] == len(re.findall("[0-9a-f]{24,}", doc["text"]))
+    assert any(row["n_assign"] for row in report.values())

@@ -5,6 +5,7 @@ within a bounded distance of each position, which keeps the time linear in the v
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from math import comb, log10
 from typing import NamedTuple
@@ -46,6 +47,7 @@ PATTERN_COST = log10(2)
 
 SHORTEST_PATTERN, LONGEST_PATTERN = 3, 24
 _LONGEST_REPEATED_UNIT = 12
+_BLOCK = 4096
 
 
 class Segment(NamedTuple):
@@ -55,6 +57,13 @@ class Segment(NamedTuple):
     cost: float
 
 
+class Rating(NamedTuple):
+    """A value's cost, and the kinds of pattern in it in the order of their first use."""
+
+    cost: float
+    patterns: list[str]
+
+
 class Guesser:
     """An attacker who knows the weak values and then ``words``, likeliest first."""
 
@@ -62,8 +71,14 @@ class Guesser:
         distinct = dict.fromkeys([*WEAK_VALUES, *words])
         self._ranks = {word: rank for rank, word in enumerate(distinct, 1)}
 
-    def cost(self, value: str) -> float:
-        return sum(segment.cost for segment in self.segments(value))
+    def rate(self, value: str) -> Rating:
+        """The cost of a whole value. A very long one is the sum of its blocks, to bound memory."""
+        blocks = Counter(value[start : start + _BLOCK] for start in range(0, len(value), _BLOCK))
+        costs = Counter()
+        for block, count in blocks.items():
+            for segment in self.segments(block):
+                costs[segment.pattern] += count * segment.cost
+        return Rating(costs.total(), list(costs))
 
     def segments(self, value: str) -> list[Segment]:
         """The cheapest segments that cover the value, by dynamic programming over its prefixes."""
@@ -112,7 +127,7 @@ class Guesser:
                 if times > 1 and not (found and found[-1].start <= start):
                     unit = value[end - period : end]
                     if unit not in unit_costs:
-                        unit_costs[unit] = self.cost(unit)
+                        unit_costs[unit] = self.rate(unit).cost
                     found.append(Segment("repeat", start, end, unit_costs[unit] + log10(times)))
             yield found
 

@@ -117,15 +117,13 @@ def scan_secrets(
 
 
 def find_secrets(text: str, guesser: Guesser, min_log10_guesses: float) -> list[Finding]:
-    found, segmented = [], {}
+    found, ratings = [], {}
     for kind, start, value in _candidates(text):
-        is_known = value in segmented
-        if not is_known:
-            segmented[value] = guesser.segments(text[slice(*value)])
-        cost = sum(segment.cost for segment in segmented[value])
-        if kind in PATTERN_KINDS or (cost >= min_log10_guesses and not is_known):
-            patterns = [segment.pattern for segment in segmented[value]]
-            found.append(Finding(kind, start, value[1], value[0], cost, patterns))
+        is_new = value not in ratings
+        if is_new:
+            ratings[value] = guesser.rate(text[slice(*value)])
+        if kind in PATTERN_KINDS or (is_new and ratings[value].cost >= min_log10_guesses):
+            found.append(Finding(kind, start, value[1], value[0], *ratings[value]))
     return sorted(found, key=lambda finding: (finding.start, _KINDS.index(finding.kind)))
 
 
