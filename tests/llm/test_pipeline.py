@@ -23,7 +23,7 @@ def test_planted_cases_are_caught_and_clean_documents_left_alone(spark):
         (9001, "$$$ ".join(words)),
         (9002, original["text"]),
         (9003, " ".join([*words[:50], "changed", *words[51:]])),
-        (9004, " ".join([*words[::-2], "jo@mail.example", "end."])),
+        (9004, " ".join([*words[::-2], "jo@mail.example", "the."])),
     ]
     docs, results = stored.unionByName(documents(spark, planted)), {}
     for name, stage in corpus_pipeline.STAGES:
@@ -37,7 +37,7 @@ def test_planted_cases_are_caught_and_clean_documents_left_alone(spark):
     )
     assert 9001 not in kept and {*good, 9002, 9003, 9004} <= set(kept)
     assert original["doc_id"] in distinct and not {9002, 9003} & set(distinct)
-    assert set(masked) == set(distinct) and masked[9004].endswith(" [EMAIL] end.")
+    assert set(masked) == set(distinct) and masked[9004].endswith(" [EMAIL] the.")
     assert all(text == distinct[doc_id] for doc_id, text in masked.items() if "[" not in text)
 
     drawn = Counter(row["doc_id"] for row in results["mixing"])

@@ -5,6 +5,7 @@ import random
 import re
 import time
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -64,23 +65,25 @@ def test_long_runs_take_linear_time():
 
 
 def test_a_term_is_generalised_or_removed_by_how_much_it_discloses(spark):
-    common = "the report is marked for the market"
+    common = "the report is marked only for the market"
     rows = [(n, f"{common} {n}") for n in range(200)]
     rows += [(200 + n, f"{common} (Marlowitz), Quixby: JO@mail.example {n}") for n in range(3)]
     rows += [(300, f"{common} Onlyonce al@mail.example"), *[(301, "Copied 10.0.0.1")] * 5]
-    found = by_id(sanitise(documents(spark, rows)))
+    found = by_id(sanitise(documents(spark, rows), min_support=3))
     assert found[200]["sanitised"] == f"{common} (Mar*), [REMOVED]: [EMAIL] 0"
     assert [span["kind"] for span in found[200]["spans"]] == ["email", "generalised", "removed"]
     assert found[300]["sanitised"] == f"{common} Onlyonce [EMAIL]"
     assert found[301]["sanitised"] == "Copied [IP]"
     assert all(found[n]["sanitised"] == text and not found[n]["spans"] for n, text in rows[:200])
+    assert by_id(sanitise(documents(spark, rows)))[300]["sanitised"] == f"{common} Onl* [EMAIL]"
 
 
-def test_revealing_terms_equal_those_of_counting_by_hand(spark):
+@pytest.mark.parametrize("min_support", [1, 3])
+def test_revealing_terms_equal_those_of_counting_by_hand(spark, min_support):
     rng = random.Random(0)
     texts = []
     for n in range(300):
-        words = [f"w{rng.randrange(60)}" for _ in range(5)] + [f"n{n}"]
+        words = [f"w{rng.randrange(60)}" for _ in range(5)] + [str(n)]
         for person in rng.sample(range(40), rng.randrange(3)):
             words += [f"u{person}@x.example"] * (rng.random() < 0.7)
             words += [f"p{person}"] * (rng.random() < 0.7)
@@ -93,15 +96,17 @@ def test_revealing_terms_equal_those_of_counting_by_hand(spark):
     def reveals(term, entity):
         both, share = holders(term, entity), len(holders(entity)) / len(texts)
         information = math.log(len(both) / len(holders(term)) / share)
-        return len(set(both)) >= 3 and information >= -0.9 * math.log(share)
+        return len(set(both)) >= min_support and information >= -0.9 * math.log(share)
 
-    found = by_id(sanitise(documents(spark, enumerate(map(" ".join, texts)))))
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = by_id(sanitise(docs, min_support=min_support))
     for n, words in enumerate(texts):
         entities = [word for word in words if "@" in word]
         masks = {word: "[REMOVED]" for word in words if any(reveals(word, e) for e in entities)}
         masks |= dict.fromkeys(entities, "[EMAIL]")
         assert found[n]["sanitised"].split() == [masks.get(word, word) for word in words]
-    assert 30 < sum("[REMOVED]" in row["sanitised"] for row in found.values()) < 130
+    changed = sum("[REMOVED]" in row["sanitised"] for row in found.values())
+    assert 30 < changed < {1: 200, 3: 130}[min_support]
 
 
 def test_odd_rows_and_overlapping_kinds(spark, tmp_path):

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -37,14 +37,15 @@ _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„–—…"
 _STEM_LETTERS = 3
 
 
-def sanitise(docs: DataFrame, *, max_disclosure: float = 0.9, min_support: int = 3) -> DataFrame:
+def sanitise(docs: DataFrame, *, max_disclosure: float = 0.9, min_support: int = 1) -> DataFrame:
     """Add the ``sanitised`` form of each ``text`` and the ``spans`` of the text that it changes.
 
     Spans are (kind, start, end) in code points: the identifiers by kind and start, then the terms
     that were ``generalised`` and those ``removed``. Identifiers become ``[EMAIL]`` and the like.
     A term is a word without case and outer punctuation. It is changed in the documents that hold
     an entity of whose information it discloses the share ``max_disclosure`` or more, provided that
-    at least ``min_support`` different texts hold both. All counts cover all documents.
+    at least ``min_support`` different texts hold both. The default of 1 also protects people who
+    are mentioned once, at the price of the rarest words beside them. Counts cover all documents.
 
     Documents without identifiers stay as they are and are never shuffled; a null text stays null,
     with no spans. Texts of any length are scanned whole. Every row gets a result that depends only
@@ -86,32 +87,35 @@ def _revealing_terms(
     Entities that occur in exactly the same texts have the same figures and count as one cohort.
     A long directory that is copied a few times thus pairs its terms with a few cohorts only.
     """
+
+    def discloses(together: str) -> Column:
+        """Compare the entity's information with what is left of it once the term is known."""
+        whole, left = F.ln(total / F.col("entity_docs")), F.ln(F.col("term_docs") / F.col(together))
+        return left <= (1 - max_disclosure) * whole
+
     mentions = texts.select("content", "copies", F.explode("entities").alias("entity"))
     entities = mentions.groupBy("entity").agg(
         F.bit_xor(F.xxhash64("content")).alias("cohort"),
         F.sum("copies").alias("entity_docs"),
         F.count("*").alias("support"),
     )
-    cohorts = lookup(mentions, entities.where(F.col("support") >= min_support), ["entity"])
-    cohorts = cohorts.groupBy("content").agg(
-        F.collect_set(F.struct("cohort", "entity_docs")).alias("cohorts")
-    )
-    pairs = (
-        texts.join(cohorts, "content")
-        .select("content", "copies", "terms", F.inline("cohorts"))
-        .select("content", "copies", "cohort", "entity_docs", F.explode("terms").alias("term"))
+    protected = entities.where((F.col("support") >= min_support) & (F.col("entity_docs") < total))
+    cohorts = lookup(mentions, protected, ["entity"]).select("content", "cohort", "entity_docs")
+    cohorts = materialize(cohorts.distinct(), "cohorts")
+
+    # Most terms occur too widely to disclose an entity even if they stood beside every mention.
+    widest = cohorts.groupBy("content").agg(F.max("entity_docs").alias("entity_docs"))
+    held = attach(texts, widest, ["content"]).select(
+        "content", "copies", "entity_docs", F.explode("terms").alias("term")
     )
-    together = (
-        pairs.groupBy("cohort", "entity_docs", "term")
+    rare = lookup(held, term_counts, ["term"]).where(discloses("entity_docs")).drop("entity_docs")
+    candidates = materialize(rare.join(cohorts, "content").where(discloses("entity_docs")), "pairs")
+    risky = (
+        candidates.groupBy("cohort", "entity_docs", "term", "term_docs")
         .agg(F.sum("copies").alias("together"), F.count("*").alias("support"))
-        .where(F.col("support") >= min_support)
+        .where((F.col("support") >= min_support) & discloses("together"))
     )
-    risky = lookup(together, term_counts.where(F.col("term_docs") >= min_support), ["term"])
-    # The entity's information, and what is left of it once the term is known.
-    whole, left = F.ln(total / F.col("entity_docs")), F.ln(F.col("term_docs") / F.col("together"))
-    discloses = (whole > 0) & (left <= (1 - max_disclosure) * whole)
-    risky = risky.where(discloses).select("cohort", "term")
-    found = attach(pairs.select("content", "cohort", "term"), risky, ["cohort", "term"])
+    found = lookup(candidates, risky.select("cohort", "term"), ["cohort", "term"])
     return found.groupBy("content").agg(F.collect_set("term").alias("revealing"))
 
 
