@@ -61,7 +61,9 @@ class Mix:
         ranges = F.sort_array(F.collect_list(F.struct("start", "length"))).alias("ranges")
         is_whole = (F.sum("length") == F.col("size")).alias("is_whole")
         takes = self._pieces.groupBy("doc", "source", "position", "size", "epoch")
-        rows = carry(self._docs, doc=_identity()).dropDuplicates(["doc"])
+        # With the very type of the stored key, the join reuses the shuffle that drops repeats.
+        doc = _identity().cast(self._pieces.schema["doc"].dataType)
+        rows = carry(self._docs, doc=doc).dropDuplicates(["doc"])
         joined = rows.join(takes.agg(ranges, is_whole), "doc")
 
         def excerpt(words: Column) -> Column:
