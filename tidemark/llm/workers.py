@@ -47,6 +47,8 @@ def chunks(values: pa.Array) -> Iterator[pa.Array]:
     cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1
     for start, end in pairwise([0, *cuts, len(values)]):
         yield values[start:end]
+    # Workers live on between tasks, and what they hold counts against their executor's memory.
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(
