@@ -99,12 +99,23 @@ def test_the_texts_hold_exactly_the_words_of_the_layout(mix):
     assert [((doc, epoch), text.split()) for doc, epoch, text in texts] == list(expected.items())
 
 
+def test_the_blocks_hold_the_words_of_the_layout_in_order(mix):
+    expected = defaultdict(lambda: ([], []))
+    columns = "shard", "slot", "offset", "doc_id", "start", "length"
+    for shard, slot, _, doc_id, start, length in tuples(mix.layout(), *columns):
+        doc_ids, words = expected[shard, slot]
+        doc_ids.append(doc_id)
+        words += [f"{doc_id}:{place}" for place in range(start, start + length)]
+    blocks = rows_of(mix.blocks())
+    assert {(b["shard"], b["slot"]): (b["doc_ids"], b["words"]) for b in blocks} == expected
+
+
 def test_another_partitioning_draws_the_same_mix_without_python(spark, mix, numbered_rows):
     docs = documents(spark, numbered_rows[::-1]).repartition(5)
     with without_broadcasts(spark):
         again = mix_sources(docs, rotating_weights(docs), block_words=16, shard_blocks=20)
         assert tuples(again.layout()) == tuples(mix.layout())
-    plans = physical_plan(again.taken()) + physical_plan(again.texts())
+    plans = "".join(map(physical_plan, (again.taken(), again.texts(), again.blocks())))
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", plans)
 
 
@@ -123,6 +134,8 @@ def test_odd_rows(spark):
     assert_on_target(taken, ODD_ROWS)
     assert sum(len(words_of(row["text"])) for row in texts) == sum(row["taken"] for row in taken)
     assert_passed_through(texts, "epoch")
+    in_blocks = Counter(word for block in rows_of(drawn.blocks()) for word in block["words"])
+    assert in_blocks == Counter(word for row in texts for word in words_of(row["text"]))
 
 
 def test_sources_without_a_positive_weight_or_words_give_nothing(spark):
@@ -135,3 +148,4 @@ def test_sources_without_a_positive_weight_or_words_give_nothing(spark):
 def test_no_documents(spark):
     drawn = mix_sources(documents(spark, []), table(spark, [], WEIGHTS))
     assert drawn.taken().count() == drawn.layout().count() == drawn.texts().count() == 0
+    assert drawn.blocks().count() == 0

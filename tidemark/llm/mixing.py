@@ -7,7 +7,7 @@
    one for each epoch. No block repeats before all the others were taken.
 4. Slots are joined to blocks by index.
 
-Only sizes and positions are shuffled. Texts are touched again only by ``Mix.texts``.
+Only sizes and positions are shuffled. Only ``Mix.blocks`` and ``Mix.texts`` read the texts again.
 """
 
 from dataclasses import dataclass
@@ -26,7 +26,7 @@ _TICKET_CELLS = 4096
 
 @dataclass(frozen=True)
 class Mix:
-    """A drawn mixture, to be read as a block layout, as totals per document or as texts."""
+    """A drawn mixture, to be read as blocks, their layout, totals per document or texts."""
 
     _docs: DataFrame
     _placed: DataFrame
@@ -40,6 +40,26 @@ class Mix:
             "shard", "slot", "offset", "source.source", "epoch", "doc.doc_id", "start", "length"
         )
 
+    def blocks(self) -> DataFrame:
+        """The ``words`` that fill each slot of each shard, and the ``doc_ids`` they come from.
+
+        A text is split once, however many blocks take from it.
+        """
+        pieces = F.collect_list(F.struct("shard", "slot", "offset", "start", "length"))
+        takes = self._pieces.groupBy("doc", "source", "position").agg(pieces.alias("pieces"))
+
+        def cut(words: Column) -> Column:
+            return F.transform("pieces", lambda p: p.withField("words", _words_in(words, p)))
+
+        words = F.regexp_extract_all(F.col(ROW)["text"], F.lit(WORD), 0)
+        in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "words")))
+        return (
+            self._with_rows(takes)
+            .select("source.source", "doc.doc_id", F.inline(evaluated_once(words, cut)))
+            .groupBy("shard", "slot", "source")
+            .agg(in_order["doc_id"].alias("doc_ids"), F.flatten(in_order["words"]).alias("words"))
+        )
+
     def taken(self) -> DataFrame:
         """For each input row its size, its source's size and target, and the words taken."""
         totals = self._pieces.groupBy("source", "position").agg(F.sum("length").alias("taken"))
@@ -61,13 +81,10 @@ class Mix:
         ranges = F.sort_array(F.collect_list(F.struct("start", "length"))).alias("ranges")
         is_whole = (F.sum("length") == F.col("size")).alias("is_whole")
         takes = self._pieces.groupBy("doc", "source", "position", "size", "epoch")
-        # With the very type of the stored key, the join reuses the shuffle that drops repeats.
-        doc = _identity().cast(self._pieces.schema["doc"].dataType)
-        rows = carry(self._docs, doc=doc).dropDuplicates(["doc"])
-        joined = rows.join(takes.agg(ranges, is_whole), "doc")
+        joined = self._with_rows(takes.agg(ranges, is_whole))
 
         def excerpt(words: Column) -> Column:
-            kept = F.transform("ranges", lambda r: F.slice(words, r["start"] + 1, r["length"]))
+            kept = F.transform("ranges", lambda piece: _words_in(words, piece))
             return F.array_join(F.flatten(kept), "")
 
         text = F.col(ROW)["text"]
@@ -75,6 +92,11 @@ class Mix:
         taken = F.when(F.col("is_whole"), text).otherwise(evaluated_once(spaced_words, excerpt))
         return unpack(joined.withColumn(ROW, F.col(ROW).withField("text", taken)), "epoch")
 
+    def _with_rows(self, takes: DataFrame) -> DataFrame:
+        # With the very type of the stored key, the join reuses the shuffle that drops repeats.
+        doc = _identity().cast(self._pieces.schema["doc"].dataType)
+        return carry(self._docs, doc=doc).dropDuplicates(["doc"]).join(takes, "doc")
+
 
 def mix_sources(
     docs: DataFrame,
@@ -142,6 +164,10 @@ def _identity() -> Column:
     return F.struct("doc_id", F.xxhash64("text", "source").alias("content"))
 
 
+def _words_in(words: Column, piece: Column) -> Column:
+    return F.slice(words, piece["start"] + 1, piece["length"])
+
+
 def _targets(sizes: DataFrame, weights: DataFrame, scale: float, max_epochs: int) -> DataFrame:
     """Each source's size and target, by water-filling over one row per source.
 
