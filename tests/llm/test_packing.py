@@ -21,10 +21,10 @@ from tests.llm.support import (
     rows_of,
     tokenizer_file,
 )
-from tests.support import tuples
+from tests.support import table, tuples
 from tidemark.llm import tokens
 from tidemark.llm.bm25 import Bm25Index, CorpusStatistics
-from tidemark.llm.packing import pack_related, sequences
+from tidemark.llm.packing import pack_related, padded, sequences
 
 TOKENIZER = Tokenizer.from_file(tokenizer_file())
 ENCODER = tokens.Encoder(TOKENIZER.to_str())
@@ -129,3 +129,14 @@ def test_odd_rows(spark):
 
 def test_no_documents(spark):
     assert pack_related(documents(spark, []), tokenizer_file(), 1).count() == 0
+
+
+def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
+    rows = [(np.arange(length, dtype="<u4").tobytes(),) for length in (3, 4, 7, 8)]
+    filled = tuples(padded(table(spark, rows, "ids binary"), 70_000, window=8), "length", "ids")
+    assert {length: np.frombuffer(ids, "<u4").tolist() for length, ids in filled} == {
+        3: [0, 1, 2, *[70_000] * 5],
+        4: [0, 1, 2, 3],
+        7: [*range(7), 70_000],
+        8: [*range(8)],
+    }

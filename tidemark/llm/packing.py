@@ -75,6 +75,18 @@ def sequences(pieces: DataFrame) -> DataFrame:
     return joined.select("sequence_id", F.col("pieces.doc_id").alias("doc_ids"), ids.alias("ids"))
 
 
+def padded(packed: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
+    """Fill the rows of ``sequences`` up to ``window`` ids; ``length`` counts those that are real.
+
+    A sequence whose length is a power of two stays as it is, since it batches with its like.
+    """
+    length = F.shiftright(F.length("ids"), 2)
+    filled = F.rpad("ids", F.lit(4 * window), F.lit(pad_id.to_bytes(4, "little")))
+    is_ready = (F.bit_count(length) == 1) | (length >= window)
+    ids = F.when(is_ready, F.col("ids")).otherwise(filled)
+    return packed.withColumns({"length": length, "ids": ids})
+
+
 def _tokenise(docs: DataFrame, encoder: Encoder, end_id: int) -> DataFrame:
     """Each document's ``ids``, their number, and the min-hash of them as its ``topic``."""
     # A worker keeps a broadcast value between tasks, and with it the words that it has seen.
