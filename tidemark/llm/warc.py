@@ -8,6 +8,7 @@ import gzip
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from multiprocessing.pool import ThreadPool
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,8 @@ RECORD = pa.schema([*HEADERS, ("http_head", pa.binary()), ("payload", pa.binary(
 
 _COMPRESSION_LEVEL = 4
 _RECORDS_AT_ONCE = 256
+_RENAMES_AT_ONCE = 16
+_COMMITTED_FILES = "part-*.txt"
 
 
 def page_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
@@ -68,7 +71,8 @@ def write_deduplicated(
     the input are pointed at the same response, or at none if no record has their payload. All
     records get new ids, lengths and block digests. No records give a folder without archives.
 
-    The files are committed by Spark's own writer, so a retried task leaves nothing twice.
+    The files are committed by Spark's own writer, so a retried task leaves nothing twice. They
+    get their ending afterwards; if the job stops before that, ``read_archives`` still finds them.
     """
     spark = records.sparkSession
     ship_library(spark.sparkContext)
@@ -88,9 +92,7 @@ def write_deduplicated(
     members = marked.mapInArrow(_gzip_members, "member binary")
     writer = members.select(F.col("member").cast("string")).write
     writer.option("maxRecordsPerFile", records_per_file).text(path, "none", lineSep="\0")
-    folder = Location(spark, path)
-    for name in folder.glob("part-*.txt"):
-        (folder / name).rename(f"{name.removesuffix('.txt')}.warc.gz")
+    _name_archives(Location(spark, path))
 
 
 def read_archives(spark: SparkSession, path: str, *, payloads: bool = True) -> DataFrame:
@@ -111,7 +113,8 @@ def read_archives(spark: SparkSession, path: str, *, payloads: bool = True) -> D
                 except (ValueError, KeyError, EOFError, OSError, zlib.error) as error:
                     raise ValueError(f"{name} is damaged: {error}") from error
 
-    files = spark.read.load(escape_glob(path), "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
+    names = f"{{*.warc,*.warc.gz,{_COMMITTED_FILES}}}"
+    files = spark.read.load(escape_glob(path), "binaryFile", pathGlobFilter=names)
     return files.select("path", "content").mapInArrow(parse, from_arrow_schema(schema))
 
 
@@ -134,6 +137,16 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
+def _name_archives(folder: Location) -> None:
+    """Give the committed files their ending, many at a time, as a large crawl has millions."""
+
+    def rename(name: str) -> None:
+        (folder / name).rename(f"{name.removesuffix('.txt')}.warc.gz")
+
+    with ThreadPool(_RENAMES_AT_ONCE) as pool:
+        pool.map(rename, folder.glob(_COMMITTED_FILES))
+
+
 def _record_id() -> Column:
     """A name-based UUID, so that a revisit can name its response without a join on the ids."""
     name = F.md5(F.to_json(F.struct("page_id", "url", "date", "payload_digest")))
