@@ -95,13 +95,13 @@ def one_sensor(spark, count, micros):
     )
 
 
-def test_thinning_streams_a_slice_with_a_million_times(spark):
-    ids = np.arange(1_000_000)
-    times = 30 * ids + ids * ids % 29
+def test_thinning_streams_a_slice_with_millions_of_times(spark):
+    ids = np.arange(3_000_000)
+    times = 10 * ids + ids * ids % 9
     places = [0]
     while places[-1] < len(times):
         places.append(int(times.searchsorted(times[places[-1]] + 500_000)))
-    flood = one_sensor(spark, len(ids), "20000000 + 30 * id + id * id % 29")
+    flood = one_sensor(spark, len(ids), "20000000 + 10 * id + id * id % 9")
     kept = tuples(thin(flood, READINGS, 500 * MILLISECOND), "reading_id", "absorbed")
     assert kept == [(place, after - place - 1) for place, after in zip(places, places[1:])]
 
