@@ -24,6 +24,7 @@ from tidemark.plans import readings_sql
 from tidemark.sources.outputs import marks_table, quarantine_table
 from tidemark.sources.tables import SCHEMAS, read_table, stream_files
 from tidemark.sources.versioned import VersionedTable
+from tidemark.sources.workspace import session_settings
 from tidemark.streaming.alerts import alerts_table, start_silence_alerts
 from tidemark.streaming.dedup import start_table_dedup
 from tidemark.streaming.exact import start_exact_dedup, start_routing
@@ -152,6 +153,23 @@ def test_a_batch_writes_only_the_state_of_its_own_keys(spark, rig, start):
     assert set(column(state.read(), "sensor_id")) == set(range(5))
 
 
+@pytest.mark.parametrize("rule", Rule)
+def test_a_sensor_whose_rows_are_all_dropped_writes_no_state(spark, rig, rule):
+    rig.send((1, 1, 50, 0), (2, 2, 50, 0))
+    rig.send((3, 1, 50, 130), (4, 1, 40, 130), (5, 2, 60, 130))
+    rig.run(start_table_dedup, READINGS, rig.output, rule=rule)
+    state = Checkpoint(spark, rig.checkpoint).state
+    assert column(state.read(state.folders()[-1:]), "sensor_id") == [2]
+
+
+def test_a_sensor_spread_over_partitions_keeps_its_window_open(spark, rig):
+    rig.send(*((n, 1, 2 * n, n) for n in range(1, 400)))
+    rig.send((400, 1, 730, 400), (401, 1, 731, 400), (402, 1, 717, 400), (403, 1, 797, 480))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rig.run(start_table_dedup, READINGS, rig.output)
+    assert column(rig.output.read(), "reading_id") == [*range(1, 400), 401]
+
+
 def test_state_shrinks_to_one_mark_per_sensor_and_the_open_window(rig):
     for n in range(9):
         rig.send(*((10 * n + k, k % 2, 120 * n + k, 120 * n + k) for k in range(4)))

@@ -124,16 +124,21 @@ class VersionedTable:
             self._write(rows, "replace", label, [*superseded, *replaced])
 
     def merge(
-        self, changes: DataFrame, label: str | None, combine: Callable[[DataFrame], DataFrame]
+        self,
+        changes: DataFrame,
+        label: str | None,
+        combine: Callable[[DataFrame], DataFrame],
+        alone: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         """Append ``combine(changes)``, taking in the smallest folders once there are too many.
 
         A large folder is rewritten only when the smaller ones have grown to half its size, so the
-        cost of writing follows the size of the changes and not that of the table.
+        cost of writing follows the size of the changes and not that of the table. ``alone`` is a
+        cheaper step that may stand in for ``combine`` when no folder is taken in.
         """
         folders = self.folders()
         if len(folders) < _MOST_MERGED_FOLDERS:
-            self.append(combine(changes), label)
+            self.append((alone or combine)(changes), label)
             return
         smallest, total = [], 0
         for size, folder in sorted(((self._root / f).size(), f) for f in folders):

@@ -15,7 +15,7 @@ from tidemark.operators.ordering import oldest_first
 from tidemark.operators.skew import spread
 from tidemark.sources.topics import Sink, Source, StartingOffsets, StoredTopic
 from tidemark.sources.versioned import KeyedTable, VersionedTable
-from tidemark.sources.workspace import cached, meanwhile
+from tidemark.sources.workspace import meanwhile
 from tidemark.streaming.marks import StreamMarks
 from tidemark.streaming.replay import Backlog, balanced_cuts, steps_needed
 from tidemark.streaming.runner import (
@@ -55,10 +55,9 @@ def start_dedup_job(
 
     def publish(batch: MicroBatch) -> None:
         batch = replace(batch, feed=replace(batch.feed, batch_length=batch_length))
-        # Arranging samples the rows first, which would otherwise apply the rule a second time.
-        with cached(marks.accepted(batch).select(*payload.columns)) as accepted:
-            sink.publish(codec.encode(sink.arrange(accepted, batch.feed), payload), batch.label)
-        marks.advance(batch)
+        with marks.advancing(batch) as accepted:
+            arranged = sink.arrange(accepted.select(*payload.columns), batch.feed)
+            sink.publish(codec.encode(arranged, payload), batch.label)
 
     messages = source.stream(folder.starting_offsets(source, starting_offsets))
     return start_decoding(messages, payload, quarantine, publish, folder, trigger)
@@ -117,9 +116,8 @@ def start_table_dedup(
         if future_quarantine is not None:
             future_quarantine.upsert(batch.rows.where(feed.is_future()), batch.label)
             batch = replace(batch, rows=batch.rows.where(~feed.is_future()))
-        with cached(marks.accepted(batch)) as accepted:
+        with marks.advancing(batch) as accepted:
             output.append(oldest_first(accepted, feed), batch.label)
-        marks.advance(batch)
 
     return start_stream(stream.where(feed.is_complete()), feed, append, folder, trigger)
 

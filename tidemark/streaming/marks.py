@@ -1,14 +1,22 @@
 """The never-expiring mark per key that a deduplicating stream keeps in its checkpoint."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.feeds import Feed
 from tidemark.operators.dedup import Rule, dedup
 from tidemark.operators.marks import merge_marks
 from tidemark.operators.skew import lookup
+from tidemark.sources.workspace import cached
 from tidemark.streaming.runner import Checkpoint, MicroBatch
 
+_WithNewest = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 class StreamMarks:
     """Applies a rule to one micro-batch after another, as if they were one table.
@@ -39,29 +47,60 @@ class StreamMarks:
         """The rows of the micro-batch that go downstream."""
         return dedup(batch.rows, batch.feed, self._rule, self.saved(batch))
 
+    @contextmanager
+    def advancing(self, batch: MicroBatch) -> Iterator[DataFrame]:
+        """Give the ``accepted`` rows, cached, to a block that writes them; then save their marks.
+
+        Dropped rows never move a mark, so a key that has no others writes no state.
+        """
+        with cached(self.accepted(batch)) as accepted:
+            yield accepted
+            self._save(replace(batch, rows=accepted), _with_newest_in_partition)
+
     def advance(self, batch: MicroBatch) -> None:
         """Save the micro-batch's marks. Call this once all its output is written."""
-        feed = batch.feed
-        is_open = F.col("batch") == F.col("_newest") if self._rule is Rule.BATCHED else F.lit(False)
-
-        def condense(times: DataFrame) -> DataFrame:
-            if self._rule is Rule.BATCHED:
-                newest = times.groupBy(*feed.keys).agg(F.max("batch").alias("_newest"))
-                times = lookup(times, newest, feed.keys)
-            return (
-                times.groupBy(
-                    *feed.keys,
-                    F.when(is_open, F.col("batch")).alias("batch"),
-                    F.when(is_open, F.col("latest_time")).alias("open_time"),
-                )
-                .agg(F.max("latest_time").alias("latest_time"))
-                .drop("open_time")
-            )
+        self._save(batch, _with_newest)
 
+    def _save(self, batch: MicroBatch, with_newest: _WithNewest) -> None:
+        feed = batch.feed
         times = batch.rows.where(feed.is_complete() & feed.is_after_floor()).select(
             *feed.keys, feed.batch_start().alias("batch"), F.col(feed.time).alias("latest_time")
         )
-        self._state.merge(times, batch.label, condense)
+        combine = partial(self._condensed, feed.keys, _with_newest)
+        alone = partial(self._condensed, feed.keys, with_newest)
+        self._state.merge(times, batch.label, combine, alone)
+
+    def _condensed(
+        self, keys: Sequence[str], with_newest: _WithNewest, times: DataFrame
+    ) -> DataFrame:
+        """The times of the windows that stay open, and the greatest of each key's other times."""
+        is_open = F.lit(False)
+        if self._rule is Rule.BATCHED:
+            times, is_open = with_newest(times, keys), F.col("batch") == F.col("_newest")
+        return (
+            times.groupBy(
+                *times.drop("batch", "latest_time", "_newest").columns,
+                F.when(is_open, F.col("batch")).alias("batch"),
+                F.when(is_open, F.col("latest_time")).alias("open_time"),
+            )
+            .agg(F.max("latest_time").alias("latest_time"))
+            .select(*keys, "batch", "latest_time")
+        )
+
+
+def _with_newest(times: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the ``_newest`` batch of each row's key."""
+    return lookup(times, times.groupBy(*keys).agg(F.max("batch").alias("_newest")), keys)
+
+
+def _with_newest_in_partition(times: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the ``_newest`` batch of a key within each partition, which takes no join.
+
+    The rule leaves every key but the hot ones in one partition. A hot key keeps a window open in
+    each of its partitions until the state is merged; listed times block what their maximum does.
+    """
+    newest = F.max("batch").over(Window.partitionBy(*keys, "_partition"))
+    return times.withColumn("_partition", F.spark_partition_id()).withColumn("_newest", newest)
 
 
 def checkpointed_marks(spark: SparkSession, checkpoint: str, feed: Feed) -> DataFrame:
