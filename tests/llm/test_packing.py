@@ -22,7 +22,7 @@ from tests.llm.support import (
     tokenizer_file,
 )
 from tests.support import table, tuples
-from tidemark.llm import tokens
+from tidemark.llm import retrieval, tokens, windows
 from tidemark.llm.bm25 import Bm25Index, CorpusStatistics
 from tidemark.llm.packing import pack_related, padded, sequences
 
@@ -57,6 +57,33 @@ def assert_round_trip(pieces, rows, window):
     return list(filled.values())
 
 
+def neighbour_recall(pieces, rows):
+    """The share of neighbours that are their seed's best unused one by the plain BM25 formula."""
+    ids = {doc_id: (*plain_ids(text), 1) for doc_id, text in rows}
+    counts = {doc_id: Counter(doc) for doc_id, doc in ids.items()}
+    holders = Counter(term for terms in counts.values() for term in terms)
+    idf = {term: math.log(1 + (len(ids) - n + 0.5) / (n + 0.5)) for term, n in holders.items()}
+    mean_length = sum(map(len, ids.values())) / len(ids)
+
+    def score(seed, doc):
+        damping = 1.2 * (0.25 + 0.75 * len(ids[doc]) / mean_length)
+        shared = ((term, n) for term, n in counts[doc].items() if term in counts[seed])
+        return sum(idf[term] * n * 2.2 / (n + damping) for term, n in shared)
+
+    unused, found = set(ids), []
+    in_order = sorted(pieces, key=lambda piece: (piece["sequence_id"], piece["offset"]))
+    for piece in in_order:
+        doc = piece["doc_id"]
+        if piece["offset"] == 0:
+            seed, held = doc, set()
+        else:
+            scores = {n: -1 if ids[n] in held else score(seed, n) for n in unused | {doc}}
+            found.append(scores[doc] >= max(scores.values()) - 1e-3)
+        unused.discard(doc)
+        held.add(ids[doc])
+    return sum(found) / len(found)
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(AWKWARD_PARTS)).map("".join)))
 def test_remembered_words_give_the_tokenizers_own_ids(texts):
@@ -98,6 +125,33 @@ def test_windows_are_filled_with_documents_on_the_seeds_topic(spark):
     assert sum(len(row["ids"]) < 4 * 256 for row in packed) <= 1
 
 
+@pytest.mark.parametrize("collected_tasks", [0, 1000])
+def test_neighbours_are_the_best_of_all_shards(spark, monkeypatch, collected_tasks):
+    monkeypatch.setattr(retrieval, "_MOST_COLLECTED_TASKS", collected_tasks)
+    rows = [(n, prose(10 + n % 30, n)) for n in range(200)]
+    docs = documents(spark, rows)
+    pieces = rows_of(pack_related(docs, tokenizer_file(), 1, 256, shard_tokens=1024))
+    assert len({piece["doc_no"] >> 32 for piece in pieces}) > 10
+    assert neighbour_recall(pieces, rows) == 1
+    assert sum(length < 256 for length in assert_round_trip(pieces, rows, 256)) <= 1
+
+
+def test_a_seed_searches_again_when_its_hits_run_out(spark):
+    rows = [(n, prose(12, n % 12)) for n in range(20)]
+    with patch.object(windows, "_SEEDS_PER_PASS", 1), patch.object(windows, "_HITS_PER_PASS", 3):
+        packed = pack_related(documents(spark, rows), tokenizer_file(), 1, 256, shard_tokens=128)
+    pieces = rows_of(packed)
+    assert neighbour_recall(pieces, rows) == 1
+    assert_round_trip(pieces, rows, 256)
+
+
+def test_competing_seeds_place_every_token_once(spark):
+    rows = [(n, prose(5 + n * n % 70, n) if n % 3 else prose(9, 0)) for n in range(60)]
+    with patch.object(windows, "_HITS_PER_PASS", 10):
+        packed = pack_related(documents(spark, rows), tokenizer_file(), 1, 128, shard_tokens=512)
+    assert sum(length < 128 for length in assert_round_trip(rows_of(packed), rows, 128)) <= 1
+
+
 def test_another_partitioning_packs_alike(spark):
     docs = documents(spark, 2 * [(n, prose(20 + n, n)) for n in range(60)])
     pieces, again = (

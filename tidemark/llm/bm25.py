@@ -10,6 +10,8 @@ _SATURATION = 1.2
 _LENGTH_WEIGHT = 0.75
 # Lists that hold at least this share of a shard's documents are faster as rows of a matrix.
 _DENSE_SHARE = 1 / 16
+# So many queries read the short lists together, which keeps their entries in the cache.
+_QUERIES_AT_ONCE = 16
 
 
 class CorpusStatistics(NamedTuple):
@@ -39,7 +41,7 @@ def term_frequencies(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarra
 
 
 class Bm25Index:
-    """Inverted lists over some documents, each of which can serve as a query with all its terms."""
+    """Inverted lists over some documents, which any document can query with all its terms."""
 
     def __init__(self, documents: list[np.ndarray], corpus: CorpusStatistics) -> None:
         terms, counts, offsets = term_frequencies(documents)
@@ -49,23 +51,41 @@ class Bm25Index:
         counts = counts.astype(np.float32)
         weights = corpus.idf[terms] * counts * (_SATURATION + 1) / (counts + damping[holders])
 
-        list_lengths = np.bincount(terms)
+        list_lengths = np.bincount(terms, minlength=len(corpus.idf))
         is_dense = list_lengths >= max(_DENSE_SHARE * len(documents), 2)
-        # Column 0 takes the entries of all the short lists, and is dropped.
-        dense = np.zeros((len(documents), is_dense.sum() + 1), np.float32)
-        dense[holders, (np.cumsum(is_dense) * is_dense)[terms]] = weights
-        self._dense_scores = np.sign(dense[:, 1:]) @ dense[:, 1:].T
+        # Column 0 takes the entries of all the short lists, and is cleared.
+        self._columns = np.cumsum(is_dense) * is_dense
+        self._dense = np.zeros((len(documents), is_dense.sum() + 1), np.float32)
+        self._dense[holders, self._columns[terms]] = weights
+        self._dense[:, 0] = 0
 
         sparse = np.flatnonzero(~is_dense[terms])
-        self._query_terms, self._query_offsets = terms[sparse], sparse.searchsorted(offsets)
-        by_term = sparse[np.argsort(self._query_terms)]
+        by_term = sparse[np.argsort(terms[sparse])]
+        self._terms, self._offsets = terms, offsets
         self._holders, self._weights = holders[by_term], weights[by_term]
         self._list_lengths = list_lengths * ~is_dense
         self._list_starts = offsets_of(self._list_lengths)
 
     def scores(self, query: int) -> np.ndarray:
         """Every document's score for the distinct terms of document number ``query``."""
-        terms = self._query_terms[self._query_offsets[query] : self._query_offsets[query + 1]]
-        entries = run_indices(self._list_starts[terms], self._list_lengths[terms])
-        dense = self._dense_scores[query]
-        return dense + np.bincount(self._holders[entries], self._weights[entries], len(dense))
+        terms = self._terms[self._offsets[query] : self._offsets[query + 1]]
+        return self.score_queries(terms, offsets_of([len(terms)]))[0]
+
+    def score_queries(self, terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """A row of every document's scores for each query, given as a run of distinct terms."""
+        queries, (documents, columns) = len(offsets) - 1, self._dense.shape
+        askers = np.repeat(np.arange(queries), np.diff(offsets))
+        asked = np.zeros((queries, columns), np.float32)
+        asked[askers, self._columns[terms]] = 1
+        scores = asked @ self._dense.T
+
+        listed = np.flatnonzero((self._list_lengths > 0)[terms])
+        terms, askers, offsets = terms[listed], askers[listed], listed.searchsorted(offsets)
+        for first in range(0, queries, _QUERIES_AT_ONCE):
+            rows = scores[first : first + _QUERIES_AT_ONCE]
+            run = slice(offsets[first], offsets[first + len(rows)])
+            lengths = self._list_lengths[terms[run]]
+            entries = run_indices(self._list_starts[terms[run]], lengths)
+            cells = np.repeat((askers[run] - first) * documents, lengths) + self._holders[entries]
+            rows += np.bincount(cells, self._weights[entries], rows.size).reshape(rows.shape)
+        return scores

@@ -1,14 +1,14 @@
 """Pack related documents into training sequences by BM25 retrieval (Staniszewski et al. 2023).
 
-Documents are dealt to index shards of bounded size by a min-hash of their terms, which tends to
-keep related ones together. Within a shard a seed document opens a window, and its best unused
-neighbours fill it. The one that overflows is cut, and its rest is the seed of the next window.
-Copies of a document that is already in the window come last, as they would teach only copying.
-Term weights come from the whole corpus; shards need no other contact, as each document is in one.
+A seed document opens a window, and its best unused neighbours in the whole corpus fill it. The one
+that overflows is cut, and its rest is the seed of a later window. When the documents run out, the
+rests fill each other's windows. Copies of a document that is already in the window come last, as
+they would teach only copying. The index is stored in shards of bounded size, and every seed
+searches them all, so the work grows with the number of windows times the number of documents.
 """
 
 import os
-from collections.abc import Iterator
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -16,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.bm25 import Bm25Index, CorpusStatistics, term_frequencies
+from tidemark.llm.bm25 import CorpusStatistics, term_frequencies
 from tidemark.llm.frames import attach
+from tidemark.llm.retrieval import ShardedIndex, documents_at
 from tidemark.llm.tokens import Encoder
+from tidemark.llm.windows import Piece, WindowFiller
 from tidemark.llm.workers import per_chunk, per_text
-from tidemark.sources.workspace import materialize
+from tidemark.sources.workspace import materialize, work_folder
 
 _TOKENISED = pa.struct({"ids": pa.binary(), "doc_tokens": pa.int64(), "topic": pa.int32()})
 _HOLDERS = pa.schema({"term": pa.int64(), "holders": pa.int64()})
@@ -29,6 +31,7 @@ _PIECE_COLUMNS = ("start", "length", "doc_tokens", "sequence_id", "offset", "doc
 # Bounds the matrix of scores in a shard of very short documents.
 _SHARD_DOCUMENTS = 2048
 _NUMBERS_PER_SHARD = 1 << 32
+_PIECES_PER_WRITE = 1 << 17
 
 
 def pack_related(
@@ -44,27 +47,31 @@ def pack_related(
     A document is the ids of its text, without special tokens, and then ``end_id``. A piece is
     ``length`` of its ``doc_tokens`` ids from ``start`` on, at ``offset`` in ``sequence_id``;
     ``ids`` holds them as little-endian unsigned 32-bit integers. Every id lies in exactly one
-    piece, and only the last sequence of each shard of about ``shard_tokens`` is not full.
+    piece, and only the last sequence is not full. A task scores about ``shard_tokens`` at a time.
 
     Null and blank texts are just ``end_id``, and long ones span sequences. Every row is packed,
     also if it is repeated or its id is null; ``doc_no`` tells the pieces of such rows apart. Equal
-    scores go to the smaller id, and reruns agree unless equal rows fill a shard. Other columns are
-    ignored. No rows give no rows. The tokenizer's JSON file is not needed on the executors.
+    scores go to the smaller ``doc_no``, and reruns agree unless equal rows fill a shard. Other
+    columns are ignored. No rows give no rows. The tokenizer's JSON file is not needed on the
+    executors. The search runs when this function is called.
     """
     encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     if window < 1 or not 0 <= end_id < encoder.vocabulary_size:
         raise ValueError("window must be positive, and end_id in the vocabulary")
     id_type = encoder.id_type
     tokenised = materialize(_tokenise(docs, encoder, end_id), "tokens")
-    corpus = _corpus_statistics(tokenised, id_type, encoder.vocabulary_size)
+    corpus, tokens = _corpus_statistics(tokenised, id_type, encoder.vocabulary_size)
+    numbers = (F.lit(None).cast("long").alias(name) for name in _PIECE_COLUMNS)
+    no_pieces = tokenised.select("doc_id", *numbers, "ids").limit(0)
+    if not tokens:
+        return no_pieces
 
-    def pack(shard: pa.Table) -> pa.Table:
-        in_order = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
-        return _pack_shard(in_order, id_type, corpus, window)
+    def cut(shard: pa.Table, pieces: pa.Table) -> pa.Table:
+        return _cut_shard(shard, pieces, id_type)
 
-    numbers = (F.lit(None).cast("long").alias(name) for name in _PIECE_COLUMNS)
-    schema = tokenised.select("doc_id", *numbers, "ids").schema
-    return _with_shards(tokenised, shard_tokens).groupBy("shard").applyInArrow(pack, schema)
+    index = ShardedIndex(_with_shards(tokenised, shard_tokens), id_type, corpus)
+    layout = _layout(index, tokens, window).groupBy("shard")
+    return index.shards.groupBy("shard").cogroup(layout).applyInArrow(cut, no_pieces.schema)
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
@@ -115,8 +122,10 @@ def _documents(ids: pa.Array | pa.ChunkedArray, id_type: np.dtype) -> list[np.nd
     return [np.frombuffer(document, id_type) for document in ids.to_pylist()]
 
 
-def _corpus_statistics(tokenised: DataFrame, id_type: np.dtype, terms: int) -> CorpusStatistics:
-    """Counted over all documents; the result has the size of the tokenizer's vocabulary."""
+def _corpus_statistics(
+    tokenised: DataFrame, id_type: np.dtype, terms: int
+) -> tuple[CorpusStatistics, int]:
+    """Statistics of all documents, as large as the vocabulary, and the number of their tokens."""
 
     def count_holders(ids: pa.Array) -> list[np.ndarray]:
         holders = np.bincount(term_frequencies(_documents(ids, id_type))[0])
@@ -127,7 +136,7 @@ def _corpus_statistics(tokenised: DataFrame, id_type: np.dtype, terms: int) -> C
     holders = np.zeros(terms, np.int64)
     holders[counted["term"].to_numpy()] = counted["holders"].to_numpy()
     documents, tokens = tokenised.agg(F.count("*"), F.sum("doc_tokens")).first()
-    return CorpusStatistics.of(holders, documents, tokens or 0)
+    return CorpusStatistics.of(holders, documents, tokens or 0), tokens or 0
 
 
 def _with_shards(tokenised: DataFrame, shard_tokens: int) -> DataFrame:
@@ -148,44 +157,31 @@ def _with_shards(tokenised: DataFrame, shard_tokens: int) -> DataFrame:
     return placed.select("doc_id", "ids", F.floor(place / shard_tokens).alias("shard"))
 
 
-def _pack_shard(
-    shard: pa.Table, id_type: np.dtype, corpus: CorpusStatistics, window: int
-) -> pa.Table:
-    documents = _documents(shard["ids"], id_type)
-    sizes = [len(ids) for ids in documents]
-    contents = shard["ids"].combine_chunks().dictionary_encode().indices.to_numpy()
-    pieces = list(_fill_windows(Bm25Index(documents, corpus), sizes, contents, window))
-    ids = [documents[doc][start:end].astype("<u4").tobytes() for doc, start, end, _ in pieces]
-    docs, starts, ends, positions = np.array(pieces, np.int64).T
-    first_number = shard["shard"][0].as_py() * _NUMBERS_PER_SHARD
+def _layout(index: ShardedIndex, tokens: int, window: int) -> DataFrame:
+    """All pieces without their ids; ``doc`` is their document's place in its ``shard``."""
+    spark = index.shards.sparkSession
+    folder = work_folder(spark, "layout")
+    for pieces in batched(WindowFiller(index, tokens, window).pieces(), _PIECES_PER_WRITE):
+        columns = dict(zip(Piece._fields, np.array(pieces, np.int64).T))
+        shards = index.firsts.searchsorted(columns["doc"], "right") - 1
+        columns |= {"shard": index.names[shards], "doc": columns["doc"] - index.firsts[shards]}
+        spark.createDataFrame(pa.table(columns)).write.parquet(folder, mode="append")
+    return spark.read.parquet(folder)
+
+
+def _cut_shard(shard: pa.Table, pieces: pa.Table, id_type: np.dtype) -> pa.Table:
+    docs, starts, lengths = (pieces[name].to_numpy() for name in ("doc", "start", "length"))
+    documents = documents_at(docs, shard["sizes"][0].as_py(), shard["ids"][0].as_py(), id_type)
+    cuts = (ids[start:end] for ids, start, end in zip(documents, starts, starts + lengths))
     return pa.table(
         {
-            "doc_id": shard["doc_id"].take(docs),
+            "doc_id": shard["doc_ids"][0].values.take(docs),
             "start": starts,
-            "length": ends - starts,
-            "doc_tokens": np.array(sizes)[docs],
-            "sequence_id": first_number + positions // window,
-            "offset": positions % window,
-            "doc_no": first_number + docs,
-            "ids": pa.array(ids, pa.binary()),
+            "length": lengths,
+            "doc_tokens": [len(ids) for ids in documents],
+            "sequence_id": pieces["sequence_id"],
+            "offset": pieces["offset"],
+            "doc_no": shard["shard"][0].as_py() * _NUMBERS_PER_SHARD + docs,
+            "ids": pa.array([ids.astype("<u4").tobytes() for ids in cuts], pa.binary()),
         }
     )
-
-
-def _fill_windows(
-    index: Bm25Index, sizes: list[int], contents: np.ndarray, window: int
-) -> Iterator[tuple[int, int, int, int]]:
-    """Each piece's document, start and end there, and position among the shard's tokens."""
-    used, scores, position = np.zeros(len(sizes)), np.zeros(len(sizes)), 0
-    for _ in sizes:
-        doc, start, is_seed = int((scores + used).argmax()), 0, False
-        while start < sizes[doc]:
-            is_seed |= position % window == 0
-            end = min(sizes[doc], start + window - position % window)
-            yield doc, start, end, position
-            position += end - start
-            start = end
-        if is_seed:
-            scores = index.scores(doc)
-        used[doc] = -np.inf
-        scores[contents == contents[doc]] = -1
