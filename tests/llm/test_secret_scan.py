@@ -3,6 +3,7 @@
 import hashlib
 import re
 from functools import cache
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -15,11 +16,18 @@ from tests.llm.support import (
     documents,
     rows_of,
     with_clashing_columns,
+    without_broadcasts,
 )
 from tests.support import data_dir
 from tidemark.llm.guess_cost import CHARACTER_COST, Guesser
 from tidemark.llm.queries import corpus_table, secrets_report
-from tidemark.llm.secret_scan import PATTERN_KINDS, find_secrets, frequent_words, scan_secrets
+from tidemark.llm.secret_scan import (
+    PATTERN_KINDS,
+    find_secrets,
+    frequent_words,
+    scan_corpus,
+    scan_secrets,
+)
 
 GUESSER = Guesser(["correct", "horse", "important"])
 VALUE_PARTS = [*"aİ1#", "horse", "T3st", "1987", "0102", "qwer", "dsa"]
@@ -90,6 +98,22 @@ def test_loose_contexts_count_only_values_that_are_hard_to_guess(spark):
         assert row["redacted"] == secrets.get(row["text"], row["text"])
 
 
+def test_the_rarest_word_of_a_large_vocabulary_is_no_credential(spark, tmp_path):
+    common = " ".join(map("".join, product("abcdefgh", repeat=5)))
+    texts = ["The secret is zymolytic.", "The secret is Tr7#kq!2Vx.", common, common]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    report = by_id(secrets_report(spark, str(tmp_path)))
+    assert [report[0]["spans"], report[1]["spans"]] == ["", "credential:14:24"]
+
+
+def test_joined_words_rate_as_the_whole_list_does(spark):
+    texts = ["pwd: Zym0lytic#été7 token=oxenoxen", "zymolytic oxen oxen été admin", "pwd: Admin!"]
+    docs = with_clashing_columns(documents(spark, [*ODD_ROWS, *enumerate(2 * texts)]))
+    expected = rows_of(scan_secrets(docs, frequent_words(docs, 1_000_000), 0))
+    with without_broadcasts(spark):
+        assert sorted(rows_of(scan_corpus(docs, 0)), key=repr) == sorted(expected, key=repr)
+
+
 def test_odd_rows_and_a_very_long_value(spark, tmp_path):
     text = f"😀 AKIA{'B7' * 8} token={'0f' * 20_000}"
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (9, text), (9, text)]))
@@ -109,6 +133,7 @@ def test_odd_rows_and_a_very_long_value(spark, tmp_path):
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert scan_secrets(docs, frequent_words(docs)).count() == 0
+    assert scan_corpus(docs).count() == 0
 
 
 def test_counts_on_the_stored_documents_equal_those_of_the_plain_patterns(spark):

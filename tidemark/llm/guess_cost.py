@@ -6,7 +6,7 @@ within a bounded distance of each position, which keeps the time linear in the v
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from math import comb, log10
 from typing import NamedTuple
 
@@ -30,6 +30,8 @@ _KEY_PLACES = {
 
 # Digits and signs that stand in for letters.
 _LOOK_ALIKES = str.maketrans("4@3!10$57", "aaeiiosst")
+# A word holds no ASCII character but letters.
+_WORD_RUN = re.compile("[a-z\x80-\U0010ffff]+")
 
 _DAY, _MONTH, _YEAR = "(?:0[1-9]|[12][0-9]|3[01])", "(?:0[1-9]|1[0-2])", "(?:19|20)[0-9]{2}"
 _DATE_ORDERS = ("{d}{s}{m}{s}{y}", "{m}{s}{d}{s}{y}", "{y}{s}{m}{s}{d}")
@@ -65,11 +67,15 @@ class Rating(NamedTuple):
 
 
 class Guesser:
-    """An attacker who knows the weak values and then ``words``, likeliest first."""
+    """An attacker who knows the weak values and then ``words``, likeliest first.
 
-    def __init__(self, words: Iterable[str] = ()) -> None:
+    ``places`` is an excerpt of such a list without weak values: how many words precede each one.
+    """
+
+    def __init__(self, words: Iterable[str] = (), places: Mapping[str, int] | None = None) -> None:
         distinct = dict.fromkeys([*WEAK_VALUES, *words])
-        self._ranks = {word: rank for rank, word in enumerate(distinct, 1)}
+        self._ranks = {word: len(distinct) + 1 + place for word, place in (places or {}).items()}
+        self._ranks |= {word: rank for rank, word in enumerate(distinct, 1)}
 
     def rate(self, value: str) -> Rating:
         """The cost of a whole value. A very long one is the sum of its blocks, to bound memory."""
@@ -103,8 +109,7 @@ class Guesser:
         return (sum(found, []) for found in zip(*finders))
 
     def _words(self, value: str) -> Iterator[list[Segment]]:
-        lower = "".join(character.lower()[0] for character in value)
-        readings = {lower.translate(_LOOK_ALIKES), lower}
+        readings = _readings(value)
         for end in range(1, len(value) + 1):
             yield [
                 Segment("word", start, end, log10(rank * _spellings(value[start:end], word)))
@@ -132,6 +137,19 @@ class Guesser:
             yield found
 
 
+def possible_words(value: str) -> Iterator[str]:
+    """Every run of letters whose rank could bear on the rating of a value."""
+    for reading in _readings(value):
+        for run in _WORD_RUN.findall(reading):
+            for length in range(SHORTEST_PATTERN, min(LONGEST_PATTERN, len(run)) + 1):
+                yield from (run[start : start + length] for start in range(len(run) - length + 1))
+
+
+def _readings(value: str) -> set[str]:
+    lower = "".join(character.lower()[0] for character in value)
+    return {lower.translate(_LOOK_ALIKES), lower}
+
+
 def _spellings(written: str, word: str) -> int:
     """How many spellings of a word are as far from plain as this one, in case and look-alikes."""
     capitals = sum(map(str.isupper, written))

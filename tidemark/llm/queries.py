@@ -14,7 +14,7 @@ from tidemark.llm.neighbours import nearest_neighbours
 from tidemark.llm.packing import pack_related
 from tidemark.llm.quality import score_quality
 from tidemark.llm.sanitising import sanitise
-from tidemark.llm.secret_scan import PATTERN_KINDS, frequent_words, scan_secrets
+from tidemark.llm.secret_scan import PATTERN_KINDS, scan_corpus
 from tidemark.llm.sharding import assign_shards, equal_shards, shard_of
 from tidemark.sources.tables import table_path
 from tidemark.sources.workspace import materialize, work_folder
@@ -106,7 +106,7 @@ def secrets_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, and how many guesses the strongest of them takes."""
     docs = corpus_table(spark, data_dir, "documents")
     strongest = F.array_max("spans.log10_guesses").alias("max_log10_guesses")
-    scanned = scan_secrets(docs, frequent_words(docs))
+    scanned = scan_corpus(docs)
     return scanned.select("doc_id", *_span_report(PATTERN_KINDS), strongest)
 
 

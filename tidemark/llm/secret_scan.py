@@ -2,25 +2,34 @@
 
 Fixed patterns find the usual forms. Looser contexts (more key names, prose, flags, URLs, values
 with any signs) would also match placeholders and ordinary words, so a value counts there only if
-it takes many guesses. The attacker's dictionary is made of the corpus's own most frequent words.
+it takes many guesses. The attacker's dictionary is all the corpus's own words, by their frequency.
 """
 
 import re
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from tidemark.llm.frames import ROW, carry, unpack
-from tidemark.llm.guess_cost import LONGEST_PATTERN, SHORTEST_PATTERN, Guesser
+from pyspark.sql.pandas.types import from_arrow_type
+
+from tidemark.llm.frames import ROW, attach, carry, unpack, with_offsets
+from tidemark.llm.guess_cost import (
+    LONGEST_PATTERN,
+    SHORTEST_PATTERN,
+    WEAK_VALUES,
+    Guesser,
+    possible_words,
+)
 from tidemark.llm.spans import replace_spans
 from tidemark.llm.words import split_words
-from tidemark.llm.workers import per_chunk, per_text
+from tidemark.llm.workers import chunks, per_chunk, per_text
+from tidemark.sources.workspace import materialize
 
 PATTERN_KINDS = ("assign", "access", "hex")
 _KINDS = (*PATTERN_KINDS, "credential")
@@ -66,6 +75,7 @@ _FINDING = pa.struct(
 )
 _SCANNED = pa.struct({"spans": pa.list_(_FINDING), "redacted": pa.string()})
 _WORD_COUNTS = pa.schema({"word": pa.string(), "uses": pa.int64()})
+_WORDS_PER_BATCH = 1 << 16
 
 
 class Finding(NamedTuple):
@@ -80,10 +90,40 @@ class Finding(NamedTuple):
 
 
 def frequent_words(docs: DataFrame, count: int = 30_000) -> list[str]:
-    """The ``count`` most frequent words of all texts, in lower case, ties in code point order."""
-    counted = per_chunk(docs.select("text"), _count_words, _WORD_COUNTS)
-    totals = counted.groupBy("word").agg(F.sum("uses").alias("uses"))
-    return totals.orderBy(F.desc("uses"), "word").limit(count).toArrow()["word"].to_pylist()
+    """The ``count`` most frequent words of all texts, in lower case, ties in code point order.
+
+    Such a list lets ``scan_secrets`` work on other texts. ``scan_corpus`` needs none.
+    """
+    in_order = _word_counts(docs).orderBy(F.desc("uses"), "word")
+    return in_order.limit(count).toArrow()["word"].to_pylist()
+
+
+def scan_corpus(docs: DataFrame, min_log10_guesses: float = 7.0) -> DataFrame:
+    """What ``scan_secrets`` gives for a list of every word of ``docs``, the most frequent first.
+
+    The words stay in a table, and each text is joined to those that its values hold. The texts are
+    read three times, and shuffled only if too many have such values for a broadcast.
+    """
+
+    def scan(texts: pa.Array, places: pa.Array) -> pa.Array:
+        def guesser_of(row: int) -> Guesser:
+            return Guesser(places=dict(places[first + row].as_py() or ()))
+
+        first, results = 0, []
+        for chunk in chunks(texts):
+            results.append(_scan(chunk, guesser_of, min_log10_guesses))
+            first += len(chunk)
+        return pa.concat_arrays(results)
+
+    ranked = _ranked_words(docs)
+    # Texts that share a digest only learn the true places of more words than they need.
+    digest = F.xxhash64("text")
+    asked = docs.select(digest, "text").mapInArrow(_words_of_values, "digest long, word string")
+    entries = F.map_from_entries(F.collect_set(F.struct("word", "place")))
+    known = asked.distinct().join(ranked, "word").groupBy("digest").agg(entries.alias("places"))
+    rows = attach(carry(docs, digest=digest), known, ["digest"], "left")
+    found = F.arrow_udf(scan, from_arrow_type(_SCANNED))(F.col(ROW)["text"], "places")
+    return _with_results(rows, found)
 
 
 def scan_secrets(
@@ -103,17 +143,10 @@ def scan_secrets(
     guesser = Guesser(words)
 
     def scan(texts: pa.Array) -> pa.Array:
-        results = [([], None)] * len(texts)
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, _HINT)).to_pylist():
-            text = texts[row].as_py()
-            if found := find_secrets(text, guesser, min_log10_guesses):
-                edits = ((finding.value_start, finding.end, "[SECRET]") for finding in found)
-                results[row] = (found, replace_spans(text, edits))
-        return pa.array(results, _SCANNED)
-
-    scanned = carry(docs, found=per_text(docs.sparkSession, scan, _SCANNED)("text"))
-    redacted = F.coalesce("found.redacted", F.col(ROW)["text"]).alias("redacted")
-    return unpack(scanned.select(ROW, "found.spans", redacted), "spans", "redacted")
+        return _scan(texts, lambda _: guesser, min_log10_guesses)
+
+    found = per_text(docs.sparkSession, scan, _SCANNED)(F.col(ROW)["text"])
+    return _with_results(carry(docs), found)
 
 
 def find_secrets(text: str, guesser: Guesser, min_log10_guesses: float) -> list[Finding]:
@@ -127,6 +160,28 @@ def find_secrets(text: str, guesser: Guesser, min_log10_guesses: float) -> list[
     return sorted(found, key=lambda finding: (finding.start, _KINDS.index(finding.kind)))
 
 
+def _scan(
+    texts: pa.Array, guesser_of: Callable[[int], Guesser], min_log10_guesses: float
+) -> pa.Array:
+    results = [([], None)] * len(texts)
+    for row, text in _hinted(texts):
+        if found := find_secrets(text, guesser_of(row), min_log10_guesses):
+            edits = ((finding.value_start, finding.end, "[SECRET]") for finding in found)
+            results[row] = (found, replace_spans(text, edits))
+    return pa.array(results, _SCANNED)
+
+
+def _with_results(carried: DataFrame, found: Column) -> DataFrame:
+    scanned = carried.select(ROW, found.alias("found"))
+    redacted = F.coalesce("found.redacted", F.col(ROW)["text"]).alias("redacted")
+    return unpack(scanned.select(ROW, "found.spans", redacted), "spans", "redacted")
+
+
+def _hinted(texts: pa.Array) -> Iterator[tuple[int, str]]:
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, _HINT)).to_pylist():
+        yield row, texts[row].as_py()
+
+
 def _candidates(text: str) -> Iterator[tuple[str, int, tuple[int, int]]]:
     """The kind, the start and the value's span of every match, the fixed forms first."""
     for kind, (form, shortest) in _FORMS.items():
@@ -137,6 +192,34 @@ def _candidates(text: str) -> Iterator[tuple[str, int, tuple[int, int]]]:
         yield "credential", match.start(match.lastindex), match.span(match.lastindex)
 
 
+def _words_of_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For rows of (digest, text), the words that a guesser may look up in the text's values."""
+    for batch in batches:
+        digests = batch.column(0).to_pylist()
+        pairs = (
+            (digests[row], word)
+            for row, text in _hinted(batch.column(1))
+            for value in {text[slice(*span)] for _, _, span in _candidates(text)}
+            for word in possible_words(value)
+        )
+        for part in batched(pairs, _WORDS_PER_BATCH):
+            yield pa.record_batch(list(map(list, zip(*set(part)))), ["digest", "word"])
+
+
+def _ranked_words(docs: DataFrame) -> DataFrame:
+    """Each ``word`` but the weak values with its ``place``, by uses and then code points."""
+    counts = materialize(_word_counts(docs).where(~F.col("word").isin(WEAK_VALUES)), "words")
+    # Most words are used once, so their first letters must split them further.
+    part = F.struct((-F.col("uses")).alias("rarity"), F.substring("word", 1, 2).alias("prefix"))
+    listed = counts.withColumn("list", F.lit(0))
+    return with_offsets(listed, "place", F.lit(1), "list", part, ["word"]).select("word", "place")
+
+
+def _word_counts(docs: DataFrame) -> DataFrame:
+    counted = per_chunk(docs.select("text"), _count_words, _WORD_COUNTS)
+    return counted.groupBy("word").agg(F.sum("uses").alias("uses"))
+
+
 def _count_words(texts: pa.Array) -> list[pa.Array]:
     words = split_words(texts)
     plain = pc.utf8_lower(pc.ascii_trim(words.vocabulary, string.punctuation)).dictionary_encode()
