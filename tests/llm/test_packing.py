@@ -177,6 +177,16 @@ def test_the_facts_of_many_hits_take_little_memory(spark):
     assert facts[19_999][0] == 12 and held < 64 * 20_000
 
 
+def test_later_searches_do_not_read_the_tokens_again(spark):
+    index, docs, corpus = random_index(spark, 300, shards=30, length=40)
+    asked = [5, 170], [(), ()], np.arange(300) % 3 > 0, 25
+    found = index.search(*asked)
+    index.shards = index.shards.drop("ids")
+    assert index.search(*asked).tolist() == found.tolist()
+    scores = Bm25Index(docs, corpus).scores(170)
+    assert scores[found[1]] == pytest.approx(np.sort(scores[asked[2]])[::-1][:25], abs=1e-4)
+
+
 def test_a_seed_searches_again_when_its_hits_run_out(spark):
     rows = [(n, prose(12, n % 12)) for n in range(20)]
     with patch.object(windows, "_SEEDS_PER_PASS", 1), patch.object(windows, "_HITS_PER_PASS", 3):
