@@ -190,6 +190,18 @@ def test_a_backlog_is_read_once_and_keeps_its_first_cuts(spark, rig):
     assert column(spark.read.parquet(f"{resumed.inbox}/3"), "msg_offset") == [4, 5]
 
 
+def test_a_piece_that_one_task_wrote_is_read_by_many(spark, rig):
+    value = F.sha2(F.col("id").cast("string"), 512).alias("msg_value")
+    arrival = F.timestamp_seconds("id").alias("msg_timestamp")
+    records = spark.range(150_000, numPartitions=1).select(value, arrival)
+    backlog = Backlog(records, FEED, rig.folder)
+    assert list(backlog.deliveries(list)) == [1]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        tasks = spark.read.parquet(f"{backlog.inbox}/1").groupBy(F.spark_partition_id()).count()
+        shares = column(tasks, "count")
+    assert sum(shares) == 150_000 and max(shares) < 75_000
+
+
 @pytest.mark.parametrize("name", ["dedup_stream_job_from_offsets", "dedup_stream_job_restart"])
 def test_a_backlog_too_large_for_one_batch_gives_the_same_output(spark, rig, name):
     with in_four_steps(rig):

@@ -14,11 +14,13 @@ from tidemark.functions.time import EPOCH, align, from_micros, micros
 from tidemark.sources.files import Location
 from tidemark.sources.tables import read_table, table_path, time_span
 from tidemark.sources.versioned import VersionedTable
-from tidemark.sources.workspace import scratch_folder
+from tidemark.sources.workspace import scratch_folder, session_settings
 
 STEP_BYTES_SETTING = "spark.tidemark.stepBytes"
 # Stored bytes per core that one micro-batch can parse and cache with ease.
 _STEP_BYTES_PER_CORE = 64 << 20
+# Rows stored in arrival order give a piece few files, and tasks share a file only by row groups.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(4 << 20)}
 
 
 def middle_batch(rows: DataFrame, feed: Feed) -> datetime:
@@ -71,7 +73,8 @@ class Backlog:
             saved.write_text(json.dumps([micros(cut - EPOCH) for cut in choose_cuts()]))
         cuts = json.loads(saved.read_text())
         waiting = VersionedTable(self._root.spark, (self._root / "waiting").path, "piece")
-        waiting.append(self._rows.withColumn("piece", self._piece(cuts)), "split")
+        with session_settings(self._root.spark, _SMALL_ROW_GROUPS):
+            waiting.append(self._rows.withColumn("piece", self._piece(cuts)), "split")
         folders = waiting.partitions()
         for number in range(1, len(cuts) + 2):
             landed = self._root / f"inbox/{number}"
