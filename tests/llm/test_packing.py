@@ -193,6 +193,18 @@ def test_collected_batches_do_not_grow_with_the_documents_asked_for(spark, monke
     assert max(batches) <= 8
 
 
+def test_all_tasks_of_a_search_get_equal_shares_of_the_shards(spark):
+    index, _, _ = random_index(spark, 300, shards=30)
+
+    def count(shards, _):
+        yield {"shards": [sum(1 for _ in shards)]}
+
+    with index._visit(index._weighted, count, None, "shards long") as counted:
+        shares = counted.toArrow()["shards"].to_pylist()
+    assert len(shares) == min(spark.sparkContext.defaultParallelism, 30)
+    assert sum(shares) == 30 and max(shares) - min(shares) <= 1
+
+
 def test_later_searches_do_not_read_the_tokens_again(spark):
     index, docs, corpus = random_index(spark, 300, shards=30, length=40)
     asked = [5, 170], [(), ()], np.arange(300) % 3 > 0, 25
