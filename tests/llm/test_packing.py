@@ -24,7 +24,7 @@ from tests.llm.support import (
 )
 from tests.support import table, tuples
 from tidemark.llm import retrieval, tokens, windows
-from tidemark.llm.bm25 import Bm25Index, CorpusStatistics, term_frequencies
+from tidemark.llm.bm25 import Bm25Index, CorpusStatistics, Queries, WeightedTerms, term_frequencies
 from tidemark.llm.packing import pack_related, padded, sequences
 from tidemark.llm.workers import ship_library
 
@@ -128,6 +128,23 @@ def test_scores_equal_the_formula():
         assert index.scores(query) == pytest.approx(expected, rel=1e-4)
 
 
+def test_rare_terms_that_many_queries_hold_are_scored_in_little_memory():
+    terms = np.arange(32_000, dtype="<u2")
+    corpus = CorpusStatistics.of(np.ones(len(terms)), 64, len(terms))
+    docs = WeightedTerms.of(np.split(terms, np.cumsum(np.arange(470, 533))), corpus)
+    index = Bm25Index(docs, corpus)
+    queries = Queries(np.tile(terms, 60), np.arange(61) * len(terms), corpus)
+    tracemalloc.start()
+    try:
+        scores = index.score_queries(queries)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    totals = np.add.reduceat(docs.weights, docs.offsets[:-1])
+    assert scores == pytest.approx(np.tile(totals, (60, 1)), rel=1e-5)
+    assert peak < 5 << 20
+
+
 def test_windows_are_filled_with_documents_on_the_seeds_topic(spark):
     rng = random.Random(0)
     topics = [made_up_words(25, seed) for seed in range(6)]
@@ -231,6 +248,25 @@ def test_competing_seeds_place_every_token_once(spark):
     assert sum(length < 128 for length in assert_round_trip(rows_of(packed), rows, 128)) <= 1
 
 
+@pytest.mark.parametrize("seeds", [3, 5])
+def test_documents_are_not_described_again_once_all_fit_a_pass(spark, monkeypatch, seeds):
+    index, _, _ = random_index(spark, 40, shards=2)
+    describe, placed, calls = index.describe, Counter(), []
+
+    def recorded(docs):
+        calls.append((set(docs.tolist()), {doc for doc in range(40) if placed[doc] < 12}))
+        return describe(docs)
+
+    monkeypatch.setattr(index, "describe", recorded)
+    monkeypatch.setattr(windows, "_SEEDS_PER_PASS", seeds)
+    monkeypatch.setattr(windows, "_HITS_PER_PASS", 8)
+    for piece in windows.WindowFiller(index, 40 * 12, 32).pieces():
+        placed[piece.doc] += piece.length
+    assert placed == dict.fromkeys(range(40), 12)
+    assert max(len(asked) for asked, _ in calls) <= seeds * (8 + 1)
+    assert [asked == left for asked, left in calls if len(left) <= seeds * 8] == [True]
+
+
 def test_another_partitioning_packs_alike(spark):
     docs = documents(spark, 2 * [(n, prose(20 + n, n)) for n in range(60)])
     pieces, again = (
