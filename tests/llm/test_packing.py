@@ -25,6 +25,7 @@ from tests.llm.support import (
 from tests.support import table, tuples
 from tidemark.llm import retrieval, tokens, windows
 from tidemark.llm.bm25 import Bm25Index, CorpusStatistics, Queries, WeightedTerms, term_frequencies
+from tidemark.llm.grouping import alike_groups
 from tidemark.llm.packing import pack_related, padded, sequences
 from tidemark.llm.workers import ship_library
 
@@ -97,6 +98,19 @@ def random_index(spark, count, shards, length=12):
     return retrieval.ShardedIndex(spark.createDataFrame(rows), docs[0].dtype, corpus), docs, corpus
 
 
+def uneven_documents(count):
+    """Random documents of very different lengths that all end in id 1, and their statistics."""
+    rng = np.random.default_rng(0)
+    docs = [np.append(2 + rng.zipf(1.1, n) % 3000, 1) for n in rng.integers(0, 900, count)]
+    holders = np.bincount(term_frequencies(docs)[0])
+    return docs, CorpusStatistics.of(holders, count, sum(map(len, docs)))
+
+
+def queries_of(docs, corpus):
+    terms, _, offsets = term_frequencies(docs)
+    return Queries(terms, offsets, corpus)
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(AWKWARD_PARTS)).map("".join)))
 def test_remembered_words_give_the_tokenizers_own_ids(texts):
@@ -145,6 +159,64 @@ def test_rare_terms_that_many_queries_hold_are_scored_in_little_memory():
     assert peak < 5 << 20
 
 
+def test_a_score_is_the_same_to_the_last_bit_in_any_shard():
+    docs, corpus = uneven_documents(400)
+    queries = queries_of(docs[:40], corpus)
+    parts = [Bm25Index(docs[n : n + 25], corpus).score_queries(queries) for n in range(0, 400, 25)]
+    assert np.array_equal(np.hstack(parts), Bm25Index(docs, corpus).score_queries(queries))
+
+
+def test_a_term_that_all_documents_hold_still_ranks_them():
+    docs, corpus = uneven_documents(400)
+    weighted, blank = WeightedTerms.of(docs, corpus), np.array([1], "<u2")
+    [scores] = Bm25Index(docs, corpus).score_queries(queries_of([blank], corpus))
+    assert np.array_equal(scores, weighted.weights[weighted.terms == 1])
+
+
+def test_bounds_drop_exactly_the_queries_whose_floor_no_document_reaches():
+    docs, corpus = uneven_documents(400)
+    index, queries, places = Bm25Index(docs, corpus), queries_of(docs, corpus), np.arange(0, 400, 3)
+    scores = index.score_queries(queries)[:, places]
+    floors = scores.max(axis=1)
+    floors[1::4], floors[2::4] = np.nextafter(floors[1::4], np.inf), 3 * floors[2::4]
+    askers, found = index.contenders(queries, floors, places)
+    assert askers.tolist() == [n for n in range(400) if n % 4 in (0, 3)]
+    assert np.array_equal(found, scores[askers])
+
+
+def test_tasks_send_little_more_than_their_share_of_the_hits(spark, monkeypatch):
+    index, docs, corpus = random_index(spark, 8000, shards=4)
+    to_arrow, collected = type(index.shards).toArrow, []
+
+    def recorded(rows):
+        collected.append(to_arrow(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(type(index.shards), "toArrow", recorded)
+    found = index.search(range(50), 50 * [()], np.ones(8000, bool), 1000)
+    assert sum(part.nbytes for part in collected) < 1.5 * 8 * 50 * 1000
+    scores = Bm25Index(docs, corpus).score_queries(queries_of(docs[:50], corpus))
+    assert np.array_equal(found, np.argsort(-scores, kind="stable")[:, :1000])
+
+
+def test_no_hit_is_lost_when_a_task_has_more_than_its_share(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "_SPARE_DEVIATIONS", 0)
+    monkeypatch.setattr(retrieval, "_SHARDS_PER_RUN", 1)
+    index, docs, corpus = random_index(spark, 600, shards=20, length=40)
+    found = index.search(range(100), 100 * [()], np.ones(600, bool), 80)
+    scores = Bm25Index(docs, corpus).score_queries(queries_of(docs[:100], corpus))
+    assert np.array_equal(found, np.argsort(-scores, kind="stable")[:, :80])
+
+
+def test_groups_hold_every_document_once_and_keep_vocabularies_apart():
+    rng = np.random.default_rng(0)
+    docs = [rng.integers(0, 30, rng.integers(20, 200)) + 30 * (n % 2) for n in range(240)]
+    corpus = CorpusStatistics.of(np.bincount(term_frequencies(docs)[0]), 240, sum(map(len, docs)))
+    groups = alike_groups(WeightedTerms.of(docs, corpus), 24)
+    assert len(groups) == 24 and sorted(np.concatenate(groups)) == [*range(240)]
+    assert all(len(set(group % 2)) == 1 for group in groups)
+
+
 def test_windows_are_filled_with_documents_on_the_seeds_topic(spark):
     rng = random.Random(0)
     topics = [made_up_words(25, seed) for seed in range(6)]
