@@ -236,8 +236,9 @@ class KeyedTable:
         self.versions = VersionedTable(spark, path)
         self._combine = combine
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        self.versions.merge(rows, label, self._combine)
+    def upsert(self, rows: DataFrame, label: str | None = None, *, combined: bool = False) -> None:
+        """Add rows. If they are already ``combined`` to one per key, that takes no shuffle."""
+        self.versions.merge(rows, label, self._combine, (lambda same: same) if combined else None)
 
     def read(self) -> DataFrame:
         folders = self.versions.folders()

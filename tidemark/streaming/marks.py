@@ -57,9 +57,17 @@ class StreamMarks:
             yield accepted
             self._save(replace(batch, rows=accepted), _with_newest_in_partition)
 
-    def advance(self, batch: MicroBatch) -> None:
-        """Save the micro-batch's marks. Call this once all its output is written."""
-        self._save(batch, _with_newest)
+    def advance(self, batch: MicroBatch, *, list_times: bool = True) -> None:
+        """Save the micro-batch's marks. Call this once all its output is written.
+
+        Args:
+            list_times: Whether an open window keeps all its times, by which ``accepted`` tells its
+                repeats. The marks themselves follow from each window's greatest time alone.
+        """
+        if list_times:
+            self._save(batch, _with_newest)
+        else:
+            self._save(replace(batch, rows=_latest_per_window(batch)), _with_newest_in_partition)
 
     def _save(self, batch: MicroBatch, with_newest: _WithNewest) -> None:
         feed = batch.feed
@@ -88,6 +96,17 @@ class StreamMarks:
         )
 
 
+def _latest_per_window(batch: MicroBatch) -> DataFrame:
+    """One row per key and arrival window, with its greatest time. A key lies in one partition."""
+    feed = batch.feed
+    return (
+        batch.rows.where(feed.is_complete())
+        .groupBy(*feed.keys, feed.batch_start().alias(feed.arrival))
+        .agg(F.max(feed.time).alias(feed.time))
+        .repartition(*feed.keys)
+    )
+
+
 def _with_newest(times: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the ``_newest`` batch of each row's key."""
     return lookup(times, times.groupBy(*keys).agg(F.max("batch").alias("_newest")), keys)
