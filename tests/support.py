@@ -117,6 +117,21 @@ def losing_cached_data() -> Iterator[None]:
     assert lost
 
 
+@contextmanager
+def shuffles_of_writes(folder_name: str) -> Iterator[list[int]]:
+    """For each write to a folder of this name, how often it shuffles the cached rows it reads."""
+    write, shuffles = VersionedTable._write, []
+
+    def count_then_write(self, rows, *arguments):
+        if self.path.endswith(f"/{folder_name}"):
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            shuffles.append(plan.partition("InMemoryTableScan")[0].count("Exchange"))
+        write(self, rows, *arguments)
+
+    with patch.object(VersionedTable, "_write", count_then_write):
+        yield shuffles
+
+
 def column(rows: DataFrame, name: str) -> list:
     return sorted(rows.select(name).toArrow()[name].to_pylist())
 

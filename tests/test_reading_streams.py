@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
+    AT_EPOCH,
     assert_same,
     at,
     column,
@@ -15,6 +16,7 @@ from tests.support import (
     losing_cached_data,
     readings,
     run_sql,
+    shuffles_of_writes,
     tuples,
 )
 from tidemark import Rule
@@ -223,6 +225,34 @@ def test_routing_judges_alike_when_its_batch_has_to_be_computed_again(spark, rig
     assert verdicts == [(2, "duplicate"), (3, "duplicate"), (4, "late")]
 
 
+def test_routing_saves_its_marks_without_grouping_the_batch_again(spark, rig):
+    dropped = quarantine_table(spark, f"{rig.folder}/dropped", READINGS)
+    rig.send((1, 1, 50, 0), (2, 1, 60, 1), (3, 1, 70, 200), (4, 2, 10, 200))
+    with shuffles_of_writes("state") as shuffles:
+        rig.run(start_routing, READINGS, rig.output, dropped)
+    assert shuffles == [0]
+    assert tuples(rig.state()) == [(1, None, at(60)), (1, at(120), at(70)), (2, at(120), at(10))]
+
+
+def test_routing_of_nulls_copies_stragglers_and_an_empty_batch(spark, rig):
+    dropped = quarantine_table(spark, f"{rig.folder}/dropped", READINGS)
+    twice = 2 * [(1, 1, 50, 0), (2, None, 50, 0)]
+    rig.send(*twice, (3, 1, None, 1), (4, 2, AT_EPOCH, 1))
+    rig.send()
+    rig.send(*twice, (5, 1, 50, 200), (6, 1, 60, 200))
+    rig.send((7, 1, 40, 2))
+    rig.run(start_routing, READINGS, rig.output, dropped)
+    assert tuples(rig.output.read().union(dropped.read()), "reading_id", "mark", "verdict") == [
+        (1, at(AT_EPOCH), "accepted"),
+        (2, None, "invalid"),
+        (3, None, "invalid"),
+        (4, at(AT_EPOCH), "unset_clock"),
+        (5, at(50), "duplicate"),
+        (6, at(50), "accepted"),
+        (7, at(50), "late"),
+    ]
+
+
 def test_horizon(rig):
     rig.replay(start_horizon_dedup, READINGS, rig.output)
     rig.expect(rig.output.read(), sql.STREAM_DEDUP_WITHIN_HORIZON)

@@ -52,21 +52,22 @@ def counted_first_arrivals(rows: DataFrame, feed: Feed) -> DataFrame:
     return fenced(events)
 
 
-def batch_marks(rows: DataFrame, feed: Feed, marks: DataFrame | None = None) -> DataFrame:
+def batch_marks(
+    rows: DataFrame, feed: Feed, marks: DataFrame | None = None, *, combined: bool = False
+) -> DataFrame:
     """One row per key and ``batch`` of ``rows``; ``mark`` is its greatest time in earlier batches.
 
     Saved ``marks`` (keys and ``latest_time``) count as earlier than every batch, unless they name
-    a ``batch`` of their own.
+    a ``batch`` of their own. Rows that are already ``combined`` to one per key and batch are
+    grouped again only to take in saved marks.
     """
     times = rows.select(*feed.keys, "batch", F.col(feed.time).alias("latest_time"))
     if marks is not None:
         times = times.unionByName(marks, allowMissingColumns=True)
-    earlier_batches = preceding(Window.partitionBy(*feed.keys).orderBy("batch"))
-    return (
-        times.groupBy(*feed.keys, "batch")
-        .agg(F.max("latest_time").alias("latest_time"))
-        .select(*feed.keys, "batch", F.max("latest_time").over(earlier_batches).alias("mark"))
-    )
+    if marks is not None or not combined:
+        times = times.groupBy(*feed.keys, "batch").agg(F.max("latest_time").alias("latest_time"))
+    earlier = preceding(Window.partitionBy(*feed.keys).orderBy("batch"))
+    return times.select(*feed.keys, "batch", F.max("latest_time").over(earlier).alias("mark"))
 
 
 def firsts_with_batch_mark(rows: DataFrame, feed: Feed) -> DataFrame:

@@ -57,17 +57,14 @@ class StreamMarks:
             yield accepted
             self._save(replace(batch, rows=accepted), _with_newest_in_partition)
 
-    def advance(self, batch: MicroBatch, *, list_times: bool = True) -> None:
+    def advance(self, batch: MicroBatch, *, combined: bool = False) -> None:
         """Save the micro-batch's marks. Call this once all its output is written.
 
         Args:
-            list_times: Whether an open window keeps all its times, by which ``accepted`` tells its
-                repeats. The marks themselves follow from each window's greatest time alone.
+            combined: Whether the rows come from ``latest_per_window``, which spares a join. They
+                give the same marks, but not the times by which ``accepted`` tells repeats.
         """
-        if list_times:
-            self._save(batch, _with_newest)
-        else:
-            self._save(replace(batch, rows=_latest_per_window(batch)), _with_newest_in_partition)
+        self._save(batch, _with_newest_in_partition if combined else _with_newest)
 
     def _save(self, batch: MicroBatch, with_newest: _WithNewest) -> None:
         feed = batch.feed
@@ -96,7 +93,7 @@ class StreamMarks:
         )
 
 
-def _latest_per_window(batch: MicroBatch) -> DataFrame:
+def latest_per_window(batch: MicroBatch) -> DataFrame:
     """One row per key and arrival window, with its greatest time. A key lies in one partition."""
     feed = batch.feed
     return (
