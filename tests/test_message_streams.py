@@ -19,6 +19,7 @@ from tests.support import (
     messages,
     payload,
     run_sql,
+    shuffles_of_writes,
     tuples,
 )
 from tidemark import SENSOR_PAYLOAD
@@ -40,7 +41,7 @@ from tidemark.streaming.exact import start_loading_once
 from tidemark.streaming.live_tables import latest_values_table, start_latest_values
 from tidemark.streaming.marks import checkpointed_marks
 from tidemark.streaming.replay import STEP_BYTES_SETTING, Backlog
-from tidemark.streaming.runner import AVAILABLE_NOW
+from tidemark.streaming.runner import AVAILABLE_NOW, Checkpoint
 from tidemark.streaming.transport import read_archive, start_archiving, start_test_load
 
 FEED = SENSOR_PAYLOAD.feed
@@ -113,6 +114,32 @@ def test_a_restart_after_an_export_reads_only_the_new_input(spark, rig):
     assert rig.published().count() == 2
 
 
+def test_the_marks_of_a_hot_sensor_are_saved_without_another_shuffle(spark, rig):
+    with shuffles_of_writes("state") as shuffles:
+        for offsets in (range(60), range(60, 120)):
+            rig.send(*((n, 7 * n, payload(1, n)) for n in offsets))
+            rig.run()
+    assert shuffles == [0, 0]
+    assert tuples(checkpointed_marks(spark, rig.checkpoint, FEED)) == [(1, at(119))]
+
+
+def test_a_hot_sensor_resumes_within_a_window_among_copies_nulls_and_an_empty_batch(spark, rig):
+    # The broken messages are made up for the test.
+    broken = [(100, 0, None), (101, 0, '{"sensor_id":null}')]
+    rig.send(*2 * [*broken, *((n, 3 * n, payload(1, 2 * n)) for n in range(60))])
+    rig.run()
+    rig.send()
+    rig.run()
+    rig.send(*((200 + n, 200, payload(1, n)) for n in range(120)))
+    with patch("tidemark.sources.versioned._MOST_MERGED_FOLDERS", 2):
+        rig.run()
+    assert column(rig.published(), "event_time") == [*map(at, [*range(0, 80, 2), *range(79, 120)])]
+    assert column(rig.quarantine.read(), "msg_offset") == [100, 101]
+    still_open = [(1, at(120), at(n)) for n in range(79, 120)]
+    merged = Checkpoint(spark, rig.checkpoint).state.read()
+    assert tuples(merged) == [(1, None, at(78)), *still_open]
+
+
 def test_a_longer_batch_keeps_more_late_readings(rig):
     rig.send((1, 0, payload(1, 10)), (2, 599, payload(1, 9)), (3, 600, payload(1, 8)))
     rig.run(batch_length=10 * MINUTE)

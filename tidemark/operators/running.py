@@ -104,6 +104,7 @@ def with_running(
     One total per slice is enough to work out what every slice inherits from those before it.
     That amount is put in front of the slice as an extra row, and the slices are then scanned
     independently. The rows themselves are shuffled once; without hot keys this is a plain window.
+    They come back partitioned by key and slice. If they have a ``SLICE`` column, it is filled in.
 
     Args:
         earlier: Columns to add, each folded over the key's earlier rows (null if there are none).

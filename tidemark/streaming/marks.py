@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.feeds import Feed
 from tidemark.operators.dedup import Rule, dedup
 from tidemark.operators.marks import merge_marks
+from tidemark.operators.running import SLICE
 from tidemark.operators.skew import lookup
 from tidemark.sources.workspace import cached
 from tidemark.streaming.runner import Checkpoint, MicroBatch
@@ -53,8 +54,11 @@ class StreamMarks:
 
         Dropped rows never move a mark, so a key that has no others writes no state.
         """
+        if self._rule is Rule.BATCHED:
+            # The rule fills this in, so Spark still knows how the accepted rows are partitioned.
+            batch = replace(batch, rows=batch.rows.withColumn(SLICE, F.lit(None).cast("int")))
         with cached(self.accepted(batch)) as accepted:
-            yield accepted
+            yield accepted.drop(SLICE)
             self._save(replace(batch, rows=accepted), _with_newest_in_partition)
 
     def advance(self, batch: MicroBatch, *, combined: bool = False) -> None:
@@ -68,11 +72,12 @@ class StreamMarks:
 
     def _save(self, batch: MicroBatch, with_newest: _WithNewest) -> None:
         feed = batch.feed
+        part = [*feed.keys, SLICE] if SLICE in batch.rows.columns else feed.keys
         times = batch.rows.where(feed.is_complete() & feed.is_after_floor()).select(
-            *feed.keys, feed.batch_start().alias("batch"), F.col(feed.time).alias("latest_time")
+            *part, feed.batch_start().alias("batch"), F.col(feed.time).alias("latest_time")
         )
         combine = partial(self._condensed, feed.keys, _with_newest)
-        alone = partial(self._condensed, feed.keys, with_newest)
+        alone = partial(self._condensed, part, with_newest)
         self._state.merge(times, batch.label, combine, alone)
 
     def _condensed(
@@ -105,18 +110,18 @@ def latest_per_window(batch: MicroBatch) -> DataFrame:
 
 
 def _with_newest(times: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the ``_newest`` batch of each row's key."""
-    return lookup(times, times.groupBy(*keys).agg(F.max("batch").alias("_newest")), keys)
+    """Add the ``_newest`` batch of each row's key, over all its slices."""
+    newest = times.groupBy(*keys).agg(F.max("batch").alias("_newest"))
+    return lookup(times.drop(SLICE), newest, keys)
 
 
-def _with_newest_in_partition(times: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the ``_newest`` batch of a key within each partition, which takes no join.
+def _with_newest_in_partition(times: DataFrame, part: Sequence[str]) -> DataFrame:
+    """Add the ``_newest`` batch of each ``part``: a key, or a key and its slice.
 
-    The rule leaves every key but the hot ones in one partition. A hot key keeps a window open in
-    each of its partitions until the state is merged; listed times block what their maximum does.
+    The rows are already partitioned that way, so this takes no shuffle. A hot key keeps a window
+    open in each slice until the state is merged; listed times block what their maximum does.
     """
-    newest = F.max("batch").over(Window.partitionBy(*keys, "_partition"))
-    return times.withColumn("_partition", F.spark_partition_id()).withColumn("_newest", newest)
+    return times.withColumn("_newest", F.max("batch").over(Window.partitionBy(*part)))
 
 
 def checkpointed_marks(spark: SparkSession, checkpoint: str, feed: Feed) -> DataFrame:
