@@ -6,6 +6,7 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from tests.support import (
     assert_same,
@@ -140,6 +141,20 @@ def test_a_hot_sensor_resumes_within_a_window_among_copies_nulls_and_an_empty_ba
     assert tuples(merged) == [(1, None, at(78)), *still_open]
 
 
+def test_a_wider_schema_keeps_the_marks_and_saves_them_without_another_shuffle(rig):
+    wide = SENSOR_PAYLOAD.with_field("battery", IntegerType())
+    batteries = [',"battery":80', ',"battery":null', ',"battery":"full"', ""]
+    with shuffles_of_writes("state") as shuffles:
+        rig.send(*((n, n, payload(1, n, batteries[0])) for n in range(40)))
+        rig.run()
+        rig.send(*2 * [(40 + n, 200, payload(1, n, batteries[n % 4])) for n in range(80)])
+        rig.run(payload=wide)
+    assert tuples(codec.decode(rig.sink.read(), wide), "event_time", "battery") == [
+        (at(n), 80 if n in range(40, 80, 4) else None) for n in range(80)
+    ]
+    assert shuffles == [0, 0]
+
+
 def test_a_longer_batch_keeps_more_late_readings(rig):
     rig.send((1, 0, payload(1, 10)), (2, 599, payload(1, 9)), (3, 600, payload(1, 8)))
     rig.run(batch_length=10 * MINUTE)
